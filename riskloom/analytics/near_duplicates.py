@@ -66,7 +66,7 @@ def _word_sets(events: DataFrame) -> DataFrame:
             F.col("arrival_no").alias("id"),
             F.struct("company_name", "category").alias("block"),
             F.unix_date(F.substring_index("published_at", "T", 1).cast("date")).alias("day"),
-            F.array_distinct(words("description")).alias("words"),
+            F.array_distinct(F.transform(words("description"), lambda word: F.xxhash64(word))).alias("words"),
         )
     )
 

@@ -1,0 +1,179 @@
+"""The command line: ingest events into a store, ask the store questions, or run a named query."""
+
+import argparse
+import importlib
+import inspect
+import logging
+import pkgutil
+import sys
+from collections.abc import Callable, Sequence
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from riskloom import plans
+from riskloom.analytics.ratings import level_means
+from riskloom.jobs.ingest import IngestResult, Sources, latest_or_ingest, run_ingest
+from riskloom.operators import paging, search
+from riskloom.operators.scoring import company_scores, typed_records
+from riskloom.rules import DEFAULT_LIMIT, DEFAULT_PAGE_SIZE, today_utc
+from riskloom.session import build_session
+from riskloom.storage.exports import export_scores
+from riskloom.storage.runs import RunStore
+
+Arguments = argparse.Namespace
+Command = Callable[[SparkSession, Arguments], DataFrame | None]
+
+
+class CommandError(Exception):
+    """A command cannot do what it was asked. The message is shown in place of a traceback."""
+
+
+def named_queries() -> dict[str, Callable[..., DataFrame]]:
+    """The public functions of the modules in `riskloom.plans`."""
+    names = (module.name for module in pkgutil.iter_modules(plans.__path__) if not module.ispkg)
+    modules = [importlib.import_module(f"{plans.__name__}.{name}") for name in names]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+def _sources(args: Arguments) -> Sources:
+    if not (args.csv or args.json or args.api):
+        raise CommandError("there is nothing to read: give --csv, --json or --api")
+    return Sources(csv_path=args.csv, json_path=args.json, api_urls=args.api)
+
+
+def _latest(spark: SparkSession, args: Arguments) -> IngestResult:
+    return latest_or_ingest(RunStore(spark, args.store), lambda: _sources(args), args.as_of)
+
+
+def _ingest(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Read, validate, deduplicate and score the sources, and publish the run."""
+    result = run_ingest(RunStore(spark, args.store), _sources(args), args.as_of, run_id=args.run_id)
+    if args.export:
+        export_scores(result.companies, args.export)
+    return result.summary
+
+
+def _companies(spark: SparkSession, args: Arguments) -> DataFrame:
+    """List the riskiest companies."""
+    summaries = _latest(spark, args).companies
+    return search.list_companies(summaries, args.risk_level, args.country, args.minimum_score, args.limit)
+
+
+def _company(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Show one company."""
+    detail = search.company_detail(_latest(spark, args).companies, args.name)
+    if detail.isEmpty():
+        raise CommandError(f"no company is named {args.name!r}")
+    return detail
+
+
+def _events(spark: SparkSession, args: Arguments) -> DataFrame:
+    """List the first matching events."""
+    events = _latest(spark, args).events
+    return search.list_events(events, args.country, args.category, args.limit, "arrival").drop("arrival")
+
+
+def _page(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Show one page of all events."""
+    return paging.single_page(_latest(spark, args).events, "arrival", args.page, args.page_size)
+
+
+def _levels(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Show the number of companies and their mean score per risk level."""
+    return level_means(_latest(spark, args).companies, "company_risk_score")
+
+
+def _reset(spark: SparkSession, args: Arguments) -> None:
+    """Make a store empty to its readers."""
+    RunStore(spark, args.store).reset()
+
+
+def _score(spark: SparkSession, args: Arguments) -> None:
+    """Score a Parquet table of typed records as they are, and export the scores as CSV."""
+    records = typed_records(spark.read.parquet(args.records))
+    export_scores(company_scores(records, args.as_of or today_utc()), args.export)
+
+
+def _query(spark: SparkSession, args: Arguments) -> None:
+    """Run a named query over a data folder."""
+    query = named_queries()[args.name]
+    options = {name: value for name in ("as_of", "output") if (value := getattr(args, name))}
+    if unknown := options.keys() - inspect.signature(query).parameters.keys():
+        raise CommandError(f"{args.name} has no option {', '.join(sorted(unknown))}")
+    result = query(spark, args.data, **options)
+    if args.save:
+        result.write.parquet(args.save)
+    else:
+        result.show(truncate=False)
+
+
+def _limit(text: str) -> int:
+    if int(text) < 1:
+        raise argparse.ArgumentTypeError("must be at least 1")
+    return int(text)
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="riskloom", description=__doc__)
+    commands = parser.add_subparsers(required=True, metavar="command")
+
+    def command(name: str, run: Command, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
+        added = commands.add_parser(name, help=run.__doc__, description=run.__doc__, parents=parents)
+        added.set_defaults(run=run)
+        return added
+
+    store, dated, sources, listing = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    store.add_argument("--store", required=True, help="folder of ingest runs")
+    dated.add_argument("--as-of", type=date.fromisoformat, help="date that events are aged against")
+    sources.add_argument("--csv", help="CSV file, or folder of them")
+    sources.add_argument("--json", help="JSON array file, or folder of them")
+    sources.add_argument("--api", action="append", default=[], metavar="URL", help="base URL of a feed; repeatable")
+    listing.add_argument("--country")
+    listing.add_argument("--limit", type=_limit, default=DEFAULT_LIMIT)
+    reading = (store, dated, sources)
+
+    ingest = command("ingest", _ingest, *reading)
+    ingest.add_argument("--run-id", help="name of the run; repeat it to finish a run that stopped")
+    ingest.add_argument("--export", help="folder for a CSV export of the scores")
+    companies = command("companies", _companies, *reading, listing)
+    companies.add_argument("--risk-level")
+    companies.add_argument("--minimum-score", type=float)
+    command("company", _company, *reading).add_argument("name")
+    command("events", _events, *reading, listing).add_argument("--category")
+    page = command("page", _page, *reading)
+    page.add_argument("page", type=int)
+    page.add_argument("--page-size", type=int, default=DEFAULT_PAGE_SIZE)
+    command("levels", _levels, *reading)
+    command("reset", _reset, store)
+    score = command("score", _score, dated)
+    score.add_argument("records", help="Parquet file or folder")
+    score.add_argument("--export", required=True, help="folder for the CSV export")
+    query = command("query", _query, dated)
+    query.add_argument("name", choices=sorted(named_queries()), metavar="name", help="one of: %(choices)s")
+    query.add_argument("--data", required=True, help="folder of Parquet tables")
+    query.add_argument("--output", help="folder for the files that the query writes")
+    query.add_argument("--save", help="new folder for the whole result; without it, the first rows are shown")
+    return parser
+
+
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
+    """Run a command, print its answer as JSON Lines, and return the exit code."""
+    args = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("riskloom").setLevel(logging.INFO)
+    try:
+        answer = args.run(spark or build_session(), args)
+    except CommandError as problem:
+        print(problem, file=sys.stderr)
+        return 1
+    if answer is not None:
+        for (line,) in answer.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"})).toLocalIterator():
+            print(line)
+    return 0

@@ -30,6 +30,11 @@ _PLACEHOLDERS = {
     "second": "(?<second>[0-9]{1,2})",
 }
 
+# Most times need no rewriting: they have the standard form, and a day that exists in every year.
+_SURELY_STANDARD = (
+    r"^[1-9][0-9]{3}-(?!02-29)(?:0[1-9]|1[0-2])-(?:0[1-9]|[12][0-9])T(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]Z\z"
+)
+
 
 def _pattern(date_format: str, margin: str = "") -> str:
     """A regex for the whole text. Letter case is free, and any run of white space may stand for a space."""
@@ -44,21 +49,22 @@ def _castable(text: Column, date_format: str) -> Column:
     """The text rearranged as `year-month-day hour:minute:second`, or null if it has another format."""
     pattern = _pattern(date_format, margin=f"{SPACE}*+")
     clock = ":".join(f"${{{unit}}}" if f"<{unit}>" in pattern else "0" for unit in ("hour", "minute", "second"))
-    if "<month>" in pattern:
-        month = F.lit("${month}")
-    else:
+    layout: Column | str = "${year}-${month}-${day} " + clock
+    if "<month>" not in pattern:
         abbreviation = F.regexp_extract(F.lower(text), "|".join(_MONTH_ABBREVIATIONS), 0)
         month = F.find_in_set(abbreviation, F.lit(",".join(_MONTH_ABBREVIATIONS))).cast("string")
-    layout = F.concat(F.lit("${year}-"), month, F.lit("-${day} " + clock))
+        layout = F.concat(F.lit("${year}-"), month, F.lit("-${day} " + clock))
     return F.when(text.rlike(pattern), F.regexp_replace(text, pattern, layout))
 
 
-def parse_time(text: Column, date_formats: Sequence[str]) -> Column:
-    """The time written in the first format that fits; null for other text and for dates that do not exist.
+def standard_time_text(text: Column, date_formats: Sequence[str]) -> Column:
+    """The time rewritten like `2026-07-20T10:30:00Z`; null if no format fits or the date does not exist.
 
     Spark's own patterns take surplus digits and year zero, and pay for an exception on every format that fails.
     """
-    return F.coalesce(*(_castable(text, date_format) for date_format in date_formats)).try_cast("timestamp_ntz")
+    time = F.coalesce(*(_castable(text, date_format) for date_format in date_formats)).try_cast("timestamp_ntz")
+    rewritten = F.concat(F.replace(time.cast("string"), F.lit(" "), F.lit("T")), F.lit("Z"))
+    return F.when(text.rlike(_SURELY_STANDARD), text).otherwise(rewritten) if ISO_TIME in date_formats else rewritten
 
 
 def parse_iso_time(text: Column | str) -> Column:
@@ -67,13 +73,8 @@ def parse_iso_time(text: Column | str) -> Column:
     return F.when(is_iso, F.rtrim(F.upper(text), F.lit("Z"))).try_cast("timestamp_ntz")
 
 
-def iso_text(time: Column) -> Column:
-    """A whole-second time written like `2026-07-20T10:30:00Z`."""
-    return F.concat(F.replace(time.cast("string"), F.lit(" "), F.lit("T")), F.lit("Z"))
-
-
 def month_of(iso: Column | str) -> Column:
-    """The month, like `2026-07`, of a time written by `iso_text`."""
+    """The month, like `2026-07`, of a `standard_time_text`."""
     return F.substring_index(iso, "-", 2)
 
 

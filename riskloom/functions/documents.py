@@ -13,23 +13,23 @@ def tolerate_repeated_keys(spark: SparkSession) -> None:
 
 
 def parse_document(text: Column, data_type: str) -> Column:
-    """Parse a JSON text for `is_well_formed` and `content_of`.
+    """Parse a JSON text for `is_sound` and `content_of`.
 
-    Spark's parsers stop after the first value and overlook what follows. The text is therefore embedded in a
-    larger document, whose last field is reached only if all of the text is sound.
+    Spark's parsers stop after the first value and overlook what follows. The text is therefore embedded as the
+    only item of a list in a larger document, which comes out complete only if all of the text is sound.
     """
     embedded = F.concat(F.lit('{"items": ['), text, F.lit('], "complete": true}'))
     return F.from_json(embedded, f"items array<{data_type}>, complete boolean", _STRICT)
 
 
-def is_well_formed(document: Column) -> Column:
-    """Whether the text was exactly one JSON value, of the expected type or not."""
-    return document["complete"].isNotNull() & F.coalesce(F.array_size(document["items"]) == 1, F.lit(True))
+def is_sound(document: Column) -> Column:
+    """Whether the text was exactly one JSON value of the expected type."""
+    return document["complete"].isNotNull() & F.array_size(document["items"]).eqNullSafe(1)
 
 
 def content_of(document: Column) -> Column:
-    """The value of a well-formed text of the expected type, else null."""
-    return F.when(is_well_formed(document), F.get(document["items"], 0))
+    """The value of a sound text, else null."""
+    return F.when(is_sound(document), F.get(document["items"], 0))
 
 
 def is_truthy(value: Column) -> Column:

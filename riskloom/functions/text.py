@@ -9,23 +9,31 @@ SPACE = r"[\p{IsWhite_Space}\x1c-\x1f]"
 
 _CASED = r"[\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}]"
 _WORD = r"[\p{L}\p{Nd}]+"
-# A run of `Ltd`, `Pvt Ltd` and their dotted forms at the end of a cleaned name, short of the whole name.
-_LEGAL_SUFFIXES = r"(?<!^)(?<!^,)(?<!^, Pvt)(?<!^, Pvt\.)(?:(?: ?,)? (?:Pvt\.? )?Ltd\.?)++\z"
+# Most names are ASCII words with single spaces, for which `initcap` alone does all that is needed.
+_PLAIN_WORDS = r"^[A-Za-z]++\.?(?: [A-Za-z]++\.?)*+\z"
+# A cleaned name, then any run of `Ltd`, `Pvt Ltd` and their dotted forms. A name that is all suffix stays a name.
+_LEGAL_FORM = r" (?:Pvt\.? )?Ltd\.?"
+_NAME_AND_SUFFIXES = rf"^(,{_LEGAL_FORM}|.+?)(?:(?: ?,)?{_LEGAL_FORM})*+\z"
 
 
-def trimmed(text: Column | str) -> Column:
-    """The text without white space at either end. Spark's `trim` removes only the plain space."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+def trimmed(column: str) -> Column:
+    """A column's text without white space at either end. Spark's `trim` removes only the plain space.
+
+    `btrim` walks the whole text, so it is skipped when the first and last bytes are visible ASCII characters.
+    """
+    last_byte = f"substring(binary({column}), -1)"
+    is_tight = f"{column} >= '!' AND {column} < '~' AND {last_byte} >= binary('!') AND {last_byte} < binary('~')"
+    return F.expr(f"IF({is_tight}, {column}, btrim({column}, '{WHITE_SPACE}'))")
 
 
-def non_blank(text: Column | str) -> Column:
-    """The trimmed text, or null when nothing is left."""
-    return F.nullif(trimmed(text), F.lit(""))
+def non_blank(column: str) -> Column:
+    """A column's trimmed text, or null when nothing is left."""
+    return F.nullif(trimmed(column), F.lit(""))
 
 
-def folded(text: Column | str) -> Column:
-    """The trimmed text in lower case, which is the form that lookups and duplicate keys compare."""
-    return F.lower(trimmed(text))
+def folded(column: str) -> Column:
+    """A column's trimmed text in lower case, which is the form that lookups and duplicate keys compare."""
+    return F.lower(trimmed(column))
 
 
 def or_empty(text: Column | str) -> Column:
@@ -40,19 +48,20 @@ def title_case(text: Column | str) -> Column:
     U+0149 is the one letter whose title case begins with an uncased character.
     """
     spaced = F.regexp_replace(text, f"{_CASED}+", " $0")
-    return F.regexp_replace(F.initcap(spaced), rf" (?={_CASED}|ʼN)", "")
+    return F.regexp_replace(F.initcap(spaced), rf" (?={_CASED}|\x{{2bc}}N)", "")
 
 
 def clean_company_name(name: Column | str) -> Column:
     """The standard spelling of a name: single spaces, no trailing commas, title case. Null if nothing is left."""
     single_spaced = F.trim(F.regexp_replace(name, f"{SPACE}+", " "))
     bare = F.rtrim(F.rtrim(single_spaced, F.lit(",")))
-    return F.nullif(title_case(bare), F.lit(""))
+    cleaned = F.when(F.rlike(name, F.lit(_PLAIN_WORDS)), F.initcap(name)).otherwise(title_case(bare))
+    return F.nullif(cleaned, F.lit(""))
 
 
 def without_legal_suffix(clean_name: Column | str) -> Column:
     """A cleaned name without its legal suffixes: `Orva Pvt Ltd` and `Orva, Ltd.` both become `Orva`."""
-    return F.regexp_replace(clean_name, _LEGAL_SUFFIXES, "")
+    return F.regexp_extract(clean_name, _NAME_AND_SUFFIXES, 1)
 
 
 def words(text: Column | str) -> Column:

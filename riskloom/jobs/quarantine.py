@@ -45,9 +45,10 @@ class QuarantinedEvents:
         candidates = first_per_key(with_event_key(valid_events(checked).drop("old_reason")))
         stored_keys = self.event_batches.read().select("event_key")
         unknown = candidates.join(stored_keys, "event_key", "left_anti").select(*candidates.columns)
-        recovered = self.event_batches.append(self.event_batches.next_batch_no(), unknown)
+        self.event_batches.append(self.event_batches.next_batch_no(), unknown)
         self.quarantine_versions.append(version, rejected_records(checked).drop("old_reason"))
 
+        recovered = self.event_batches.numbered_rows(self.event_batches.batches(after=0))
         marks = recovered.select("arrival_no", F.lit("recovered").alias("outcome"))
         otherwise = F.when(F.isnull("reason"), "duplicate").otherwise("rejected")
         return checked.join(marks, "arrival_no", "left").select(

@@ -37,7 +37,7 @@ def segment_companies(records: DataFrame, categories: Sequence[str], segment_cou
     shares = F.array(*(F.count_if(category == name) / F.count("*") for name in categories)).cast("array<double>")
     mixes = checkpointed(
         named_records(records)
-        .withColumn("category", trimmed(category))
+        .withColumn("category", trimmed("category"))
         .where(category.isin(list(categories)))
         .groupBy("company_name")
         .agg(F.count("*").alias("event_count"), shares.alias("mix"))

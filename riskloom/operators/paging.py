@@ -29,13 +29,26 @@ def _pages(rows: DataFrame, order: str, page_size: int) -> DataFrame:
     )
 
 
+def _allowed_size(page_size: int) -> int:
+    return min(max(page_size, 1), MAX_PAGE_SIZE)
+
+
 def paginate(rows: DataFrame, order: str, page_size: int = DEFAULT_PAGE_SIZE) -> DataFrame:
     """One envelope per page, with the rows as `results` in the order of the unique column `order`."""
-    page_size = min(max(page_size, 1), MAX_PAGE_SIZE)
+    page_size = _allowed_size(page_size)
     pages = _pages(rows, order, page_size).withColumn("page_size", F.lit(page_size))
     return _with_envelope(pages, rows.count()).select(*ENVELOPE, "results")
 
 
+def single_page(rows: DataFrame, order: str, page: int = 1, page_size: int = DEFAULT_PAGE_SIZE) -> DataFrame:
+    """One envelope of `paginate`. A page below 1 is the first, and one past the end has no results."""
+    page, page_size = max(page, 1), _allowed_size(page_size)
+    found = _pages(rows, order, page_size).where(F.col("page") == page)
+    answer = found.agg(F.flatten(F.collect_list("results")).alias("results"))
+    described = answer.withColumns({"page": F.lit(page), "page_size": F.lit(page_size)})
+    return _with_envelope(described, rows.count()).select(*ENVELOPE, "results")
+
+
 def answer_page_requests(requests: DataFrame, rows: DataFrame, order: str) -> DataFrame:
     """The envelope for each `page` request, with the `order` values of its rows as `results`.
 

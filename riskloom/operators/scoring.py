@@ -12,6 +12,14 @@ from riskloom.functions.text import or_empty, trimmed
 from riskloom.operators.columns import evaluate_once
 from riskloom.operators.ranking import top_per_group
 from riskloom.rules import TOP_EVENTS
+from riskloom.schemas import SCORING_FIELDS
+
+
+def typed_records(table: DataFrame) -> DataFrame:
+    """Any table as the eight scoring fields. A field that is absent, or cannot take its type, is null."""
+    present = table.columns
+    fields = {name: F.col(name) if name in present else F.lit(None) for name in SCORING_FIELDS}
+    return table.select(*(field.try_cast(SCORING_FIELDS[name]).alias(name) for name, field in fields.items()))
 
 
 def named_records(records: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """An exact similarity join on word sets that avoids comparing everything with everything.
 
-Items have a bigint `id`, a `block`, a `day` number and an array of distinct `words`. Two items are similar when
-they share a block, lie few days apart, and the Jaccard similarity of their words reaches a threshold.
+Items have a bigint `id`, a `block`, a `day` number and distinct `words`, an array of 64-bit hashes. Two items are
+similar when they share a block, lie few days apart, and the Jaccard similarity of their words reaches a threshold.
 
 Such items must share one of their few rarest words (Xiao, Wang, Lin and Yu, "Efficient Similarity Joins for Near
 Duplicate Detection", 2008), so they meet in a bucket of block, period and word. There a 128-bit signature rules
@@ -15,8 +15,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.numbers import ceiling_quotient
+from riskloom.operators.columns import evaluate_once
 from riskloom.operators.graph import connected_components
-from riskloom.operators.skew import with_group_aggregates
+from riskloom.operators.skew import shuffle_width, with_group_aggregates
 from riskloom.storage.workspace import checkpointed
 
 # Only this many word frequencies are broadcast. Other words count as equally rare, which costs no exactness.
@@ -29,7 +30,7 @@ class Similarity:
 
     threshold: Fraction
     max_days: int
-    tile_size: int = 2000
+    tile_size: int = 1000
 
 
 def _within_prefix(overlap: Fraction) -> Column:
@@ -40,29 +41,26 @@ def _within_prefix(overlap: Fraction) -> Column:
 
 def _postings(items: DataFrame, similarity: Similarity) -> DataFrame:
     """Each item's summary under each of its rarest words. `indexed` marks those enough for the smaller partner."""
-    tokens = items.select("id", "block", "day", F.explode("words").alias("word")).withColumn("word", F.xxhash64("word"))
-    frequencies = tokens.groupBy("word").count().orderBy(F.desc("count"), "word").limit(RANKED_WORDS)
+    word = F.explode("words").alias("word")
+    frequencies = items.select(word).groupBy("word").count().orderBy(F.desc("count"), "word").limit(RANKED_WORDS)
+    # Items are shuffled before they are taken apart, so that the window below moves no single words.
+    tokens = items.repartition(shuffle_width(items.sparkSession), "id").select(
+        "id", F.xxhash64("block").alias("block"), "day", word
+    )
     rarest_first = Window.partitionBy("id").orderBy("count", "word")
     whole_item = rarest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     bit = F.expr("shiftleft(1L, int(word & 63))")
-    described = tokens.join(F.broadcast(frequencies), "word", "left").withColumns(
-        {
-            "topic": F.xxhash64("block", "word"),
-            "low": F.when(F.col("word") < 0, bit).otherwise(0),
-            "high": F.when(F.col("word") >= 0, bit).otherwise(0),
-        }
-    )
-    ranked = described.withColumns(
+    ranked = tokens.join(F.broadcast(frequencies), "word", "left").withColumns(
         {
             "position": F.row_number().over(rarest_first),
             "size": F.count("*").over(whole_item),
-            "low": F.bit_xor("low").over(whole_item),
-            "high": F.bit_xor("high").over(whole_item),
+            "low": F.bit_xor(F.when(F.col("word") < 0, bit).otherwise(0)).over(whole_item),
+            "high": F.bit_xor(F.when(F.col("word") >= 0, bit).otherwise(0)).over(whole_item),
         }
     )
     threshold = similarity.threshold
     return ranked.where(_within_prefix(threshold)).select(
-        "topic",
+        F.xxhash64("block", "word").alias("topic"),
         "id",
         F.struct("size", "id", "day", "low", "high").alias("item"),
         _within_prefix(2 * threshold / (1 + threshold)).alias("indexed"),
@@ -87,10 +85,8 @@ def _verified(candidates: DataFrame, items: DataFrame, similarity: Similarity) -
     )
     for end in ("a", "b"):
         pairs = pairs.join(items.select(F.col("id").alias(end), F.struct("block", "words").alias(f"of_{end}")), end)
-    shared = F.size(F.array_intersect("of_a.words", "of_b.words"))
-    measured = pairs.withColumn("shared", shared).withColumn(
-        "joint", F.size("of_a.words") + F.size("of_b.words") - F.col("shared")
-    )
+    measured = evaluate_once(pairs, shared=F.size(F.array_intersect("of_a.words", "of_b.words")))
+    measured = measured.withColumn("joint", F.size("of_a.words") + F.size("of_b.words") - F.col("shared"))
     threshold = similarity.threshold
     is_similar = F.col("shared") * threshold.denominator >= F.col("joint") * threshold.numerator
     return measured.where(is_similar & (F.col("of_a.block") == F.col("of_b.block"))).select(
@@ -108,11 +104,19 @@ def _bucket_entries(postings: DataFrame, similarity: Similarity) -> DataFrame:
     return bucketed.drop("topic", "period")
 
 
-def _meetings(entries: DataFrame, tile_size: int) -> DataFrame:
-    """Each probing `item` with each smaller indexed `other` of its bucket. Large buckets are cut into tiles."""
+def _with_bucket_sizes(entries: DataFrame) -> DataFrame:
+    """The entries of buckets in which two items can meet, with how many of each kind their bucket holds."""
     counts = {"probing": F.count_if("probes"), "filed": F.count_if("indexed"), "members": F.count("*")}
     sized = with_group_aggregates(entries, ["bucket"], ["id"], counts)
-    sized = checkpointed(sized.where((F.col("probing") > 0) & (F.col("filed") > 0) & (F.col("members") > 1)))
+    return checkpointed(sized.where((F.col("probing") > 0) & (F.col("filed") > 0) & (F.col("members") > 1)))
+
+
+def _buckets(items: DataFrame, similarity: Similarity) -> DataFrame:
+    return _with_bucket_sizes(_bucket_entries(checkpointed(_postings(items, similarity)), similarity))
+
+
+def _meetings(sized: DataFrame, tile_size: int) -> DataFrame:
+    """Each probing `item` with each smaller indexed `other` of its bucket. Large buckets are cut into tiles."""
     rows, columns = (ceiling_quotient(F.col(side), F.lit(tile_size)) for side in ("probing", "filed"))
     own_row, own_column = (F.pmod(F.xxhash64("id"), tiles) + 1 for tiles in (rows, columns))
     each_row, each_column = (F.explode(F.sequence(F.lit(1), tiles)) for tiles in (rows, columns))
@@ -125,8 +129,7 @@ def _meetings(entries: DataFrame, tile_size: int) -> DataFrame:
 
 def similar_pairs(items: DataFrame, similarity: Similarity) -> DataFrame:
     """Every similar pair, as `a` below `b`, with its `block` and exact `similarity`. `items` is read several times."""
-    entries = _bucket_entries(checkpointed(_postings(items, similarity)), similarity)
-    return _verified(_meetings(entries, similarity.tile_size), items, similarity)
+    return _verified(_meetings(_buckets(items, similarity), similarity.tile_size), items, similarity)
 
 
 def _anchor_links(crowded: DataFrame, items: DataFrame, similarity: Similarity) -> DataFrame:
@@ -150,7 +153,7 @@ def _apart_from_own_group(entries: DataFrame, groups: DataFrame) -> DataFrame:
         (F.col("indexed") & (is_member == holds_members)).alias("indexed"),
         (F.col("probes") & ~(is_member & holds_members)).alias("probes"),
     )
-    return checkpointed(halves.where(F.col("indexed") | F.col("probes")))
+    return _with_bucket_sizes(checkpointed(halves.where(F.col("indexed") | F.col("probes"))))
 
 
 def similarity_groups(items: DataFrame, similarity: Similarity) -> DataFrame:
@@ -159,12 +162,11 @@ def similarity_groups(items: DataFrame, similarity: Similarity) -> DataFrame:
     A flood of near-copies would have quadratically many pairs. Crowded buckets are therefore first linked to
     anchors, and pairs inside the groups that result are not looked for, as they could connect nothing new.
     """
-    entries = _bucket_entries(checkpointed(_postings(items, similarity)), similarity)
-    crowded_buckets = checkpointed(entries.groupBy("bucket").count().where(F.col("count") > similarity.tile_size))
-    known_links = None
-    if not crowded_buckets.isEmpty():
-        crowded = checkpointed(entries.join(crowded_buckets, "bucket", "left_semi"))
+    entries = _buckets(items, similarity)
+    is_crowded = F.col("members") > similarity.tile_size
+    crowded, known_links = entries.where(is_crowded), None
+    if not crowded.isEmpty():
         known_links = connected_components(_anchor_links(crowded, items, similarity))
-        entries = _apart_from_own_group(entries, known_links)
+        entries = entries.where(~is_crowded).unionByName(_apart_from_own_group(crowded, known_links))
     links = _verified(_meetings(entries, similarity.tile_size), items, similarity).select("a", "b")
     return connected_components(links if known_links is None else links.union(known_links))

@@ -5,7 +5,7 @@ import json
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.dates import iso_text, parse_time
+from riskloom.functions.dates import standard_time_text
 from riskloom.functions.numbers import clean_confidence, clean_severity
 from riskloom.functions.text import clean_company_name, folded, non_blank, title_case
 from riskloom.operators.columns import evaluate_once
@@ -42,11 +42,6 @@ def clean_countries(records: DataFrame, rules: CleaningRules = DEFAULT_RULES) ->
     return _resolve_alias(records, "country", rules.country_aliases, otherwise=unlisted)
 
 
-def clean_dates(records: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
-    """Rewrite `published_at` like `2026-07-20T10:30:00Z`, or as null if it has no accepted format."""
-    return records.withColumn("published_at", iso_text(parse_time(F.col("published_at"), rules.date_formats)))
-
-
 def check_records(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """Clean every record and say what is wrong with it, in one pass without a shuffle.
 
@@ -57,13 +52,13 @@ def check_records(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataF
     fields = {name: (F.col(name) if name in present else F.lit(None)).cast("string") for name in RAW_FIELDS}
     records = raw.withColumns(fields).withColumn("raw", F.struct(*CLEANED_FIELDS))
     layout = [f"`{name}`" for name in records.columns]
-    records = evaluate_once(clean_dates(records, rules), published_at=F.col("published_at"))
     records = evaluate_once(
         clean_categories(records, rules),
         category=F.col("category"),
         company_name=clean_company_name("company_name"),
         severity=clean_severity("severity"),
         confidence=clean_confidence("confidence"),
+        published_at=standard_time_text(F.col("published_at"), rules.date_formats),
     )
     reason = F.coalesce(*(F.when(F.isnull(name), text) for name, text in REJECTION_REASONS.items()))
     return clean_countries(records, rules).select(*layout, reason.alias("reason"))

@@ -2,10 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riskloom.functions.dates import standard_time_text
 from riskloom.functions.numbers import clean_confidence, clean_severity
 from riskloom.functions.text import clean_company_name
 from riskloom.operators import validation
 from riskloom.operators.deduplication import key_parts, later_copies
+from riskloom.rules import DATE_FORMATS
 from riskloom.schemas import RAW_FIELDS
 from riskloom.sources.tables import DataFolder
 from riskloom.storage.exports import export_report
@@ -45,7 +47,7 @@ def normalize_confidences(spark: SparkSession, data_dir: str) -> DataFrame:
 def normalize_published_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record's publication time in one UTC form, or null."""
     raw = DataFolder(spark, data_dir).spread_table("raw_events")
-    return validation.clean_dates(raw).select("arrival_no", "published_at")
+    return raw.select("arrival_no", standard_time_text(raw["published_at"], DATE_FORMATS).alias("published_at"))
 
 
 def validate_events(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -1,13 +1,4 @@
-WITH categories AS (
-    SELECT company_name, list({'category': category, 'count': events} ORDER BY events DESC, first_no)[:3] AS top_categories
-    FROM (
-        SELECT company_name, category, count(*) AS events, min(arrival_no) AS first_no
-        FROM deduplicate_events
-        GROUP BY ALL
-    )
-    GROUP BY company_name
-)
 SELECT row_number() OVER (ORDER BY company_risk_score DESC, lower(company_name), company_name)::INTEGER AS place, *
 FROM event_company_scores
-JOIN categories USING (company_name)
+JOIN event_top_categories USING (company_name)
 QUALIFY place <= 10

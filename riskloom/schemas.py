@@ -13,11 +13,17 @@ RAW_FIELDS = (
 )
 RAW_RECORD = ", ".join(f"{name} string" for name in RAW_FIELDS)
 
-SCORING_FIELDS = RAW_FIELDS[1:]
-SCORING_RECORD = (
-    "company_name string, category string, severity int, confidence double, "
-    "published_at string, country string, source string, description string"
-)
+SCORING_FIELDS = {
+    "company_name": "string",
+    "category": "string",
+    "severity": "int",
+    "confidence": "double",
+    "published_at": "string",
+    "country": "string",
+    "source": "string",
+    "description": "string",
+}
+SCORING_RECORD = ", ".join(f"{name} {data_type}" for name, data_type in SCORING_FIELDS.items())
 
 ARCHIVED_FILE = "file_id bigint, file_name string, content string"
 API_ANSWER = "feed_id bigint, page int, attempt int, http_status int, body string"

@@ -58,7 +58,7 @@ def page_outcomes(log: DataFrame, attempts: int = PAGE_ATTEMPTS) -> DataFrame:
     outcome = (
         F.when(~answered, "unreachable")
         .when(envelope.isNotNull(), "ok")
-        .when(documents.is_well_formed(document), "not_object")
+        .when(documents.is_sound(document), "not_object")
         .otherwise("malformed")
     )
     verdict = F.struct(

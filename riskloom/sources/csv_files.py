@@ -5,10 +5,10 @@ to one task as soon as quotes may hold line breaks. Deliveries differ in their h
 duplicate survives, and some files are huge, so the files are read as text and split with SQL expressions:
 
 * An ordinary file is one row, which is split where it was read, without a shuffle.
-* A large file is read in parallel as lines. A running count of quotes tells which lines continue a record.
+* A large file is read in parallel as lines. Windows over their quotes tell which lines continue a record.
 """
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
@@ -23,6 +23,8 @@ LARGE_FILE_BYTES = 32 << 20
 _QUOTED = r'"(?:[^"]++|"")*+"'
 _FIELD = rf"(?:{_QUOTED})?+[^,\n]*+"
 _RECORD = rf"(?!\r?(?:\n|\z)){_FIELD}(?:,{_FIELD})*+"
+_ENDS_IN_QUOTES = rf'^(?:(?:{_QUOTED}|(?!"))[^,]*+,)*+"(?:[^"]++|"")*+\z'
+_SPLIT = ["file_name", "split_start"]
 
 
 def _cells(record: Column) -> Column:
@@ -39,7 +41,7 @@ def _unquoted(cell: Column) -> Column:
 
 def _field_positions(header: Column) -> Column:
     """Where each raw field stands in a header, from 0, or -1. A byte order mark is no part of the first name."""
-    names = F.transform(_cells(F.ltrim(header, F.lit("﻿"))), _unquoted)
+    names = F.transform(_cells(F.ltrim(header, F.lit("\N{BYTE ORDER MARK}"))), _unquoted)
     return F.transform(F.lit(list(RAW_FIELDS)), lambda field: (F.array_position(names, field) - 1).cast("int"))
 
 
@@ -57,28 +59,53 @@ def _records_of_whole_files(texts: DataFrame) -> DataFrame:
     return records.where(F.col("record_pos") > 0)
 
 
-def _running_in_file(lines: DataFrame, amount: Column, name: str) -> DataFrame:
-    """Add the sum of `amount` over a file's lines so far. A task sees one split, or one total per split."""
-    split = ["file_name", "split_start"]
-    earlier = Window.partitionBy("file_name").orderBy("split_start").rowsBetween(Window.unboundedPreceding, -1)
-    carries = lines.groupBy(*split).agg(F.coalesce(F.sum(F.sum(amount)).over(earlier), F.lit(0)).alias("carry"))
-    so_far = Window.partitionBy(*split).orderBy("line_id").rowsBetween(Window.unboundedPreceding, 0)
-    return lines.join(carries, split).withColumn(name, F.col("carry") + F.sum(amount).over(so_far)).drop("carry")
+def _with_opening_state(pieces: DataFrame, in_order: WindowSpec) -> DataFrame:
+    """Chain the quote states of consecutive pieces of text, where 0 is outside quotes and 1 is inside.
+
+    `ends[s]` is the state after a piece that begins in state `s`. This adds `begins[s]`, the state before a piece
+    if the first one begins in `s`. A piece either keeps the state, flips it, or settles it whatever it was.
+    """
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    ends, flips = F.col("ends"), F.col("flips")
+    settled = F.last(F.when(ends[0] == ends[1], ends[0] + flips), ignorenulls=True)
+    return (
+        pieces.withColumn("flips", F.count_if(ends[0] > ends[1]).over(earlier))
+        .withColumn("settled", settled.over(earlier))
+        .withColumn("begins", F.array(*((F.coalesce("settled", F.lit(state)) + flips) % 2 for state in (0, 1))))
+        .drop("flips", "settled")
+    )
+
+
+def _with_record_positions(lines: DataFrame) -> DataFrame:
+    """The lines that belong to a record, with its `record_pos`, which is 0 for the header.
+
+    Each split counts its records twice, for beginning outside and inside quotes. One row per split then tells
+    which count is right, and how many records came before.
+    """
+    texts = (F.col("text"), F.concat(F.lit('"'), "text"))
+    ends = F.array(*(text.rlike(_ENDS_IN_QUOTES).cast("int") for text in texts))
+    in_split, has_text = Window.partitionBy(*_SPLIT).orderBy("line_id"), ~F.col("text").isin("", "\r")
+    lines = _with_opening_state(lines.withColumns({"line_id": F.monotonically_increasing_id(), "ends": ends}), in_split)
+    counts = (F.count_if(has_text & (F.get("begins", state) == 0)).over(in_split) for state in (0, 1))
+    lines = checkpointed(lines.withColumn("started", F.array(*counts)))
+
+    closing_states = F.transform("begins", lambda state: F.get("ends", state.cast("int")))
+    splits = lines.groupBy(*_SPLIT).agg(F.max_by(closing_states, "line_id").alias("ends"), F.max("started").alias("all"))
+    in_file, state = Window.partitionBy("file_name").orderBy("split_start"), F.col("state")
+    earlier_records = F.sum(F.get("all", state)).over(in_file) - F.get("all", state)
+    carries = (
+        _with_opening_state(splits, in_file)
+        .withColumn("state", F.get("begins", 0).cast("int"))
+        .select(*_SPLIT, state, earlier_records.alias("earlier_records"))
+    )
+    placed = lines.join(carries, _SPLIT).where(has_text | (F.get("begins", state) == 1))
+    return placed.withColumn("record_pos", F.col("earlier_records") + F.get("started", state) - 1)
 
 
 def _records_of_lines(lines: DataFrame) -> DataFrame:
-    quotes = F.octet_length("text") - F.octet_length(F.replace("text", F.lit('"')))
-    lines = lines.withColumns({"line_id": F.monotonically_increasing_id(), "quotes": quotes})
-    lines = checkpointed(_running_in_file(checkpointed(lines), F.col("quotes"), "quotes_so_far"))
-    outside_quotes = (F.col("quotes_so_far") - F.col("quotes")) % 2 == 0
-    is_empty = F.col("text").isin("", "\r")
-    lines = _running_in_file(lines.where(~(outside_quotes & is_empty)), outside_quotes.cast("int"), "started")
     in_order = F.sort_array(F.collect_list(F.struct("split_start", "line_id", "text")))["text"]
-    records = checkpointed(
-        lines.groupBy("file_name", (F.col("started") - 1).alias("record_pos")).agg(
-            F.array_join(in_order, "\n").alias("record")
-        )
-    )
+    record = F.array_join(in_order, "\n").alias("record")
+    records = checkpointed(_with_record_positions(lines).groupBy("file_name", "record_pos").agg(record))
     is_header = F.col("record_pos") == 0
     headers = records.where(is_header).select("file_name", _field_positions(F.col("record")).alias("positions"))
     return salted_join(records.where(~is_header), headers, ["file_name"], ["record_pos"])

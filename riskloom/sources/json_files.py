@@ -7,7 +7,7 @@ object. Strings are decoded, numbers and booleans become their JSON text, and nu
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.functions.documents import content_of, is_well_formed, parse_document, tolerate_repeated_keys
+from riskloom.functions.documents import content_of, is_sound, parse_document, tolerate_repeated_keys
 from riskloom.operators.columns import evaluate_once
 from riskloom.schemas import RAW_RECORD
 from riskloom.sources.folders import file_id
@@ -33,6 +33,7 @@ def read_json_files(spark: SparkSession, path: str) -> DataFrame:
 
 def unreadable_json_files(spark: SparkSession, path: str) -> DataFrame:
     """The non-empty files that `read_json_files` skips, with their `problem`: `malformed` or `not_array`."""
-    document = F.col("document")
-    problem = F.when(is_well_formed(document), "not_array").otherwise("malformed").alias("problem")
-    return _documents(spark, path).where(content_of(document).isNull()).select("file_id", "file_name", problem)
+    is_other_json = is_sound(parse_document(F.col("value"), "variant"))
+    problem = F.when(is_other_json, "not_array").otherwise("malformed").alias("problem")
+    skipped = _documents(spark, path).where(content_of(F.col("document")).isNull())
+    return skipped.select("file_id", "file_name", problem)

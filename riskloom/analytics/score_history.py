@@ -21,6 +21,10 @@ from riskloom.operators.scoring import (
     with_publication,
     with_risk_level,
 )
+from riskloom.session import shuffle_width
+
+# The ages at which an event turns recent, and stale.
+_AGEING = (rules.FRESH_DAYS + 1, rules.RECENT_DAYS + 1)
 
 
 def _daily_best(published: DataFrame, first_as_of: date) -> DataFrame:
@@ -38,37 +42,43 @@ def _daily_best(published: DataFrame, first_as_of: date) -> DataFrame:
     return (
         published.groupBy("company_name", day.alias("day"), cents.alias("cents"))
         .agg(F.count("*").alias("events"))
-        .repartition("company_name")
+        .repartition(shuffle_width(published.sparkSession), "company_name")
         .withColumn("places", top_places("events", ["company_name", "day"]))
         .groupBy("company_name", "day")
         .agg(F.sum("events").alias("events"), F.flatten(F.collect_list(placed)).alias("best"))
     )
 
 
+def _unchanged_spans(companies: DataFrame, first_day: date, last_day: date) -> DataFrame:
+    """Repeat each company for every span, `since` to `until`, in which none of its `days` is published or ages."""
+    turns = F.flatten(F.transform("days.day", lambda day: F.array(day, *(day + age for age in _AGEING))))
+    turns = F.transform(F.filter(turns, lambda day: day <= last_day), lambda day: F.greatest(day, F.lit(first_day)))
+    turning = evaluate_once(companies, turns=F.sort_array(F.array_distinct(turns)))
+    until = F.coalesce(F.get("turns", F.col("turn") + 1) - 1, F.lit(last_day))
+    return turning.select("*", F.posexplode("turns").alias("turn", "since")).withColumn("until", until)
+
+
 def daily_scores(records: DataFrame, first_day: date, last_day: date) -> DataFrame:
     """Each company's score, level and event count on every `as_of_date`, from the records published by then."""
     if first_day > last_day:
         raise ValueError(f"the first day, {first_day}, lies after the last, {last_day}")
 
-    def cents_on_date(day: Column) -> Column:
+    def cents_in_span(day: Column) -> Column:
         best = day["best"]
-        return by_recency(F.datediff("as_of_date", day["day"]), best["fresh"], best["recent"], best["stale"])
+        return by_recency(F.datediff("since", day["day"]), best["fresh"], best["recent"], best["stale"])
 
     published = dated_records(named_records(records)).where(F.col("published_on") <= last_day)
     # A company has at most one entry for each as-of date and each day of the month before them.
-    companies = _daily_best(published, first_day).groupBy("company_name").agg(
-        F.greatest(F.min("day"), F.lit(first_day)).alias("known_from"),
-        F.collect_list(F.struct("day", "events", "best")).alias("days"),
+    days = F.collect_list(F.struct("day", "events", "best")).alias("days")
+    companies = _daily_best(published, first_day).groupBy("company_name").agg(days)
+    spans = (
+        _unchanged_spans(companies, first_day, last_day)
+        .withColumn("days", F.filter("days", lambda day: day["day"] <= F.col("since")))
+        .withColumn("company_risk_score", array_score(highest(F.flatten(F.transform("days", cents_in_span)))))
+        .withColumn("event_count", F.aggregate("days.events", F.lit(0).cast("bigint"), lambda total, n: total + n))
     )
-    dated = companies.withColumn("as_of_date", F.explode(F.sequence("known_from", F.lit(last_day))))
-    known = dated.withColumn("days", F.filter("days", lambda day: day["day"] <= F.col("as_of_date")))
-    scored = known.withColumns(
-        {
-            "company_risk_score": array_score(highest(F.flatten(F.transform("days", cents_on_date)))),
-            "event_count": F.aggregate("days.events", F.lit(0).cast("bigint"), lambda total, events: total + events),
-        }
-    )
-    return with_risk_level(scored).select("as_of_date", "company_name", "company_risk_score", "risk_level", "event_count")
+    as_of_date = F.explode(F.sequence("since", "until")).alias("as_of_date")
+    return with_risk_level(spans).select(as_of_date, "company_name", "company_risk_score", "risk_level", "event_count")
 
 
 def _ageing_steps(days: DataFrame, as_of: date) -> DataFrame:
@@ -78,13 +88,13 @@ def _ageing_steps(days: DataFrame, as_of: date) -> DataFrame:
         bands = (cents.get(band, F.lit(None).cast("double")).alias(band) for band in ("fresh", "recent", "stale"))
         return F.struct(offset.alias("offset"), F.lit(probe).alias("probe"), *bands)
 
-    turns_recent, turns_stale = (
-        F.datediff("day", F.lit(as_of)) + (age + 1) for age in (rules.FRESH_DAYS, rules.RECENT_DAYS)
-    )
+    turns_recent, turns_stale = (F.datediff("day", F.lit(as_of)) + age for age in _AGEING)
+    probed = F.array_distinct(F.array(F.lit(0), *(F.greatest(turn, F.lit(0)) for turn in (turns_recent, turns_stale))))
+    not_yet_stale = F.when(turns_stale > 0, F.col("best")).otherwise(F.array())
     steps = F.concat(
-        F.transform("best", lambda cents: step(turns_recent, fresh=cents["fresh"], recent=cents["recent"])),
+        F.transform(not_yet_stale, lambda cents: step(turns_recent, fresh=cents["fresh"], recent=cents["recent"])),
         F.transform("best", lambda cents: step(turns_stale, stale=cents["stale"])),
-        F.array(*(step(offset, probe=True) for offset in (F.lit(0), turns_recent, turns_stale))),
+        F.transform(probed, lambda offset: step(offset, probe=True)),
     )
     return days.select("company_name", F.inline(steps))
 
@@ -103,7 +113,7 @@ def decay_outlook(records: DataFrame, as_of: date) -> DataFrame:
     timeline = running_highest(timeline, forwards, F.col("stale"), rules.TOP_EVENTS, "now_stale")
     probes = timeline.withColumn("now_recent", F.collect_list("recent").over(while_recent))
     scores = evaluate_once(
-        probes.where(F.col("probe") & (F.col("offset") >= 0)),
+        probes.where("probe"),
         score=array_score(highest(F.concat("still_fresh", "now_recent", "now_stale"))),
     ).withColumn("company_risk_score", F.first("score").over(forwards))
 

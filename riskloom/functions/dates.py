@@ -32,7 +32,8 @@ _PLACEHOLDERS = {
 
 # Most times need no rewriting: they have the standard form, and a day that exists in every year.
 _SURELY_STANDARD = (
-    r"^[1-9][0-9]{3}-(?!02-29)(?:0[1-9]|1[0-2])-(?:0[1-9]|[12][0-9])T(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]Z\z"
+    r"^[1-9][0-9]{3}-(?!02-(?:29|3)|(?:0[469]|11)-31)(?:0[1-9]|1[0-2])-(?:0[1-9]|[12][0-9]|3[01])"
+    r"T(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]Z\z"
 )
 
 

@@ -3,13 +3,15 @@
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.session import set_defaults
+
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _FALSE_VALUES = ("null", "false", "0", "0.0", "-0.0", '""', "[]", "{}")
 
 
 def tolerate_repeated_keys(spark: SparkSession) -> None:
     """Let the last of two equal keys win. Spark would otherwise refuse the whole document for one such object."""
-    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    set_defaults(spark, {"spark.sql.variant.allowDuplicateKeys": "true"})
 
 
 def parse_document(text: Column, data_type: str) -> Column:

@@ -9,8 +9,9 @@ SPACE = r"[\p{IsWhite_Space}\x1c-\x1f]"
 
 _CASED = r"[\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}]"
 _WORD = r"[\p{L}\p{Nd}]+"
-# Most names are ASCII words with single spaces, for which `initcap` alone does all that is needed.
-_PLAIN_WORDS = r"^[A-Za-z]++\.?(?: [A-Za-z]++\.?)*+\z"
+_LETTERS = r"\p{L}+"
+# Most names come in their standard spelling. Seeing that costs far less than mapping their case.
+_SURELY_STANDARD = r"^[A-Z][a-z]*+(?:(?:\.? |['-])[A-Z][a-z]*+)*+\.?\z"
 # A cleaned name, then any run of `Ltd`, `Pvt Ltd` and their dotted forms. A name that is all suffix stays a name.
 _LEGAL_FORM = r" (?:Pvt\.? )?Ltd\.?"
 _NAME_AND_SUFFIXES = rf"^(,{_LEGAL_FORM}|.+?)(?:(?: ?,)?{_LEGAL_FORM})*+\z"
@@ -51,11 +52,11 @@ def title_case(text: Column | str) -> Column:
     return F.regexp_replace(F.initcap(spaced), rf" (?={_CASED}|\x{{2bc}}N)", "")
 
 
-def clean_company_name(name: Column | str) -> Column:
+def clean_company_name(name: str) -> Column:
     """The standard spelling of a name: single spaces, no trailing commas, title case. Null if nothing is left."""
     single_spaced = F.trim(F.regexp_replace(name, f"{SPACE}+", " "))
     bare = F.rtrim(F.rtrim(single_spaced, F.lit(",")))
-    cleaned = F.when(F.rlike(name, F.lit(_PLAIN_WORDS)), F.initcap(name)).otherwise(title_case(bare))
+    cleaned = F.when(F.col(name).rlike(_SURELY_STANDARD), F.col(name)).otherwise(title_case(bare))
     return F.nullif(cleaned, F.lit(""))
 
 
@@ -67,3 +68,8 @@ def without_legal_suffix(clean_name: Column | str) -> Column:
 def words(text: Column | str) -> Column:
     """The runs of letters and digits in the lower-cased text, in order."""
     return F.regexp_extract_all(F.lower(or_empty(text)), F.lit(_WORD), 0)
+
+
+def lettered_words(text: Column | str) -> Column:
+    """The runs of letters in the lower-cased text, in order. Figures say nothing about what a text is about."""
+    return F.regexp_extract_all(F.lower(or_empty(text)), F.lit(_LETTERS), 0)

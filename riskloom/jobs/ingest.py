@@ -12,11 +12,11 @@ from uuid import uuid4
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.operators.deduplication import with_kept_arrival
+from riskloom.operators.deduplication import with_event_key, with_kept_arrival
 from riskloom.operators.profiles import company_summaries
 from riskloom.operators.validation import check_records, routed_events, routed_rejects, with_route
 from riskloom.rules import DEFAULT_RULES, CleaningRules
-from riskloom.sources.api_log import page_records, pages_tried
+from riskloom.sources.api_log import read_feeds, read_feeds_past_failures
 from riskloom.sources.arrivals import combine_channels
 from riskloom.sources.csv_files import read_csv_files
 from riskloom.sources.json_files import read_json_files, unreadable_json_files
@@ -53,8 +53,10 @@ class Sources:
         if self.api_urls:
             api_log = fetch_feeds(feeds_at(run.spark, list(self.api_urls)), f"{run.folder}/api_log", self.client)
         if api_log is not None:
-            pages = run.stage("api_pages", lambda: pages_tried(api_log, self.client.attempts))
-            channels["api"] = page_records(api_log, pages)
+            read = read_feeds_past_failures if self.client.skip_failures else read_feeds
+            scan = read(api_log, self.client.attempts)
+            run.stage("api_pages", lambda: scan.pages)
+            channels["api"] = scan.records
         return combine_channels(channels)
 
 
@@ -91,7 +93,7 @@ class IngestResult:
 
 
 def _deduplicated(run: Run) -> DataFrame:
-    marked = with_kept_arrival(routed_events(run.table("checked")), "arrival")
+    marked = with_kept_arrival(with_event_key(routed_events(run.table("checked"))), "arrival")
     return marked.withColumn("standing", F.when(F.col("arrival") == F.col("kept_arrival"), "first").otherwise("copy"))
 
 

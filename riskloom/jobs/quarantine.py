@@ -23,6 +23,7 @@ class QuarantinedEvents:
 
     def create(self, checked: DataFrame) -> None:
         """Fill both tables from the result of `check_records`."""
+        checked = checkpointed(checked)
         self.event_batches.append(0, first_per_key(with_event_key(valid_events(checked))))
         self.quarantine_versions.append(0, rejected_records(checked))
 
@@ -32,7 +33,7 @@ class QuarantinedEvents:
 
     def quarantine(self) -> DataFrame:
         """The records that are still rejected."""
-        return self.quarantine_versions.batch(self.quarantine_versions.batches()[-1])
+        return self.quarantine_versions.batch(self.quarantine_versions.last_batch_no())
 
     def replay(self, rules: CleaningRules) -> DataFrame:
         """Validate the quarantine again, and add the events that are now valid and not yet stored.

@@ -1,6 +1,5 @@
-"""Saving models and measuring them."""
+"""Training, applying and measuring models that answer yes or no."""
 
-from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -15,12 +14,6 @@ def feature_vector(*features: Column) -> Column:
     return array_to_vector(F.array(*(feature.cast("double") for feature in features)))
 
 
-def fit_and_save(pipeline: Pipeline, examples: DataFrame, output: str) -> PipelineModel:
-    """Train, save as `<output>/model`, and return the model as loaded from there."""
-    pipeline.fit(examples).write().overwrite().save(f"{output}/model")
-    return PipelineModel.load(f"{output}/model")
-
-
 def train_yes_or_no(examples: DataFrame, label: str, output: str) -> LogisticRegressionModel | None:
     """A logistic regression of a boolean on `features`, as saved in `<output>/model`. None without examples."""
     examples = checkpointed(examples.select("features", F.col(label).cast("double").alias("label")))

@@ -3,56 +3,79 @@
 Both use naive Bayes over hashed words: it trains in one aggregation, and its size does not grow with the data.
 """
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, StringIndexer
+from __future__ import annotations
+
+import json
+from dataclasses import dataclass
+
+from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.functions.text import words
-from riskloom.learning.common import fit_and_save
+from riskloom.functions.text import lettered_words
+from riskloom.operators.columns import few_distinct_values
+from riskloom.storage import files
 
 HASHED_WORDS = 1 << 16
 
 
-def content_words(description: Column | str) -> Column:
-    """The distinct words of a description, without bare numbers."""
-    return F.filter(F.array_distinct(words(description)), lambda word: word.rlike(r"\p{L}"))
+def _with_features(records: DataFrame) -> DataFrame:
+    hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=HASHED_WORDS, binary=True)
+    return hashing.transform(records.withColumn("words", lettered_words("description")))
 
 
-def train_classifier(examples: DataFrame, label: str, output: str) -> PipelineModel | None:
-    """Learn a non-null `label` from `description`, as saved in `<output>/model`. None without examples."""
-    examples = examples.select(F.col(label).cast("string").alias("class"), content_words("description").alias("words"))
-    if examples.isEmpty():
-        return None
-    stages = [
-        StringIndexer(inputCol="class", outputCol="label", stringOrderType="alphabetAsc"),
-        HashingTF(inputCol="words", outputCol="features", numFeatures=HASHED_WORDS),
-        NaiveBayes(smoothing=0.1),
-    ]
-    return fit_and_save(Pipeline(stages=stages), examples, output)
+@dataclass(frozen=True)
+class DescriptionClassifier:
+    """A trained model, and the sorted `classes` that its outputs stand for."""
+
+    classes: list[str] | list[int]
+    model: NaiveBayesModel
 
+    @classmethod
+    def load(cls, spark: SparkSession, output: str) -> DescriptionClassifier:
+        """The classifier saved as `<output>/model`."""
+        classes = json.loads(files.read_marker(spark, f"{output}/model/classes.json"))
+        return cls(classes, NaiveBayesModel.load(f"{output}/model"))
 
-def _classified(records: DataFrame, model: PipelineModel) -> DataFrame:
-    return model.transform(records.withColumn("words", content_words("description")))
+    def save(self, spark: SparkSession, output: str) -> None:
+        """Save as `<output>/model`, in place of an earlier model."""
+        self.model.write().overwrite().save(f"{output}/model")
+        files.write_marker(spark, f"{output}/model/classes.json", json.dumps(self.classes))
+
+    def with_chances(self, records: DataFrame) -> DataFrame:
+        """Add `chances`: the probability of each class, given the record's description."""
+        classified = self.model.transform(_with_features(records))
+        return classified.select(*records.columns, vector_to_array(F.col("probability")).alias("chances"))
+
+
+def train_classifier(examples: DataFrame, label: str, output: str) -> DescriptionClassifier | None:
+    """Learn a non-null `label` from `description`, as saved in `<output>/model`. None without examples."""
+    classes = few_distinct_values(examples, label)
+    if not classes:
+        return None
+    labelled = examples.select("description", (F.array_position(F.lit(classes), F.col(label)) - 1.0).alias("label"))
+    trained = DescriptionClassifier(classes, NaiveBayes(smoothing=0.1).fit(_with_features(labelled)))
+    trained.save(examples.sparkSession, output)
+    return DescriptionClassifier.load(examples.sparkSession, output)
 
 
-def with_predicted_category(records: DataFrame, model: PipelineModel | None) -> DataFrame:
-    """Add the likeliest category as `predicted_category`, which is null without a model."""
-    if model is None:
+def with_predicted_category(records: DataFrame, classifier: DescriptionClassifier | None) -> DataFrame:
+    """Add the likeliest category as `predicted_category`, which is null without a classifier."""
+    if classifier is None:
         return records.withColumn("predicted_category", F.lit(None).cast("string"))
-    likeliest = F.get(F.lit(model.stages[0].labels), F.col("prediction").cast("int"))
-    return _classified(records, model).select(*records.columns, likeliest.alias("predicted_category"))
+    likeliest = F.array_position("chances", F.array_max("chances")).cast("int")
+    predicted = F.element_at(F.lit(classifier.classes), likeliest)
+    return classifier.with_chances(records).withColumn("predicted_category", predicted).drop("chances")
 
 
-def with_predicted_severity(records: DataFrame, model: PipelineModel | None) -> DataFrame:
-    """Add `predicted_severity`, null without a model: the median class, which has the least absolute error."""
-    if model is None:
+def with_predicted_severity(records: DataFrame, classifier: DescriptionClassifier | None) -> DataFrame:
+    """Add `predicted_severity`, null without a classifier: the median class, which has the least absolute error."""
+    if classifier is None:
         return records.withColumn("predicted_severity", F.lit(None).cast("double"))
     reached, candidates = F.lit(0.0), []
-    for index, severity in enumerate(model.stages[0].labels):
+    for index, severity in enumerate(classifier.classes):
         reached = reached + F.get("chances", index)
         candidates.append(F.when(reached >= 0.5, float(severity)))
-    classified = _classified(records, model).withColumn("chances", vector_to_array(F.col("probability")))
-    return classified.select(*records.columns, F.coalesce(*candidates).alias("predicted_severity"))
+    return classifier.with_chances(records).withColumn("predicted_severity", F.coalesce(*candidates)).drop("chances")

@@ -7,15 +7,14 @@ Words are therefore weighted by how much they say about the category, and the th
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskloom.learning.common import fit_and_save
-from riskloom.learning.descriptions import content_words
+from riskloom.functions.text import lettered_words
 from riskloom.storage.workspace import checkpointed
 
 VOCABULARY_SIZE = 5000
@@ -54,32 +53,45 @@ def _telling_words(records: DataFrame) -> dict[str, float]:
     return dict(ranked.select("word", "weight").head(VOCABULARY_SIZE))
 
 
+def _fit(worded: DataFrame, weights: dict[str, float], theme_count: int, seed: int) -> PipelineModel:
+    stages = [
+        CountVectorizerModel.from_vocabulary(list(weights), inputCol="words", outputCol="present", binary=True),
+        ElementwiseProduct(scalingVec=Vectors.dense(list(weights.values())), inputCol="present", outputCol="weighted"),
+        Normalizer(inputCol="weighted", outputCol="features"),
+        KMeans(k=theme_count, seed=seed, tol=0.01, maxIter=10),
+    ]
+    return Pipeline(stages=stages).fit(worded)
+
+
+def _labels(model: PipelineModel) -> list[str]:
+    """For each theme, the words that weigh most in its centre."""
+    vocabulary, labels = model.stages[0].vocabulary, []
+    for centre in model.stages[-1].clusterCenters():
+        heaviest = np.argsort(-centre, kind="stable")[:WORDS_PER_LABEL]
+        labels.append(" ".join(vocabulary[index] for index in heaviest if centre[index]))
+    return labels
+
+
+def _with_theme(worded: DataFrame, model: PipelineModel) -> DataFrame:
+    has_known_word = F.size(F.unwrap_udt("present")["indices"]) > 0
+    themed = model.transform(worded).select(*worded.columns, F.when(has_known_word, F.col("prediction")).alias("theme"))
+    return themed.withColumn("theme_words", F.get(F.lit(_labels(model)), "theme"))
+
+
 def discover_themes(records: DataFrame, output: str, theme_count: int = 36, seed: int = 1) -> Themes:
     """Cluster records with a `description` and a canonical or null `category`. The model goes to `<output>/model`.
 
     A record none of whose words is in the learned vocabulary has no theme.
     """
-    worded = checkpointed(records.withColumn("words", content_words("description")).drop("description"))
-    weights = _telling_words(worded)
-    if weights:
-        vocabulary = list(weights)
-        stages = [
-            CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="present", binary=True),
-            ElementwiseProduct(scalingVec=Vectors.dense(list(weights.values())), inputCol="present", outputCol="weighted"),
-            Normalizer(inputCol="weighted", outputCol="features"),
-            KMeans(k=theme_count, seed=seed, tol=0.01, maxIter=10),
-        ]
-        model = fit_and_save(Pipeline(stages=stages), worded, output)
-        labels = [
-            " ".join(vocabulary[index] for index in np.argsort(-centre, kind="stable")[:WORDS_PER_LABEL] if centre[index])
-            for centre in model.stages[-1].clusterCenters()
-        ]
-        is_known = F.exists("words", lambda word: word.isin(vocabulary))
-        themed = model.transform(worded).withColumn("theme", F.when(is_known, F.col("prediction")))
+    words = F.array_distinct(lettered_words("description"))
+    worded = checkpointed(records.withColumn("words", words).drop("description"))
+    if weights := _telling_words(worded):
+        model = _fit(worded, weights, theme_count, seed)
+        model.write().overwrite().save(f"{output}/model")
+        themed = _with_theme(worded, model)
     else:
-        themed, labels = worded.withColumn("theme", F.lit(None).cast("int")), [""]
-    kept = worded.drop("words").columns
-    themed = checkpointed(themed.select(*kept, "theme", F.get(F.lit(labels), "theme").alias("theme_words")))
+        themed = worded.withColumns({"theme": F.lit(None).cast("int"), "theme_words": F.lit(None).cast("string")})
+    themed = checkpointed(themed.drop("words"))
     themes = themed.where(F.isnotnull("theme")).groupBy("theme", "theme_words").agg(
         F.count("*").alias("records"), F.mode("category", deterministic=True).alias("main_category")
     )

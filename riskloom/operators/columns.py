@@ -1,8 +1,10 @@
-"""Adding columns that are costly to compute."""
+"""Small tools for single columns."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+MAX_LISTED_VALUES = 500
+
 
 def evaluate_once(frame: DataFrame, **columns: Column) -> DataFrame:
     """Like `withColumns`, but later filters test the computed values instead of computing them again.
@@ -14,3 +16,11 @@ def evaluate_once(frame: DataFrame, **columns: Column) -> DataFrame:
     values = F.struct(*(F.col(f"_staged_{name}").alias(name) for name in columns))
     generated = staged.drop(*columns).select("*", F.inline(F.array(values)))
     return generated.drop(*(f"_staged_{name}" for name in columns))
+
+
+def few_distinct_values(frame: DataFrame, column: str) -> list:
+    """The sorted non-null values of a column that holds only a few, such as the categories."""
+    rows = frame.select(column).dropna().distinct().head(MAX_LISTED_VALUES + 1)
+    if len(rows) > MAX_LISTED_VALUES:
+        raise ValueError(f"{column} has more than {MAX_LISTED_VALUES} different values")
+    return sorted(value for (value,) in rows)

@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 from riskloom.functions.text import folded, or_empty
 from riskloom.operators.ranking import top_per_group
 from riskloom.operators.skew import with_group_aggregates
+from riskloom.storage.workspace import checkpointed
+
+KEY_FIELDS = ("company_name", "category", "description")
 
 
 def key_parts() -> dict[str, Column]:
@@ -39,13 +42,12 @@ def first_arrivals(events: DataFrame, order: str = "arrival_no") -> DataFrame:
     return first_per_key(with_event_key(events), order).drop("event_key")
 
 
-def with_kept_arrival(events: DataFrame, order: str = "arrival_no") -> DataFrame:
-    """All records, each with the arrival of its event's first record as `kept_<order>`."""
-    kept = {f"kept_{order}": F.min(order)}
-    marked = with_group_aggregates(with_event_key(events), ["event_key"], [order], kept)
-    return marked.drop("event_key")
+def with_kept_arrival(keyed: DataFrame, order: str = "arrival_no") -> DataFrame:
+    """Replace `event_key` by `kept_<order>`, the arrival of the event's first record. `keyed` is read twice."""
+    return with_group_aggregates(keyed, ["event_key"], [order], {f"kept_{order}": F.min(order)}).drop("event_key")
 
 
 def later_copies(events: DataFrame, order: str = "arrival_no") -> DataFrame:
     """The records that `first_arrivals` drops, each with `kept_<order>` and the `key_parts`."""
-    return with_kept_arrival(events, order).where(F.col(order) != F.col(f"kept_{order}")).withColumns(key_parts())
+    marked = with_kept_arrival(checkpointed(with_event_key(events)), order)
+    return marked.where(F.col(order) != F.col(f"kept_{order}")).withColumns(key_parts())

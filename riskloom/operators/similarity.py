@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from riskloom.functions.numbers import ceiling_quotient
 from riskloom.operators.columns import evaluate_once
 from riskloom.operators.graph import connected_components
-from riskloom.operators.skew import shuffle_width, with_group_aggregates
+from riskloom.operators.skew import with_group_aggregates
+from riskloom.session import shuffle_width
 from riskloom.storage.workspace import checkpointed
 
 # Only this many word frequencies are broadcast. Other words count as equally rare, which costs no exactness.

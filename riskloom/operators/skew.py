@@ -7,30 +7,30 @@ here: rows joined to an aggregate over the same key. So hot keys are measured an
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskloom.session import shuffle_width
+
 # A key beyond the hottest thousand holds under a thousandth of the rows, and is joined without salt.
 MAX_HOT_KEYS = 1000
 SKETCH_SIZE = 50 * MAX_HOT_KEYS
 SLICES_PER_PARTITION = 4
+# Fewer rows than this hold up no task, whatever their share.
+MIN_HOT_ROWS = 2000
 MAX_BROADCAST_ROWS = 500_000
 
 HotKeys = dict[int, int]
 """The hash of each hot key, with the number of slices that its rows are spread over."""
 
 
-def shuffle_width(spark: SparkSession) -> int:
-    """The number of partitions that the session shuffles into."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def find_hot_keys(rows: DataFrame, on: Sequence[str]) -> HotKeys:
     """Find the keys that would overfill a partition, in one pass with a fixed-size sketch and no shuffle of rows."""
     frequent = F.call_function("approx_top_k", F.xxhash64(*on), F.lit(MAX_HOT_KEYS), F.lit(SKETCH_SIZE))
     total, candidates = rows.agg(F.count("*"), frequent).first()
     slice_rows = max(total / (shuffle_width(rows.sparkSession) * SLICES_PER_PARTITION), 1)
-    return {key_hash: math.ceil(count / slice_rows) for key_hash, count in candidates if count > slice_rows}
+    hot_above = max(slice_rows, MIN_HOT_ROWS)
+    return {key_hash: math.ceil(count / slice_rows) for key_hash, count in candidates if count > hot_above}
 
 
 def _slices_of(on: Sequence[str], hot: HotKeys) -> Column:

@@ -1,6 +1,7 @@
 """Cleaning raw records and telling the valid ones from the rest. Works on batches and on streams."""
 
 import json
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,15 +32,25 @@ def _resolve_alias(records: DataFrame, field: str, aliases: Aliases, otherwise:
     return records.withColumn(field, F.coalesce(F.try_element_at(lookup, folded(field)), otherwise))
 
 
-def clean_categories(records: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
+def clean_categories(records: DataFrame, aliases: Aliases = DEFAULT_RULES.category_aliases) -> DataFrame:
     """Replace `category` by its canonical value, or by null if the spelling is not listed."""
-    return _resolve_alias(records, "category", rules.category_aliases, otherwise=F.lit(None))
+    return _resolve_alias(records, "category", aliases, otherwise=F.lit(None))
 
 
-def clean_countries(records: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
+def clean_countries(records: DataFrame, aliases: Aliases = DEFAULT_RULES.country_aliases) -> DataFrame:
     """Replace `country` by its canonical name. An unlisted country is kept in title case; a blank one is null."""
-    unlisted = title_case(F.lower(non_blank("country")))
-    return _resolve_alias(records, "country", rules.country_aliases, otherwise=unlisted)
+    return _resolve_alias(records, "country", aliases, otherwise=title_case(F.lower(non_blank("country"))))
+
+
+@cache
+def _parsed_fields(date_formats: tuple[str, ...]) -> dict[str, Column]:
+    """The required fields that need no lookup. Jobs validate every batch, so the expressions are built only once."""
+    return {
+        "company_name": clean_company_name("company_name"),
+        "severity": clean_severity("severity"),
+        "confidence": clean_confidence("confidence"),
+        "published_at": standard_time_text(F.col("published_at"), date_formats),
+    }
 
 
 def check_records(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
@@ -52,16 +63,10 @@ def check_records(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataF
     fields = {name: (F.col(name) if name in present else F.lit(None)).cast("string") for name in RAW_FIELDS}
     records = raw.withColumns(fields).withColumn("raw", F.struct(*CLEANED_FIELDS))
     layout = [f"`{name}`" for name in records.columns]
-    records = evaluate_once(
-        clean_categories(records, rules),
-        category=F.col("category"),
-        company_name=clean_company_name("company_name"),
-        severity=clean_severity("severity"),
-        confidence=clean_confidence("confidence"),
-        published_at=standard_time_text(F.col("published_at"), rules.date_formats),
-    )
+    records = clean_categories(records, rules.category_aliases)
+    records = evaluate_once(records, category=F.col("category"), **_parsed_fields(tuple(rules.date_formats)))
     reason = F.coalesce(*(F.when(F.isnull(name), text) for name, text in REJECTION_REASONS.items()))
-    return clean_countries(records, rules).select(*layout, reason.alias("reason"))
+    return clean_countries(records, rules.country_aliases).select(*layout, reason.alias("reason"))
 
 
 def valid_events(checked: DataFrame) -> DataFrame:

@@ -6,12 +6,12 @@ from riskloom.functions.dates import standard_time_text
 from riskloom.functions.numbers import clean_confidence, clean_severity
 from riskloom.functions.text import clean_company_name
 from riskloom.operators import validation
-from riskloom.operators.deduplication import key_parts, later_copies
+from riskloom.operators.deduplication import KEY_FIELDS, key_parts, later_copies
 from riskloom.rules import DATE_FORMATS
 from riskloom.schemas import RAW_FIELDS
 from riskloom.sources.tables import DataFolder
 from riskloom.storage.exports import export_report
-from riskloom.storage.workspace import new_folder
+from riskloom.storage.workspace import checkpointed, new_folder
 
 
 def normalize_company_names(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,13 +23,15 @@ def normalize_company_names(spark: SparkSession, data_dir: str) -> DataFrame:
 def normalize_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The canonical category of every record, or null for an unlisted spelling."""
     data = DataFolder(spark, data_dir)
-    return validation.clean_categories(data.table("raw_events"), data.rules).select("arrival_no", "category")
+    cleaned = validation.clean_categories(data.table("raw_events"), data.aliases("category"))
+    return cleaned.select("arrival_no", "category")
 
 
 def normalize_countries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The canonical country of every record, or its own spelling in title case if that is unlisted."""
     data = DataFolder(spark, data_dir)
-    return validation.clean_countries(data.table("raw_events"), data.rules).select("arrival_no", "country")
+    cleaned = validation.clean_countries(data.table("raw_events"), data.aliases("country"))
+    return cleaned.select("arrival_no", "country")
 
 
 def normalize_severities(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +54,7 @@ def normalize_published_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_events(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The valid records, clean and typed. The others are written to `<output>/rejected` with their reason."""
-    checked = DataFolder(spark, data_dir).checked_events()
+    checked = checkpointed(DataFolder(spark, data_dir).checked_events())
     export_report(validation.rejected_records(checked), output or new_folder(spark, "validation"), "rejected")
     return validation.valid_events(checked).select("arrival_no", "channel", *RAW_FIELDS)
 
@@ -71,6 +73,6 @@ def deduplicate_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every dropped copy, with its duplicate key and the record that was kept in its place."""
-    copies = later_copies(DataFolder(spark, data_dir).valid_events())
     own_values = ("event_id", "severity", "confidence", "published_at")
-    return copies.select("arrival_no", "kept_arrival_no", *own_values, *key_parts())
+    valid = DataFolder(spark, data_dir).valid_events().select("arrival_no", *own_values, *KEY_FIELDS)
+    return later_copies(valid).select("arrival_no", "kept_arrival_no", *own_values, *key_parts())

@@ -25,6 +25,10 @@ def _described_records(data: DataFolder) -> DataFrame:
     return data.spread_table("raw_events").where(non_blank("description").isNotNull())
 
 
+def _categorized_records(data: DataFolder) -> DataFrame:
+    return clean_categories(_described_records(data), data.aliases("category"))
+
+
 def _training_and_rest(rows: DataFrame, label: str, time: str, train_before: date) -> tuple[DataFrame, DataFrame]:
     trains = F.isnotnull(label) & (F.col(time).cast("date") < train_before)
     return rows.where(trains), rows.where(~trains)
@@ -35,7 +39,7 @@ def predict_category(
 ) -> DataFrame:
     """A category proposed from the description, for later records and for those without a known category."""
     data, output = DataFolder(spark, data_dir), output or new_folder(spark, "model")
-    records = clean_categories(_described_records(data), data.rules).withColumnRenamed("category", "known_category")
+    records = _categorized_records(data).withColumnRenamed("category", "known_category")
     training, rest = _training_and_rest(records, "known_category", "received_at", train_before)
     model = descriptions.train_classifier(training, "known_category", output)
     predicted = descriptions.with_predicted_category(rest, model)
@@ -105,7 +109,6 @@ def forecast_event_volume(
 def description_themes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every described raw record with its theme and the words that label it. `<output>/themes` lists the themes."""
     data, output = DataFolder(spark, data_dir), output or new_folder(spark, "model")
-    records = clean_categories(_described_records(data), data.rules).select("arrival_no", "category", "description")
-    found = discover_themes(records, output)
+    found = discover_themes(_categorized_records(data).select("arrival_no", "category", "description"), output)
     export_report(found.themes, output, "themes")
     return found.records

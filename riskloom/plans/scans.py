@@ -51,7 +51,7 @@ def api_page_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def api_feed_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where and why each feed stopped, and how many of its announced records were lost."""
-    return api_log.feed_completeness(api_log.pages_tried(DataFolder(spark, data_dir).table("api_responses")))
+    return api_log.feed_completeness(DataFolder(spark, data_dir).table("api_responses"))
 
 
 def source_record_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -90,7 +90,8 @@ def _aliases_of(spellings: Mapping[str, tuple[str, ...]]) -> dict[str, str]:
     return {spelling: name for name, others in spellings.items() for spelling in (name.lower(), *others)}
 
 
-def _inline_if_small(table: DataFrame) -> Aliases:
+def load_aliases(table: DataFrame) -> Aliases:
+    """The aliases of a table. A small table becomes a constant of the plan; a larger one is joined."""
     rows = table.head(MAX_INLINE_ALIASES + 1)
     return dict(rows) if len(rows) <= MAX_INLINE_ALIASES else table
 
@@ -105,8 +106,8 @@ class CleaningRules:
 
     @classmethod
     def from_tables(cls, category_aliases: DataFrame, country_aliases: DataFrame) -> CleaningRules:
-        """Take the aliases from tables. A small table becomes a constant of the plan; a larger one is joined."""
-        return cls(_inline_if_small(category_aliases), _inline_if_small(country_aliases))
+        """The default rules with the aliases of two tables."""
+        return cls(load_aliases(category_aliases), load_aliases(country_aliases))
 
     def also_accepting(self, date_format: str) -> CleaningRules:
         """The same rules with one more date format."""

@@ -1,6 +1,6 @@
 """Paginated feeds, read from a log of what each attempt at each page answered (`schemas.API_ANSWER`).
 
-A client would walk a feed page by page. Here all pages of all feeds are judged at once, and where a feed stops
+A client would walk a feed page by page. Here all pages of all feeds are parsed at once, and where a feed stops
 is found by aggregation, so even a feed with a third of all pages is never handled by one task.
 """
 
@@ -11,21 +11,14 @@ from pyspark.sql import functions as F
 
 from riskloom.functions import documents
 from riskloom.operators.columns import evaluate_once
-from riskloom.operators.skew import salted_join
+from riskloom.operators.skew import HotKeys, with_group_aggregates
 from riskloom.rules import PAGE_ATTEMPTS
 from riskloom.schemas import RAW_RECORD
 from riskloom.storage.workspace import checkpointed
 
 PAGE_KEY = ["feed_id", "page"]
-_PAGE_FACTS = (
-    "outcome",
-    "attempts_used",
-    "fully_logged",
-    "record_count",
-    "has_more",
-    "declared_total",
-    "declared_pages",
-)
+
+# One field of each result is enough to count the objects, for queries that need no records.
 _ENVELOPE = "struct<has_more variant, total variant, total_pages variant, results array<struct<event_id string>>>"
 _PAGE_BLOCK_BITS = 16
 
@@ -37,24 +30,15 @@ class FeedScan(NamedTuple):
     pages: DataFrame
 
 
-def is_answered(attempts: int = PAGE_ATTEMPTS) -> Column:
-    """Whether a log row is an allowed attempt that succeeded. Timeouts and HTTP errors are retried."""
-    succeeded = F.col("attempt").between(1, attempts) & F.col("http_status").between(200, 299)
-    return F.coalesce(succeeded, F.lit(False))
-
-
-def page_outcomes(log: DataFrame, attempts: int = PAGE_ATTEMPTS) -> DataFrame:
-    """One row per logged page, decided by its first answered attempt.
-
-    `outcome` is `ok` for a JSON object, `not_object` for other JSON, `malformed` for any other body, which is not
-    retried, and `unreachable` if no attempt was answered. An unlogged attempt counts as failed; `fully_logged` says
-    that the outcome rests on no such attempt. The other columns describe an `ok` page's envelope.
-    """
+def _judged_attempts(log: DataFrame, attempts: int) -> DataFrame:
+    """Each log row with its `results` and a `verdict`. Of a page's verdicts, the one that decides sorts first."""
     documents.tolerate_repeated_keys(log.sparkSession)
-    answered = is_answered(attempts)
+    succeeded = F.col("attempt").between(1, attempts) & F.col("http_status").between(200, 299)
+    answered = F.coalesce(succeeded, F.lit(False))
     document, envelope = F.col("document"), F.col("envelope")
+    content = documents.content_of(document)
     parsed = evaluate_once(log, document=documents.parse_document(F.when(answered, F.col("body")), "variant"))
-    parsed = evaluate_once(parsed, envelope=F.try_variant_get(documents.content_of(document), "$", _ENVELOPE))
+    parsed = evaluate_once(parsed, envelope=F.try_variant_get(content, "$", _ENVELOPE))
     outcome = (
         F.when(~answered, "unreachable")
         .when(envelope.isNotNull(), "ok")
@@ -70,74 +54,65 @@ def page_outcomes(log: DataFrame, attempts: int = PAGE_ATTEMPTS) -> DataFrame:
         documents.whole_number(envelope["total"]).alias("declared_total"),
         documents.whole_number(envelope["total_pages"]).alias("declared_pages"),
     )
-    logged = [F.bool_or(F.col("attempt") == attempt) for attempt in range(1, attempts + 1)]
-    decided = parsed.groupBy(*PAGE_KEY).agg(F.min(verdict).alias("verdict"), F.array(*logged).alias("logged"))
-    fully_logged = F.array_min(F.slice("logged", 1, F.col("verdict.attempts_used"))).alias("fully_logged")
-    return decided.select(*PAGE_KEY, "verdict.*", fully_logged).select(*PAGE_KEY, *_PAGE_FACTS)
+    results = F.try_variant_get(content, "$.results", f"array<struct<{RAW_RECORD}>>")
+    return parsed.select(*PAGE_KEY, "attempt", verdict.alias("verdict"), results.alias("results"))
 
 
-def stopping_pages(outcomes: DataFrame, first_page: Column | int = 1, attempts: int = PAGE_ATTEMPTS) -> DataFrame:
-    """Per feed, the row of the page where reading stops: the first that fails, is unlogged or announces no more.
+def page_outcomes(log: DataFrame, attempts: int = PAGE_ATTEMPTS) -> DataFrame:
+    """One row per page of the log, decided by its first answered attempt. Timeouts and HTTP errors are retried.
 
-    An unlogged page matters only at the start or right after a logged one, so each page nominates just those two
-    as unreachable, and a nomination stands unless that page was logged.
+    * `outcome`: `ok` for a JSON object, `not_object` for other JSON, `malformed` for any other body, which is not
+      retried, and `unreachable` if no attempt was answered. An unlogged attempt counts as failed.
+    * `logged`, `fully_logged`: whether any attempt is logged, and whether all of the `attempts_used` are.
+    * `results`, `record_count`, `has_more`, `declared_total`, `declared_pages`: what an `ok` page held.
     """
-    start = F.lit(first_page)
-    nominated = outcomes.select(
-        "feed_id",
-        F.explode(F.array(start, F.try_add("page", F.lit(1)))).alias("page"),
-        start.alias("first_page"),
-        F.lit("unreachable").alias("outcome"),
-        F.lit(attempts).alias("attempts_used"),
-        F.lit(False).alias("fully_logged"),
-        F.lit(0).cast("bigint").alias("record_count"),
-        F.lit(False).alias("has_more"),
-    )
-    logged = outcomes.withColumns({"first_page": start, "logged": F.lit(True)})
-    return (
-        logged.unionByName(nominated, allowMissingColumns=True)
-        .where(F.col("page") >= F.col("first_page"))
-        .groupBy(*PAGE_KEY)
-        .agg(F.max(F.struct("page", "logged", *_PAGE_FACTS)).alias("stop"))
-        .where(~F.col("stop.has_more"))
-        .groupBy("feed_id")
-        .agg(F.min("stop").alias("stop"))
-        .select("feed_id", "stop.page", *(f"stop.{fact}" for fact in _PAGE_FACTS))
+    seen = [F.bool_or(F.col("attempt").eqNullSafe(attempt)) for attempt in range(1, attempts + 1)]
+    pages = _judged_attempts(log, attempts).groupBy(*PAGE_KEY).agg(
+        F.min("verdict").alias("verdict"),
+        F.min_by("results", "verdict").alias("results"),
+        F.bool_or(F.isnotnull("attempt")).alias("logged"),
+        F.array(*seen).alias("seen"),
     )
+    fully_logged = F.array_min(F.slice("seen", 1, F.col("verdict.attempts_used"))).alias("fully_logged")
+    return pages.select(*PAGE_KEY, "verdict.*", "logged", fully_logged, "results").drop("failed")
 
 
-def leading_pages(outcomes: DataFrame, first_page: Column | int = 1, attempts: int = PAGE_ATTEMPTS) -> DataFrame:
-    """The outcomes of each feed's pages from `first_page` up to and including the one where reading stops."""
-    outcomes = checkpointed(outcomes)
-    stops = stopping_pages(outcomes, first_page, attempts)
-    bounded = salted_join(outcomes, stops.select("feed_id", F.col("page").alias("stop_page")), ["feed_id"], ["page"])
-    leading = bounded.where((F.col("page") >= first_page) & (F.col("page") < F.col("stop_page")))
-    return leading.select(*stops.columns).union(stops)
+def with_expected_pages(log: DataFrame, first_page: Column | int = 1) -> DataFrame:
+    """The log from `first_page` on, with blank rows that make the pages missing from it count as unreachable.
 
+    A missing page can stop a reader only at the start or right after a logged page, so only those get a row.
+    """
+    start = F.lit(first_page)
+    following = F.greatest(start, F.try_add("page", F.lit(1)))
+    expected = log.select("feed_id", F.explode(F.array(start, following)).alias("page"))
+    return log.where(F.col("page") >= start).unionByName(expected, allowMissingColumns=True)
 
-def pages_tried(log: DataFrame, attempts: int = PAGE_ATTEMPTS) -> DataFrame:
-    """The outcome of every page that a reader gets to."""
-    return leading_pages(page_outcomes(log, attempts), attempts=attempts)
 
+def _first_page_where(condition: Column) -> Column:
+    return F.min(F.when(condition, F.col("page")))
 
-def page_records(log: DataFrame, pages: DataFrame, *carried: str) -> DataFrame:
-    """The objects in the `results` of the `ok` pages among `pages`, with the `carried` columns of their page.
+
+def leading_pages(outcomes: DataFrame, hot_feeds: HotKeys | None = None) -> DataFrame:
+    """Each feed's pages up to and including the one where reading stops: the first to fail or announce no more."""
+    stop = {"stop_page": _first_page_where(~F.col("has_more"))}
+    bounded = with_group_aggregates(checkpointed(outcomes), ["feed_id"], ["page"], stop, hot_feeds)
+    return bounded.where(F.col("page") <= F.col("stop_page")).drop("stop_page")
+
+
+def page_records(pages: DataFrame, *carried: str) -> DataFrame:
+    """The objects in the `results` of some pages, with the `carried` columns of their page.
 
     `record_pos` also counts the items that are skipped for being no object.
     """
-    answer_key = [*PAGE_KEY, "attempt"]
-    wanted = pages.where(F.col("outcome") == "ok").select(*PAGE_KEY, F.col("attempts_used").alias("attempt"), *carried)
-    bodies = log.select(*answer_key, "body").join(wanted, answer_key).dropDuplicates(answer_key)
-    results = F.try_variant_get(F.try_parse_json("body"), "$.results", f"array<struct<{RAW_RECORD}>>")
-    items = bodies.select(*PAGE_KEY, *carried, F.posexplode(results).alias("index", "record"))
+    items = pages.select(*PAGE_KEY, *carried, F.posexplode("results").alias("index", "record"))
     record_pos = (F.col("index").cast("bigint") + 1).alias("record_pos")
     return items.where(F.isnotnull("record")).select(*PAGE_KEY, record_pos, *carried, "record.*")
 
 
 def read_feeds(log: DataFrame, attempts: int = PAGE_ATTEMPTS) -> FeedScan:
     """Read each feed until it ends or a page fails, keeping what it gave until then. Reports every page tried."""
-    pages = checkpointed(pages_tried(log, attempts))
-    return FeedScan(page_records(log, pages), pages)
+    pages = leading_pages(page_outcomes(with_expected_pages(log), attempts))
+    return FeedScan(page_records(pages), pages.drop("results"))
 
 
 def _unlogged_stretches(pages: DataFrame) -> DataFrame:
@@ -162,21 +137,21 @@ def read_feeds_past_failures(log: DataFrame, attempts: int = PAGE_ATTEMPTS) -> F
 
     Records say whether they come `after_failure`. The report lists the skipped pages as ranges.
     """
-    outcomes = checkpointed(page_outcomes(log.where(F.col("page") >= 1), attempts))
-    is_ok = F.col("outcome") == "ok"
-    stops = stopping_pages(outcomes).select("feed_id", F.col("page").alias("stop_page"))
-    ends = outcomes.where(is_ok & ~F.col("has_more")).groupBy("feed_id").agg(F.min("page").alias("end_page"))
-    reached = checkpointed(
-        salted_join(outcomes, stops.join(ends, "feed_id", "left"), ["feed_id"], ["page"])
-        .where(F.isnull("end_page") | (F.col("page") <= F.col("end_page")))
+    outcomes = checkpointed(page_outcomes(with_expected_pages(log), attempts))
+    is_ok, stops = F.col("outcome") == "ok", ~F.col("has_more")
+    bounds = {"stop_page": _first_page_where(stops), "end_page": _first_page_where(is_ok & stops)}
+    reached = (
+        with_group_aggregates(outcomes, ["feed_id"], ["page"], bounds)
+        .where(F.col("logged") & (F.isnull("end_page") | (F.col("page") <= F.col("end_page"))))
         .withColumn("after_failure", F.col("page") > F.col("stop_page"))
     )
     failed = reached.where(~is_ok).select(*PAGE_KEY, F.col("page").alias("last_page"), "outcome")
-    return FeedScan(page_records(log, reached, "after_failure"), failed.unionByName(_unlogged_stretches(reached)))
+    return FeedScan(page_records(reached, "after_failure"), failed.unionByName(_unlogged_stretches(reached)))
 
 
-def feed_completeness(tried: DataFrame) -> DataFrame:
-    """From `pages_tried`: how far each feed got, why it stopped, and how many announced records never came."""
+def feed_completeness(log: DataFrame, attempts: int = PAGE_ATTEMPTS) -> DataFrame:
+    """How far `read_feeds` gets in each feed, why it stops, and how many announced records never come."""
+    tried = leading_pages(page_outcomes(with_expected_pages(log), attempts).drop("results"))
     is_ok = F.col("outcome") == "ok"
     feeds = tried.groupBy("feed_id").agg(
         F.count_if(is_ok).cast("int").alias("pages_read"),

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import DataStreamReader
 from riskloom.operators.columns import evaluate_once
 from riskloom.operators.skew import salted_join
 from riskloom.schemas import RAW_FIELDS
-from riskloom.sources.folders import file_id
+from riskloom.sources.folders import file_id, packed
 from riskloom.storage.workspace import checkpointed
 
 LARGE_FILE_BYTES = 32 << 20
@@ -125,7 +125,7 @@ def read_csv_text(reader: DataFrameReader | DataStreamReader, path: str, whole:
 
 def parse_csv_text(whole_files: DataFrame, lines: DataFrame) -> DataFrame:
     """The records in the two results of `read_csv_text`. `lines` must still be in the order it was read in."""
-    records = _bind_fields(_records_of_whole_files(whole_files))
+    records = _bind_fields(_records_of_whole_files(packed(whole_files)))
     return records if lines.isEmpty() else records.unionByName(_bind_fields(_records_of_lines(lines)))
 
 

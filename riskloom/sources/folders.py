@@ -12,6 +12,7 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.session import shuffle_width
 from riskloom.storage import files
 
 
@@ -20,6 +21,15 @@ def file_id() -> Column:
     return F.regexp_substr("file_name", F.lit("^-?[0-9]+")).try_cast("bigint").alias("file_id")
 
 
+def packed(whole_files: DataFrame) -> DataFrame:
+    """A scan of small files in no more tasks than a shuffle would have.
+
+    Spark gives a task only some thirty files however small they are, and each task then writes files of its own.
+    """
+    spark = whole_files.sparkSession
+    return whole_files.coalesce(max(shuffle_width(spark), spark.sparkContext.defaultParallelism))
+
+
 def open_folder(folder: str) -> tuple[fs.FileSystem, str]:
     """The Arrow file system and path of a folder that is named the way Spark names it."""
     if folder.startswith("file:"):

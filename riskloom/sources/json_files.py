@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 from riskloom.functions.documents import content_of, is_sound, parse_document, tolerate_repeated_keys
 from riskloom.operators.columns import evaluate_once
 from riskloom.schemas import RAW_RECORD
-from riskloom.sources.folders import file_id
+from riskloom.sources.folders import file_id, packed
 
 
 def _documents(spark: SparkSession, path: str) -> DataFrame:
     tolerate_repeated_keys(spark)
     texts = spark.read.schema("value string").text(path, wholetext=True).select("_metadata.file_name", "value")
-    return evaluate_once(texts, file_id=file_id(), document=parse_document(F.col("value"), "array<variant>"))
+    return evaluate_once(packed(texts), file_id=file_id(), document=parse_document(F.col("value"), "array<variant>"))
 
 
 def read_json_files(spark: SparkSession, path: str) -> DataFrame:

@@ -16,9 +16,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.operators.skew import shuffle_width
 from riskloom.rules import DEFAULT_PAGE_SIZE, PAGE_ATTEMPTS, PAGE_TIMEOUT_SECONDS
 from riskloom.schemas import API_ANSWER
+from riskloom.session import shuffle_width
 from riskloom.sources.api_log import page_outcomes
 from riskloom.storage.batches import AppendTable
 from riskloom.storage.workspace import checkpointed
@@ -45,12 +45,17 @@ def http_get(url: str, timeout: float) -> tuple[int | None, str | None]:
 
 @dataclass(frozen=True)
 class FeedClient:
-    """How pages are requested. `connections` limits the requests in flight; by default, one per partition."""
+    """How pages are requested.
+
+    `connections` limits the requests in flight; by default there is one per partition. With `skip_failures`, a feed
+    is followed past a failed page for as long as its other pages announce more.
+    """
 
     page_size: int = DEFAULT_PAGE_SIZE
     timeout: float = PAGE_TIMEOUT_SECONDS
     attempts: int = PAGE_ATTEMPTS
     connections: int | None = None
+    skip_failures: bool = False
     transport: Transport = http_get
 
     def request_pages(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -73,13 +78,14 @@ def feeds_at(spark: SparkSession, base_urls: list[str]) -> DataFrame:
     return spark.createDataFrame(list(enumerate(base_urls, start=1)), "feed_id bigint, base_url string")
 
 
-def _next_ranges(answers: DataFrame, attempts: int) -> DataFrame:
-    """The pages to ask for next, for feeds whose every page so far announced more.
+def _next_ranges(answers: DataFrame, client: FeedClient) -> DataFrame:
+    """The pages to ask for after a wave of answers, for the feeds that go on.
 
     `total_pages` only sizes the wave. Without it, or beyond it, the pages read so far are doubled.
     """
-    progress = page_outcomes(answers, attempts).groupBy("feed_id").agg(
-        F.bool_and("has_more").alias("goes_on"),
+    counts = F.col("outcome") == "ok" if client.skip_failures else F.lit(True)
+    progress = page_outcomes(answers, client.attempts).groupBy("feed_id").agg(
+        F.bool_and(F.when(counts, F.col("has_more"))).alias("goes_on"),
         F.max("page").cast("bigint").alias("reached"),
         F.max("declared_pages").alias("declared"),
     )
@@ -110,7 +116,7 @@ def fetch_feeds(feeds: DataFrame, log_folder: str, client: FeedClient = FeedClie
     ranges = feeds.withColumns({"first_page": F.lit(1), "last_page": F.lit(1)})
     for wave in count():
         answers = log.append(wave, _pages_in(ranges, connections).mapInArrow(client.request_pages, API_ANSWER))
-        ranges = checkpointed(_next_ranges(answers, client.attempts).join(feeds, "feed_id"))
+        ranges = checkpointed(_next_ranges(answers, client).join(feeds, "feed_id"))
         if ranges.isEmpty():
             break
     return log.read()

@@ -4,16 +4,15 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riskloom.operators.columns import few_distinct_values
 from riskloom.operators.deduplication import first_arrivals
 from riskloom.operators.validation import check_records, valid_events
-from riskloom.rules import CleaningRules
+from riskloom.rules import Aliases, CleaningRules, load_aliases
 from riskloom.schemas import TABLES
 from riskloom.sources.folders import restore_files
 from riskloom.storage import files
 from riskloom.storage.workspace import new_folder
 
-MAX_CATEGORIES = 500
-
 # Between these sizes a table is worth sharing among cores, but may be one row group that a single task reads.
 _WORTH_SPREADING_BYTES = 1 << 20
 _ROW_GROUP_BYTES = 128 << 20
@@ -41,6 +40,10 @@ class DataFolder:
         """A new drop folder holding the files archived in `csv_files` or `json_files`."""
         return restore_files(self.table(f"{extension}_files"), new_folder(self.spark, extension), extension)
 
+    def aliases(self, field: str) -> Aliases:
+        """The folder's spellings of `category` or of `country`."""
+        return load_aliases(self.table(f"{field}_aliases"))
+
     @cached_property
     def rules(self) -> CleaningRules:
         """Cleaning rules with the folder's own alias tables."""
@@ -48,10 +51,7 @@ class DataFolder:
 
     def categories(self) -> list[str]:
         """The canonical categories of the alias table, sorted."""
-        rows = self.table("category_aliases").select("category").distinct().head(MAX_CATEGORIES + 1)
-        if len(rows) > MAX_CATEGORIES:
-            raise ValueError(f"the alias table names more than {MAX_CATEGORIES} categories")
-        return sorted(row.category for row in rows)
+        return few_distinct_values(self.table("category_aliases"), "category")
 
     def checked_events(self) -> DataFrame:
         """All of `raw_events`, cleaned and diagnosed."""

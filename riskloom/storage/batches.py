@@ -25,18 +25,22 @@ class AppendTable:
         self.path = path
         self.partition_by = partition_by
 
-    def batches(self, after: int = -1, before: int | None = None) -> list[int]:
-        """The numbers of the finished batches between two bounds, ascending."""
-        started = files.numbered_entries(self.spark, self.path, f"{BATCH_NO}=")
-        return [number for number in started if after < number and (before is None or number < before) and self.has(number)]
-
     def has(self, batch_no: int) -> bool:
         """Whether a batch is finished."""
         return parquet.is_finished(self.spark, self._folder(batch_no))
 
+    def batches(self, after: int | None = None, before: int | None = None) -> list[int]:
+        """The numbers of the finished batches between two bounds, ascending."""
+        return [number for number in self._started(before) if (after is None or number > after) and self.has(number)]
+
+    def last_batch_no(self, before: int | None = None) -> int | None:
+        """The number of the last finished batch, or of the last below a number. None if there is none."""
+        return next(filter(self.has, reversed(self._started(before))), None)
+
     def next_batch_no(self) -> int:
         """The number after the last finished batch, which is also that of an attempt that stopped midway."""
-        return max(self.batches(), default=-1) + 1
+        last = self.last_batch_no()
+        return 0 if last is None else last + 1
 
     def append(self, batch_no: int, rows: DataFrame) -> DataFrame:
         """Store a batch unless it is already finished, and return it as stored."""
@@ -60,6 +64,10 @@ class AppendTable:
         reader = self.spark.read.schema(schema).option("basePath", self.path)
         return reader.parquet(*map(self._folder, batches)).select(*schema.names)
 
+    def _started(self, before: int | None) -> list[int]:
+        numbers = files.numbered_entries(self.spark, self.path, f"{BATCH_NO}=")
+        return [number for number in numbers if before is None or number < before]
+
     def _folder(self, batch_no: int) -> str:
         return f"{self.path}/{BATCH_NO}={batch_no}"
 
@@ -78,21 +86,21 @@ class UpsertTable:
 
     def exists(self, before: int | None = None) -> bool:
         """Whether any batch, or any below a number, is stored."""
-        return bool(self.snapshots.batches(before=before) or self.changes.batches(before=before))
+        return any(part.last_batch_no(before) is not None for part in (self.changes, self.snapshots))
 
     def upsert(self, rows: DataFrame, batch_no: int | None = None) -> DataFrame:
         """Insert or replace rows as one change, by default under the next number, and return them as stored."""
         batch_no = self.changes.next_batch_no() if batch_no is None else batch_no
         stored = self.changes.append(batch_no, rows)
-        snapshot_no = max(self.snapshots.batches(), default=-1)
-        if len(self.changes.batches(after=snapshot_no, before=batch_no + 1)) >= self.compact_every:
+        if len(self.changes.batches(after=self.snapshots.last_batch_no(), before=batch_no + 1)) >= self.compact_every:
             self.snapshots.append(batch_no, self.read(before=batch_no + 1))
         return stored
 
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or those current before a batch. `matching` narrows them to the keys of a frame."""
-        snapshots = self.snapshots.batches(before=before)[-1:]
-        changes = self.changes.batches(after=max(snapshots, default=-1), before=before)
+        snapshot_no = self.snapshots.last_batch_no(before)
+        snapshots = [] if snapshot_no is None else [snapshot_no]
+        changes = self.changes.batches(after=snapshot_no, before=before)
         versions = self.snapshots.numbered_rows(snapshots) if snapshots else self.changes.numbered_rows(changes)
         if snapshots and changes:
             versions = versions.unionByName(self.changes.numbered_rows(changes))

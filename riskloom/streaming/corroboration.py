@@ -10,7 +10,7 @@ from riskloom.operators.deduplication import with_event_key
 from riskloom.operators.validation import check_records, valid_events
 from riskloom.rules import DEFAULT_RULES, CleaningRules
 from riskloom.storage.batches import AppendTable
-from riskloom.streaming.job import StreamingJob
+from riskloom.streaming.job import STATE_ON_DISK, StreamingJob
 
 MAX_LAG_HOURS = 48
 # How far a batch may fall behind the `received_at` of earlier ones before its records are dropped.
@@ -26,6 +26,9 @@ class CorroborationJob(StreamingJob):
     the copies of one event are shared among tasks and are compared only with those near them in time.
     """
 
+    # An inner join emits its matches at once, so batches without data would only evict state a little sooner.
+    settings = {**STATE_ON_DISK, "spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+
     def __init__(
         self,
         spark: SparkSession,

@@ -4,18 +4,38 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from riskloom.operators.skew import salted_join
-from riskloom.sources.api_log import leading_pages, page_outcomes, page_records
-from riskloom.storage.batches import AppendTable, UpsertTable
-from riskloom.storage.workspace import checkpointed
+from riskloom.operators.skew import HotKeys, find_hot_keys, salted_join
+from riskloom.sources.api_log import leading_pages, page_outcomes, page_records, with_expected_pages
+from riskloom.storage.batches import BATCH_NO, AppendTable, UpsertTable
 from riskloom.streaming.job import StreamingJob
 
+# The position of a feed that has not been seen yet. Later its state is `open`, `finished` or `failed`.
+_NEW_FEED = {"next_page": 1, "state": "new", "records_released": 0}
+
+
+def _positions_after(tried: DataFrame, pending: DataFrame) -> DataFrame:
+    """Where each feed stands once its `released` pages among those tried are added to its earlier position."""
+    released = F.col("released")
+    has_failed = F.col("fully_logged") & (F.col("outcome") != "ok")
+    state = (
+        F.when(F.bool_or(released & ~F.col("has_more")), "finished")
+        .when(F.bool_or(has_failed), "failed")
+        .otherwise("open")
+    )
+    new_records = F.sum(F.when(released, F.col("record_count")).otherwise(0))
+    earlier = pending.select("feed_id", "records_released")
+    return tried.unionByName(earlier, allowMissingColumns=True).groupBy("feed_id").agg(
+        F.max(F.col("page") + released.cast("int")).alias("next_page"),
+        state.alias("state"),
+        (F.max("records_released") + new_records).alias("records_released"),
+    )
+
 
 class FeedPagesJob(StreamingJob):
     """Follows a stream of API answers, and keeps each feed's position and its released records.
 
     A page is released once all lower pages are, and all its earlier attempts have been seen: one still under way
-    could turn out to have decided the page otherwise. Until then its answers are held. `settle` declares that
+    could turn out to have decided the page otherwise. Until then its answers stay pending. `settle` declares that
     attempts still missing were never made.
 
     Batch n is stored as step 2n, which leaves the odd numbers for `settle`.
@@ -25,7 +45,7 @@ class FeedPagesJob(StreamingJob):
         super().__init__(spark, folder, interval)
         self.feeds = UpsertTable(spark, f"{folder}/positions", ["feed_id"])
         self.released = AppendTable(spark, f"{folder}/records")
-        self.held = AppendTable(spark, f"{folder}/held_answers")
+        self.pending = AppendTable(spark, f"{folder}/pending_answers")
 
     def start(self, answers: DataFrame) -> list[StreamingQuery]:
         """Start on a stream of `schemas.API_ANSWER` rows."""
@@ -33,9 +53,9 @@ class FeedPagesJob(StreamingJob):
 
     def settle(self) -> None:
         """While the job is stopped and all answers are in: count missing attempts as failed, and release the rest."""
-        last_step = self.feeds.changes.next_batch_no() - 1
-        if last_step % 2 == 0:
-            self._advance(last_step + 1, self.held.batch(last_step), all_in=True)
+        last_step = self.feeds.changes.last_batch_no()
+        if last_step is not None and last_step % 2 == 0:
+            self._advance(last_step + 1, self._answers_of(last_step), all_in=True)
 
     def positions(self) -> DataFrame:
         """Per feed: the `next_page` to resume at, whether it has `finished`, and the `records_released`."""
@@ -44,48 +64,33 @@ class FeedPagesJob(StreamingJob):
 
     def records(self) -> DataFrame:
         """The released raw records, each once."""
-        return self.released.numbered_rows(self.feeds.changes.batches()).drop("batch_no")
+        return self.released.numbered_rows(self.feeds.changes.batches()).drop(BATCH_NO)
 
     def _store_batch(self, answers: DataFrame, batch_no: int) -> None:
         step = 2 * batch_no
-        for last_step in self.feeds.changes.batches(before=step)[-1:]:
-            answers = answers.unionByName(self.held.batch(last_step))
+        last_step = self.feeds.changes.last_batch_no(before=step)
+        if last_step is not None:
+            answers = answers.unionByName(self._answers_of(last_step))
         self._advance(step, answers, all_in=False)
 
     def _advance(self, step: int, answers: DataFrame, all_in: bool) -> None:
         """Release what can be released. The positions are written last, and only that makes the step count."""
-        is_decided, is_ok = F.col("fully_logged") | all_in, F.col("outcome") == "ok"
-        outcomes = page_outcomes(answers).withColumns(
-            {"outcome": F.when(is_decided, F.col("outcome")), "has_more": is_decided & F.col("has_more")}
-        )
-        open_pages = self._with_position(outcomes, step).where(F.col("state") == "open")
-        tried = checkpointed(leading_pages(open_pages, F.col("next_page")))
-        state = (
-            F.when(F.bool_or(is_ok & ~F.col("has_more")), "finished")
-            .when(F.bool_or(~is_ok & F.col("fully_logged")), "failed")
-            .otherwise("open")
-        )
-        progress = tried.groupBy("feed_id").agg(
-            F.max(F.when(is_ok, F.col("page") + 1).otherwise(F.col("page"))).alias("page"),
-            state.alias("new_state"),
-            F.zeroifnull(F.sum(F.when(is_ok, F.col("record_count")))).alias("new_records"),
-        )
-        positions = checkpointed(
-            self._with_position(progress, step).select(
-                "feed_id",
-                F.col("page").alias("next_page"),
-                F.col("new_state").alias("state"),
-                (F.col("records_released") + F.col("new_records")).alias("records_released"),
-            )
-        )
-        is_needed = (F.col("state") == "open") & (F.col("page") >= F.col("next_page"))
-        still_held = salted_join(answers, positions, ["feed_id"], ["page"]).where(is_needed)
-        self.released.append(step, page_records(answers, tried))
-        self.held.append(step, still_held.select(*answers.columns))
-        self.feeds.upsert(positions, step)
-
-    def _with_position(self, pages: DataFrame, step: int) -> DataFrame:
-        new_feed = {"next_page": 1, "state": "open", "records_released": 0}
+        hot_feeds = find_hot_keys(answers, ["feed_id"])
+        pending = self.pending.append(step, self._still_needed(answers, step, hot_feeds))
+        is_sure = (F.col("outcome") == "ok") & (F.col("fully_logged") | all_in)
+        outcomes = page_outcomes(with_expected_pages(pending, F.col("next_page")))
+        outcomes = outcomes.withColumns({"released": is_sure, "has_more": is_sure & F.col("has_more")})
+        tried = leading_pages(outcomes, hot_feeds)
+        self.released.append(step, page_records(tried.where("released")))
+        self.feeds.upsert(_positions_after(tried, pending), step)
+
+    def _still_needed(self, answers: DataFrame, step: int, hot_feeds: HotKeys) -> DataFrame:
+        """The answers that their feed has not yet got past, each with the feed's position before the step."""
         if not self.feeds.exists(before=step):
-            return pages.withColumns({name: F.lit(value) for name, value in new_feed.items()})
-        return salted_join(pages, self.feeds.read(before=step), ["feed_id"], ["page"], "left").fillna(new_feed)
+            return answers.withColumns({name: F.lit(value) for name, value in _NEW_FEED.items()})
+        placed = salted_join(answers, self.feeds.read(before=step), ["feed_id"], ["page"], "left", hot_feeds)
+        is_ahead = (F.col("state") == "open") & (F.col("page") >= F.col("next_page"))
+        return placed.where(F.isnull("state") | is_ahead).fillna(_NEW_FEED)
+
+    def _answers_of(self, step: int) -> DataFrame:
+        return self.pending.batch(step).drop(*_NEW_FEED)

@@ -7,10 +7,11 @@ from pyspark.sql.streaming import StreamingQuery
 from riskloom.operators.deduplication import with_event_key
 from riskloom.operators.validation import check_records, routed_events, routed_rejects, valid_events, with_route
 from riskloom.rules import DEFAULT_RULES, CleaningRules
+from riskloom.session import set_defaults
 from riskloom.sources.csv_files import LARGE_FILE_BYTES, parse_csv_text, read_csv_text
 from riskloom.storage.batches import AppendTable
 from riskloom.storage.workspace import checkpointed
-from riskloom.streaming.job import StreamingJob
+from riskloom.streaming.job import STATE_ON_DISK, StreamingJob
 
 
 class ValidationJob(StreamingJob):
@@ -44,6 +45,8 @@ class DeduplicationJob(ValidationJob):
     batch it keeps an arbitrary copy, and it sends all copies of an event to one task.
     """
 
+    settings = STATE_ON_DISK
+
     def start(self, raw: DataFrame) -> list[StreamingQuery]:
         """Start on a stream of raw records."""
         checked = check_records(raw, self.rules)
@@ -75,6 +78,9 @@ class CsvFolderJob(ValidationJob):
 
     def watch(self, drop_folder: str, large_bytes: int = LARGE_FILE_BYTES) -> list[StreamingQuery]:
         """Start on a folder. Files must appear in it whole, for instance by being renamed into it."""
+        # Spark would otherwise launch a task for every new file just to look up its size.
+        cores = str(self.spark.sparkContext.defaultParallelism)
+        set_defaults(self.spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores})
         texts = [read_csv_text(self.spark.readStream, drop_folder, whole, large_bytes) for whole in (True, False)]
         return [self._each_batch("csv_folder", texts[0].union(texts[1]), self._store_batch)]
 

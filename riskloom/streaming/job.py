@@ -1,12 +1,24 @@
 """What all streaming jobs share."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from riskloom.session import temporary_defaults
 from riskloom.storage.batches import AppendTable, UpsertTable
 
+MIN_STATE_PARTITIONS = 8
+
+# For state that grows with the data, and so must not live on the executors' heaps.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 def _run_through(batch: DataFrame) -> None:
     """Compute a batch that is already stored, because Spark commits a query's state only when that happens."""
@@ -18,8 +30,14 @@ class StreamingJob:
 
     With an `interval` such as `"1 minute"` they keep running. Without, they work off what has arrived and stop,
     and the next start goes on from the saved progress.
+
+    The first start fixes the number of state partitions: `spark.sql.shuffle.partitions` if the session sets it,
+    else one per core.
     """
 
+    # Queries start with these settings wherever the session leaves them open.
+    settings: Mapping[str, str] = {}
+
     def __init__(self, spark: SparkSession, folder: str, interval: str | None = None) -> None:
         self.spark = spark
         self.folder = folder
@@ -31,7 +49,9 @@ class StreamingJob:
         """Hand over each batch with its number. After a failure the same rows come again under the same number."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.outputMode(mode).foreachBatch(handle).trigger(**trigger)
-        return writer.option("checkpointLocation", f"{self.folder}/progress/{name}").start()
+        partitions = max(self.spark.sparkContext.defaultParallelism, MIN_STATE_PARTITIONS)
+        with temporary_defaults(self.spark, {"spark.sql.shuffle.partitions": str(partitions), **self.settings}):
+            return writer.option("checkpointLocation", f"{self.folder}/progress/{name}").start()
 
     def _append(self, name: str, stream: DataFrame, table: AppendTable) -> StreamingQuery:
         """Add every row of a stream to a table exactly once."""

@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 from hypothesis import HealthCheck, Phase, settings
 
+from riskloom.operators import skew
 from riskloom.session import build_session
 from tests.awkward_tables import write_awkward_tables
 
@@ -39,6 +40,12 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture(autouse=True)
+def small_keys_can_be_hot(monkeypatch):
+    """Salt a key by its share alone, so that small tables take the plans that large ones would."""
+    monkeypatch.setattr(skew, "MIN_HOT_ROWS", 0)
+
+
 @pytest.fixture
 def configure(spark):
     """Change session settings for one test."""

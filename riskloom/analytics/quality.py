@@ -1,6 +1,6 @@
 """What is wrong with the incoming records, and what deduplication hides."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.text import non_blank
@@ -35,6 +35,29 @@ def issue_counts(checked: DataFrame) -> DataFrame:
     return counts.unpivot("total", None, "issue", "records").select("issue", "records", share.alias("share"))
 
 
+def daily_intake(checked: DataFrame) -> DataFrame:
+    """Per day of receipt and channel: the records received, and how many were rejected, copies, or new events."""
+    event_key = F.when(F.isnull("reason"), F.col("event_key")).alias("event_key")
+    # Counting first leaves the window one row per event, day and channel, however often the event is repeated.
+    sightings = (
+        with_event_key(checked)
+        .groupBy(event_key, F.col("received_at").cast("date").alias("received_date"), "channel")
+        .agg(F.count("*").alias("records"), F.min("arrival_no").alias("arrival_no"))
+    )
+    is_valid = F.isnotnull("event_key")
+    is_first = is_valid & (F.col("arrival_no") == F.min("arrival_no").over(Window.partitionBy("event_key")))
+    return (
+        sightings.withColumn("new", is_first.cast("int"))
+        .groupBy("received_date", "channel")
+        .agg(
+            F.sum("records").alias("received_records"),
+            F.sum(F.when(is_valid, 0).otherwise(F.col("records"))).alias("rejected_records"),
+            F.sum(F.when(is_valid, F.col("records") - F.col("new")).otherwise(0)).alias("duplicate_records"),
+            F.sum("new").alias("new_events"),
+        )
+    )
+
+
 def reused_event_ids(valid: DataFrame) -> DataFrame:
     """The source ids on more than one record. `collision` means that deduplicating by id would lose an event."""
     return (

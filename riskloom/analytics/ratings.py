@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from riskloom.functions.numbers import finite
 from riskloom.functions.risk import stated_level
 from riskloom.functions.text import non_blank
-from riskloom.operators.scoring import with_publication
+from riskloom.operators.scoring import dated_records, named_records, with_publication
 from riskloom.operators.skew import salted_join
-from riskloom.rules import RISK_LEVELS
+from riskloom.rules import RISK_LEVELS, SEVERE_FROM
 from riskloom.storage.workspace import checkpointed
 
 
@@ -78,3 +78,22 @@ def with_prior_rating(records: DataFrame, ratings: DataFrame, order: str) -> Dat
         .where(F.isnotnull("prior"))
     )
     return salted_join(keyed, calendar, day_key, [order], "left").select(*records.columns, "prior.*")
+
+
+def hit_rates(ratings: DataFrame, records: DataFrame, horizon_days: int = 30) -> DataFrame:
+    """Per run and level: how many of its companies had a severe event in the days after the run.
+
+    Ratings give warning if the `hit_rate` rises with the level. Those without a proper level are skipped.
+    """
+    rated = ratings.select("company_name", "rated_on", stated_level("risk_level").alias("risk_level")).dropna()
+    severe = dated_records(named_records(records)).where(F.col("severity") >= SEVERE_FROM)
+    # A company's calendar has at most one rating and one severe day per date.
+    calendar = rated.unionByName(severe.select("company_name", "published_on"), allowMissingColumns=True).distinct()
+    in_time = Window.partitionBy("company_name").orderBy(F.unix_date(F.coalesce("rated_on", "published_on")))
+    return (
+        calendar.withColumn("was_hit", F.count("published_on").over(in_time.rangeBetween(1, horizon_days)) > 0)
+        .where(F.isnotnull("rated_on"))
+        .groupBy("rated_on", "risk_level")
+        .agg(F.count("*").alias("companies"), F.count_if("was_hit").alias("companies_hit"))
+        .withColumn("hit_rate", F.col("companies_hit") / F.col("companies"))
+    )

@@ -6,12 +6,14 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.analytics.near_duplicates import stories
 from riskloom.functions.risk import event_cents, level_order, mean_score
 from riskloom.functions.text import without_legal_suffix
 from riskloom.operators.deduplication import first_per_key, with_event_key
 from riskloom.operators.profiles import company_summaries
 from riskloom.operators.ranking import top_per_group
 from riskloom.operators.scoring import named_records, score_events, scores_with_and_without, with_risk_level
+from riskloom.operators.skew import with_group_aggregates
 from riskloom.rules import FRESH_WEIGHT, LOW_CONFIDENCE, RISK_LEVELS, TOP_EVENTS
 from riskloom.storage.workspace import checkpointed
 
@@ -29,15 +31,30 @@ def scores_without_suffixes(valid: DataFrame, as_of: date) -> DataFrame:
     return summaries.join(variants, "company_name")
 
 
-def confident_scores(events: DataFrame, as_of: date, threshold: float = LOW_CONFIDENCE) -> DataFrame:
-    """Scores from the deduplicated events of at least `threshold` confidence, next to those from all of them."""
-    scores = scores_with_and_without(events, as_of, F.col("confidence") >= threshold)
+def _scores_keeping(events: DataFrame, as_of: date, keep: Column) -> DataFrame:
+    scores = scores_with_and_without(events, as_of, keep)
     renamed = scores.withColumnsRenamed({"kept_score": "company_risk_score", "full_score": "all_events_score"})
     return with_risk_level(renamed).select(
         "company_name", "company_risk_score", "risk_level", "all_events_score", "kept_events", "dropped_events"
     )
 
 
+def confident_scores(events: DataFrame, as_of: date, threshold: float = LOW_CONFIDENCE) -> DataFrame:
+    """Scores from the deduplicated events of at least `threshold` confidence, next to those from all of them."""
+    return _scores_keeping(events, as_of, F.col("confidence") >= threshold)
+
+
+def scores_by_story(events: DataFrame, as_of: date) -> DataFrame:
+    """Scores when only the highest-scoring report of each story counts, next to those from all deduplicated events."""
+    events = checkpointed(events)
+    scored = score_events(events.select("arrival_no", "severity", "confidence", "published_at"), as_of)
+    told = checkpointed(stories(events).join(scored, "arrival_no"))
+    best = {"best_report": F.max_by("arrival_no", F.struct("cents", "arrival_no"))}
+    marked = with_group_aggregates(told, ["story_no"], ["arrival_no"], best)
+    scores = _scores_keeping(marked, as_of, F.col("arrival_no") == F.col("best_report"))
+    return scores.withColumnsRenamed({"kept_events": "stories", "dropped_events": "retellings"})
+
+
 def _scenario_level(top_k: int, recency: bool) -> Column:
     counted = F.when((F.col("recency") == recency) & (F.col("place") <= top_k), F.col("cents"))
     return level_order(mean_score(F.sum(counted), F.count(counted)))

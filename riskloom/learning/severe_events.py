@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 
 from riskloom.learning.common import feature_vector, train_yes_or_no, with_probability
 from riskloom.operators.scoring import dated_records, named_records
-from riskloom.rules import MAX_SEVERITY, MIN_SEVERITY
+from riskloom.rules import MAX_SEVERITY, MIN_SEVERITY, SEVERE_FROM
 from riskloom.storage.workspace import checkpointed
 
-SEVERE_FROM = 4
 HORIZON_DAYS = 30
 # Training looks at cut-offs this many days before the real one, so that each outcome is known by then.
 TRAINING_OFFSETS = (30, 45, 60)

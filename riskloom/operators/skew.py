@@ -41,6 +41,22 @@ def _slices_of(on: Sequence[str], hot: HotKeys) -> Column:
     return F.expr(f"IF({key_hash} IN ({hashes}), map({entries})[{key_hash}], 1)")
 
 
+def _salted(
+    rows: DataFrame, partners: DataFrame, on: Sequence[str], spread_by: Sequence[str], hot: HotKeys, salt: str
+) -> tuple[DataFrame, DataFrame]:
+    """Add the column `salt` to two sides: each of `rows` gets one slice of its key, and each partner all of them.
+
+    The slice is a hash of `spread_by`, never a random number, so a retried task sends each row where it went before.
+    """
+    if any(rows.schema[key].dataType != partners.schema[key].dataType for key in on):
+        raise TypeError(f"the types of {list(on)} differ between the two sides")
+    if not hot:
+        return rows.withColumn(salt, F.lit(0)), partners.withColumn(salt, F.lit(0))
+    slices = _slices_of(on, hot)
+    spread = rows.withColumn(salt, F.pmod(F.xxhash64(*spread_by), slices).cast("int"))
+    return spread, partners.withColumn(salt, F.explode(F.sequence(F.lit(0), slices - 1)))
+
+
 def salted_join(
     rows: DataFrame,
     lookup: DataFrame,
@@ -49,21 +65,22 @@ def salted_join(
     how: str = "inner",
     hot: HotKeys | None = None,
 ) -> DataFrame:
-    """An inner, left, semi or anti join in which the rows of a hot key are spread over many tasks.
+    """An inner, left, semi or anti join in which the rows of a hot key are spread over many tasks by `spread_by`.
 
-    Only the lookup rows of hot keys are copied. The salt is a hash of `spread_by`, never a random number, so a
-    retried task sends each row where it went before. The result is that of a plain join whichever keys count as
-    hot; pass `hot` to spare the pass over `rows` that finds them. Key types must be equal on both sides.
+    Only the lookup rows of hot keys are copied. The result is that of a plain join whichever keys count as hot;
+    pass `hot` to spare the pass over `rows` that finds them. Key types must be equal on both sides.
     """
-    if any(rows.schema[key].dataType != lookup.schema[key].dataType for key in on):
-        raise TypeError(f"the types of {list(on)} differ between the two sides")
     hot = find_hot_keys(rows, on) if hot is None else hot
-    if not hot:
-        return rows.join(lookup, list(on), how)
-    slices = _slices_of(on, hot)
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), slices).cast("int"))
-    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), slices - 1)))
-    return salted.join(copies, [*on, "_salt"], how).drop("_salt")
+    rows, lookup = _salted(rows, lookup, on, spread_by, hot, "_salt")
+    return rows.join(lookup, [*on, "_salt"], how).drop("_salt")
+
+
+def many_to_many_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+    """An inner join whose keys may be hot on either side. Those hot on both are cut into a grid of tasks."""
+    hot_left, hot_right = find_hot_keys(left, on), find_hot_keys(right, on)
+    left, right = _salted(left, right, on, left.columns, hot_left, "_left_salt")
+    right, left = _salted(right, left, on, right.columns, hot_right, "_right_salt")
+    return left.join(right, [*on, "_left_salt", "_right_salt"]).drop("_left_salt", "_right_salt")
 
 
 def sized_join(

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.analytics import near_duplicates, outlets, quality
+from riskloom.analytics import near_duplicates, outlets, quality, rule_gaps
 from riskloom.operators.validation import rejected_records
 from riskloom.sources.tables import DataFolder
 from riskloom.storage.exports import export_report
@@ -14,6 +14,23 @@ def data_quality_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.issue_counts(DataFolder(spark, data_dir).checked_events())
 
 
+def daily_intake_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each channel delivered day by day, and how much of it was invalid, repeated or new."""
+    return quality.daily_intake(DataFolder(spark, data_dir).checked_events())
+
+
+def unlisted_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The category and country spellings in use that the alias tables lack."""
+    data = DataFolder(spark, data_dir)
+    alias_tables = {"category": data.table("category_aliases"), "country": data.table("country_aliases")}
+    return rule_gaps.unlisted_spellings(data.table("raw_events"), alias_tables)
+
+
+def unparsed_date_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ways of writing a time that no format reads, and how many records each one costs."""
+    return rule_gaps.unparsed_date_shapes(DataFolder(spark, data_dir).checked_events())
+
+
 def event_id_reuse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The source ids that several valid records carry, and whether those are one event."""
     return quality.reused_event_ids(DataFolder(spark, data_dir).valid_events())

@@ -5,11 +5,11 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.analytics import geography, score_history, what_if
+from riskloom.analytics import geography, ratings, score_history, what_if
+from riskloom.jobs.score_export import score_and_export
 from riskloom.operators import profiles, scoring
 from riskloom.plans import REPORT_DATE
 from riskloom.sources.tables import DataFolder
-from riskloom.storage.exports import export_scores
 from riskloom.storage.parquet import replace_partitions
 from riskloom.storage.workspace import new_folder
 
@@ -28,8 +28,7 @@ def score_companies(
     spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE, output: str | None = None
 ) -> DataFrame:
     """The score and level of every company name, as exported to `<output>/company_scores`."""
-    scores = scoring.company_scores(_records(spark, data_dir), as_of)
-    return export_scores(scores, output or new_folder(spark, "scores"))
+    return score_and_export(_records(spark, data_dir), output or new_folder(spark, "scores"), as_of)
 
 
 def top_events_per_company(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
@@ -48,6 +47,12 @@ def company_category_profile(spark: SparkSession, data_dir: str, as_of: date = R
     return profiles.category_profiles(_records(spark, data_dir), as_of, "record_no")
 
 
+def risk_distribution(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
+    """How many companies are at each risk level now, and their mean score, straight from raw events."""
+    scores = scoring.company_scores(DataFolder(spark, data_dir).unique_events(), as_of)
+    return ratings.level_means(scores, "company_risk_score")
+
+
 def suffix_folded_scores(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
     """Company scores from raw events when names that differ only by a legal suffix are one company."""
     return what_if.scores_without_suffixes(DataFolder(spark, data_dir).valid_events(), as_of)
@@ -58,6 +63,11 @@ def confident_company_scores(spark: SparkSession, data_dir: str, as_of: date = R
     return what_if.confident_scores(DataFolder(spark, data_dir).unique_events(), as_of)
 
 
+def story_company_scores(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
+    """Company scores from raw events when an incident counts once however often it is retold."""
+    return what_if.scores_by_story(DataFolder(spark, data_dir).unique_events(), as_of)
+
+
 def scoring_sensitivity(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
     """How many companies change level if more or fewer top events count, or if events do not age."""
     return what_if.sensitivity(_records(spark, data_dir), as_of)

@@ -8,7 +8,6 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from riskloom.functions.dates import epoch_seconds
 from riskloom.operators.validation import CLEANED_FIELDS
@@ -107,10 +106,6 @@ def stream_corroborations(spark: SparkSession, data_dir: str, output: str | None
     """The pairs of a CSV record and an API record that report the same event within two days."""
     data = DataFolder(spark, data_dir)
     job = CorroborationJob(spark, output or new_folder(spark, "stream"), data.rules)
-
-    def start(raw: DataFrame) -> list[StreamingQuery]:
-        return job.start(raw.where(F.col("channel") == "csv"), raw.where(F.col("channel") == "api"))
-
     received = epoch_seconds(F.col("received_at")).cast("bigint")
-    replay(cut_into_deliveries(data.spread_table("raw_events"), received), f"{job.folder}/inbox", start)
+    replay(cut_into_deliveries(data.spread_table("raw_events"), received), f"{job.folder}/inbox", job.start)
     return job.matches()

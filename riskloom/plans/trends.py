@@ -24,6 +24,12 @@ def events_with_prior_rating(spark: SparkSession, data_dir: str) -> DataFrame:
     return rated.drop("company_name", "published_at")
 
 
+def rating_hit_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each rating run and level, the share of companies that had a severe event within 30 days."""
+    data = DataFolder(spark, data_dir)
+    return ratings.hit_rates(data.table("past_ratings"), data.table("scoring_records"))
+
+
 def event_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days on which a company has far more events than in the four weeks before."""
     return timelines.bursts(DataFolder(spark, data_dir).table("scoring_records"))

@@ -48,9 +48,10 @@ DATE_FORMATS = (
 # A bare date such as 2026-07-03, which is not accepted by default.
 ISO_DATE = "{year}-{padded_month}-{padded_day}"
 
-# Valid severities, and the confidence below which a valid report counts as weak.
+# Valid severities, the lowest that counts as severe, and the confidence below which a valid report counts as weak.
 MIN_SEVERITY = 1
 MAX_SEVERITY = 5
+SEVERE_FROM = 4
 LOW_CONFIDENCE = 0.25
 
 # An event scores severity x POINTS_PER_SEVERITY x confidence x recency weight, at most MAX_SCORE.

@@ -1,83 +1,111 @@
 """Finding the events that both channels report at about the same time."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from riskloom.functions.dates import SECONDS_PER_HOUR, epoch_seconds
 from riskloom.functions.text import non_blank
 from riskloom.operators.deduplication import with_event_key
+from riskloom.operators.skew import many_to_many_join
 from riskloom.operators.validation import check_records, valid_events
 from riskloom.rules import DEFAULT_RULES, CleaningRules
-from riskloom.storage.batches import AppendTable
-from riskloom.streaming.job import STATE_ON_DISK, StreamingJob
+from riskloom.storage.batches import BATCH_NO, AppendTable
+from riskloom.streaming.job import StreamingJob
 
 MAX_LAG_HOURS = 48
-# How far a batch may fall behind the `received_at` of earlier ones before its records are dropped.
-DISORDER = "1 hour"
 
+# Times of receipt are compared as whole microseconds.
 _MICROSECONDS = 1_000_000
+_MAX_LAG = MAX_LAG_HOURS * SECONDS_PER_HOUR * _MICROSECONDS
 
 
-class CorroborationJob(StreamingJob):
-    """Joins a CSV stream with an API stream on the duplicate key. In both, batches must follow `received_at`.
+def _period(time: Column) -> Column:
+    return F.floor(time / (2 * _MAX_LAG))
+
+
+def _new_pairs(reports: DataFrame, batch_no: int) -> DataFrame:
+    """The matches among some reports of which at least one side came in the given batch, each once.
 
-    Watermarks limit the state to two days of keys. The join key also holds a period and one of `salts` salts, so
-    the copies of one event are shared among tasks and are compared only with those near them in time.
+    A report meets only those of its own event in the two periods within its reach.
     """
+    at, is_new = F.col("at"), F.col(BATCH_NO) == batch_no
+    facts = F.struct("arrival_no", "at", "severity", "company_name", "category")
+    seeking = reports.where(is_new).select(
+        "event_key",
+        (~F.col("by_csv")).alias("other_by_csv"),
+        F.explode(F.sequence(_period(at - _MAX_LAG), _period(at + _MAX_LAG))).alias("period"),
+        facts.alias("own"),
+    )
+    # Two reports of the same batch are paired from the CSV side only.
+    waiting = reports.where(~(is_new & F.col("by_csv"))).select(
+        "event_key", F.col("by_csv").alias("other_by_csv"), _period(at).alias("period"), facts.alias("other")
+    )
+    met = many_to_many_join(seeking, waiting, ["event_key", "other_by_csv", "period"])
+    pairs = met.select(
+        F.when(F.col("other_by_csv"), F.col("other")).otherwise(F.col("own")).alias("csv"),
+        F.when(F.col("other_by_csv"), F.col("own")).otherwise(F.col("other")).alias("api"),
+    )
+    lag = F.col("api.at") - F.col("csv.at")
+    return pairs.where(F.abs(lag) <= _MAX_LAG).select(
+        F.col("csv.arrival_no").alias("csv_arrival_no"),
+        F.col("api.arrival_no").alias("api_arrival_no"),
+        "csv.company_name",
+        "csv.category",
+        (lag / _MICROSECONDS).alias("lag_seconds"),
+        (F.col("csv.severity") == F.col("api.severity")).alias("same_severity"),
+    )
+
+
+class CorroborationJob(StreamingJob):
+    """Matches a CSV stream with an API stream on the duplicate key, within `MAX_LAG_HOURS` of receipt.
 
-    # An inner join emits its matches at once, so batches without data would only evict state a little sooner.
-    settings = {**STATE_ON_DISK, "spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+    Each batch is stored as narrow reports, and joined with itself and with the batches near it in time. Unlike a
+    stream-stream join, that needs no watermark to drop late records, and lets a flood of copies be salted.
+    """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        rules: CleaningRules = DEFAULT_RULES,
-        salts: int = 2,
-        interval: str | None = None,
+        self, spark: SparkSession, folder: str, rules: CleaningRules = DEFAULT_RULES, interval: str | None = None
     ) -> None:
         super().__init__(spark, folder, interval)
         self.rules = rules
-        self.salts = salts
+        self.reports = AppendTable(spark, f"{folder}/reports")
         self.table = AppendTable(spark, f"{folder}/matches")
+        self._time_spans: dict[int, tuple[int, int]] = {}
+
+    def start(self, raw: DataFrame) -> list[StreamingQuery]:
+        """Start on one stream of raw records, whose `channel` tells the two apart."""
+        return self.start_on_channels(*(raw.where(F.col("channel") == channel) for channel in ("csv", "api")))
 
-    def start(self, csv_records: DataFrame, api_records: DataFrame) -> list[StreamingQuery]:
+    def start_on_channels(self, csv_records: DataFrame, api_records: DataFrame) -> list[StreamingQuery]:
         """Start on two streams of raw records."""
-        reach = MAX_LAG_HOURS * SECONDS_PER_HOUR
-        own, earliest, latest = (F.floor((F.unix_seconds("at") + shift) / (2 * reach)) for shift in (0, -reach, reach))
-        by_csv = self._reports(csv_records).select(
-            "event_key",
-            F.explode(F.sequence(earliest, latest)).alias("period"),
-            F.explode(F.lit(list(range(self.salts)))).alias("salt"),
-            *(F.col(name).alias(f"csv_{name}") for name in ("arrival_no", "severity", "at")),
-            "company_name",
-            "category",
-        )
-        by_api = self._reports(api_records).select(
-            F.col("event_key").alias("api_event_key"),
-            own.alias("api_period"),
-            F.pmod(F.hash("arrival_no"), self.salts).alias("api_salt"),
-            *(F.col(name).alias(f"api_{name}") for name in ("arrival_no", "severity", "at")),
-        )
-        max_lag = F.expr(f"INTERVAL {MAX_LAG_HOURS} HOURS")
-        conditions = [F.col(name) == F.col(f"api_{name}") for name in ("event_key", "period", "salt")]
-        conditions.append(F.col("api_at").between(F.col("csv_at") - max_lag, F.col("csv_at") + max_lag))
-        pairs = by_csv.withWatermark("csv_at", DISORDER).join(by_api.withWatermark("api_at", DISORDER), conditions)
-        matches = pairs.select(
-            "csv_arrival_no",
-            "api_arrival_no",
-            "company_name",
-            "category",
-            ((F.unix_micros("api_at") - F.unix_micros("csv_at")) / _MICROSECONDS).alias("lag_seconds"),
-            (F.col("csv_severity") == F.col("api_severity")).alias("same_severity"),
-        )
-        return [self._append("matches", matches, self.table)]
+        both = csv_records.withColumn("by_csv", F.lit(True)).unionByName(api_records.withColumn("by_csv", F.lit(False)))
+        described = valid_events(check_records(both, self.rules)).where(non_blank("description").isNotNull())
+        at = (epoch_seconds(F.col("received_at")) * _MICROSECONDS).cast("bigint").alias("at")
+        kept = ("event_key", "by_csv", "arrival_no", at, "severity", "company_name", "category")
+        return [self._each_batch("matches", with_event_key(described).select(*kept), self._store_batch)]
 
     def matches(self) -> DataFrame:
         """The pairs of records found so far."""
         return self.table.read()
 
-    def _reports(self, raw: DataFrame) -> DataFrame:
-        described = valid_events(check_records(raw, self.rules)).where(non_blank("description").isNotNull())
-        return with_event_key(described).withColumn("at", F.timestamp_seconds(epoch_seconds(F.col("received_at"))))
+    def _store_batch(self, reports: DataFrame, batch_no: int) -> None:
+        self.reports.append(batch_no, reports)
+        self.table.append(batch_no, _new_pairs(self._reports_near(batch_no), batch_no))
+
+    def _reports_near(self, batch_no: int) -> DataFrame:
+        """The stored reports within reach of a batch, its own included. Batches out of reach are not opened."""
+        self._measure_batches(batch_no)
+        if batch_no not in self._time_spans:
+            return self.reports.numbered_rows([batch_no])
+        first, last = self._time_spans[batch_no]
+        earliest, latest = first - _MAX_LAG, last + _MAX_LAG
+        near = [number for number, (start, end) in self._time_spans.items() if start <= latest and end >= earliest]
+        return self.reports.numbered_rows(near).where(F.col("at").between(earliest, latest))
+
+    def _measure_batches(self, last_batch_no: int) -> None:
+        """Note the first and last time of each batch not measured since this process began. Empty ones have none."""
+        unmeasured = range(max(self._time_spans, default=-1) + 1, last_batch_no + 1)
+        if unmeasured:
+            spans = self.reports.numbered_rows(unmeasured).groupBy(BATCH_NO).agg(F.min("at"), F.max("at"))
+            self._time_spans |= {number: (first, last) for number, first, last in spans.collect()}

@@ -32,8 +32,8 @@ def _typo_links(names: DataFrame) -> DataFrame:
         .where(F.length(spelling) >= MIN_LINKED_NAME_LENGTH)
         .withColumn("gap", F.explode(F.lit([0, 1])))
         .withColumn("cut", F.explode(F.sequence(F.lit(0), F.length(spelling) - F.col("gap"))))
-        .select(F.col("node").alias("a"), F.xxhash64(head, rest).alias("key"), F.xxhash64(cut, rest, head).alias("check"))
-        .select("a", F.min("a").over(Window.partitionBy("key", "check")).alias("b"))
+        .select("node", F.xxhash64(head, rest).alias("key"), F.xxhash64(cut, rest, head).alias("check"))
+        .select(F.col("node").alias("a"), F.min("node").over(Window.partitionBy("key", "check")).alias("b"))
     )
 
 

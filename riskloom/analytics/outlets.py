@@ -28,7 +28,9 @@ def scorecard(checked: DataFrame) -> DataFrame:
         )
     )
     totals = records.groupBy("source").agg(
-        F.count("*").alias("received"), F.count("event_key").alias("valid"), F.avg("confidence").alias("mean_confidence")
+        F.count("*").alias("received"),
+        F.count("event_key").alias("valid"),
+        F.avg("confidence").alias("mean_confidence"),
     )
     events = records.where(F.isnotnull("event_key")).groupBy("event_key")
     firsts = events.agg(F.min_by("source", "arrival_no").alias("source")).groupBy("source").count()
@@ -81,7 +83,8 @@ def influence(valid: DataFrame) -> DataFrame:
     edges = checkpointed(lead_times(valid).select("follower", "leader", "shared_events"))
     ranks = page_rank(edges.toDF("origin", "target", "weight")).toDF("source", "influence")
     followers = edges.groupBy(F.col("leader").alias("source")).count()
-    return ranks.join(followers, "source", "left").select("source", F.zeroifnull("count").alias("followers"), "influence")
+    counted = ranks.join(followers, "source", "left")
+    return counted.select("source", F.zeroifnull("count").alias("followers"), "influence")
 
 
 def reliability(valid: DataFrame, iterations: int = RELIABILITY_ITERATIONS) -> DataFrame:
@@ -94,7 +97,8 @@ def reliability(valid: DataFrame, iterations: int = RELIABILITY_ITERATIONS) -> D
     reports = with_group_aggregates(_first_reports(valid), ["event_key"], ["arrival_no"], per_event)
     shared = checkpointed(reports.where(F.col("voters") > 1).select("event", "source", "severity", "arrival_no"))
     # Inside the loop a source goes by the number of its first vote, so that every row is three numbers wide.
-    sources = checkpointed(shared.groupBy("source").agg(F.min("arrival_no").alias("voter"), F.count("*").alias("votes")))
+    per_source = (F.min("arrival_no").alias("voter"), F.count("*").alias("votes"))
+    sources = checkpointed(shared.groupBy("source").agg(*per_source))
     votes = checkpointed(salted_join(shared, sources, ["source"], ["event"]).select("event", "voter", "severity"))
     source_count, hot_events = sources.count(), find_hot_keys(votes, ["event"])
 

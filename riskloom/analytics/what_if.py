@@ -23,7 +23,8 @@ def scores_without_suffixes(valid: DataFrame, as_of: date) -> DataFrame:
 
     Names are folded before deduplication, so a copy that differs only by a suffix is a duplicate.
     """
-    renamed = valid.withColumns({"variant": F.col("company_name"), "company_name": without_legal_suffix("company_name")})
+    name = F.col("company_name")
+    renamed = valid.withColumns({"variant": name, "company_name": without_legal_suffix(name)})
     needed = ("arrival_no", "company_name", "variant", "category", "severity", "confidence", "published_at", "country")
     records = checkpointed(with_event_key(renamed).select("event_key", *needed))
     variants = records.groupBy("company_name").agg(F.count_distinct("variant").alias("name_variants"))

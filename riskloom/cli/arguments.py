@@ -24,7 +24,7 @@ def _as_of(parser: ArgumentParser) -> None:
 
 
 def _aliases(parser: ArgumentParser) -> None:
-    parser.add_argument("--aliases", help="folder with category and country alias tables to use instead of the defaults")
+    parser.add_argument("--aliases", help="folder with category and country alias tables that replace the defaults")
 
 
 def _run_inputs(parser: ArgumentParser) -> None:

@@ -13,7 +13,8 @@ class MergedEvents:
     """Per event: its record with the lowest `arrival_no`, how often it was seen, and its last `arrival_no`.
 
     A ledger keeps every record taken in, so a record that is delivered again is recognized by its `arrival_no`.
-    The rejected part of the ledger is the quarantine.
+    The rejected part of the ledger is the quarantine. The event table names each kept record by its `arrival_no`
+    instead of copying it, so a merge moves keys and numbers but no text.
     """
 
     def __init__(self, spark: SparkSession, folder: str, rules: CleaningRules = DEFAULT_RULES) -> None:
@@ -33,7 +34,7 @@ class MergedEvents:
 
     def events(self) -> DataFrame:
         """The kept records with `times_seen` and `last_arrival_no`."""
-        return self.table.read().drop("event_key")
+        return routed_events(self.ledger.read()).join(self.table.read().drop("event_key"), "arrival_no")
 
     def quarantine(self) -> DataFrame:
         """The rejected records with their `reason`, each once."""
@@ -46,17 +47,19 @@ class MergedEvents:
         return delivery.join(seen.select("arrival_no"), "arrival_no", "left_anti")
 
     def _apply(self, batch_no: int) -> None:
+        """Insert the new events of a ledger batch into the table, and update those already known."""
         if self.table.changes.has(batch_no):
             return
-        valid = routed_events(self.ledger.batch(batch_no))
-        sightings = with_event_key(valid).withColumns(
-            {"times_seen": F.lit(1).cast("bigint"), "last_arrival_no": F.col("arrival_no")}
+        seen = with_event_key(routed_events(self.ledger.batch(batch_no))).groupBy("event_key").agg(
+            F.min("arrival_no").alias("arrival_no"),
+            F.count("*").alias("times_seen"),
+            F.max("arrival_no").alias("last_arrival_no"),
         )
         if batch_no:
-            sightings = sightings.unionByName(self.table.read(matching=sightings.select("event_key").distinct()))
-        merged = sightings.groupBy("event_key").agg(
-            F.min_by(F.struct(*valid.columns), "arrival_no").alias("kept"),
-            F.sum("times_seen").alias("times_seen"),
-            F.max("last_arrival_no").alias("last_arrival_no"),
-        )
-        self.table.upsert(merged.select("event_key", "kept.*", "times_seen", "last_arrival_no"), batch_no)
+            seen = seen.alias("new").join(self.table.read().alias("known"), "event_key", "left").select(
+                "event_key",
+                F.least("new.arrival_no", "known.arrival_no").alias("arrival_no"),
+                (F.col("new.times_seen") + F.zeroifnull("known.times_seen")).alias("times_seen"),
+                F.greatest("new.last_arrival_no", "known.last_arrival_no").alias("last_arrival_no"),
+            )
+        self.table.upsert(seen, batch_no)

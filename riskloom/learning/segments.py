@@ -44,7 +44,8 @@ def segment_companies(records: DataFrame, categories: Sequence[str], segment_cou
     )
     assigned = _with_segment(mixes, segment_count)
     mean_mix = F.map_from_arrays(F.lit(list(categories)), F.array(*(F.avg(F.get("mix", axis)) for axis in axes)))
-    segments = checkpointed(assigned.groupBy("segment").agg(F.count("*").alias("companies"), mean_mix.alias("mean_mix")))
+    per_segment = (F.count("*").alias("companies"), mean_mix.alias("mean_mix"))
+    segments = checkpointed(assigned.groupBy("segment").agg(*per_segment))
     squares = ((F.get("mix", axis) - F.col("mean_mix")[categories[axis]]) ** 2 for axis in axes)
     companies = assigned.join(F.broadcast(segments), "segment").select(
         "company_name", "event_count", "segment", F.sqrt(sum(squares, F.lit(0.0))).alias("distance")

@@ -9,7 +9,7 @@ from typing import NamedTuple
 import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer
+from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer, StopWordsRemover
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,6 +19,7 @@ from riskloom.storage.workspace import checkpointed
 
 VOCABULARY_SIZE = 5000
 MIN_WORD_EVENTS = 3
+MIN_WORD_WEIGHT = 0.1
 WORDS_PER_LABEL = 5
 
 
@@ -47,28 +48,32 @@ def _telling_words(records: DataFrame) -> dict[str, float]:
         .where(F.col("events") >= MIN_WORD_EVENTS)
         .groupBy("word", "events")
         .agg(F.round(divergence, 6).alias("weight"))
-        .where(F.col("weight") > 0)
+        .where(F.col("weight") >= MIN_WORD_WEIGHT)
         .orderBy((F.col("weight") * F.col("events")).desc(), "word")
     )
     return dict(ranked.select("word", "weight").head(VOCABULARY_SIZE))
 
 
 def _fit(worded: DataFrame, weights: dict[str, float], theme_count: int, seed: int) -> PipelineModel:
+    """Records with the same telling words are clustered as one weighted point, so copies add no work."""
+    vectorizer = CountVectorizerModel.from_vocabulary(list(weights), inputCol="words", outputCol="present", binary=True)
+    wordings = checkpointed(vectorizer.transform(worded).groupBy("present").count())
     stages = [
-        CountVectorizerModel.from_vocabulary(list(weights), inputCol="words", outputCol="present", binary=True),
         ElementwiseProduct(scalingVec=Vectors.dense(list(weights.values())), inputCol="present", outputCol="weighted"),
         Normalizer(inputCol="weighted", outputCol="features"),
-        KMeans(k=theme_count, seed=seed, tol=0.01, maxIter=10),
+        KMeans(k=theme_count, weightCol="count", solver="row", seed=seed, tol=0.01, maxIter=10),
     ]
-    return Pipeline(stages=stages).fit(worded)
+    return PipelineModel([vectorizer, *Pipeline(stages=stages).fit(wordings).stages])
 
 
 def _labels(model: PipelineModel) -> list[str]:
-    """For each theme, the words that weigh most in its centre."""
-    vocabulary, labels = model.stages[0].vocabulary, []
+    """For each theme, the words that weigh most in its centre, stop words aside."""
+    vocabulary, labels = np.array(model.stages[0].vocabulary), []
+    is_content = ~np.isin(vocabulary, StopWordsRemover.loadDefaultStopWords("english"))
     for centre in model.stages[-1].clusterCenters():
-        heaviest = np.argsort(-centre, kind="stable")[:WORDS_PER_LABEL]
-        labels.append(" ".join(vocabulary[index] for index in heaviest if centre[index]))
+        weights = centre * is_content
+        heaviest = np.argsort(-weights, kind="stable")[:WORDS_PER_LABEL]
+        labels.append(" ".join(vocabulary[heaviest[weights[heaviest] > 0]]))
     return labels
 
 
@@ -78,7 +83,7 @@ def _with_theme(worded: DataFrame, model: PipelineModel) -> DataFrame:
     return themed.withColumn("theme_words", F.get(F.lit(_labels(model)), "theme"))
 
 
-def discover_themes(records: DataFrame, output: str, theme_count: int = 36, seed: int = 1) -> Themes:
+def discover_themes(records: DataFrame, output: str, theme_count: int = 60, seed: int = 1) -> Themes:
     """Cluster records with a `description` and a canonical or null `category`. The model goes to `<output>/model`.
 
     A record none of whose words is in the learned vocabulary has no theme.

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.numbers import ceiling_quotient
-from riskloom.operators.ranking import running_total
+from riskloom.operators.ranking import numbered
 from riskloom.operators.requests import requests_to
 from riskloom.operators.skew import salted_join
 from riskloom.rules import DEFAULT_PAGE_SIZE, MAX_PAGE_SIZE
@@ -23,7 +23,7 @@ def _with_envelope(pages: DataFrame, total: int) -> DataFrame:
 def _pages(rows: DataFrame, order: str, page_size: int) -> DataFrame:
     record = F.struct(order, *(name for name in rows.columns if name != order))
     return (
-        running_total(rows, [], [order], F.lit(1), "_place")
+        numbered(rows, [order], "_place")
         .groupBy(ceiling_quotient(F.col("_place"), F.lit(page_size)).alias("page"))
         .agg(F.sort_array(F.collect_list(record)).alias("results"))
     )

@@ -24,6 +24,20 @@ def top_per_group(rows: DataFrame, groups: Sequence[str], order: Order, limit: i
     return ranked.withColumn("place", F.col("place").cast("int"))
 
 
+def numbered(rows: DataFrame, order: Order, name: str) -> DataFrame:
+    """Add each row's number in the whole table, from 1 and without gaps. `order` must be free of ties.
+
+    Rows are sorted in even ranges, within which their ids are consecutive. One row per range is broadcast to
+    shift those ids to where the range begins.
+    """
+    marks = {"_range": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}
+    ranged = checkpointed(rows.orderBy(*order).withColumns(marks))
+    ranges = ranged.groupBy("_range").agg(F.count("*").alias("size"), F.max("_id").alias("last_id"))
+    shifts = ranges.select("_range", (F.sum("size").over(Window.orderBy("_range")) - F.col("last_id")).alias("_shift"))
+    shifted = ranged.join(F.broadcast(shifts), "_range").withColumn(name, F.col("_id") + F.col("_shift"))
+    return shifted.drop("_range", "_id", "_shift")
+
+
 def running_total(rows: DataFrame, groups: Sequence[str], order: Order, amount: Column, name: str) -> DataFrame:
     """Add the sum of `amount` over a group's rows up to and including each row. `order` must be free of ties.
 

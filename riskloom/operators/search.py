@@ -7,7 +7,7 @@ that is None or empty is not applied, and a null value fails any filter that is.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskloom.operators.ranking import Order, running_total
+from riskloom.operators.ranking import Order, numbered
 from riskloom.rules import DEFAULT_LIMIT
 
 MAX_SINGLE_TASK_LIST = 100_000
@@ -43,7 +43,7 @@ def _first_rows(rows: DataFrame, order: Order, limit: int) -> DataFrame:
     if limit <= MAX_SINGLE_TASK_LIST:
         placed = rows.orderBy(*order).limit(limit).withColumn("place", F.row_number().over(Window.orderBy(*order)))
     else:
-        placed = running_total(rows, [], order, F.lit(1), "place").where(F.col("place") <= limit).orderBy("place")
+        placed = numbered(rows, order, "place").where(F.col("place") <= limit).orderBy("place")
     return placed.select(F.col("place").cast("int"), *rows.columns)
 
 
@@ -71,7 +71,7 @@ def company_detail(summaries: DataFrame, company_name: str) -> DataFrame:
 
 def company_directory(summaries: DataFrame) -> DataFrame:
     """All companies, each with its alphabetical `place`."""
-    return running_total(summaries, [], alphabetically(), F.lit(1), "place").select("place", *summaries.columns)
+    return numbered(summaries, alphabetically(), "place").select("place", *summaries.columns)
 
 
 def list_events(

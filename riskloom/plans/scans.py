@@ -14,7 +14,8 @@ from riskloom.storage.workspace import checkpointed, new_folder
 
 def _csv_then_api(data: DataFolder) -> DataFrame:
     csv_records = read_csv_files(data.spark, data.restored_files("csv"))
-    return combine_channels({"csv": csv_records, "api": api_log.read_feeds(data.table("api_responses")).records})
+    api_records = api_log.read_feeds(data.spread_table("api_responses")).records
+    return combine_channels({"csv": csv_records, "api": api_records})
 
 
 def scan_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,27 +32,27 @@ def scan_json_files(spark: SparkSession, data_dir: str, output: str | None = Non
 
 def scan_api_feeds(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The records of each feed up to its end or first failed page. `<output>/pages_tried` has each page's status."""
-    scan = api_log.read_feeds(DataFolder(spark, data_dir).table("api_responses"))
+    scan = api_log.read_feeds(DataFolder(spark, data_dir).spread_table("api_responses"))
     export_report(scan.pages, output or new_folder(spark, "scan"), "pages_tried")
     return scan.records
 
 
 def scan_api_skipping_failures(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The records of each feed, read on past the failed pages that `<output>/skipped_pages` lists."""
-    scan = api_log.read_feeds_past_failures(DataFolder(spark, data_dir).table("api_responses"))
+    scan = api_log.read_feeds_past_failures(DataFolder(spark, data_dir).spread_table("api_responses"))
     export_report(scan.pages, output or new_folder(spark, "scan"), "skipped_pages")
     return scan.records
 
 
 def api_page_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the retry policy makes of every logged page, whether or not a reader gets that far."""
-    outcomes = api_log.page_outcomes(DataFolder(spark, data_dir).table("api_responses"))
+    outcomes = api_log.page_outcomes(DataFolder(spark, data_dir).spread_table("api_responses"))
     return outcomes.select("feed_id", "page", "outcome", "attempts_used", "record_count")
 
 
 def api_feed_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where and why each feed stopped, and how many of its announced records were lost."""
-    return api_log.feed_completeness(DataFolder(spark, data_dir).table("api_responses"))
+    return api_log.feed_completeness(DataFolder(spark, data_dir).spread_table("api_responses"))
 
 
 def source_record_counts(spark: SparkSession, data_dir: str) -> DataFrame:

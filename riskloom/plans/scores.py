@@ -15,12 +15,12 @@ from riskloom.storage.workspace import new_folder
 
 
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return DataFolder(spark, data_dir).table("scoring_records")
+    return DataFolder(spark, data_dir).spread_table("scoring_records")
 
 
 def event_risk_scores(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
     """The age, recency weight and score of every typed record."""
-    scored = scoring.score_events(_records(spark, data_dir), as_of)
+    scored = scoring.score_events(DataFolder(spark, data_dir).table("scoring_records"), as_of)
     return scored.select("record_no", "company_name", "days_old", "recency_weight", "event_risk_score")
 
 

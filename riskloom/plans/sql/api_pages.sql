@@ -15,5 +15,6 @@ WITH answered AS (
 )
 SELECT *, json_extract(envelope, '$.results[*]') AS items,
        len([item FOR item IN items IF json_type(item) = 'OBJECT']) AS record_count,
-       coalesce((envelope -> 'has_more')::VARCHAR NOT IN ('null', 'false', '0', '0.0', '""', '[]', '{}'), false) AS has_more
+       coalesce((envelope -> 'has_more')::VARCHAR NOT IN ('null', 'false', '0', '0.0', '""', '[]', '{}'), false)
+           AS has_more
 FROM judged

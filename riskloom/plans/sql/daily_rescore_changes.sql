@@ -5,7 +5,8 @@ WITH records AS (
     WHERE company IS NOT NULL
 )
 SELECT company AS company_name, round(list_avg(max(old_cents, 5) FILTER (is_old))) / 100 AS old_score,
-       $level(old_score) AS old_level, round(list_avg(max(cents, 5))) / 100 AS new_score, $level(new_score) AS new_level,
+       $level(old_score) AS old_level, round(list_avg(max(cents, 5))) / 100 AS new_score,
+       $level(new_score) AS new_level,
        CASE WHEN old_score IS NULL THEN 'new_company'
             WHEN round(list_avg(max(cents, 5) FILTER (is_old))) / 100 = new_score THEN 'ageing'
             ELSE 'new_events' END AS cause

@@ -4,5 +4,6 @@ WITH cells AS (
 )
 SELECT rated_on, level AS risk_level, level_order, count(rating) AS companies, coalesce(avg(rating), 0) AS avg_score
 FROM cells
-LEFT JOIN (SELECT DISTINCT *, upper(risk_level) AS level FROM past_ratings WHERE isfinite(rating)) USING (rated_on, level)
+LEFT JOIN (SELECT DISTINCT *, upper(risk_level) AS level FROM past_ratings WHERE isfinite(rating))
+    USING (rated_on, level)
 GROUP BY rated_on, level, level_order

@@ -8,5 +8,6 @@ SELECT runs.rated_on, coalesce(earlier.level, 'ABSENT') AS from_level, coalesce(
        count(*) AS companies, avg(later.score - earlier.score) AS mean_change
 FROM ratings AS earlier
 FULL JOIN ratings AS later ON later.company_name = earlier.company_name AND later.run = earlier.run + 1
-JOIN (SELECT DISTINCT run, rated_on FROM ratings WHERE run > 1) AS runs ON runs.run = coalesce(later.run, earlier.run + 1)
+JOIN (SELECT DISTINCT run, rated_on FROM ratings WHERE run > 1) AS runs
+    ON runs.run = coalesce(later.run, earlier.run + 1)
 GROUP BY ALL

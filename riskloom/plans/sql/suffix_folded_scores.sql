@@ -9,7 +9,8 @@ WITH RECURSIVE shortened AS (
            round(severity * 2000 * confidence::VARCHAR::DECIMAL(24, 9) * $weight(age))::BIGINT AS cents,
            arrival_no = min(arrival_no) OVER (PARTITION BY lower(folded), key_category, key_description) AS survives
     FROM keyed_records
-    JOIN (SELECT company_name, arg_min(folded, length(folded)) AS folded FROM shortened GROUP BY ALL) USING (company_name)
+    JOIN (SELECT company_name, arg_min(folded, length(folded)) AS folded FROM shortened GROUP BY ALL)
+        USING (company_name)
 )
 SELECT folded AS company_name, round(list_avg(max(cents, 5) FILTER (survives))) / 100 AS company_risk_score,
        $level(company_risk_score) AS risk_level, count(*) FILTER (survives) AS event_count,

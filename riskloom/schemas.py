@@ -44,3 +44,11 @@ TABLES = {
     "category_aliases": "spelling string, category string",
     "country_aliases": "spelling string, country string",
 }
+
+# The columns that tell apart the rows of the tables with heavy work per row.
+TABLE_KEYS = {
+    "raw_events": ("arrival_no",),
+    "scoring_records": ("record_no",),
+    "api_responses": ("feed_id", "page", "attempt"),
+    "name_reviews": ("review_id",),
+}

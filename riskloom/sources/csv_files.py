@@ -90,7 +90,8 @@ def _with_record_positions(lines: DataFrame) -> DataFrame:
     lines = checkpointed(lines.withColumn("started", F.array(*counts)))
 
     closing_states = F.transform("begins", lambda state: F.get("ends", state.cast("int")))
-    splits = lines.groupBy(*_SPLIT).agg(F.max_by(closing_states, "line_id").alias("ends"), F.max("started").alias("all"))
+    per_split = (F.max_by(closing_states, "line_id").alias("ends"), F.max("started").alias("all"))
+    splits = lines.groupBy(*_SPLIT).agg(*per_split)
     in_file, state = Window.partitionBy("file_name").orderBy("split_start"), F.col("state")
     earlier_records = F.sum(F.get("all", state)).over(in_file) - F.get("all", state)
     carries = (

@@ -3,19 +3,22 @@
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riskloom.operators.columns import few_distinct_values
 from riskloom.operators.deduplication import first_arrivals
 from riskloom.operators.validation import check_records, valid_events
 from riskloom.rules import Aliases, CleaningRules, load_aliases
-from riskloom.schemas import TABLES
+from riskloom.schemas import TABLE_KEYS, TABLES
 from riskloom.sources.folders import restore_files
 from riskloom.storage import files
 from riskloom.storage.workspace import new_folder
 
-# Between these sizes a table is worth sharing among cores, but may be one row group that a single task reads.
-_WORTH_SPREADING_BYTES = 1 << 20
-_ROW_GROUP_BYTES = 128 << 20
+# A table between these sizes is worth sharing among cores, yet may have too few row groups to be read that way.
+_WORTH_SPREADING_BYTES = 3 << 20
+_SURELY_SPLIT_BYTES = 256 << 20
+# Spark reads no smaller part of a file than this.
+_SMALLEST_SPLIT_BYTES = 4 << 20
 
 
 class DataFolder:
@@ -30,11 +33,13 @@ class DataFolder:
         return self.spark.read.schema(TABLES[name]).parquet(self._location(name))
 
     def spread_table(self, name: str) -> DataFrame:
-        """A table for heavy work per row. One that is too small to be split is dealt out to all cores first."""
-        table = self.table(name)
-        if _WORTH_SPREADING_BYTES < files.size_in_bytes(self.spark, self._location(name)) <= _ROW_GROUP_BYTES:
-            return table.repartition(self.spark.sparkContext.defaultParallelism, table.columns[0])
-        return table
+        """A table for heavy work per row. A small one whose scan would leave most cores idle is dealt out to all."""
+        table, cores = self.table(name), self.spark.sparkContext.defaultParallelism
+        size = files.size_in_bytes(self.spark, self._location(name))
+        if not _WORTH_SPREADING_BYTES < size < _SURELY_SPLIT_BYTES:
+            return table
+        busy_tasks = table.select(F.spark_partition_id()).distinct().count() if size > _SMALLEST_SPLIT_BYTES else 1
+        return table.repartition(cores, *TABLE_KEYS[name]) if 2 * busy_tasks < cores else table
 
     def restored_files(self, extension: str) -> str:
         """A new drop folder holding the files archived in `csv_files` or `json_files`."""

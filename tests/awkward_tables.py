@@ -65,7 +65,8 @@ def _past_ratings(pick):
         for rated_on in {pick([date(2026, 7, day) for day in (1, 15, 16, 17, 24, 31)]) for _ in range(4)}:
             rating = pick([10.0, 55.5, 90.25, math.nan, math.inf, None])
             level = pick(["LOW", "low", "High", "MEDIUM", " HIGH", "", None])
-            yield from [{"company_name": name, "rated_on": rated_on, "rating": rating, "risk_level": level}] * pick([1, 3])
+            row = {"company_name": name, "rated_on": rated_on, "rating": rating, "risk_level": level}
+            yield from [row] * pick([1, 3])
     yield {"company_name": "Orva Mills", "rated_on": date(2026, 4, 1), "rating": None, "risk_level": None}
 
 

@@ -12,12 +12,17 @@ def kept(events):
 
 
 def test_case_and_outer_white_space_make_no_new_event(spark):
-    copy = {"company_name": "ORVA MILLS ", "description": "\ta LENDER called in a loan.", "severity": "5", "event_id": "X"}
+    respelt = {"company_name": "ORVA MILLS ", "description": "\ta LENDER called in a loan."}
+    copy = {**respelt, "severity": "5", "event_id": "X"}
     assert tuples(first_arrivals(raw_events(spark, {}, copy)), "arrival_no", "severity") == [(1, "4")]
 
 
 def test_every_part_of_the_key_matters(spark):
-    changes = [{"company_name": "Orva Mills Ltd."}, {"category": "leadership"}, {"description": "A  lender called in a loan."}]
+    changes = [
+        {"company_name": "Orva Mills Ltd."},
+        {"category": "leadership"},
+        {"description": "A  lender called in a loan."},
+    ]
     assert kept(raw_events(spark, {}, *changes)) == [1, 2, 3, 4]
 
 

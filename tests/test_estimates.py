@@ -4,7 +4,6 @@ from bisect import bisect_left, bisect_right
 from collections import Counter
 
 import pytest
-from pyspark.sql import functions as F
 
 from riskloom.analytics.estimates import distinct_companies, most_reported_companies
 from riskloom.analytics.quality import stratified_sample
@@ -43,7 +42,8 @@ def test_score_quantiles(spark, awkward_dir):
 
 def test_most_reported_companies(spark, awkward_dir):
     _, names = sql_rows(awkward_dir, "SELECT company_name FROM normalize_company_names WHERE company_name IS NOT NULL")
-    counts, found = Counter(name for (name,) in names), tuples(estimates.approx_most_reported_companies(spark, awkward_dir))
+    counts = Counter(name for (name,) in names)
+    found = tuples(estimates.approx_most_reported_companies(spark, awkward_dir))
     assert {name for name, count in counts.items() if count >= 0.005 * len(names)} <= {row[0] for row in found}
     for name, estimate, total in found:
         assert total == len(names) and counts[name] >= 0.004 * total and abs(estimate - counts[name]) <= 0.001 * total
@@ -65,7 +65,8 @@ def test_running_unique_events(spark, awkward_dir):
 
 
 def test_the_reject_sample_takes_twenty_of_each_stratum(spark, awkward_dir):
-    _, rejects = sql_rows(awkward_dir, "SELECT arrival_no, reason, channel FROM checked_records WHERE reason IS NOT NULL")
+    select = "SELECT arrival_no, reason, channel FROM checked_records WHERE reason IS NOT NULL"
+    _, rejects = sql_rows(awkward_dir, select)
     sizes, sample = Counter(row[1:] for row in rejects), tuples(audits.reject_review_sample(spark, awkward_dir))
     assert {row[:3] for row in sample} <= set(rejects) and len(set(sample)) == len(sample)
     assert Counter(row[1:4] for row in sample) == {(*stratum, size): min(size, 20) for stratum, size in sizes.items()}

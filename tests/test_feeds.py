@@ -69,6 +69,12 @@ def test_the_live_client_retries_and_does_not_trust_announced_lengths(spark, tmp
     assert resumed.count() == log.count()
 
 
+def test_the_live_client_can_follow_a_feed_past_a_failed_page(spark, tmp_path):
+    client = FeedClient(connections=2, skip_failures=True, transport=made_up_feeds())
+    log = fetch_feeds(feeds_at(spark, ["test://garbled", "test://down"]), str(tmp_path), client)
+    assert sorted(column(read_feeds_past_failures(log).records, "page")) == [1, 2, *range(4, 21)]
+
+
 @pytest.mark.parametrize(
     ("failure", "status"),
     [(HTTPError("url", 503, "busy", {}, io.BytesIO()), 503), (URLError("refused"), None), (TimeoutError(), None)],

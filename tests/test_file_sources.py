@@ -38,7 +38,8 @@ def test_whatever_a_csv_writer_wrote_is_read_back(spark, configure, tmp_path, la
             named = dict(zip(header, cells))
             expected.append((file_id, position, *(named.get(name) or None for name in RAW_FIELDS)))
         contents.append(text.getvalue())
-    assert_same_rows(read_csv_files(spark, write_files(tmp_path, "csv", *contents), large_bytes).drop("file_name"), expected)
+    records = read_csv_files(spark, write_files(tmp_path, "csv", *contents), large_bytes)
+    assert_same_rows(records.drop("file_name"), expected)
 
 
 @either_way

@@ -95,7 +95,8 @@ def test_name_clusters_of_similar_made_up_names(spark):
 
 def test_name_clusters_of_the_tables(spark, awkward_dir):
     _, names = sql_rows(awkward_dir, "SELECT company_name FROM normalize_company_names WHERE company_name IS NOT NULL")
-    assert_same_rows(audits.company_name_clusters(spark, awkward_dir), clusters_by_brute_force(name for (name,) in names))
+    expected = clusters_by_brute_force(name for (name,) in names)
+    assert_same_rows(audits.company_name_clusters(spark, awkward_dir), expected)
 
 
 @pytest.mark.parametrize("rule", [Similarity(Fraction(7, 10), 3, tile_size=6), Similarity(Fraction(1, 2), 0)])
@@ -113,7 +114,8 @@ def test_the_similarity_join_misses_no_pair(spark, rule):
     ]
     table, links = frame(spark, items, ITEMS), [pair[:2] for pair in expected]
     assert_same_rows(similar_pairs(table, rule), expected)
-    assert members_by_label(similarity_groups(table, rule)) == groups_of({node for link in links for node in link}, links)
+    linked_items = {node for link in links for node in link}
+    assert members_by_label(similarity_groups(table, rule)) == groups_of(linked_items, links)
 
 
 def test_a_flood_of_near_copies_is_grouped_without_listing_its_pairs(spark, monkeypatch):

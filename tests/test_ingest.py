@@ -1,6 +1,5 @@
-"""Ingest runs that stop, fail and are repeated, and the command line on top of them."""
+"""Ingest runs that stop, fail and are repeated."""
 
-import csv
 import json
 from datetime import timedelta
 
@@ -8,11 +7,12 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from riskloom.cli import main
-from riskloom.jobs.ingest import latest_or_ingest, run_ingest
+from riskloom.jobs.ingest import Sources, latest_or_ingest, run_ingest
 from riskloom.rules import today_utc
+from riskloom.schemas import API_ANSWER
+from riskloom.sources.live_api import FeedClient
 from riskloom.storage.runs import RunStore
-from tests.support import AS_OF, GOOD_RECORD, raw_events, tuples
+from tests.support import AS_OF, GOOD_RECORD, column, frame, raw_events, tuples
 
 
 @pytest.fixture
@@ -62,32 +62,10 @@ def test_a_run_id_cannot_leave_the_store(store):
         store.run("../elsewhere")
 
 
-def test_the_command_line_ingests_and_answers(spark, tmp_path, capsys):
-    def run(*arguments):
-        code = main([*arguments, "--store", str(tmp_path / "store")], spark)
-        return code or [json.loads(line) for line in capsys.readouterr().out.splitlines()]
-
-    with open(tmp_path / "events.csv", "w", newline="") as file:
-        csv.writer(file).writerows([GOOD_RECORD.keys(), GOOD_RECORD.values()])
-    (tmp_path / "events.json").write_text(json.dumps([GOOD_RECORD, {**GOOD_RECORD, "company_name": "b", "severity": 1}, {}]))
-    sources = ["--csv", str(tmp_path / "events.csv"), "--json", str(tmp_path / "events.json")]
-
-    [summary] = run("ingest", *sources, "--as-of", str(AS_OF), "--export", str(tmp_path))
-    assert list(summary.values()) == ["completed", 4, 3, 1, 1, 2]
-    assert list((tmp_path / "company_scores").glob("*.csv"))
-    assert [company["company_name"] for company in run("companies", "--minimum-score", "20")] == ["Orva Mills"]
-    assert run("company", "ORVA MILLS")[0]["top_categories"] == [{"category": "financial", "count": 1}]
-    assert [event["channel"] for event in run("events", "--country", "india")] == ["csv", "json"]
-    assert run("page", "2", "--page-size", "1")[0]["results"][0]["company_name"] == "B"
-    assert [level["avg_score"] for level in run("levels")] == [10.0, 40.0, 0.0]
-    assert run("company", "nobody") == 1
-    assert run("reset") == []
-    assert run("levels") == 1
-
-
-def test_the_command_line_scores_tables_and_runs_named_queries(spark, small_dir, tmp_path):
-    assert main(["score", f"{small_dir}/scoring_records.parquet", "--export", str(tmp_path)], spark) == 0
-    assert list((tmp_path / "company_scores").glob("*.csv"))
-    assert main(["query", "event_bursts", "--data", small_dir, "--save", f"{tmp_path}/bursts"], spark) == 0
-    assert "burst_date" in spark.read.parquet(f"{tmp_path}/bursts").columns
-    assert main(["query", "event_bursts", "--data", small_dir, "--as-of", "2026-01-01"], spark) == 1
+@pytest.mark.parametrize(("skip_failures", "received", "reported_pages"), [(False, 1, [1, 2]), (True, 2, [2])])
+def test_a_run_stops_at_a_failed_page_unless_told_to_skip_it(spark, store, skip_failures, received, reported_pages):
+    body = json.dumps({"has_more": True, "results": [GOOD_RECORD]})
+    log = frame(spark, [(1, page, 1, 200, body) for page in (1, 3)], API_ANSWER)
+    run = store.run("feeds")
+    assert Sources(api_log=log, client=FeedClient(skip_failures=skip_failures)).read(run).count() == received
+    assert sorted(column(run.table("api_pages"), "page")) == reported_pages

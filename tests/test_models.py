@@ -90,7 +90,8 @@ def test_name_matches_are_ranked_well_whatever_their_case_and_padding(spark, med
     assert area_under_roc(tuples(matched, "same_company", "match_probability")) >= 0.9
 
     model = name_matching.LogisticRegressionModel.load(f"{tmp_path}/model")
-    pairs = frame(spark, [("Orva Mills", "Orva Mils"), (" ORVA MILS\t", "orva mills"), ("", "?")], "name_a string, name_b string")
+    spellings = [("Orva Mills", "Orva Mils"), (" ORVA MILS\t", "orva mills"), ("", "?")]
+    pairs = frame(spark, spellings, "name_a string, name_b string")
     plain, respelt, wordless = column(name_matching.with_match_probability(pairs, model), "match_probability")
     assert plain == respelt > 0.5 and 0 <= wordless <= 1
 
@@ -102,7 +103,8 @@ def test_segments_explain_most_of_the_spread_of_mixes(spark, awkward_dir, tmp_pa
         WHERE company IS NOT NULL AND kind IN (SELECT category FROM category_aliases) GROUP BY company
     """
     names, mixes = zip(*sorted(sql_rows(awkward_dir, select)[1]))
-    found_names, _, segments, distances = zip(*tuples(models.company_segments(spark, awkward_dir, output=str(tmp_path))))
+    found = models.company_segments(spark, awkward_dir, output=str(tmp_path))
+    found_names, _, segments, distances = zip(*tuples(found))
     mixes, labels = np.array(mixes), np.array(segments)
     centres = np.array([mixes[labels == label].mean(axis=0) for label in labels])
     assert found_names == names and set(segments) <= set(range(6))
@@ -118,7 +120,8 @@ def test_fewer_mixes_than_segments(spark):
 
 def test_the_forecast_beats_the_recent_mean_without_looking_ahead(spark, medium_dir, tmp_path):
     forecast = models.forecast_event_volume(spark, medium_dir, output=str(tmp_path)).collect()
-    counts = Counter(sql_rows(medium_dir, "SELECT kind, published_on FROM typed_records WHERE published IS NOT NULL")[1])
+    _, dated = sql_rows(medium_dir, "SELECT kind, published_on FROM typed_records WHERE published IS NOT NULL")
+    counts = Counter(dated)
     recent = Counter(kind for kind, day in counts.elements() if date(2026, 6, 13) <= day <= date(2026, 7, 10))
     assert len(forecast) == 6 * 14 and all(row.actual_events == counts[row[:2]] for row in forecast)
     error = sum(abs(row.actual_events - row.predicted_events) for row in forecast)

@@ -48,7 +48,7 @@ def test_event_scores_are_exact_capped_and_never_fail(spark):
     ],
 )
 def test_a_company_scores_the_mean_of_its_five_best_events(spark, events, score, level):
-    changes = [{"severity": severity, "confidence": trust, "published_at": aged(age)} for severity, trust, age in events]
+    changes = [{"severity": grade, "confidence": trust, "published_at": aged(age)} for grade, trust, age in events]
     assert tuples(company_scores(typed_events(spark, *changes), AS_OF)) == [("Orva Mills", score, level)]
 
 
@@ -72,5 +72,6 @@ def test_a_profile_needs_a_name_but_no_country_or_category(spark):
 def test_every_level_has_a_mean(spark):
     scores = [(82.3, "HIGH"), (75.8, "high"), (None, "HIGH"), (35.2, "LOW"), (1.0, "other")]
     companies = frame(spark, scores, "score double, risk_level string")
-    assert_same_rows(level_means(companies, "score"), [("LOW", 1, 1, 35.2), ("MEDIUM", 2, 0, 0.0), ("HIGH", 3, 2, 79.05)])
+    expected = [("LOW", 1, 1, 35.2), ("MEDIUM", 2, 0, 0.0), ("HIGH", 3, 2, 79.05)]
+    assert_same_rows(level_means(companies, "score"), expected)
     assert column(level_means(companies.limit(0), "score"), "avg_score") == [0.0, 0.0, 0.0]

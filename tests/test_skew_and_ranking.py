@@ -8,8 +8,16 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from riskloom.operators.ranking import exact_medians, running_highest, running_total, top_per_group
-from riskloom.operators.skew import MAX_BROADCAST_ROWS, find_hot_keys, salted_join, sized_join, with_group_aggregates
+from riskloom.operators import skew
+from riskloom.operators.ranking import exact_medians, numbered, running_highest, running_total, top_per_group
+from riskloom.operators.skew import (
+    MAX_BROADCAST_ROWS,
+    find_hot_keys,
+    many_to_many_join,
+    salted_join,
+    sized_join,
+    with_group_aggregates,
+)
 from tests.support import assert_same_rows, frame, physical_plan, tuples
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
@@ -30,6 +38,11 @@ def test_only_heavy_keys_are_hot(rows):
     assert find_hot_keys(rows, ["id"]) == find_hot_keys(rows.limit(0), ["key"]) == {}
 
 
+def test_a_key_with_few_rows_is_not_hot_whatever_its_share(rows, monkeypatch):
+    monkeypatch.setattr(skew, "MIN_HOT_ROWS", 3000)
+    assert find_hot_keys(rows, ["key"]) == {}
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_equals_a_plain_one(spark, rows, how):
     rows = rows.withColumn("key", F.expr("IF(id % 3 = 0, NULL, key)"))
@@ -46,6 +59,15 @@ def test_a_hot_key_is_spread_over_the_partitions(spark, rows):
     assert tuples(sized.select("size").distinct()) == [(6,), (3000,)]
 
 
+def test_keys_may_be_hot_on_either_side_of_a_join(spark, rows):
+    labels = [(0, "a"), (0, "b"), (0, "b"), *((key, "c") for key in range(1, 40))]
+    few = frame(spark, labels, "key bigint, label string")
+    expected = tuples(rows.join(few, "key"), "id", "label")
+    for joined in (many_to_many_join(rows, few, ["key"]), many_to_many_join(few, rows, ["key"])):
+        assert tuples(joined, "id", "label") == expected
+        assert fullest_partition(joined) < len(expected) / 3
+
+
 def test_keys_of_different_types_are_refused(spark, rows):
     with pytest.raises(TypeError):
         salted_join(rows, frame(spark, [(0,)], "key int"), ["key"], ["id"])
@@ -57,6 +79,13 @@ def test_a_lookup_is_broadcast_only_up_to_its_bound(spark, rows):
     assert "Broadcast" not in physical_plan(sized_join(rows, lookup, ["key"], ["id"], MAX_BROADCAST_ROWS + 1))
 
 
+def test_rows_are_numbered_across_partitions(rows):
+    placed = numbered(rows.repartition(5), [F.desc("id")], "place")
+    assert tuples(placed, "id", "place") == [(number, 6000 - number) for number in range(6000)]
+    assert fullest_partition(placed) < 1500
+    assert numbered(rows.limit(0), ["id"], "place").isEmpty()
+
+
 def test_running_totals_carry_over_partitions(spark):
     groups = {"big": range(300), "small": range(3), None: range(100)}
     table = frame(spark, [(group, n) for group, numbers in groups.items() for n in numbers], "name string, n bigint")
@@ -73,8 +102,9 @@ def test_deep_top_lists_equal_shallow_ones(rows, configure):
 def test_medians_are_exact(spark):
     chance = random.Random(2)
     groups = {size: [float(chance.randint(-9, size)) for _ in range(size)] for size in (1, 2, 3, 4, 10, 11, 600)}
-    table = frame(spark, [(group, value) for group, values in groups.items() for value in [*values, None]], "g int, v double")
-    assert_same_rows(exact_medians(table, "g", "v"), [(group, statistics.median(values)) for group, values in groups.items()])
+    rows = [(group, value) for group, values in groups.items() for value in [*values, None]]
+    expected = [(group, statistics.median(values)) for group, values in groups.items()]
+    assert_same_rows(exact_medians(frame(spark, rows, "g int, v double"), "g", "v"), expected)
 
 
 def test_the_running_highest_values(spark):

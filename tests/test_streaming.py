@@ -31,7 +31,8 @@ def test_deliveries_are_consecutive_and_hold_every_row(spark):
 
 
 def test_live_scores_survive_a_failure_between_their_two_tables(spark, tmp_path):
-    raw = raw_events(spark, {"country": None}, {"severity": "5"}, {"description": "b", "severity": "2"}, {"severity": ""}, {})
+    changes = [{"country": None}, {"severity": "5"}, {"description": "b", "severity": "2"}, {"severity": ""}, {}]
+    raw = raw_events(spark, *changes)
     job = LiveScoresJob(spark, str(tmp_path), AS_OF)
     deliver(job, raw.where("arrival_no <= 2").orderBy(F.desc("arrival_no")))
     with failing(job.table, "upsert"):
@@ -65,16 +66,20 @@ def test_windows_count_once_and_set_late_and_undated_records_aside(spark, tmp_pa
     assert tuples(job.set_aside(), "record_no", "problem") == [(3, "late"), (4, "undated")]
 
 
-def test_reports_exactly_two_days_apart_match_even_if_one_stream_lags(spark, tmp_path):
+def test_reports_exactly_two_days_apart_match_however_late_and_despite_failures(spark, tmp_path):
     def drop(channel, *hours):
-        rows = [{**GOOD_RECORD, "arrival_no": at, "received_at": datetime(2026, 7, 1) + timedelta(hours=at)} for at in hours]
+        times = {hour: datetime(2026, 7, 1) + timedelta(hours=hour) for hour in hours}
+        rows = [{**GOOD_RECORD, "arrival_no": hour, "received_at": time} for hour, time in times.items()]
         frame(spark, rows, TABLES["raw_events"]).write.mode("append").parquet(f"{tmp_path}/{channel}")
         return spark.readStream.schema(TABLES["raw_events"]).parquet(f"{tmp_path}/{channel}")
 
     job = CorroborationJob(spark, f"{tmp_path}/job")
-    wait_for(job.start(drop("csv", 100, 900), drop("api", 51, 52)))
-    wait_for(job.start(drop("csv"), drop("api", 148, 149)))
-    assert tuples(job.matches(), "csv_arrival_no", "api_arrival_no") == [(100, 52), (100, 148)]
+    wait_for(job.start_on_channels(drop("csv", 100, 900), drop("api", 51, 52)))
+    with failing(job.table, "append"):
+        wait_for(job.start_on_channels(drop("csv"), drop("api", 148, 149)))
+    restarted = CorroborationJob(spark, job.folder)
+    wait_for(restarted.start_on_channels(drop("csv", 3), drop("api")))
+    assert tuples(restarted.matches(), "csv_arrival_no", "api_arrival_no") == [(3, 51), (100, 52), (100, 148)]
 
 
 def test_a_page_is_held_until_its_earlier_attempts_and_pages_are_known(spark, tmp_path):

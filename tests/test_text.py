@@ -43,8 +43,15 @@ def test_company_names_get_one_spelling(spark):
     assert applied(spark, clean_company_name("text"), expected) == list(expected.values())
 
 
+def test_only_names_in_standard_spelling_are_left_as_they_are(spark):
+    names = ["".join(characters) for characters in product("Ab .,'-4", repeat=4)]
+    expected = [" ".join(name.split()).rstrip(",").strip().title() or None for name in names]
+    assert applied(spark, clean_company_name("text"), names) == expected
+
+
 def test_long_names_are_cleaned_whole(spark):
-    assert applied(spark, clean_company_name("text"), ["ab " * 50_000 + "c"]) == ["Ab " * 50_000 + "C"]
+    standard = "Ab " * 50_000 + "C"
+    assert applied(spark, clean_company_name("text"), [standard.lower(), standard]) == [standard, standard]
 
 
 def test_suffixes_are_removed_one_after_another_but_never_the_whole_name(spark):

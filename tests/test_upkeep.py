@@ -25,7 +25,8 @@ def test_deliveries_merge_in_any_order_and_despite_overlaps_and_failures(spark,
     assert tuples(merged.events(), "arrival_no", "times_seen") == [(5, 1)]
     for delivery in (raw, raw, raw.limit(0)):
         merged.merge(delivery)
-    assert tuples(merged.events(), "arrival_no", "severity", "times_seen", "last_arrival_no") == [(1, 1, 3, 5), (3, 4, 1, 3)]
+    kept = tuples(merged.events(), "arrival_no", "severity", "times_seen", "last_arrival_no")
+    assert kept == [(1, 1, 3, 5), (3, 4, 1, 3)]
     assert tuples(merged.quarantine(), "arrival_no", "category", "reason") == [(4, "?", "invalid category")]
 
 
@@ -62,7 +63,8 @@ def test_a_backfill_replaces_only_its_own_dates(spark, small_dir, tmp_path):
 
 def test_merging_the_same_scores_again_changes_nothing(spark, tmp_path):
     table = rating_tables.company_table(spark, str(tmp_path))
-    rating_tables.seed_ratings(table, frame(spark, [("Orva Mills", date(2026, 7, 1), 5.0, "LOW")], TABLES["past_ratings"]))
+    past_ratings = frame(spark, [("Orva Mills", date(2026, 7, 1), 5.0, "LOW")], TABLES["past_ratings"])
+    rating_tables.seed_ratings(table, past_ratings)
     for _ in range(2):
         rating_tables.merge_scores(table, company_scores(typed_events(spark, {}), AS_OF), AS_OF)
         assert tuples(table.read()) == [("Orva Mills", AS_OF, 100.0, "HIGH", 5.0, "updated")]

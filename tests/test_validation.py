@@ -1,5 +1,8 @@
 """Cleaning of single fields, and the split into valid and rejected records."""
 
+import calendar
+from itertools import product
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -15,7 +18,8 @@ from tests.support import GOOD_RECORD, applied, column, frame, raw_events, tuple
 def test_numbers_must_be_plain_and_in_range(spark, configure, ansi):
     configure("spark.sql.ansi.enabled", ansi)
     severities = {"4": 4, "4.0": 4, "+4": 4, "04": 4, "4.": 4, "4e0": 4, " 4\t": 4, "5.9": 5, ".1e1": 1}
-    severities |= dict.fromkeys(["0.9", "6", "5.99999999999999999", "true", "NaN", "inf", "4d", "0_4", "٤", "1e999", ""])
+    severities |= dict.fromkeys(["0.9", "6", "5.99999999999999999", "1e999"])
+    severities |= dict.fromkeys(["true", "NaN", "inf", "4d", "0_4", "٤", ""])
     confidences = {"0": 0.0, "1": 1.0, ".5": 0.5, "8.5e-01": 0.85, "0.05": 0.05}
     confidences |= dict.fromkeys(["1.001", "-0.35", "85%", "0,7", "0.5f", "nan", "false", ".", "0x1p-1", None])
     assert applied(spark, clean_severity("text"), severities) == list(severities.values())
@@ -48,6 +52,14 @@ def test_other_formats_and_impossible_times_give_null(spark):
     assert set(applied(spark, standard_time_text(F.col("text"), DATE_FORMATS), texts)) == {None}
 
 
+def test_exactly_the_days_of_the_calendar_exist(spark):
+    days = list(product((1900, 2024, 2026), range(1, 13), range(33)))
+    texts = [f"{year}-{month:02}-{day:02}T23:59:59Z" for year, month, day in days]
+    exists = [1 <= day <= calendar.monthrange(year, month)[1] for year, month, day in days]
+    expected = [text if real else None for text, real in zip(texts, exists)]
+    assert applied(spark, standard_time_text(F.col("text"), DATE_FORMATS), texts) == expected
+
+
 def test_a_date_format_can_be_added(spark):
     raw = raw_events(spark, {"published_at": "2026-07-03"}, {"published_at": "2026-7-3"})
     checked = check_records(raw, DEFAULT_RULES.also_accepting(ISO_DATE))
@@ -61,7 +73,8 @@ def test_a_valid_record_comes_out_clean_and_typed(spark):
 
 
 def test_the_first_failing_rule_is_named_and_raw_values_are_kept(spark):
-    faults = [("company_name", " "), ("category", "weather"), ("severity", "7"), ("confidence", ""), ("published_at", None)]
+    bad_values = {"company_name": " ", "category": "weather", "severity": "7", "confidence": "", "published_at": None}
+    faults = list(bad_values.items())
     raw = raw_events(spark, *(dict(faults[start:]) for start in range(5)))
     rejects = rejected_records(check_records(raw))
     assert column(rejects, "reason") == [

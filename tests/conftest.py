@@ -2,6 +2,7 @@
 
 import os
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from hypothesis import HealthCheck, Phase, settings
@@ -28,10 +29,13 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.driver.memory": "3g",
-            # Tiny jobs end before the optimizing JIT compiler could pay off.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "8",
+            # Tiny jobs spend their time on compiling and describing plans, so as little of that is done as possible.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g -XX:+UseParallelGC",
             "spark.sql.codegen.cache.maxEntries": "2000",
+            "spark.sql.artifact.isolation.enabled": "false",
+            "spark.sql.ui.explainMode": "simple",
+            "spark.sql.ui.retainedExecutions": "10",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         },
     )
@@ -40,10 +44,11 @@ def spark(tmp_path_factory):
     session.stop()
 
 
-@pytest.fixture(autouse=True)
-def small_keys_can_be_hot(monkeypatch):
+@pytest.fixture(scope="session", autouse=True)
+def small_keys_can_be_hot():
     """Salt a key by its share alone, so that small tables take the plans that large ones would."""
-    monkeypatch.setattr(skew, "MIN_HOT_ROWS", 0)
+    with patch.object(skew, "MIN_HOT_ROWS", 0):
+        yield
 
 
 @pytest.fixture

@@ -66,7 +66,7 @@ def column(rows, name=0):
 
 def tuples(rows, *names):
     """The rows of a frame, or of some of its columns, as sorted tuples."""
-    return sorted(map(_plain, (rows.select(*names) if names else rows).collect()), key=_sort_key)
+    return _in_order((rows.select(*names) if names else rows).collect())
 
 
 def sql_rows(data_dir, select, **replaced_tables):
@@ -81,8 +81,8 @@ def sql_rows(data_dir, select, **replaced_tables):
 
 
 def assert_same_rows(actual, expected):
-    """Compare a frame with rows in any order. Doubles may differ in their last digits."""
-    actual, expected = tuples(actual), sorted(map(_plain, expected), key=_sort_key)
+    """Compare a frame, or its collected rows, with rows in any order. Doubles may differ in their last digits."""
+    actual, expected = _in_order(actual if isinstance(actual, list) else actual.collect()), _in_order(expected)
     for got, wanted in zip(actual, expected):
         assert len(got) == len(wanted) and all(map(_agree, got, wanted)), f"{got} is not {wanted}"
     assert len(actual) == len(expected)
@@ -116,6 +116,10 @@ def groups_of(nodes, links):
     return set(group.values())
 
 
+def _in_order(rows):
+    return sorted(map(_plain, rows), key=_sort_key)
+
+
 def _plain(value):
     if isinstance(value, dict):
         return tuple(map(_plain, value.values()))

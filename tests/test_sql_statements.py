@@ -1,5 +1,7 @@
 """Every query that has an SQL statement must agree with it, on ordinary and awkward rows alike."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from riskloom.plans.catalog import named_queries
@@ -7,10 +9,24 @@ from riskloom.plans.sql import definitions
 from tests.support import assert_same_rows, sql_rows
 
 
+@pytest.fixture(scope="module")
+def answers(request, spark, awkward_dir):
+    """The future columns and rows of each selected query. Such small jobs mostly wait, so several run at once."""
+
+    def answer(name):
+        result = named_queries()[name](spark, awkward_dir)
+        return result.columns, result.collect()
+
+    selected = [item.callspec.params["name"] for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(max_workers=6)
+    yield {name: pool.submit(answer, name) for name in selected}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", sorted(named_queries().keys() & definitions().keys()))
-def test_query_agrees_with_its_sql(spark, awkward_dir, name):
-    columns, expected = sql_rows(awkward_dir, f"SELECT * FROM {name}")
-    actual = named_queries()[name](spark, awkward_dir)
+def test_query_agrees_with_its_sql(awkward_dir, answers, name):
+    expected_columns, expected = sql_rows(awkward_dir, f"SELECT * FROM {name}")
+    columns, rows = answers[name].result()
     assert expected
-    assert actual.columns == columns
-    assert_same_rows(actual, expected)
+    assert columns == expected_columns
+    assert_same_rows(rows, expected)

@@ -1,7 +1,7 @@
 """Company scores at other as-of dates, past and future.
 
 Events of one day always weigh the same, so only a day's best five can ever count. Records are reduced to those
-in one pass, and every as-of date is then worked out from the reduced table.
+before they are grouped by company, and every as-of date is then worked out from what is left.
 """
 
 from datetime import date, timedelta
@@ -12,46 +12,41 @@ from pyspark.sql import functions as F
 from riskloom import rules
 from riskloom.functions.risk import array_score, by_recency, event_cents, highest, level_order, risk_level
 from riskloom.operators.columns import evaluate_once
-from riskloom.operators.ranking import running_highest
+from riskloom.operators.ranking import running_highest, top_per_group
 from riskloom.operators.scoring import (
     dated_records,
     named_records,
     scores_with_and_without,
-    top_places,
     with_publication,
     with_risk_level,
 )
 from riskloom.session import shuffle_width
 
+_WEIGHTS = {"fresh": rules.FRESH_WEIGHT, "recent": rules.RECENT_WEIGHT, "stale": rules.STALE_WEIGHT}
 # The ages at which an event turns recent, and stale.
 _AGEING = (rules.FRESH_DAYS + 1, rules.RECENT_DAYS + 1)
 
 
-def _daily_best(published: DataFrame, first_as_of: date) -> DataFrame:
-    """Per company and `day`: its `events`, and the `best` of them with their cents when fresh, recent and stale.
+def _with_day(published: DataFrame, first_as_of: date) -> DataFrame:
+    """Add the `day` that a record ages from. Undated records, and all that are stale by `first_as_of`, share one."""
+    return published.withColumn("day", F.greatest("published_on", F.lit(first_as_of - timedelta(_AGEING[-1]))))
 
-    Undated records, and all that are stale by `first_as_of`, share one day.
-    """
-    day = F.greatest("published_on", F.lit(first_as_of - timedelta(rules.RECENT_DAYS + 1)))
-    cents = F.struct(
-        event_cents(rules.FRESH_WEIGHT).alias("fresh"),
-        event_cents(rules.RECENT_WEIGHT).alias("recent"),
-        event_cents(rules.STALE_WEIGHT).alias("stale"),
-    )
-    placed = F.when(F.col("places") > 0, F.array_repeat("cents", F.col("places").cast("int")))
-    return (
-        published.groupBy("company_name", day.alias("day"), cents.alias("cents"))
-        .agg(F.count("*").alias("events"))
-        .repartition(shuffle_width(published.sparkSession), "company_name")
-        .withColumn("places", top_places("events", ["company_name", "day"]))
-        .groupBy("company_name", "day")
-        .agg(F.sum("events").alias("events"), F.flatten(F.collect_list(placed)).alias("best"))
-    )
+
+def _daily_best(records: DataFrame) -> DataFrame:
+    """The best events of each company and `day`, with their cents when `fresh`, `recent` and `stale`."""
+    cents = (event_cents(weight).alias(band) for band, weight in _WEIGHTS.items())
+    scored = records.select("company_name", "day", *cents)
+    return top_per_group(scored, ["company_name", "day"], [F.desc(band) for band in _WEIGHTS], rules.TOP_EVENTS)
+
+
+def _by_company(rows: DataFrame) -> DataFrame:
+    """Shuffle by company into all partitions. The rows multiply afterwards, which adaptive sizing cannot foresee."""
+    return rows.repartition(shuffle_width(rows.sparkSession), "company_name")
 
 
 def _unchanged_spans(companies: DataFrame, first_day: date, last_day: date) -> DataFrame:
-    """Repeat each company for every span, `since` to `until`, in which none of its `days` is published or ages."""
-    turns = F.flatten(F.transform("days.day", lambda day: F.array(day, *(day + age for age in _AGEING))))
+    """Repeat each company for every span, `since` to `until`, in which none of its `entries` appears or ages."""
+    turns = F.flatten(F.transform("entries.day", lambda day: F.array(day, *(day + age for age in _AGEING))))
     turns = F.transform(F.filter(turns, lambda day: day <= last_day), lambda day: F.greatest(day, F.lit(first_day)))
     turning = evaluate_once(companies, turns=F.sort_array(F.array_distinct(turns)))
     until = F.coalesce(F.get("turns", F.col("turn") + 1) - 1, F.lit(last_day))
@@ -63,40 +58,40 @@ def daily_scores(records: DataFrame, first_day: date, last_day: date) -> DataFra
     if first_day > last_day:
         raise ValueError(f"the first day, {first_day}, lies after the last, {last_day}")
 
-    def cents_in_span(day: Column) -> Column:
-        best = day["best"]
-        return by_recency(F.datediff("since", day["day"]), best["fresh"], best["recent"], best["stale"])
+    def cents_in_span(entry: Column) -> Column:
+        return by_recency(F.datediff("since", entry["day"]), entry["fresh"], entry["recent"], entry["stale"])
 
-    published = dated_records(named_records(records)).where(F.col("published_on") <= last_day)
-    # A company has at most one entry for each as-of date and each day of the month before them.
-    days = F.collect_list(F.struct("day", "events", "best")).alias("days")
-    companies = _daily_best(published, first_day).groupBy("company_name").agg(days)
+    published = _with_day(dated_records(named_records(records)).where(F.col("published_on") <= last_day), first_day)
+    # A company has a count and at most five events for each as-of date and each day of the month before them.
+    counts = published.groupBy("company_name", "day").count()
+    entries = _daily_best(published).withColumn("count", F.lit(0)).unionByName(counts, allowMissingColumns=True)
+    listed = F.collect_list(F.struct("day", "count", *_WEIGHTS)).alias("entries")
     spans = (
-        _unchanged_spans(companies, first_day, last_day)
-        .withColumn("days", F.filter("days", lambda day: day["day"] <= F.col("since")))
-        .withColumn("company_risk_score", array_score(highest(F.flatten(F.transform("days", cents_in_span)))))
-        .withColumn("event_count", F.aggregate("days.events", F.lit(0).cast("bigint"), lambda total, n: total + n))
+        _unchanged_spans(_by_company(entries).groupBy("company_name").agg(listed), first_day, last_day)
+        .withColumn("known", F.filter("entries", lambda entry: entry["day"] <= F.col("since")))
+        .withColumn("company_risk_score", array_score(highest(F.transform("known", cents_in_span))))
+        .withColumn("event_count", F.aggregate("known.count", F.lit(0).cast("bigint"), lambda total, n: total + n))
     )
     as_of_date = F.explode(F.sequence("since", "until")).alias("as_of_date")
     return with_risk_level(spans).select(as_of_date, "company_name", "company_risk_score", "risk_level", "event_count")
 
 
-def _ageing_steps(days: DataFrame, as_of: date) -> DataFrame:
+def _ageing_steps(best: DataFrame, as_of: date) -> DataFrame:
     """A timeline in days from `as_of`: each event as it turns recent and stale, and a `probe` after each such day."""
 
-    def step(offset: Column, probe: bool = False, **cents: Column) -> Column:
-        bands = (cents.get(band, F.lit(None).cast("double")).alias(band) for band in ("fresh", "recent", "stale"))
-        return F.struct(offset.alias("offset"), F.lit(probe).alias("probe"), *bands)
+    def step(needed: Column | bool, offset: Column, *bands: str) -> Column:
+        cents = ((F.col(band) if band in bands else F.lit(None).cast("double")).alias(band) for band in _WEIGHTS)
+        return F.when(F.lit(needed), F.struct(offset.alias("offset"), F.lit(not bands).alias("probe"), *cents))
 
     turns_recent, turns_stale = (F.datediff("day", F.lit(as_of)) + age for age in _AGEING)
-    probed = F.array_distinct(F.array(F.lit(0), *(F.greatest(turn, F.lit(0)) for turn in (turns_recent, turns_stale))))
-    not_yet_stale = F.when(turns_stale > 0, F.col("best")).otherwise(F.array())
-    steps = F.concat(
-        F.transform(not_yet_stale, lambda cents: step(turns_recent, fresh=cents["fresh"], recent=cents["recent"])),
-        F.transform("best", lambda cents: step(turns_stale, stale=cents["stale"])),
-        F.transform(probed, lambda offset: step(offset, probe=True)),
+    once_a_day = F.col("place") == 1
+    steps = F.array(
+        step(turns_stale > 0, turns_recent, "fresh", "recent"),
+        step(True, turns_stale, "stale"),
+        step(once_a_day, F.lit(0)),
+        *(step(once_a_day & (turn > 0), turn) for turn in (turns_recent, turns_stale)),
     )
-    return days.select("company_name", F.inline(steps))
+    return best.select("company_name", F.inline(steps)).where(F.isnotnull("offset"))
 
 
 def decay_outlook(records: DataFrame, as_of: date) -> DataFrame:
@@ -105,22 +100,22 @@ def decay_outlook(records: DataFrame, as_of: date) -> DataFrame:
     A score can change only on a day when some event loses weight. One sweep over those days finds the best of the
     events that are still fresh, those that are recent, and those already stale, however far ahead they reach.
     """
-    timeline = _ageing_steps(_daily_best(with_publication(named_records(records)), as_of), as_of)
+    best = _daily_best(_with_day(with_publication(named_records(records)), as_of))
+    timeline = _ageing_steps(_by_company(best), as_of)
     company = Window.partitionBy("company_name")
     backwards, forwards = company.orderBy(F.desc("offset"), F.desc("probe")), company.orderBy("offset", "probe")
     while_recent = company.orderBy("offset").rangeBetween(rules.FRESH_DAYS + 1 - rules.RECENT_DAYS, 0)
     timeline = running_highest(timeline, backwards, F.col("fresh"), rules.TOP_EVENTS, "still_fresh")
     timeline = running_highest(timeline, forwards, F.col("stale"), rules.TOP_EVENTS, "now_stale")
-    probes = timeline.withColumn("now_recent", F.collect_list("recent").over(while_recent))
-    scores = evaluate_once(
-        probes.where("probe"),
-        score=array_score(highest(F.concat("still_fresh", "now_recent", "now_stale"))),
-    ).withColumn("company_risk_score", F.first("score").over(forwards))
+    probes = timeline.withColumn("now_recent", F.collect_list("recent").over(while_recent)).where("probe")
+    scores = evaluate_once(probes, score=array_score(highest(F.concat("still_fresh", "now_recent", "now_stale"))))
 
     is_lower = level_order(F.col("score")) < level_order(F.col("company_risk_score"))
-    outlook = scores.groupBy("company_name", "company_risk_score").agg(
-        F.min(F.when(is_lower, F.struct("offset", "score"))).alias("drop"),
-        F.max_by("score", "offset").alias("floor_score"),
+    first_drop = F.min(F.when(is_lower, F.struct("offset", "score")))
+    outlook = (
+        scores.withColumn("company_risk_score", F.first("score").over(forwards))
+        .groupBy("company_name", "company_risk_score")
+        .agg(first_drop.alias("drop"), F.max_by("score", "offset").alias("floor_score"))
     )
     return with_risk_level(outlook).select(
         "company_name",

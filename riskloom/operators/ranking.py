@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from riskloom.operators.skew import find_hot_keys, salted_join
 from riskloom.storage.workspace import checkpointed
 
 Order = Sequence[Column | str]
@@ -69,8 +70,9 @@ def median_of_tally(value: Column, count: Column, running: Column, total: Column
 def exact_medians(rows: DataFrame, group: str, value: str) -> DataFrame:
     """The exact `median` of each group's non-null values. Unlike `F.median`, it holds no group in memory."""
     tally = checkpointed(rows.where(F.col(value).isNotNull()).groupBy(group, value).agg(F.count("*").alias("rows")))
-    totals = checkpointed(tally.groupBy(group).agg(F.sum("rows").alias("total")))
-    placed = running_total(tally, [group], [value], F.col("rows"), "running").join(totals, group)
+    totals = tally.groupBy(group).agg(F.sum("rows").alias("total"))
+    running = running_total(tally, [group], [value], F.col("rows"), "running")
+    placed = salted_join(running, totals, [group], [value], hot=find_hot_keys(tally, [group]))
     middle = median_of_tally(F.col(value), F.col("rows"), F.col("running"), F.col("total"))
     return placed.groupBy(group).agg(F.avg(middle).alias("median"))
 

@@ -42,6 +42,13 @@ def clean_countries(records: DataFrame, aliases: Aliases = DEFAULT_RULES.country
     return _resolve_alias(records, "country", aliases, otherwise=title_case(F.lower(non_blank("country"))))
 
 
+def records_of_category(raw: DataFrame, category: str, aliases: Aliases = DEFAULT_RULES.category_aliases) -> DataFrame:
+    """The raw records, unchanged, whose category cleans to the given one in any case."""
+    cleaned = clean_categories(raw.withColumn("_written", F.col("category")), aliases)
+    wanted = cleaned.where(F.lower("category") == F.lower(F.lit(category)))
+    return wanted.withColumn("category", F.col("_written")).drop("_written")
+
+
 @cache
 def _parsed_fields(date_formats: tuple[str, ...]) -> dict[str, Column]:
     """The required fields that need no lookup. Jobs validate every batch, so the expressions are built only once."""

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.operators import paging, profiles, requests, search
+from riskloom.operators.deduplication import first_arrivals
+from riskloom.operators.validation import check_records, records_of_category, valid_events
 from riskloom.plans import REPORT_DATE, scores
 from riskloom.rules import DEFAULT_LIMIT
 from riskloom.schemas import RAW_FIELDS, SCORING_FIELDS
@@ -50,7 +52,12 @@ def search_events(
     limit: int = DEFAULT_LIMIT,
 ) -> DataFrame:
     """The first deduplicated events of a country and a category. None turns a filter off."""
-    events = DataFolder(spark, data_dir).unique_events().select("arrival_no", "channel", *RAW_FIELDS)
+    data = DataFolder(spark, data_dir)
+    raw = data.spread_table("raw_events")
+    if category:
+        # Copies share their category, so other categories need no cleaning. They may differ in country.
+        raw = records_of_category(raw, category, data.rules.category_aliases)
+    events = first_arrivals(valid_events(check_records(raw, data.rules))).select("arrival_no", "channel", *RAW_FIELDS)
     return search.list_events(events, country, category, limit)
 
 

@@ -4,6 +4,7 @@ A table is played through its job in several deliveries. The job stops after eac
 progress for the next. `output` must not hold the job's tables yet.
 """
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,11 +25,11 @@ from riskloom.streaming.scores import LevelAlertsJob, LiveScoresJob
 
 
 def _raw_deliveries(data: DataFolder) -> list[DataFrame]:
-    return cut_into_deliveries(data.spread_table("raw_events"), "arrival_no")
+    return cut_into_deliveries(data.table("raw_events"), "arrival_no")
 
 
-def _typed_deliveries(data: DataFolder) -> list[DataFrame]:
-    return cut_into_deliveries(data.table("scoring_records"), "record_no")
+def _typed_deliveries(data: DataFolder, unused: Sequence[str] = ()) -> list[DataFrame]:
+    return cut_into_deliveries(data.table("scoring_records").drop(*unused), "record_no")
 
 
 def stream_csv_folder(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -44,7 +45,7 @@ def stream_api_pages(spark: SparkSession, data_dir: str, output: str | None = No
     """Each feed's position after its answers have come in, in no particular order."""
     answers = DataFolder(spark, data_dir).table("api_responses")
     job = FeedPagesJob(spark, output or new_folder(spark, "stream"))
-    replay(cut_into_deliveries(answers, F.hash("feed_id", "page", "attempt")), f"{job.folder}/inbox", job.start)
+    replay(cut_into_deliveries(answers, F.hash("feed_id", "page", "attempt")), job)
     job.settle()
     return job.positions()
 
@@ -53,7 +54,7 @@ def stream_validate_events(spark: SparkSession, data_dir: str, output: str | Non
     """Where each streamed raw record was routed: to the events with clean values, or to the quarantine."""
     data = DataFolder(spark, data_dir)
     job = ValidationJob(spark, output or new_folder(spark, "stream"), data.rules)
-    replay(_raw_deliveries(data), f"{job.folder}/inbox", job.start)
+    replay(_raw_deliveries(data), job)
     rejected = job.quarantine().select("arrival_no", F.lit("rejected").alias("route"), "reason")
     valid = job.events().select("arrival_no", F.lit("valid").alias("route"), *CLEANED_FIELDS)
     return rejected.unionByName(valid, allowMissingColumns=True)
@@ -63,7 +64,7 @@ def stream_deduplicate_events(spark: SparkSession, data_dir: str, output: str |
     """The first arrivals in the stream of raw records."""
     data = DataFolder(spark, data_dir)
     job = DeduplicationJob(spark, output or new_folder(spark, "stream"), data.rules)
-    replay(_raw_deliveries(data), f"{job.folder}/inbox", job.start)
+    replay(_raw_deliveries(data), job)
     content = ("company_name", "category", "severity", "confidence", "published_at", "description")
     return job.events().select("arrival_no", *content)
 
@@ -74,7 +75,7 @@ def stream_company_scores(
     """The live table of company scores at the end of the stream of raw records."""
     data = DataFolder(spark, data_dir)
     job = LiveScoresJob(spark, output or new_folder(spark, "stream"), as_of, data.rules)
-    replay(_raw_deliveries(data), f"{job.folder}/inbox", job.start)
+    replay(_raw_deliveries(data), job)
     return job.scores()
 
 
@@ -83,14 +84,14 @@ def stream_risk_level_alerts(
 ) -> DataFrame:
     """Every streamed typed record that changed its company's risk level."""
     job = LevelAlertsJob(spark, output or new_folder(spark, "stream"), as_of)
-    replay(_typed_deliveries(DataFolder(spark, data_dir)), f"{job.folder}/inbox", job.start)
+    replay(_typed_deliveries(DataFolder(spark, data_dir), unused=["description"]), job)
     return job.alerts()
 
 
 def stream_weekly_windows(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Timely and late events per category in every sliding week of the stream of typed records."""
     job = WeeklyWindowsJob(spark, output or new_folder(spark, "stream"))
-    replay(_typed_deliveries(DataFolder(spark, data_dir)), f"{job.folder}/inbox", job.start)
+    replay(_typed_deliveries(DataFolder(spark, data_dir)), job)
     return job.windows()
 
 
@@ -98,7 +99,7 @@ def stream_saved_searches(spark: SparkSession, data_dir: str, output: str | None
     """The hits of every saved event search in the stream of typed records."""
     data = DataFolder(spark, data_dir)
     job = SavedSearchesJob(spark, output or new_folder(spark, "stream"))
-    replay(_typed_deliveries(data), f"{job.folder}/inbox", job.start)
+    replay(_typed_deliveries(data, unused=["description"]), job)
     return job.results(data.table("read_requests"))
 
 
@@ -107,5 +108,5 @@ def stream_corroborations(spark: SparkSession, data_dir: str, output: str | None
     data = DataFolder(spark, data_dir)
     job = CorroborationJob(spark, output or new_folder(spark, "stream"), data.rules)
     received = epoch_seconds(F.col("received_at")).cast("bigint")
-    replay(cut_into_deliveries(data.spread_table("raw_events"), received), f"{job.folder}/inbox", job.start)
+    replay(cut_into_deliveries(data.table("raw_events"), received), job)
     return job.matches()

@@ -20,7 +20,7 @@ PAGE_KEY = ["feed_id", "page"]
 
 # One field of each result is enough to count the objects, for queries that need no records.
 _ENVELOPE = "struct<has_more variant, total variant, total_pages variant, results array<struct<event_id string>>>"
-_PAGE_BLOCK_BITS = 16
+_PAGE_BLOCK_BITS = 9
 
 
 class FeedScan(NamedTuple):

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from riskloom.operators.ranking import running_total
 from riskloom.schemas import RAW_FIELDS
 
-_BLOCK_BITS = 16
+_BLOCK_BITS = 10
 
 
 def _with_arrival(records: DataFrame, channel: str, channel_no: int) -> DataFrame:

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from riskloom.session import shuffle_width
 from riskloom.storage import files
 
+_TASKS_PER_PARTITION = 4
+
 
 def file_id() -> Column:
     """The delivery number that `file_name` starts with, or null."""
@@ -22,12 +24,11 @@ def file_id() -> Column:
 
 
 def packed(whole_files: DataFrame) -> DataFrame:
-    """A scan of small files in no more tasks than a shuffle would have.
+    """A scan of small files in a few tasks per shuffle partition: enough to even out their sizes, and no more.
 
     Spark gives a task only some thirty files however small they are, and each task then writes files of its own.
     """
-    spark = whole_files.sparkSession
-    return whole_files.coalesce(max(shuffle_width(spark), spark.sparkContext.defaultParallelism))
+    return whole_files.coalesce(_TASKS_PER_PARTITION * shuffle_width(whole_files.sparkSession))
 
 
 def open_folder(folder: str) -> tuple[fs.FileSystem, str]:

@@ -1,5 +1,6 @@
 """What all streaming jobs share."""
 
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +26,7 @@ def _run_through(batch: DataFrame) -> None:
     batch.write.format("noop").mode("append").save()
 
 
-class StreamingJob:
+class StreamingJob(ABC):
     """A job whose `start` returns its running queries.
 
     With an `interval` such as `"1 minute"` they keep running. Without, they work off what has arrived and stop,
@@ -43,6 +44,10 @@ class StreamingJob:
         self.folder = folder
         self.interval = interval
 
+    @abstractmethod
+    def start(self, stream: DataFrame, /) -> list[StreamingQuery]:
+        """Start on a stream, from where the last start left off."""
+
     def _each_batch(
         self, name: str, stream: DataFrame, handle: Callable[[DataFrame, int], None], mode: str = "append"
     ) -> StreamingQuery:

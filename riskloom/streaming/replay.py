@@ -1,11 +1,13 @@
 """Playing a stored table through a streaming job, to fill the job's tables from history."""
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from riskloom.streaming.job import StreamingJob
+
 DELIVERIES = 3
 
 
@@ -29,8 +31,10 @@ def wait_for(queries: Sequence[StreamingQuery]) -> None:
             query.stop()
 
 
-def replay(deliveries: Iterable[DataFrame], inbox: str, start: Callable[[DataFrame], Sequence[StreamingQuery]]) -> None:
-    """Drop each delivery into the folder `inbox`, and each time start the job on it and let it catch up."""
+def replay(deliveries: Iterable[DataFrame], job: StreamingJob) -> None:
+    """Drop each delivery into the job's inbox. Each time the job resumes from its progress, catches up and stops."""
+    inbox = f"{job.folder}/inbox"
     for delivery in deliveries:
-        delivery.write.mode("append").parquet(inbox)
-        wait_for(start(delivery.sparkSession.readStream.schema(delivery.schema).parquet(inbox)))
+        # A range of a table may lie in very few of its files, which would leave the batch as few tasks.
+        delivery.hint("rebalance").write.mode("append").parquet(inbox)
+        wait_for(job.start(job.spark.readStream.schema(delivery.schema).parquet(inbox)))

@@ -22,7 +22,7 @@ def few_state_partitions(configure):
 
 
 def deliver(job, *deliveries):
-    replay(deliveries, f"{job.folder}/inbox", job.start)
+    replay(deliveries, job)
 
 
 def test_deliveries_are_consecutive_and_hold_every_row(spark):

@@ -33,6 +33,7 @@ def _run_inputs(parser: ArgumentParser) -> None:
         add_options(parser)
     parser.add_argument("--csv", help="CSV file, or folder of them")
     parser.add_argument("--json", help="JSON array file, or folder of them")
+    parser.add_argument("--json-lines", help="JSON Lines file, or folder of them")
     parser.add_argument("--api", action="append", default=[], metavar="URL", help="base URL of a feed; repeatable")
     parser.add_argument("--skip-failed-pages", action="store_true", help="read on past a page that fails")
 

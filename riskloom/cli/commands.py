@@ -41,10 +41,10 @@ class CommandError(Exception):
 
 
 def _sources(args: Namespace) -> Sources:
-    if not (args.csv or args.json or args.api):
-        raise CommandError("there is nothing to read: give --csv, --json or --api")
+    if not (args.csv or args.json or args.json_lines or args.api):
+        raise CommandError("there is nothing to read: give --csv, --json, --json-lines or --api")
     client = FeedClient(skip_failures=args.skip_failed_pages)
-    return Sources(csv_path=args.csv, json_path=args.json, api_urls=args.api, client=client)
+    return Sources(args.csv, args.json, args.json_lines, args.api, client=client)
 
 
 def _rules(spark: SparkSession, args: Namespace) -> CleaningRules:

@@ -19,20 +19,21 @@ from riskloom.rules import DEFAULT_RULES, CleaningRules
 from riskloom.sources.api_log import read_feeds, read_feeds_past_failures
 from riskloom.sources.arrivals import combine_channels
 from riskloom.sources.csv_files import read_csv_files
-from riskloom.sources.json_files import read_json_files, unreadable_json_files
+from riskloom.sources.json_files import read_json_files, read_json_lines, unreadable_json_files
 from riskloom.sources.live_api import FeedClient, feeds_at, fetch_feeds
 from riskloom.storage.runs import Run, RunStore
 
 
 @dataclass(frozen=True)
 class Sources:
-    """Where a run's records come from, in order of arrival: CSV files, JSON files, then feeds.
+    """Where a run's records come from, in order of arrival: CSV files, JSON arrays, JSON Lines, then feeds.
 
     Feeds are either fetched from `api_urls` or taken from `api_log`, a log of earlier requests.
     """
 
     csv_path: str | None = None
     json_path: str | None = None
+    json_lines_path: str | None = None
     api_urls: Sequence[str] = ()
     api_log: DataFrame | None = None
     client: FeedClient = FeedClient()
@@ -49,16 +50,21 @@ class Sources:
         if self.json_path:
             run.stage("unreadable_files", lambda: unreadable_json_files(run.spark, self.json_path))
             channels["json"] = read_json_files(run.spark, self.json_path)
-        api_log = self.api_log
-        if self.api_urls:
-            api_log = fetch_feeds(feeds_at(run.spark, list(self.api_urls)), f"{run.folder}/api_log", self.client)
-        if api_log is not None:
-            read = read_feeds_past_failures if self.client.skip_failures else read_feeds
-            scan = read(api_log, self.client.attempts)
-            run.stage("api_pages", lambda: scan.pages)
-            channels["api"] = scan.records
+        if self.json_lines_path:
+            channels["json_lines"] = read_json_lines(run.spark, self.json_lines_path)
+        if self.api_urls or self.api_log is not None:
+            channels["api"] = self._feed_records(run)
         return combine_channels(channels)
 
+    def _feed_records(self, run: Run) -> DataFrame:
+        log = self.api_log
+        if log is None:
+            log = fetch_feeds(feeds_at(run.spark, list(self.api_urls)), f"{run.folder}/api_log", self.client)
+        read = read_feeds_past_failures if self.client.skip_failures else read_feeds
+        scan = read(log, self.client.attempts)
+        run.stage("api_pages", lambda: scan.pages)
+        return scan.records
+
 
 @dataclass(frozen=True)
 class IngestResult:

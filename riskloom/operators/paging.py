@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.numbers import ceiling_quotient
-from riskloom.operators.ranking import numbered
+from riskloom.operators.ranking import MAX_SINGLE_TASK_LIST, numbered
 from riskloom.operators.requests import requests_to
 from riskloom.operators.skew import salted_join
 from riskloom.rules import DEFAULT_PAGE_SIZE, MAX_PAGE_SIZE
@@ -43,7 +43,9 @@ def paginate(rows: DataFrame, order: str, page_size: int = DEFAULT_PAGE_SIZE) ->
 def single_page(rows: DataFrame, order: str, page: int = 1, page_size: int = DEFAULT_PAGE_SIZE) -> DataFrame:
     """One envelope of `paginate`. A page below 1 is the first, and one past the end has no results."""
     page, page_size = max(page, 1), _allowed_size(page_size)
-    found = _pages(rows, order, page_size).where(F.col("page") == page)
+    reach = page * page_size
+    candidates = rows.orderBy(order).limit(reach) if reach <= MAX_SINGLE_TASK_LIST else rows
+    found = _pages(candidates, order, page_size).where(F.col("page") == page)
     answer = found.agg(F.flatten(F.collect_list("results")).alias("results"))
     described = answer.withColumns({"page": F.lit(page), "page_size": F.lit(page_size)})
     return _with_envelope(described, rows.count()).select(*ENVELOPE, "results")

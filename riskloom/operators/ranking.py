@@ -8,9 +8,22 @@ from pyspark.sql import functions as F
 from riskloom.operators.skew import find_hot_keys, salted_join
 from riskloom.storage.workspace import checkpointed
 
+MAX_SINGLE_TASK_LIST = 100_000
+
 Order = Sequence[Column | str]
 
 
+def first_rows(rows: DataFrame, order: Order, limit: int) -> DataFrame:
+    """The first rows with their `place`. Short lists merge each partition's best; long ones are ranked by ranges."""
+    if limit < 1:
+        raise ValueError(f"limit must be at least 1, not {limit}")
+    if limit <= MAX_SINGLE_TASK_LIST:
+        placed = rows.orderBy(*order).limit(limit).withColumn("place", F.row_number().over(Window.orderBy(*order)))
+    else:
+        placed = numbered(rows, order, "place").where(F.col("place") <= limit).orderBy("place")
+    return placed.select(F.col("place").cast("int"), *rows.columns)
+
+
 def top_per_group(rows: DataFrame, groups: Sequence[str], order: Order, limit: int) -> DataFrame:
     """The first `limit` rows of each group, with their `place` from 1.
 

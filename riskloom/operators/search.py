@@ -4,14 +4,12 @@ Filters ignore case but are neither trimmed nor alias-mapped, so `USA` does not
 that is None or empty is not applied, and a null value fails any filter that is.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.operators.ranking import Order, numbered
+from riskloom.operators.ranking import Order, first_rows, numbered
 from riskloom.rules import DEFAULT_LIMIT
 
-MAX_SINGLE_TASK_LIST = 100_000
-
 
 def riskiest_first() -> Order:
     """The order of company lists: by score descending, then alphabetically."""
@@ -36,17 +34,6 @@ def _matching(rows: DataFrame, **filters: str | None) -> DataFrame:
     return rows
 
 
-def _first_rows(rows: DataFrame, order: Order, limit: int) -> DataFrame:
-    """The first rows with their `place`. Short lists merge each partition's best; long ones are ranked by ranges."""
-    if limit < 1:
-        raise ValueError(f"limit must be at least 1, not {limit}")
-    if limit <= MAX_SINGLE_TASK_LIST:
-        placed = rows.orderBy(*order).limit(limit).withColumn("place", F.row_number().over(Window.orderBy(*order)))
-    else:
-        placed = numbered(rows, order, "place").where(F.col("place") <= limit).orderBy("place")
-    return placed.select(F.col("place").cast("int"), *rows.columns)
-
-
 def list_companies(
     summaries: DataFrame,
     risk_level: str | None = None,
@@ -60,7 +47,7 @@ def list_companies(
         matches = matches.where(F.col("risk_level") == risk_level.upper())
     if minimum_score is not None:
         matches = matches.where(F.col("company_risk_score") >= minimum_score)
-    return _first_rows(matches, riskiest_first(), limit)
+    return first_rows(matches, riskiest_first(), limit)
 
 
 def company_detail(summaries: DataFrame, company_name: str) -> DataFrame:
@@ -82,4 +69,4 @@ def list_events(
     order: str = "arrival_no",
 ) -> DataFrame:
     """The first events to arrive that pass all given filters."""
-    return _first_rows(_matching(events, country=country, category=category), [order], limit)
+    return first_rows(_matching(events, country=country, category=category), [order], limit)

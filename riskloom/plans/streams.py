@@ -1,7 +1,7 @@
 """The streaming jobs, filled from the stored tables.
 
 A table is played through its job in several deliveries. The job stops after each and resumes from its saved
-progress for the next. `output` must not hold the job's tables yet.
+progress for the next. `output` must be empty, or the same history would be counted twice.
 """
 
 from collections.abc import Sequence
@@ -15,7 +15,7 @@ from riskloom.operators.validation import CLEANED_FIELDS
 from riskloom.plans import REPORT_DATE
 from riskloom.sources.folders import restore_files
 from riskloom.sources.tables import DataFolder
-from riskloom.storage.workspace import new_folder
+from riskloom.storage.workspace import empty_folder
 from riskloom.streaming.corroboration import CorroborationJob
 from riskloom.streaming.feed_pages import FeedPagesJob
 from riskloom.streaming.intake import CsvFolderJob, DeduplicationJob, ValidationJob
@@ -35,7 +35,7 @@ def _typed_deliveries(data: DataFolder, unused: Sequence[str] = ()) -> list[Data
 def stream_csv_folder(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The load report of a watched drop folder: received, valid and rejected records per CSV file."""
     data = DataFolder(spark, data_dir)
-    job = CsvFolderJob(spark, output or new_folder(spark, "stream"), data.rules)
+    job = CsvFolderJob(spark, empty_folder(spark, output, "stream"), data.rules)
     for delivery in cut_into_deliveries(data.table("csv_files"), "file_id"):
         wait_for(job.watch(restore_files(delivery, f"{job.folder}/inbox", "csv")))
     return job.load_report().drop("file_name")
@@ -44,7 +44,7 @@ def stream_csv_folder(spark: SparkSession, data_dir: str, output: str | None = N
 def stream_api_pages(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each feed's position after its answers have come in, in no particular order."""
     answers = DataFolder(spark, data_dir).table("api_responses")
-    job = FeedPagesJob(spark, output or new_folder(spark, "stream"))
+    job = FeedPagesJob(spark, empty_folder(spark, output, "stream"))
     replay(cut_into_deliveries(answers, F.hash("feed_id", "page", "attempt")), job)
     job.settle()
     return job.positions()
@@ -53,7 +53,7 @@ def stream_api_pages(spark: SparkSession, data_dir: str, output: str | None = No
 def stream_validate_events(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Where each streamed raw record was routed: to the events with clean values, or to the quarantine."""
     data = DataFolder(spark, data_dir)
-    job = ValidationJob(spark, output or new_folder(spark, "stream"), data.rules)
+    job = ValidationJob(spark, empty_folder(spark, output, "stream"), data.rules)
     replay(_raw_deliveries(data), job)
     rejected = job.quarantine().select("arrival_no", F.lit("rejected").alias("route"), "reason")
     valid = job.events().select("arrival_no", F.lit("valid").alias("route"), *CLEANED_FIELDS)
@@ -63,7 +63,7 @@ def stream_validate_events(spark: SparkSession, data_dir: str, output: str | Non
 def stream_deduplicate_events(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The first arrivals in the stream of raw records."""
     data = DataFolder(spark, data_dir)
-    job = DeduplicationJob(spark, output or new_folder(spark, "stream"), data.rules)
+    job = DeduplicationJob(spark, empty_folder(spark, output, "stream"), data.rules)
     replay(_raw_deliveries(data), job)
     content = ("company_name", "category", "severity", "confidence", "published_at", "description")
     return job.events().select("arrival_no", *content)
@@ -74,7 +74,7 @@ def stream_company_scores(
 ) -> DataFrame:
     """The live table of company scores at the end of the stream of raw records."""
     data = DataFolder(spark, data_dir)
-    job = LiveScoresJob(spark, output or new_folder(spark, "stream"), as_of, data.rules)
+    job = LiveScoresJob(spark, empty_folder(spark, output, "stream"), as_of, data.rules)
     replay(_raw_deliveries(data), job)
     return job.scores()
 
@@ -83,14 +83,14 @@ def stream_risk_level_alerts(
     spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE, output: str | None = None
 ) -> DataFrame:
     """Every streamed typed record that changed its company's risk level."""
-    job = LevelAlertsJob(spark, output or new_folder(spark, "stream"), as_of)
+    job = LevelAlertsJob(spark, empty_folder(spark, output, "stream"), as_of)
     replay(_typed_deliveries(DataFolder(spark, data_dir), unused=["description"]), job)
     return job.alerts()
 
 
 def stream_weekly_windows(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Timely and late events per category in every sliding week of the stream of typed records."""
-    job = WeeklyWindowsJob(spark, output or new_folder(spark, "stream"))
+    job = WeeklyWindowsJob(spark, empty_folder(spark, output, "stream"))
     replay(_typed_deliveries(DataFolder(spark, data_dir)), job)
     return job.windows()
 
@@ -98,7 +98,7 @@ def stream_weekly_windows(spark: SparkSession, data_dir: str, output: str | None
 def stream_saved_searches(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The hits of every saved event search in the stream of typed records."""
     data = DataFolder(spark, data_dir)
-    job = SavedSearchesJob(spark, output or new_folder(spark, "stream"))
+    job = SavedSearchesJob(spark, empty_folder(spark, output, "stream"))
     replay(_typed_deliveries(data, unused=["description"]), job)
     return job.results(data.table("read_requests"))
 
@@ -106,7 +106,7 @@ def stream_saved_searches(spark: SparkSession, data_dir: str, output: str | None
 def stream_corroborations(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The pairs of a CSV record and an API record that report the same event within two days."""
     data = DataFolder(spark, data_dir)
-    job = CorroborationJob(spark, output or new_folder(spark, "stream"), data.rules)
+    job = CorroborationJob(spark, empty_folder(spark, output, "stream"), data.rules)
     received = epoch_seconds(F.col("received_at")).cast("bigint")
     replay(cut_into_deliveries(data.table("raw_events"), received), job)
     return job.matches()

@@ -1,4 +1,4 @@
-"""Stored tables, built from the data folder and then brought up to date. `output` must not hold them yet."""
+"""Stored tables, built from the data folder and then brought up to date. `output` must be empty."""
 
 from datetime import date, timedelta
 
@@ -11,7 +11,7 @@ from riskloom.operators.scoring import company_scores, named_records
 from riskloom.plans import REPORT_DATE
 from riskloom.rules import ISO_DATE
 from riskloom.sources.tables import DataFolder
-from riskloom.storage.workspace import checkpointed, new_folder
+from riskloom.storage.workspace import checkpointed, empty_folder
 
 
 def upsert_company_scores(
@@ -19,7 +19,7 @@ def upsert_company_scores(
 ) -> DataFrame:
     """The table of latest past ratings after current scores are merged into it, with what happened to each row."""
     data = DataFolder(spark, data_dir)
-    table = rating_tables.company_table(spark, f"{output or new_folder(spark, 'upkeep')}/ratings")
+    table = rating_tables.company_table(spark, f"{empty_folder(spark, output, 'upkeep')}/ratings")
     rating_tables.seed_ratings(table, data.table("past_ratings"))
     rating_tables.merge_scores(table, company_scores(named_records(data.table("scoring_records")), as_of), as_of)
     return table.read()
@@ -30,7 +30,7 @@ def daily_rescore_changes(
 ) -> DataFrame:
     """The scores that change, and why, when the previous day's stored scores are advanced with the new records."""
     records = DataFolder(spark, data_dir).table("scoring_records")
-    table = rating_tables.company_table(spark, f"{output or new_folder(spark, 'upkeep')}/scores")
+    table = rating_tables.company_table(spark, f"{empty_folder(spark, output, 'upkeep')}/scores")
     received_earlier = F.col("received_at").cast("date") < as_of
     table.upsert(company_scores(named_records(records.where(received_earlier)), as_of - timedelta(days=1)))
     return rating_tables.advance_scores(table, records, received_earlier, as_of)
@@ -39,7 +39,7 @@ def daily_rescore_changes(
 def risk_level_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The periods that each company spent at a level: stored for earlier runs, then merged with the latest run."""
     ratings = DataFolder(spark, data_dir).table("past_ratings")
-    table = rating_tables.history_table(spark, f"{output or new_folder(spark, 'upkeep')}/level_history")
+    table = rating_tables.history_table(spark, f"{empty_folder(spark, output, 'upkeep')}/level_history")
     latest_run = ratings.agg(F.max("rated_on")).first()[0]
     rating_tables.merge_level_history(table, ratings.where(F.col("rated_on") < latest_run))
     rating_tables.merge_level_history(table, ratings.where(F.col("rated_on") == latest_run))
@@ -50,7 +50,7 @@ def risk_level_history(spark: SparkSession, data_dir: str, output: str | None =
 def replay_rejects(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """What becomes of each quarantined record once bare dates like 2026-07-03 are accepted."""
     data = DataFolder(spark, data_dir)
-    store = QuarantinedEvents(spark, output or new_folder(spark, "upkeep"))
+    store = QuarantinedEvents(spark, empty_folder(spark, output, "upkeep"))
     store.create(data.checked_events())
     return store.replay(data.rules.also_accepting(ISO_DATE))
 
@@ -60,6 +60,6 @@ def partitioned_event_archive(
 ) -> DataFrame:
     """The partitions of the event archive after it is written and one month is refreshed."""
     events = checkpointed(DataFolder(spark, data_dir).unique_events())
-    output = output or new_folder(spark, "upkeep")
+    output = empty_folder(spark, output, "upkeep")
     archive.write_archive(events, output)
     return archive.partition_counts(archive.refresh_month(events, output, month))

@@ -5,6 +5,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -25,8 +27,14 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 
 def shuffle_width(spark: SparkSession) -> int:
-    """The number of partitions that the session shuffles into."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """The number of partitions to use where adaptive execution cannot choose one.
+
+    That is the session's setting. A local session that leaves it open gets one per core instead of Spark's 200.
+    """
+    context = spark.sparkContext
+    if context.master.startswith("local") and spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
+        return context.defaultParallelism
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))
 
 
 def set_defaults(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:

@@ -1,5 +1,6 @@
 """Event JSON files as raw text records.
 
+A file holds either one array, which a single task must parse, or one item per line, which many tasks can share.
 Items are read as variants, because Spark's JSON reader gives up on a whole array at the first item that is no
 object. Strings are decoded, numbers and booleans become their JSON text, and null or absent keys give null.
 """
@@ -8,10 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.documents import content_of, is_sound, parse_document, tolerate_repeated_keys
+from riskloom.functions.text import non_blank
 from riskloom.operators.columns import evaluate_once
+from riskloom.operators.ranking import running_total
 from riskloom.schemas import RAW_RECORD
 from riskloom.sources.folders import file_id, packed
 
+_RECORD = f"struct<{RAW_RECORD}>"
+
 
 def _documents(spark: SparkSession, path: str) -> DataFrame:
     tolerate_repeated_keys(spark)
@@ -25,7 +30,7 @@ def read_json_files(spark: SparkSession, path: str) -> DataFrame:
     `record_pos` also counts the items that are skipped for being no object. An unreadable file gives no rows.
     """
     items = F.posexplode(content_of(F.col("document"))).alias("index", "item")
-    record = F.try_variant_get("item", "$", f"struct<{RAW_RECORD}>")
+    record = F.try_variant_get("item", "$", _RECORD)
     records = evaluate_once(_documents(spark, path).select("file_id", "file_name", items), record=record)
     record_pos = (F.col("index").cast("bigint") + 1).alias("record_pos")
     return records.where(F.isnotnull("record")).select("file_id", "file_name", record_pos, "record.*")
@@ -37,3 +42,18 @@ def unreadable_json_files(spark: SparkSession, path: str) -> DataFrame:
     problem = F.when(is_other_json, "not_array").otherwise("malformed").alias("problem")
     skipped = _documents(spark, path).where(content_of(F.col("document")).isNull())
     return skipped.select("file_id", "file_name", problem)
+
+
+def read_json_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The records of JSON Lines files of any size, like `read_json_files` and with line numbers as `record_pos`.
+
+    Blank lines are skipped. Any other line that is no object gives a record of nulls, for validation to reject.
+    """
+    tolerate_repeated_keys(spark)
+    lines = spark.read.schema("value string").text(path, lineSep="\n").select(
+        "_metadata.file_name", "_metadata.file_block_start", F.monotonically_increasing_id().alias("line_id"), "value"
+    )
+    lines = running_total(lines, ["file_name"], ["file_block_start", "line_id"], F.lit(1), "record_pos")
+    parsed = evaluate_once(lines.where(non_blank("value").isNotNull()), line=parse_document(F.col("value"), "variant"))
+    records = evaluate_once(parsed, record=F.try_variant_get(content_of(F.col("line")), "$", _RECORD))
+    return records.select(file_id(), "file_name", "record_pos", "record.*")

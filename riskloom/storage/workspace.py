@@ -6,6 +6,8 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riskloom.storage import files
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -28,6 +30,13 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid4().hex}"
 
 
+def empty_folder(spark: SparkSession, path: str | None, label: str) -> str:
+    """A folder for tables that must start from nothing: the given one if it holds no data, by default a new one."""
+    if path and files.exists(spark, path) and files.size_in_bytes(spark, path):
+        raise FileExistsError(f"{path} is not empty")
+    return path or new_folder(spark, label)
+
+
 def checkpointed(frame: DataFrame) -> DataFrame:
     """Compute a frame once into the shared folder and cut its lineage."""
     shared_folder(frame.sparkSession)

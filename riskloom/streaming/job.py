@@ -6,11 +6,9 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from riskloom.session import temporary_defaults
+from riskloom.session import SHUFFLE_PARTITIONS, shuffle_width, temporary_defaults
 from riskloom.storage.batches import AppendTable, UpsertTable
 
-MIN_STATE_PARTITIONS = 8
-
 # For state that grows with the data, and so must not live on the executors' heaps.
 STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -32,8 +30,7 @@ class StreamingJob(ABC):
     With an `interval` such as `"1 minute"` they keep running. Without, they work off what has arrived and stop,
     and the next start goes on from the saved progress.
 
-    The first start fixes the number of state partitions: `spark.sql.shuffle.partitions` if the session sets it,
-    else one per core.
+    The session's number of shuffle partitions at the first start is that of the job's state for good.
     """
 
     # Queries start with these settings wherever the session leaves them open.
@@ -54,8 +51,7 @@ class StreamingJob(ABC):
         """Hand over each batch with its number. After a failure the same rows come again under the same number."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.outputMode(mode).foreachBatch(handle).trigger(**trigger)
-        partitions = max(self.spark.sparkContext.defaultParallelism, MIN_STATE_PARTITIONS)
-        with temporary_defaults(self.spark, {"spark.sql.shuffle.partitions": str(partitions), **self.settings}):
+        with temporary_defaults(self.spark, {SHUFFLE_PARTITIONS: str(shuffle_width(self.spark)), **self.settings}):
             return writer.option("checkpointLocation", f"{self.folder}/progress/{name}").start()
 
     def _append(self, name: str, stream: DataFrame, table: AppendTable) -> StreamingQuery:

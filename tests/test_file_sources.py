@@ -2,6 +2,7 @@
 
 import csv
 import io
+import json
 import random
 
 import pytest
@@ -10,7 +11,7 @@ from riskloom.schemas import ARCHIVED_FILE, RAW_FIELDS
 from riskloom.sources.arrivals import channel_counts, combine_channels, with_arrival_rank
 from riskloom.sources.csv_files import LARGE_FILE_BYTES, read_csv_files
 from riskloom.sources.folders import restore_files
-from riskloom.sources.json_files import read_json_files, unreadable_json_files
+from riskloom.sources.json_files import read_json_files, read_json_lines, unreadable_json_files
 from tests.support import assert_same_rows, column, frame, tuples
 
 either_way = pytest.mark.parametrize("large_bytes", [LARGE_FILE_BYTES, 0], ids=["whole", "split"])
@@ -77,6 +78,14 @@ def test_unreadable_json_files_are_reported_and_give_no_rows(spark, tmp_path):
     assert read_json_files(spark, folder).isEmpty()
 
 
+def test_json_lines_keep_their_numbers_across_splits(spark, configure, many_partitions, tmp_path):
+    configure("spark.sql.files.maxPartitionBytes", "700")
+    long_file = "\r\n".join(json.dumps({"severity": number}) for number in range(1, 301))
+    records = read_json_lines(spark, write_files(tmp_path, "jsonl", long_file, '{"sev\n\n[]\n{"severity": "4"}\n'))
+    expected = [*((1, number, str(number)) for number in range(1, 301)), (2, 1, None), (2, 3, None), (2, 4, "4")]
+    assert tuples(records, "file_id", "record_pos", "severity") == expected
+
+
 def test_archived_files_are_restored_byte_for_byte(spark, tmp_path):
     contents = {-1: "", 10: "é🚨\r\n", 2: "no line end"}
     archive = frame(spark, [(file_id, "same", text) for file_id, text in contents.items()], ARCHIVED_FILE)

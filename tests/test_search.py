@@ -3,7 +3,8 @@
 import pytest
 
 from riskloom.operators.paging import paginate, single_page
-from riskloom.operators.search import MAX_SINGLE_TASK_LIST, company_detail, list_companies, list_events
+from riskloom.operators.ranking import MAX_SINGLE_TASK_LIST
+from riskloom.operators.search import company_detail, list_companies, list_events
 from riskloom.plans import reads
 from tests.support import assert_same_rows, column, frame, raw_events, sql_rows, tuples
 

@@ -10,7 +10,7 @@ from riskloom.operators.paging import paginate
 from riskloom.storage import files
 from riskloom.storage.batches import AppendTable, UpsertTable
 from riskloom.storage.exports import export_pages, export_scores
-from riskloom.storage.workspace import new_folder, shared_folder
+from riskloom.storage.workspace import empty_folder, new_folder, shared_folder
 from tests.support import frame, tuples
 
 
@@ -71,6 +71,13 @@ def test_work_folders_lie_in_the_configured_checkpoint_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in new_folder(spark, "test")
 
 
+def test_a_folder_that_must_be_empty_is_refused_once_it_holds_data(spark, tmp_path):
+    assert empty_folder(spark, str(tmp_path), "test") == str(tmp_path)
+    (tmp_path / "earlier").write_text("result")
+    with pytest.raises(FileExistsError):
+        empty_folder(spark, str(tmp_path), "test")
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)

@@ -12,7 +12,7 @@ from riskloom.functions.text import non_blank
 from riskloom.operators.scoring import dated_records, named_records
 from riskloom.storage.workspace import checkpointed
 
-_CELLS_PER_HORIZON = 5
+_CELLS_PER_HORIZON = 2
 
 
 def _timed(records: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.operators.deduplication import with_event_key
+from riskloom.operators.skew import evened_out
 from riskloom.operators.validation import check_records, routed_events, routed_rejects, with_route
 from riskloom.rules import DEFAULT_RULES, CleaningRules
 from riskloom.storage.batches import AppendTable, UpsertTable
@@ -29,7 +30,7 @@ class MergedEvents:
             # An earlier merge may have stopped between its two writes.
             self._apply(batch_no - 1)
             delivery = self._unseen(delivery)
-        self.ledger.append(batch_no, with_route(check_records(delivery, self.rules)))
+        self.ledger.append(batch_no, with_route(check_records(evened_out(delivery), self.rules)))
         self._apply(batch_no)
 
     def events(self) -> DataFrame:

@@ -18,7 +18,7 @@ from riskloom.operators.validation import check_records, routed_events, routed_r
 from riskloom.rules import DEFAULT_RULES, CleaningRules
 from riskloom.sources.api_log import read_feeds, read_feeds_past_failures
 from riskloom.sources.arrivals import combine_channels
-from riskloom.sources.csv_files import read_csv_files
+from riskloom.sources.csv_files import read_csv_archive, read_csv_files
 from riskloom.sources.json_files import read_json_files, read_json_lines, unreadable_json_files
 from riskloom.sources.live_api import FeedClient, feeds_at, fetch_feeds
 from riskloom.storage.runs import Run, RunStore
@@ -28,17 +28,20 @@ from riskloom.storage.runs import Run, RunStore
 class Sources:
     """Where a run's records come from, in order of arrival: CSV files, JSON arrays, JSON Lines, then feeds.
 
-    Feeds are either fetched from `api_urls` or taken from `api_log`, a log of earlier requests.
+    To run on what came earlier, give the tables `csv_archive` and `api_log` in place of `csv_path` and `api_urls`.
     """
 
     csv_path: str | None = None
     json_path: str | None = None
     json_lines_path: str | None = None
     api_urls: Sequence[str] = ()
+    csv_archive: DataFrame | None = None
     api_log: DataFrame | None = None
     client: FeedClient = FeedClient()
 
     def __post_init__(self) -> None:
+        if self.csv_path and self.csv_archive is not None:
+            raise ValueError("give csv_path or csv_archive, not both")
         if self.api_urls and self.api_log is not None:
             raise ValueError("give api_urls or api_log, not both")
 
@@ -47,6 +50,8 @@ class Sources:
         channels = {}
         if self.csv_path:
             channels["csv"] = read_csv_files(run.spark, self.csv_path)
+        if self.csv_archive is not None:
+            channels["csv"] = read_csv_archive(self.csv_archive)
         if self.json_path:
             run.stage("unreadable_files", lambda: unreadable_json_files(run.spark, self.json_path))
             channels["json"] = read_json_files(run.spark, self.json_path)

@@ -54,6 +54,15 @@ def refused_requests(requests: DataFrame) -> DataFrame:
     return refused.select("request_id", "endpoint", "row_limit").distinct()
 
 
+def _ranked_lists(rows: DataFrame, filters: Filters, order: Order, limit: int) -> DataFrame:
+    """The first `limit` rows for every combination of filters, with their `place`.
+
+    A row that misses its narrowest list misses the wider ones too, so only the others are repeated for those.
+    """
+    contenders = top_per_group(with_given_filters(rows, filters), list(filters), order, limit).select(*rows.columns)
+    return top_per_group(with_satisfied_filters(contenders, filters), list(filters), order, limit)
+
+
 def _first_matches(requests: DataFrame, rows: DataFrame, filters: Filters, order: Order) -> DataFrame:
     """Each request with its first `row_limit` matching rows and their `place`.
 
@@ -64,7 +73,7 @@ def _first_matches(requests: DataFrame, rows: DataFrame, filters: Filters, order
     asked = with_given_filters(requests, filters).drop(*rows.columns).withColumn("row_limit", limit)
     asked = checkpointed(asked.where(F.col("row_limit") >= 1))
     deepest_limit = asked.agg(F.max("row_limit")).first()[0] or 1
-    lists = checkpointed(top_per_group(with_satisfied_filters(rows, filters), list(filters), order, deepest_limit))
+    lists = checkpointed(_ranked_lists(rows, filters, order, deepest_limit))
     longest_list = lists.agg(F.max("place")).first()[0] or 1
 
     last_block = F.floor(F.sqrt(F.least("row_limit", F.lit(longest_list))))

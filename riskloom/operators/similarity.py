@@ -34,6 +34,14 @@ class Similarity:
     tile_size: int = 1000
 
 
+def _solitary_ids(items: DataFrame, max_days: int) -> DataFrame:
+    """The items that are alone in their block for days around, and so need no look at their words."""
+    block = F.xxhash64("block").alias("block")
+    days = items.groupBy(block, "day").agg(F.count("*").alias("items"), F.min("id").alias("id"))
+    around = Window.partitionBy("block").orderBy("day").rangeBetween(-max_days, max_days)
+    return days.withColumn("nearby", F.sum("items").over(around)).where(F.col("nearby") == 1).select("id")
+
+
 def _within_prefix(overlap: Fraction) -> Column:
     """Whether a word is so rare in its item that a partner sharing this fraction cannot lack it and all rarer."""
     shared = ceiling_quotient(F.col("size") * overlap.numerator, F.lit(overlap.denominator))
@@ -45,8 +53,10 @@ def _postings(items: DataFrame, similarity: Similarity) -> DataFrame:
     word = F.explode("words").alias("word")
     frequencies = items.select(word).groupBy("word").count().orderBy(F.desc("count"), "word").limit(RANKED_WORDS)
     # Items are shuffled before they are taken apart, so that the window below moves no single words.
-    tokens = items.repartition(shuffle_width(items.sparkSession), "id").select(
-        "id", F.xxhash64("block").alias("block"), "day", word
+    tokens = (
+        items.repartition(shuffle_width(items.sparkSession), "id")
+        .join(_solitary_ids(items, similarity.max_days), "id", "left_anti")
+        .select("id", F.xxhash64("block").alias("block"), "day", word)
     )
     rarest_first = Window.partitionBy("id").orderBy("count", "word")
     whole_item = rarest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

@@ -1,4 +1,4 @@
-"""Joins that stay balanced when a few keys hold most of the rows.
+"""Keeping tasks balanced when a few keys hold most of the rows.
 
 Adaptive execution splits a skewed join only when both inputs are plain shuffles, which rules out the usual case
 here: rows joined to an aggregate over the same key. So hot keys are measured and salted explicitly.
@@ -114,3 +114,8 @@ def with_group_aggregates(
         return rows.withColumns({name: value.over(Window.partitionBy(*on)) for name, value in aggregates.items()})
     groups = rows.groupBy(*on).agg(*(value.alias(name) for name, value in aggregates.items()))
     return salted_join(rows, groups, on, spread_by, hot=hot)
+
+
+def evened_out(rows: DataFrame) -> DataFrame:
+    """Rows in partitions of equal size. A time slice of a table needs this, as it lies in few of the table's files."""
+    return rows.hint("rebalance")

@@ -15,23 +15,20 @@ from riskloom.learning.common import ranking_quality
 from riskloom.learning.segments import segment_companies
 from riskloom.learning.severe_events import severe_event_outlook
 from riskloom.learning.themes import discover_themes
+from riskloom.operators.skew import evened_out
 from riskloom.operators.validation import clean_categories
 from riskloom.sources.tables import DataFolder
 from riskloom.storage.exports import export_report
 from riskloom.storage.workspace import checkpointed, new_folder
 
 
-def _described_records(data: DataFolder) -> DataFrame:
-    return data.spread_table("raw_events").where(non_blank("description").isNotNull())
-
-
-def _categorized_records(data: DataFolder) -> DataFrame:
-    return clean_categories(_described_records(data), data.aliases("category"))
+def _described(raw: DataFrame) -> DataFrame:
+    return raw.where(non_blank("description").isNotNull())
 
 
 def _training_and_rest(rows: DataFrame, label: str, time: str, train_before: date) -> tuple[DataFrame, DataFrame]:
     trains = F.isnotnull(label) & (F.col(time).cast("date") < train_before)
-    return rows.where(trains), rows.where(~trains)
+    return evened_out(rows.where(trains)), evened_out(rows.where(~trains))
 
 
 def predict_category(
@@ -39,7 +36,8 @@ def predict_category(
 ) -> DataFrame:
     """A category proposed from the description, for later records and for those without a known category."""
     data, output = DataFolder(spark, data_dir), output or new_folder(spark, "model")
-    records = _categorized_records(data).withColumnRenamed("category", "known_category")
+    records = clean_categories(_described(data.table("raw_events")), data.aliases("category"))
+    records = records.withColumnRenamed("category", "known_category")
     training, rest = _training_and_rest(records, "known_category", "received_at", train_before)
     model = descriptions.train_classifier(training, "known_category", output)
     predicted = descriptions.with_predicted_category(rest, model)
@@ -54,8 +52,8 @@ def predict_severity(
     spark: SparkSession, data_dir: str, train_before: date = date(2026, 7, 1), output: str | None = None
 ) -> DataFrame:
     """A severity proposed from the description, for later records and for those without a valid severity."""
-    output = output or new_folder(spark, "model")
-    records = _described_records(DataFolder(spark, data_dir)).withColumn("known_severity", clean_severity("severity"))
+    data, output = DataFolder(spark, data_dir), output or new_folder(spark, "model")
+    records = _described(data.table("raw_events")).withColumn("known_severity", clean_severity("severity"))
     training, rest = _training_and_rest(records, "known_severity", "received_at", train_before)
     model = descriptions.train_classifier(training, "known_severity", output)
     predicted = descriptions.with_predicted_severity(rest, model)
@@ -109,6 +107,7 @@ def forecast_event_volume(
 def description_themes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every described raw record with its theme and the words that label it. `<output>/themes` lists the themes."""
     data, output = DataFolder(spark, data_dir), output or new_folder(spark, "model")
-    found = discover_themes(_categorized_records(data).select("arrival_no", "category", "description"), output)
+    records = clean_categories(_described(data.spread_table("raw_events")), data.aliases("category"))
+    found = discover_themes(records.select("arrival_no", "category", "description"), output)
     export_report(found.themes, output, "themes")
     return found.records

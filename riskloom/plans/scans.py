@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from riskloom.schemas import RAW_FIELDS
 from riskloom.sources import api_log
 from riskloom.sources.arrivals import channel_counts, combine_channels, with_arrival_rank
-from riskloom.sources.csv_files import read_csv_files
+from riskloom.sources.csv_files import read_csv_archive, read_csv_files
 from riskloom.sources.json_files import read_json_files, unreadable_json_files
 from riskloom.sources.tables import DataFolder
 from riskloom.storage.exports import export_report
@@ -13,7 +13,7 @@ from riskloom.storage.workspace import checkpointed, new_folder
 
 
 def _csv_then_api(data: DataFolder) -> DataFrame:
-    csv_records = read_csv_files(data.spark, data.restored_files("csv"))
+    csv_records = read_csv_archive(data.spread_table("csv_files"))
     api_records = api_log.read_feeds(data.spread_table("api_responses")).records
     return combine_channels({"csv": csv_records, "api": api_records})
 

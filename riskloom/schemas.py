@@ -49,6 +49,7 @@ TABLES = {
 TABLE_KEYS = {
     "raw_events": ("arrival_no",),
     "scoring_records": ("record_no",),
+    "csv_files": ("file_id",),
     "api_responses": ("feed_id", "page", "attempt"),
     "name_reviews": ("review_id",),
 }

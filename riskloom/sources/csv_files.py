@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from riskloom.operators.columns import evaluate_once
-from riskloom.operators.skew import salted_join
+from riskloom.operators.skew import evened_out, salted_join
 from riskloom.schemas import RAW_FIELDS
 from riskloom.sources.folders import file_id, packed
 from riskloom.storage.workspace import checkpointed
@@ -49,13 +49,13 @@ def _bind_fields(records: DataFrame) -> DataFrame:
     cells = records.withColumn("cells", _cells(F.col("record")))
     picked = {name: F.get("cells", F.get("positions", index)) for index, name in enumerate(RAW_FIELDS)}
     fields = [_unquoted(F.col(name)).alias(name) for name in RAW_FIELDS]
-    return evaluate_once(cells, **picked).select(file_id(), "file_name", F.col("record_pos").cast("bigint"), *fields)
+    return evaluate_once(cells, **picked).select("file_id", "file_name", F.col("record_pos").cast("bigint"), *fields)
 
 
 def _records_of_whole_files(texts: DataFrame) -> DataFrame:
     split = evaluate_once(texts, records=F.regexp_extract_all("text", F.lit(_RECORD), 0))
     headed = evaluate_once(split, positions=_field_positions(F.get("records", 0)))
-    records = headed.select("file_name", "positions", F.posexplode("records").alias("record_pos", "record"))
+    records = headed.select("file_id", "file_name", "positions", F.posexplode("records").alias("record_pos", "record"))
     return records.where(F.col("record_pos") > 0)
 
 
@@ -109,7 +109,7 @@ def _records_of_lines(lines: DataFrame) -> DataFrame:
     records = checkpointed(_with_record_positions(lines).groupBy("file_name", "record_pos").agg(record))
     is_header = F.col("record_pos") == 0
     headers = records.where(is_header).select("file_name", _field_positions(F.col("record")).alias("positions"))
-    return salted_join(records.where(~is_header), headers, ["file_name"], ["record_pos"])
+    return salted_join(records.where(~is_header), headers, ["file_name"], ["record_pos"]).select("*", file_id())
 
 
 def read_csv_text(reader: DataFrameReader | DataStreamReader, path: str, whole: bool, large_bytes: int) -> DataFrame:
@@ -126,7 +126,7 @@ def read_csv_text(reader: DataFrameReader | DataStreamReader, path: str, whole:
 
 def parse_csv_text(whole_files: DataFrame, lines: DataFrame) -> DataFrame:
     """The records in the two results of `read_csv_text`. `lines` must still be in the order it was read in."""
-    records = _bind_fields(_records_of_whole_files(packed(whole_files)))
+    records = _bind_fields(_records_of_whole_files(packed(whole_files).select("*", file_id())))
     return records if lines.isEmpty() else records.unionByName(_bind_fields(_records_of_lines(lines)))
 
 
@@ -138,3 +138,10 @@ def read_csv_files(spark: SparkSession, path: str, large_bytes: int = LARGE_FILE
     """
     whole_files = read_csv_text(spark.read, path, whole=True, large_bytes=large_bytes)
     return parse_csv_text(whole_files, read_csv_text(spark.read, path, whole=False, large_bytes=large_bytes))
+
+
+def read_csv_archive(archive: DataFrame, large_bytes: int = LARGE_FILE_BYTES) -> DataFrame:
+    """Like `read_csv_files`, for files that are kept as the rows of a table (`schemas.ARCHIVED_FILE`)."""
+    texts, is_large = archive.withColumnRenamed("content", "text"), F.octet_length("text") > large_bytes
+    ordinary, large = (_records_of_whole_files(texts.where(size)) for size in (~is_large, is_large))
+    return _bind_fields(ordinary.union(evened_out(large)))

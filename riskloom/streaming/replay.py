@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from riskloom.operators.skew import evened_out
 from riskloom.streaming.job import StreamingJob
 
 DELIVERIES = 3
@@ -35,6 +36,5 @@ def replay(deliveries: Iterable[DataFrame], job: StreamingJob) -> None:
     """Drop each delivery into the job's inbox. Each time the job resumes from its progress, catches up and stops."""
     inbox = f"{job.folder}/inbox"
     for delivery in deliveries:
-        # A range of a table may lie in very few of its files, which would leave the batch as few tasks.
-        delivery.hint("rebalance").write.mode("append").parquet(inbox)
+        evened_out(delivery).write.mode("append").parquet(inbox)
         wait_for(job.start(job.spark.readStream.schema(delivery.schema).parquet(inbox)))

@@ -1,6 +1,7 @@
 """A shared session and the data folders that tests read."""
 
 import os
+import time
 from pathlib import Path
 from unittest.mock import patch
 
@@ -25,6 +26,9 @@ settings.load_profile("spark")
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
+    # Collected timestamps are shown in the zone of this process.
+    os.environ["TZ"] = "UTC"
+    time.tzset()
     session = build_session(
         "local[*]",
         {

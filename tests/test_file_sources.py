@@ -9,7 +9,7 @@ import pytest
 
 from riskloom.schemas import ARCHIVED_FILE, RAW_FIELDS
 from riskloom.sources.arrivals import channel_counts, combine_channels, with_arrival_rank
-from riskloom.sources.csv_files import LARGE_FILE_BYTES, read_csv_files
+from riskloom.sources.csv_files import LARGE_FILE_BYTES, read_csv_archive, read_csv_files
 from riskloom.sources.folders import restore_files
 from riskloom.sources.json_files import read_json_files, read_json_lines, unreadable_json_files
 from tests.support import assert_same_rows, column, frame, tuples
@@ -41,6 +41,8 @@ def test_whatever_a_csv_writer_wrote_is_read_back(spark, configure, tmp_path, la
         contents.append(text.getvalue())
     records = read_csv_files(spark, write_files(tmp_path, "csv", *contents), large_bytes)
     assert_same_rows(records.drop("file_name"), expected)
+    archive = frame(spark, [(file_id, "same.csv", text) for file_id, text in enumerate(contents, 1)], ARCHIVED_FILE)
+    assert_same_rows(read_csv_archive(archive, large_bytes).drop("file_name"), expected)
 
 
 @either_way

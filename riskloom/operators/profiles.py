@@ -14,9 +14,8 @@ SUMMARY_COLUMNS = ("company_name", "company_risk_score", "risk_level", "country"
 
 
 def first_country(order: str) -> Column:
-    """Aggregate to the first non-blank country with its arrival. Partial results combine with `F.min`."""
-    country = non_blank("country")
-    return F.min(F.when(country.isNotNull(), F.struct(F.col(order).alias("arrival"), country.alias("country"))))
+    """Aggregate to the first non-null `country` with its arrival. Partial results combine with `F.min`."""
+    return F.min(F.when(F.isnotnull("country"), F.struct(F.col(order).alias("arrival"), "country")))
 
 
 def company_summaries(records: DataFrame, as_of: date, order: str = "arrival_no") -> DataFrame:
@@ -27,7 +26,7 @@ def company_summaries(records: DataFrame, as_of: date, order: str = "arrival_no"
     """
     tally = (
         score_events(named_records(records), as_of)
-        .withColumn("category", non_blank("category"))
+        .withColumns({"category": non_blank("category"), "country": non_blank("country")})
         .groupBy("company_name", "category", "cents")
         .agg(F.count("*").alias("events"), F.min(order).alias("first_seen"), first_country(order).alias("origin"))
     )

@@ -5,6 +5,7 @@ here: rows joined to an aggregate over the same key. So hot keys are measured an
 """
 
 import math
+from collections import Counter
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,7 +15,9 @@ from riskloom.session import shuffle_width
 
 # A key beyond the hottest thousand holds under a thousandth of the rows, and is joined without salt.
 MAX_HOT_KEYS = 1000
-SKETCH_SIZE = 50 * MAX_HOT_KEYS
+SKETCH_SIZE = 10 * MAX_HOT_KEYS
+# The sketches of the input partitions are merged in this many tasks; a large table has too many for one.
+MERGING_TASKS = 64
 SLICES_PER_PARTITION = 4
 # Fewer rows than this hold up no task, whatever their share.
 MIN_HOT_ROWS = 2000
@@ -27,10 +30,14 @@ HotKeys = dict[int, int]
 def find_hot_keys(rows: DataFrame, on: Sequence[str]) -> HotKeys:
     """Find the keys that would overfill a partition, in one pass with a fixed-size sketch and no shuffle of rows."""
     frequent = F.call_function("approx_top_k", F.xxhash64(*on), F.lit(MAX_HOT_KEYS), F.lit(SKETCH_SIZE))
-    total, candidates = rows.agg(F.count("*"), frequent).first()
+    parts = rows.withColumn("_part", F.spark_partition_id() % MERGING_TASKS).groupBy("_part")
+    total, counts = 0, Counter()
+    for _, size, candidates in parts.agg(F.count("*"), frequent).collect():
+        total += size
+        counts.update(dict(candidates))
     slice_rows = max(total / (shuffle_width(rows.sparkSession) * SLICES_PER_PARTITION), 1)
-    hot_above = max(slice_rows, MIN_HOT_ROWS)
-    return {key_hash: math.ceil(count / slice_rows) for key_hash, count in candidates if count > hot_above}
+    hottest, hot_above = counts.most_common(MAX_HOT_KEYS), max(slice_rows, MIN_HOT_ROWS)
+    return {key_hash: math.ceil(count / slice_rows) for key_hash, count in hottest if count > hot_above}
 
 
 def _slices_of(on: Sequence[str], hot: HotKeys) -> Column:

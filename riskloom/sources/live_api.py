@@ -83,9 +83,9 @@ def _next_ranges(answers: DataFrame, client: FeedClient) -> DataFrame:
 
     `total_pages` only sizes the wave. Without it, or beyond it, the pages read so far are doubled.
     """
-    counts = F.col("outcome") == "ok" if client.skip_failures else F.lit(True)
+    can_end_feed = (F.col("outcome") == "ok") | (not client.skip_failures)
     progress = page_outcomes(answers, client.attempts).groupBy("feed_id").agg(
-        F.bool_and(F.when(counts, F.col("has_more"))).alias("goes_on"),
+        F.bool_and(F.when(can_end_feed, F.col("has_more"))).alias("goes_on"),
         F.max("page").cast("bigint").alias("reached"),
         F.max("declared_pages").alias("declared"),
     )

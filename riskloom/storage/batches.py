@@ -7,10 +7,9 @@ Streaming does. Each table has one writer at a time.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from riskloom.operators.ranking import top_per_group
 from riskloom.storage import files, parquet
 
 BATCH_NO = "batch_no"
@@ -108,5 +107,6 @@ class UpsertTable:
         if matching is not None:
             versions = versions.join(matching.select(*self.keys), self.keys, "left_semi")
         if len(snapshots) + len(changes) > 1:
-            versions = top_per_group(versions, self.keys, [F.desc(BATCH_NO)], 1)
+            latest_first = Window.partitionBy(*self.keys).orderBy(F.desc(BATCH_NO))
+            versions = versions.withColumn("_age", F.row_number().over(latest_first)).where(F.col("_age") == 1)
         return versions.select(*columns)

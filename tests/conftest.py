@@ -36,7 +36,6 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             # Tiny jobs spend their time on compiling and describing plans, so as little of that is done as possible.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g -XX:+UseParallelGC",
-            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.sql.artifact.isolation.enabled": "false",
             "spark.sql.ui.explainMode": "simple",
             "spark.sql.ui.retainedExecutions": "10",

@@ -14,6 +14,10 @@ def unabridged_plans(configure):
     configure("spark.sql.debug.maxToStringFields", "1000")
 
 
+def steps_of(plan):
+    return plan.split("+- ")
+
+
 @pytest.mark.parametrize(
     ("query", "shuffles"),
     [
@@ -40,6 +44,12 @@ def test_copies_and_surplus_events_are_dropped_before_the_shuffle(spark, small_d
 
 def test_the_leaderboard_cleans_once_reads_only_what_it_needs_and_sorts_no_table(spark, small_dir):
     plan = physical_plan(reads.company_leaderboard(spark, small_dir))
-    assert not re.search(r"Filter .*regexp_replace", plan)
+    assert not any(step.startswith("Filter") and "regexp" in step for step in steps_of(plan))
     assert not re.search(r"ReadSchema: .*(event_id|source|received_at)", plan)
     assert "TakeOrderedAndProject" in plan
+
+
+def test_an_event_search_drops_other_categories_before_cleaning(spark, small_dir):
+    *_, first_step, scan = steps_of(physical_plan(reads.search_events(spark, small_dir)))
+    assert scan.startswith("FileScan")
+    assert first_step.startswith("Filter") and "= financial" in first_step and "regexp" not in first_step

@@ -1,12 +1,16 @@
-"""Every query that has an SQL statement must agree with it, on ordinary and awkward rows alike."""
+"""Every query that has an SQL statement must agree with it, on ordinary and awkward rows alike.
 
+None may get there by a cross join or a Python function per row.
+"""
+
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from riskloom.plans.catalog import named_queries
 from riskloom.plans.sql import definitions
-from tests.support import assert_same_rows, sql_rows
+from tests.support import assert_same_rows, physical_plan, sql_rows
 
 
 @pytest.fixture(scope="module")
@@ -15,6 +19,7 @@ def answers(request, spark, awkward_dir):
 
     def answer(name):
         result = named_queries()[name](spark, awkward_dir)
+        assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", physical_plan(result))
         return result.columns, result.collect()
 
     selected = [item.callspec.params["name"] for item in request.session.items if item.module is request.module]

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from riskloom.operators.skew import find_hot_keys, salted_join
+from riskloom.session import shuffle_width
 from riskloom.storage.workspace import checkpointed
 
 MAX_SINGLE_TASK_LIST = 100_000
@@ -55,8 +56,8 @@ def numbered(rows: DataFrame, order: Order, name: str) -> DataFrame:
 def running_total(rows: DataFrame, groups: Sequence[str], order: Order, amount: Column, name: str) -> DataFrame:
     """Add the sum of `amount` over a group's rows up to and including each row. `order` must be free of ties.
 
-    Rows are cut into even ranges, and each range adds what its group gathered in earlier ones. Only the first
-    group of a range can have such a carry, so the broadcast holds at most one row per partition.
+    Rows are cut into even ranges, one to a task, and each range adds what its group gathered in earlier ones. Only
+    the first group of a range can have such a carry, so the broadcast holds at most one row per partition.
     """
     ranged = rows.repartitionByRange(*groups, *order).withColumn("_range", F.spark_partition_id())
     ranged = checkpointed(ranged).withColumn("_group", F.struct(F.lit(0), *groups))
@@ -70,6 +71,7 @@ def running_total(rows: DataFrame, groups: Sequence[str], order: Order, amount:
     so_far = Window.partitionBy("_group", "_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     return (
         ranged.join(F.broadcast(carries), ["_group", "_range"], "left")
+        .repartitionById(shuffle_width(rows.sparkSession), "_range")
         .withColumn(name, F.zeroifnull("_carry") + F.sum(amount).over(so_far))
         .drop("_group", "_range", "_carry")
     )

@@ -1,6 +1,7 @@
 """Drop folders: how their files are told apart, and how archived files are put back into one.
 
-Files arrive in the order of the number that their name starts with, if any, and then of their name.
+Files arrive in the order of the number that their name starts with, if any, and then of their name, which
+must be unique within a source.
 """
 
 import re

@@ -62,10 +62,10 @@ def screened(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
     return probed.withColumn("may_match", F.zeroifnull("_bits").bitwiseAND(bit) != 0).drop("_word", "_bits")
 
 
-def join_findings(keyed: DataFrame, findings: DataFrame, how: str = "left") -> DataFrame:
-    """An inner, semi, left or anti join on `DOC_KEY` that shuffles only the documents that may have a finding."""
-    probed = screened(keyed, findings, DOC_KEY)
-    joined = probed.where("may_match").drop("may_match").join(findings, DOC_KEY, how)
+def join_findings(keyed: DataFrame, findings: DataFrame, how: str = "left", on: list[str] = DOC_KEY) -> DataFrame:
+    """An inner, semi, left or anti join that shuffles only the documents that may have a finding."""
+    probed = screened(keyed, findings, on)
+    joined = probed.where("may_match").drop("may_match").join(findings, on, how)
     if how in ("inner", "semi"):
         return joined
     return joined.unionByName(probed.where("NOT may_match").drop("may_match"), allowMissingColumns=True)

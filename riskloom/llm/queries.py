@@ -8,13 +8,16 @@ Each query is a function of a session and the folder's path. The folder holds `<
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.llm import mixing, secrets, url_filter, vector_search
+from riskloom.llm import secrets, settings, url_filter, vector_search
 from riskloom.llm.corpus import whole_text
 from riskloom.llm.decontamination import find_contamination
 from riskloom.llm.expressions import covered
+from riskloom.llm.language_model import score_texts, train_class_model
+from riskloom.llm.repeated_strings import remove_repeated_strings
 from riskloom.llm.repeated_units import remove_repeated_units
-from riskloom.llm.settings import URL_LIST, balanced_draws, read_table
+from riskloom.llm.settings import URL_LIST, read_table
 from riskloom.llm.simhash import near_duplicate_groups
+from riskloom.llm.toxicity import score_toxicity
 
 
 def _listed(spans: Column, *fields: str) -> Column:
@@ -40,6 +43,17 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repeated_string_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document lies in strings of 400 bytes that occur twice, and a digest of what remains."""
+    return remove_repeated_strings(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        covered(F.col("removed")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's fingerprint over 4-word shingles, and its group of near-duplicates at up to 4 differing bits."""
     groups = near_duplicate_groups(read_table(spark, data_dir, "documents"))
@@ -48,7 +62,7 @@ def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents to train on, and in which epochs, to meet the target weights of domains, languages and sources."""
-    draws = balanced_draws(read_table(spark, data_dir, "documents"))
+    draws = settings.balanced_draws(read_table(spark, data_dir, "documents"))
     leaf = (F.col("leaf")[depth].alias(name) for depth, name in enumerate(("domain", "lang", "source")))
     return draws.select("doc_id", *leaf, "quota", "epoch", "n_tokens", "token_offset", "tokens_taken")
 
@@ -89,3 +103,27 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
         (F.size("hits") > 0).alias("contaminated"),
     )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every document is toxic. A quarter of the labels is held out from training."""
+    docs = read_table(spark, data_dir, "documents")
+    scored = score_toxicity(docs, settings.toxicity_model(docs, read_table(spark, data_dir, "labels")))
+    predicted = (F.col("score") >= settings.TOXIC_FROM).cast("int").alias("predicted")
+    return scored.select("doc_id", settings.label_is_held_out().alias("held_out"), "score", predicted)
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log10 probability by word counts and by word classes. A tenth is held out from training."""
+    docs, held_out = read_table(spark, data_dir, "documents"), settings.in_fold(10, 0)
+    model = train_class_model(docs.where(~held_out))
+    return score_texts(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.token_count).cast("long").alias("train_tokens"),
+        F.col("unigram_score").alias("base_score"),
+        "score",
+        "perplexity",
+    )

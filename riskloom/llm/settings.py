@@ -1,9 +1,11 @@
 """The production choices that the named queries and the corpus pipeline share."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.llm.corpus import doc_id, join_findings, keyed_texts
 from riskloom.llm.mixing import OTHER, Recipe, draw_mixture, even_weights, token_inventory
+from riskloom.llm.toxicity import ToxicityModel, train_toxicity_model
 from riskloom.llm.url_filter import ALLOW, BLOCK, ListRule
 
 URL_LIST = (
@@ -14,6 +16,8 @@ URL_LIST = (
     ListRule(BLOCK, "net", "/fr/"),
 )
 
+TOXIC_FROM = 0.3
+
 # Documents name no domain, so their length in tokens stands in for it.
 ARTICLE_TOKENS, LONG_FORM_TOKENS = 100, 2000
 DOMAIN_WEIGHTS = {"post": 0.1, "article": 0.7, "long_form": 0.2}
@@ -26,6 +30,25 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def in_fold(folds: int, fold: int) -> Column:
+    """Whether a document is in one of so many folds, by the CRC-32 of its id as text. One without an id is in none."""
+    return (F.crc32(doc_id().cast("string").cast("binary")) % folds).eqNullSafe(fold)
+
+
+def label_is_held_out() -> Column:
+    """Whether a document's label is kept back to judge the toxicity model."""
+    return in_fold(4, 2)
+
+
+def toxicity_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
+    """A model from the documents that are not held out. Labels other than toxic serve only to estimate the prior."""
+    labels = labels.select(doc_id().alias("doc_id"), F.col("toxic").cast("int")).where(~label_is_held_out())
+    training = keyed_texts(docs).where(~label_is_held_out())
+    confirmed = join_findings(training, labels.where("toxic = 1"), "semi", ["doc_id"])
+    (prior,) = labels.agg(F.avg((F.col("toxic") == 1).cast("double"))).first()
+    return train_toxicity_model(confirmed, training, prior or 0.0)
+
+
 def balanced_draws(docs: DataFrame) -> DataFrame:
     """As many tokens as the documents hold, drawn to the weights above and evenly from the sources of each language."""
     inventory, tokens = token_inventory(docs, "lang", "source"), F.col("n_tokens")

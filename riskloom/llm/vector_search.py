@@ -9,7 +9,6 @@ High-Dimensional Spaces", 1998). The distance is the negated score, so its lower
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from io import BytesIO
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from riskloom.llm.corpus import stored
+from riskloom.llm.packing import pack, unpack
 from riskloom.operators.ranking import top_per_group
 
 # The bounds of so many pairs of a query and a vector are held at once.
@@ -41,11 +41,6 @@ def _usable(vectors: DataFrame, component_type: str) -> DataFrame:
     return rows.where(finite).groupBy("vec_id").agg(F.min("vector").alias("vector"))
 
 
-def _to_bytes(**arrays: np.ndarray) -> bytes:
-    np.savez(buffer := BytesIO(), **arrays)
-    return buffer.getvalue()
-
-
 def _widened(matrix: np.ndarray, width: int) -> np.ndarray:
     return np.pad(matrix[:, :width], [(0, 0), (0, max(width - matrix.shape[1], 0))])
 
@@ -69,7 +64,7 @@ def _in_blocks(vectors: DataFrame, component_type: str, block_rows: int, bits: i
         lengths, values = pc.list_value_length(rows["vector"]).to_numpy(), pc.list_flatten(rows["vector"]).to_numpy()
         matrix = np.zeros((len(rows), max(lengths.max(), 1)), values.dtype)
         matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = values
-        arrays = _to_bytes(ids=rows["vec_id"].to_numpy(), vectors=matrix, **(_approximated(matrix, bits) if bits else {}))
+        arrays = pack(ids=rows["vec_id"].to_numpy(), vectors=matrix, **(_approximated(matrix, bits) if bits else {}))
         return pa.table({"block": rows["block"][:1], "arrays": [arrays]})
 
     count = max(math.ceil(vectors.count() / block_rows), 1)
@@ -143,7 +138,7 @@ def search(index: VectorIndex, queries: DataFrame, k: int, skip_own_id: bool = T
     def search_tiles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for tile in zip(batch["arrays"], batch["queries"]):
-                yield from _search_block(*(dict(np.load(BytesIO(side.as_py()))) for side in tile), k, skip_own_id)
+                yield from _search_block(*map(unpack, tile), k, skip_own_id)
 
     asking, asking_count = _in_blocks(queries, index.component_type, block_rows, bits=None)
     tile_count, block = index.block_count * asking_count, F.col("block")

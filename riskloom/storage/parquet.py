@@ -28,7 +28,7 @@ def schema_of(spark: SparkSession, path: str) -> StructType:
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     """A finished table, with its columns in the order and of the types they were written."""
     schema = schema_of(spark, path)
-    return spark.read.schema(schema).parquet(path).select(*schema.names)
+    return spark.read.schema(schema).parquet(path).select(*(f"`{name.replace('`', '``')}`" for name in schema.names))
 
 
 def write_table(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:

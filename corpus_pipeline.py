@@ -37,7 +37,8 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace every secret by a placeholder and count `n_chars` anew. All documents stay."""
-    return redact_secrets(docs, train_randomness_model(corpus_samples(docs))).withColumn("n_chars", F.length("text"))
+    redacted = redact_secrets(docs, train_randomness_model(corpus_samples(docs)))
+    return redacted.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

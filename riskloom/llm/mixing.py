@@ -11,6 +11,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from fractions import Fraction
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +23,8 @@ OTHER = "*"
 
 Path = tuple[str, ...]
 
+_PLAN = pa.schema({"leaf": pa.list_(pa.string()), "leaf_number": "int32", "quota": "int64", "last_epoch": "int32"})
+
 
 @dataclass(frozen=True)
 class Recipe:
@@ -101,10 +104,12 @@ def draw_mixture(inventory: DataFrame, recipe: Recipe, budget: int | None = None
     sizes = {tuple(leaf): tokens for leaf, tokens in placed.groupBy("leaf").sum("n_tokens").collect()}
     capacities = {leaf: recipe.capacity(leaf, tokens) for leaf, tokens in sizes.items()}
     quotas = sorted(allot(capacities, recipe, sum(sizes.values()) if budget is None else budget).items())
-    plan = inventory.sparkSession.createDataFrame(
-        [(leaf, number, quota, (quota - 1) // sizes[leaf]) for number, (leaf, quota) in enumerate(quotas) if quota > 0],
-        "leaf array<string>, leaf_number int, quota bigint, last_epoch int",
-    )
+    plan = [
+        {"leaf": leaf, "leaf_number": number, "quota": quota, "last_epoch": (quota - 1) // sizes[leaf]}
+        for number, (leaf, quota) in enumerate(quotas)
+        if quota > 0
+    ]
+    plan = inventory.sparkSession.createDataFrame(pa.Table.from_pylist(plan, _PLAN))
 
     passes = placed.join(F.broadcast(plan), "leaf").withColumn("epoch", F.explode(F.sequence(F.lit(0), "last_epoch")))
     passes = passes.withColumn("lot", F.xxhash64(F.lit(recipe.seed), "epoch", *DOC_KEY))

@@ -3,8 +3,6 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_LISTED_VALUES = 500
-
 
 def evaluate_once(frame: DataFrame, **columns: Column) -> DataFrame:
     """Like `withColumns`, but later filters test the computed values instead of computing them again.
@@ -19,8 +17,5 @@ def evaluate_once(frame: DataFrame, **columns: Column) -> DataFrame:
 
 
 def few_distinct_values(frame: DataFrame, column: str) -> list:
-    """The sorted non-null values of a column that holds only a few, such as the categories."""
-    rows = frame.select(column).dropna().distinct().head(MAX_LISTED_VALUES + 1)
-    if len(rows) > MAX_LISTED_VALUES:
-        raise ValueError(f"{column} has more than {MAX_LISTED_VALUES} different values")
-    return sorted(value for (value,) in rows)
+    """The sorted non-null values of a column that the rules limit, such as the canonical categories."""
+    return sorted(value for (value,) in frame.select(column).dropna().distinct().collect())

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from riskloom.functions.text import folded, or_empty
 from riskloom.operators.ranking import top_per_group
 from riskloom.operators.skew import with_group_aggregates
-from riskloom.storage.workspace import checkpointed
+from riskloom.storage.workspace import stored
 
 KEY_FIELDS = ("company_name", "category", "description")
 
@@ -49,5 +49,5 @@ def with_kept_arrival(keyed: DataFrame, order: str = "arrival_no") -> DataFrame:
 
 def later_copies(events: DataFrame, order: str = "arrival_no") -> DataFrame:
     """The records that `first_arrivals` drops, each with `kept_<order>` and the `key_parts`."""
-    marked = with_kept_arrival(checkpointed(with_event_key(events)), order)
+    marked = with_kept_arrival(stored(with_event_key(events), "keyed-events"), order)
     return marked.where(F.col(order) != F.col(f"kept_{order}")).withColumns(key_parts())

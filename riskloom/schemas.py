@@ -33,6 +33,7 @@ TABLES = {
     "raw_events": f"arrival_no bigint, received_at timestamp_ntz, channel string, {RAW_RECORD}",
     "scoring_records": f"record_no bigint, received_at timestamp_ntz, {SCORING_RECORD}",
     "csv_files": ARCHIVED_FILE,
+    "partner_csv_files": ARCHIVED_FILE,
     "json_files": ARCHIVED_FILE,
     "api_responses": API_ANSWER,
     "past_ratings": "company_name string, rated_on date, rating double, risk_level string",
@@ -44,12 +45,3 @@ TABLES = {
     "category_aliases": "spelling string, category string",
     "country_aliases": "spelling string, country string",
 }
-
-# The columns that tell apart the rows of the tables with heavy work per row.
-TABLE_KEYS = {
-    "raw_events": ("arrival_no",),
-    "scoring_records": ("record_no",),
-    "csv_files": ("file_id",),
-    "api_responses": ("feed_id", "page", "attempt"),
-    "name_reviews": ("review_id",),
-}

@@ -1,7 +1,9 @@
 """Session settings. Library functions use whatever session they are given, and never override a choice made in it."""
 
+from collections import Counter
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import SparkSession
 
@@ -21,6 +23,9 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_borrowing = Lock()
+_borrowers: Counter[tuple[SparkSession, str]] = Counter()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings. Without `master`, spark-submit decides where it runs."""
@@ -39,20 +44,20 @@ def shuffle_width(spark: SparkSession) -> int:
     return int(spark.conf.get(SHUFFLE_PARTITIONS))
 
 
-def set_defaults(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
-    """Apply the settings that the session leaves open, and return their names."""
-    left_open = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in left_open:
-        spark.conf.set(name, settings[name])
-    return left_open
-
-
 @contextmanager
 def temporary_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """`set_defaults` for the length of a block."""
-    applied = set_defaults(spark, settings)
+    """Apply the settings that the session leaves open, until the last block in any thread that needs them has ended."""
+    with _borrowing:
+        borrowed = [name for name in settings if _borrowers[spark, name] or spark.conf.get(name, None) is None]
+        for name in borrowed:
+            spark.conf.set(name, settings[name])
+            _borrowers[spark, name] += 1
     try:
         yield
     finally:
-        for name in applied:
-            spark.conf.unset(name)
+        with _borrowing:
+            for name in borrowed:
+                _borrowers[spark, name] -= 1
+                if not _borrowers[spark, name]:
+                    del _borrowers[spark, name]
+                    spark.conf.unset(name)

@@ -5,24 +5,33 @@ gives exactly-once results to any job that repeats a batch under the same number
 Streaming does. Each table has one writer at a time.
 """
 
-from collections.abc import Sequence
+import json
+from collections import defaultdict
+from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskloom.storage import files, parquet
 
 BATCH_NO = "batch_no"
 COMPACT_EVERY = 16
+# Stored tables depend on this number, so it must never change.
+BUCKETS = 4096
+_BUCKET = "_bucket"
+_LOOKUP_PAGE_ROWS = 2000
 
 
 class AppendTable:
     """Rows that are only ever added."""
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, partition_by: Sequence[str] = (), page_rows: int | None = None
+    ) -> None:
         self.spark = spark
         self.path = path
         self.partition_by = partition_by
+        self.page_rows = page_rows
 
     def has(self, batch_no: int) -> bool:
         """Whether a batch is finished."""
@@ -45,7 +54,7 @@ class AppendTable:
         """Store a batch unless it is already finished, and return it as stored."""
         if self.has(batch_no):
             return self.batch(batch_no)
-        return parquet.write_table(rows, self._folder(batch_no), self.partition_by)
+        return parquet.write_table(rows, self._folder(batch_no), self.partition_by, self.page_rows)
 
     def batch(self, batch_no: int) -> DataFrame:
         """The rows of one batch."""
@@ -71,17 +80,29 @@ class AppendTable:
         return f"{self.path}/{BATCH_NO}={batch_no}"
 
 
+def _in_buckets(buckets: Collection[int]) -> str:
+    """A condition that reaches the Parquet statistics."""
+    return "true" if len(buckets) == BUCKETS else f"{_BUCKET} IN ({', '.join(map(str, buckets)) or -1})"
+
+
+def _buckets_of(rows: DataFrame, bucket: Column | str = _BUCKET) -> list[int]:
+    return rows.select(bucket).distinct().toArrow().column(0).to_pylist()
+
+
 class UpsertTable:
     """One row per key. A batch writes only the rows it changes, and readers take each key's latest row.
 
-    Every `compact_every` batches the whole table is saved as a snapshot, so reads do not slow down with age.
+    Keys are hashed into buckets, by which files are sorted, so a lookup reads only the pages of its own buckets.
+    Every `compact_every` batches, the buckets that changed are saved as a snapshot, so reads do not slow down with age.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], compact_every: int = COMPACT_EVERY) -> None:
+        self.spark = spark
         self.keys = list(keys)
         self.compact_every = compact_every
-        self.changes = AppendTable(spark, f"{path}/changes")
-        self.snapshots = AppendTable(spark, f"{path}/snapshots")
+        self.changes = AppendTable(spark, f"{path}/changes", page_rows=_LOOKUP_PAGE_ROWS)
+        self.snapshots = AppendTable(spark, f"{path}/snapshots", page_rows=_LOOKUP_PAGE_ROWS)
+        self._holders = f"{path}/bucket_holders"
 
     def exists(self, before: int | None = None) -> bool:
         """Whether any batch, or any below a number, is stored."""
@@ -90,23 +111,57 @@ class UpsertTable:
     def upsert(self, rows: DataFrame, batch_no: int | None = None) -> DataFrame:
         """Insert or replace rows as one change, by default under the next number, and return them as stored."""
         batch_no = self.changes.next_batch_no() if batch_no is None else batch_no
-        stored = self.changes.append(batch_no, rows)
-        if len(self.changes.batches(after=self.snapshots.last_batch_no(), before=batch_no + 1)) >= self.compact_every:
-            self.snapshots.append(batch_no, self.read(before=batch_no + 1))
-        return stored
+        stored = self.changes.append(batch_no, self._by_bucket(rows))
+        snapshot_no = self.snapshots.last_batch_no()
+        if len(recent := self.changes.batches(after=snapshot_no, before=batch_no + 1)) >= self.compact_every:
+            self._compact(snapshot_no, recent)
+        return stored.drop(_BUCKET)
 
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or those current before a batch. `matching` narrows them to the keys of a frame."""
+        buckets = range(BUCKETS) if matching is None else _buckets_of(matching, self._bucket())
+        return self._read_buckets(buckets, before, matching)
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(*(F.col(key).cast("string") for key in self.keys)), F.lit(BUCKETS)).cast("int")
+
+    def _by_bucket(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(_BUCKET, self._bucket()).hint("rebalance", _BUCKET).sortWithinPartitions(_BUCKET)
+
+    def _holders_at(self, snapshot_no: int | None) -> list[int | None]:
+        """For each bucket, the last snapshot up to a given one that holds it."""
+        if snapshot_no is None:
+            return [None] * BUCKETS
+        return json.loads(files.read_marker(self.spark, f"{self._holders}/{snapshot_no}"))
+
+    def _compact(self, snapshot_no: int | None, changes: Sequence[int]) -> None:
+        batch_no, touched = changes[-1], set(_buckets_of(self.changes.numbered_rows(changes)))
+        holders = [batch_no if bucket in touched else old for bucket, old in enumerate(self._holders_at(snapshot_no))]
+        if not files.exists(self.spark, f"{self._holders}/{batch_no}"):
+            files.write_marker(self.spark, f"{self._holders}/{batch_no}", json.dumps(holders))
+        self.snapshots.append(batch_no, self._by_bucket(self._read_buckets(touched, before=batch_no + 1)))
+
+    def _snapshot_rows(self, snapshot_no: int, buckets: Collection[int]) -> DataFrame:
+        holders, wanted = self._holders_at(snapshot_no), defaultdict(list, {snapshot_no: []})
+        for bucket in (bucket for bucket in buckets if holders[bucket] is not None):
+            wanted[holders[bucket]].append(bucket)
+        held = " OR ".join(f"({BATCH_NO} = {number} AND {_in_buckets(own)})" for number, own in wanted.items())
+        return self.snapshots.numbered_rows(sorted(wanted)).where(held)
+
+    def _read_buckets(
+        self, buckets: Collection[int], before: int | None, matching: DataFrame | None = None
+    ) -> DataFrame:
         snapshot_no = self.snapshots.last_batch_no(before)
-        snapshots = [] if snapshot_no is None else [snapshot_no]
         changes = self.changes.batches(after=snapshot_no, before=before)
-        versions = self.snapshots.numbered_rows(snapshots) if snapshots else self.changes.numbered_rows(changes)
-        if snapshots and changes:
+        has_snapshot = snapshot_no is not None
+        versions = self._snapshot_rows(snapshot_no, buckets) if has_snapshot else self.changes.numbered_rows(changes)
+        if has_snapshot and changes:
             versions = versions.unionByName(self.changes.numbered_rows(changes))
+        versions = versions.where(_in_buckets(buckets)).drop(_BUCKET)
         columns = versions.drop(BATCH_NO).columns
         if matching is not None:
             versions = versions.join(matching.select(*self.keys), self.keys, "left_semi")
-        if len(snapshots) + len(changes) > 1:
+        if has_snapshot + len(changes) > 1:
             latest_first = Window.partitionBy(*self.keys).orderBy(F.desc(BATCH_NO))
             versions = versions.withColumn("_age", F.row_number().over(latest_first)).where(F.col("_age") == 1)
         return versions.select(*columns)

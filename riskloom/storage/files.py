@@ -29,13 +29,17 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
-def numbered_entries(spark: SparkSession, folder: str, prefix: str = "") -> list[int]:
-    """The numbers `n`, ascending, for which the folder holds an entry named `<prefix><n>`."""
+def entries(spark: SparkSession, folder: str) -> list[str]:
+    """The names in a folder; none if it is not there."""
     file_system, location = _locate(spark, folder)
     if not file_system.exists(location):
         return []
-    names = (status.getPath().getName() for status in file_system.listStatus(location))
-    numbers = (name.removeprefix(prefix) for name in names if name.startswith(prefix))
+    return [status.getPath().getName() for status in file_system.listStatus(location)]
+
+
+def numbered_entries(spark: SparkSession, folder: str, prefix: str = "") -> list[int]:
+    """The numbers `n`, ascending, for which the folder holds an entry named `<prefix><n>`."""
+    numbers = (name.removeprefix(prefix) for name in entries(spark, folder) if name.startswith(prefix))
     return sorted(int(number) for number in numbers if number.isdecimal())
 
 

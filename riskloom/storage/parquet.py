@@ -31,25 +31,19 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path).select(*(f"`{name.replace('`', '``')}`" for name in schema.names))
 
 
-def write_table(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write a new table, in place of an unfinished attempt at it if there was one, and read it back."""
+def write_table(
+    frame: DataFrame, path: str, partition_by: Sequence[str] = (), page_rows: int | None = None
+) -> DataFrame:
+    """Write a new table, in place of an unfinished attempt at it if there was one, and read it back.
+
+    Readers skip whole pages, so few `page_rows` make lookups in a sorted table cheap.
+    """
     spark = frame.sparkSession
     if is_finished(spark, path):
         raise FileExistsError(f"{path} already holds a finished table")
     writer = frame.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    if page_rows:
+        writer = writer.option("parquet.page.row.count.limit", page_rows)
     writer.partitionBy(*partition_by).parquet(path)
     files.write_marker(spark, f"{path}/{_SCHEMA_FILE}", frame.schema.json())
     return read_table(spark, path)
-
-
-def replace_partitions(frame: DataFrame, path: str, partition_by: Sequence[str]) -> DataFrame:
-    """Write the partitions that the frame has rows for, leave all others alone, and read the table back.
-
-    Rows are rebalanced first: a small partition gets one file, and a very large one is shared among tasks.
-    """
-    spark = frame.sparkSession
-    writer = frame.hint("rebalance", *partition_by).write.mode("overwrite")
-    writer.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path)
-    if not is_finished(spark, path):
-        files.write_marker(spark, f"{path}/{_SCHEMA_FILE}", frame.schema.json())
-    return read_table(spark, path)

@@ -9,7 +9,8 @@ import logging
 import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, datetime, timezone
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,6 +20,10 @@ from riskloom.storage import files, parquet
 log = logging.getLogger(__name__)
 
 
+class RunConflict(ValueError):
+    """A run id is used again for other inputs, or after the store has moved on."""
+
+
 @dataclass(frozen=True)
 class Run:
     """The folder of one run, with a table per finished stage."""
@@ -27,16 +32,25 @@ class Run:
     run_id: str
     folder: str
 
-    def settle_as_of(self, requested: date | None) -> date:
-        """The run's as-of date: fixed at its first start, by default to today, and the same after any restart."""
-        marker = f"{self.folder}/as_of"
+    def settled(self, name: str, value: str) -> str:
+        """A setting of the run: the given value at its first start, and the same after any restart."""
+        marker = f"{self.folder}/{name}"
         if not files.exists(self.spark, marker):
-            files.write_marker(self.spark, marker, (requested or today_utc()).isoformat())
-        settled = date.fromisoformat(files.read_marker(self.spark, marker))
+            files.write_marker(self.spark, marker, value)
+        return files.read_marker(self.spark, marker)
+
+    def settle_as_of(self, requested: date | None) -> date:
+        """The run's as-of date, by default the day of its first start."""
+        settled = date.fromisoformat(self.settled("as_of", (requested or today_utc()).isoformat()))
         if requested not in (None, settled):
-            raise ValueError(f"run {self.run_id} was started as of {settled}, not {requested}")
+            raise RunConflict(f"run {self.run_id} was started as of {settled}, not {requested}")
         return settled
 
+    def settle_sources(self, described: str) -> None:
+        """Refuse to go on with other sources than those of the first start, which the stored stages come from."""
+        if (settled := self.settled("sources", described)) != described:
+            raise RunConflict(f"run {self.run_id} was started on {settled}, not {described}")
+
     def stage(self, name: str, build: Callable[[], DataFrame], partition_by: Sequence[str] = ()) -> DataFrame:
         """The table of a stage, which is built and stored unless an earlier start finished it."""
         if parquet.is_finished(self.spark, f"{self.folder}/{name}"):
@@ -66,18 +80,29 @@ class RunStore:
 
     def latest(self) -> Run | None:
         """The run published last, or None if the store is new or was reset since."""
-        pointers = files.numbered_entries(self.spark, self._pointers)
-        run_id = files.read_marker(self.spark, f"{self._pointers}/{pointers[-1]}") if pointers else ""
+        pointer = self._last_pointer()
+        run_id = files.read_marker(self.spark, f"{self._pointers}/{pointer}") if pointer else ""
         return self.run(run_id) if run_id else None
 
+    def start(self, run_id: str | None = None) -> Run:
+        """A new run, or the one of that id, provided that nothing else was published since its first start."""
+        run = self.run(run_id or f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid4().hex[:8]}")
+        current = str(self._last_pointer())
+        if run.settled("started_after", current) != current and self.latest() != run:
+            raise RunConflict(f"run {run.run_id} has been superseded; start a run under a new id")
+        return run
+
     def publish(self, run: Run) -> None:
-        """Make a finished run the one that readers see."""
-        self._point_at(run.run_id)
+        """Make a finished run the one that readers see. It never displaces what was published after it started."""
+        if self.latest() != self.start(run.run_id):
+            self._point_at(run.run_id)
 
     def reset(self) -> None:
         """Make the store empty to its readers."""
         self._point_at("")
 
+    def _last_pointer(self) -> int:
+        return max(files.numbered_entries(self.spark, self._pointers), default=0)
+
     def _point_at(self, run_id: str) -> None:
-        number = max(files.numbered_entries(self.spark, self._pointers), default=0) + 1
-        files.write_marker(self.spark, f"{self._pointers}/{number}", run_id)
+        files.write_marker(self.spark, f"{self._pointers}/{self._last_pointer() + 1}", run_id)

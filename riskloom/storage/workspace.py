@@ -2,11 +2,12 @@
 
 import re
 import tempfile
+from collections.abc import Sequence
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.storage import files
+from riskloom.storage import files, parquet
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -41,3 +42,8 @@ def checkpointed(frame: DataFrame) -> DataFrame:
     """Compute a frame once into the shared folder and cut its lineage."""
     shared_folder(frame.sparkSession)
     return frame.checkpoint()
+
+
+def stored(frame: DataFrame, label: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Like `checkpointed`, but as Parquet: smaller, of known size, and read only in the columns that are needed."""
+    return parquet.write_table(frame, new_folder(frame.sparkSession, label), partition_by)

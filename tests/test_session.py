@@ -1,5 +1,7 @@
 """The library fills in settings that a session leaves open, and no others."""
 
+from contextlib import ExitStack
+
 import pytest
 
 from riskloom.session import temporary_defaults
@@ -12,3 +14,12 @@ def test_defaults_yield_to_the_session_and_are_taken_back_even_after_a_failure(s
         raise ZeroDivisionError
     assert inside == ["8", "5"]
     assert [spark.conf.get(name, None) for name in (chosen, left_open)] == ["8", None]
+
+
+def test_a_default_lasts_until_the_last_block_that_needs_it_has_ended(spark):
+    name = "spark.sql.files.maxPartitionNum"
+    with ExitStack() as longer:
+        with temporary_defaults(spark, {name: "5"}):
+            longer.enter_context(temporary_defaults(spark, {name: "5"}))
+        assert spark.conf.get(name, None) == "5"
+    assert spark.conf.get(name, None) is None

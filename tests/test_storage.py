@@ -36,6 +36,28 @@ def test_upserts_keep_the_latest_row_of_each_key_across_compactions(spark, tmp_p
     assert tuples(table.read(matching=frame(spark, [("b",), ("z",)], "key string"))) == [("b", 1)]
 
 
+def rows_scanned(spark, rows):
+    """How many rows the Parquet readers hand on while a frame is computed."""
+    rows.collect()
+    leaves = rows._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = map(leaves.apply, range(leaves.size()))
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans if "parquet" in scan.nodeName())
+
+
+def test_a_small_batch_reads_and_compacts_a_small_part_of_a_large_table(spark, configure, tmp_path):
+    table, size = UpsertTable(spark, str(tmp_path), ["id"], compact_every=2), 600_000
+    table.upsert(spark.range(size).selectExpr("id", "0 AS value"))
+    for value in (1, 2, 3):
+        table.upsert(spark.range(2).selectExpr("id", f"{value} AS value"))
+    assert table.snapshots.batch(3).count() < size / 1000
+    assert tuples(table.read().groupBy("value").count()) == [(0, size - 2), (3, 2)]
+
+    configure("spark.sql.adaptive.enabled", "false")
+    found = table.read(matching=frame(spark, [(1,), (77,)], "id int"))
+    assert 0 < rows_scanned(spark, found) < size / 10
+    assert tuples(found) == [(1, 3), (77, 0)]
+
+
 def test_a_marker_is_never_replaced(spark, tmp_path):
     files.write_marker(spark, f"{tmp_path}/marker", "first")
     with pytest.raises(FileExistsError):

@@ -1,37 +1,49 @@
 """Strict reading of JSON documents whose values may have any type."""
 
+from collections.abc import Callable
+from contextlib import AbstractContextManager
+from typing import NamedTuple
+from uuid import uuid4
+
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.session import set_defaults
+from riskloom.schemas import RAW_FIELDS, RAW_RECORD
+from riskloom.session import temporary_defaults
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _FALSE_VALUES = ("null", "false", "0", "0.0", "-0.0", '""', "[]", "{}")
+# A word that no text can know.
+_SEAL = f"seal_{uuid4().hex}"
+# A raw field with a number of more digits than a variant keeps.
+_LONG_NUMBER = rf'("(?:{"|".join(RAW_FIELDS)})"\s*:\s*)(?=[-0-9.]{{39}})(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?)(?=\s*[,}}])'
+# How Spark's names of variant types begin. All others are numbers.
+_JSON_TYPES = {"STRING": "string", "BOOLEAN": "boolean", "VOID": "null", "ARRAY": "array", "OBJECT": "object"}
 
 
-def tolerate_repeated_keys(spark: SparkSession) -> None:
-    """Let the last of two equal keys win. Spark would otherwise refuse the whole document for one such object."""
-    set_defaults(spark, {"spark.sql.variant.allowDuplicateKeys": "true"})
+def tolerating_repeated_keys(spark: SparkSession) -> AbstractContextManager:
+    """For what is computed in this block, the last of two equal keys wins. Spark would refuse the whole document."""
+    return temporary_defaults(spark, {"spark.sql.variant.allowDuplicateKeys": "true"})
 
 
 def parse_document(text: Column, data_type: str) -> Column:
-    """Parse a JSON text for `is_sound` and `content_of`.
+    """Parse a JSON text as a `variant` or an `array<variant>`, for `is_sound` and `content_of`.
 
-    Spark's parsers stop after the first value and overlook what follows. The text is therefore embedded as the
-    only item of a list in a larger document, which comes out complete only if all of the text is sound.
+    Spark's parsers stop after the first value and overlook what follows. The text is therefore made the first item
+    of a list whose second is a seal, which comes out in its place only if the text is exactly one value.
     """
-    embedded = F.concat(F.lit('{"items": ['), text, F.lit('], "complete": true}'))
-    return F.from_json(embedded, f"items array<{data_type}>, complete boolean", _STRICT)
+    embedded = F.concat(F.lit(f'{{"{_SEAL}": ['), text, F.lit(f', ["{_SEAL}"]]}}'))
+    return F.from_json(embedded, f"{_SEAL} array<{data_type}>", _STRICT)[_SEAL]
 
 
 def is_sound(document: Column) -> Column:
     """Whether the text was exactly one JSON value of the expected type."""
-    return document["complete"].isNotNull() & F.array_size(document["items"]).eqNullSafe(1)
+    return F.to_json(F.get(document, 1)).eqNullSafe(f'["{_SEAL}"]')
 
 
 def content_of(document: Column) -> Column:
     """The value of a sound text, else null."""
-    return F.when(is_sound(document), F.get(document["items"], 0))
+    return F.when(is_sound(document), F.get(document, 0))
 
 
 def is_truthy(value: Column) -> Column:
@@ -42,3 +54,30 @@ def is_truthy(value: Column) -> Column:
 def whole_number(value: Column) -> Column:
     """A variant that was written as a JSON integer of at most 64 bits, else null."""
     return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("bigint"))
+
+
+class ItemReading(NamedTuple):
+    """What to keep of the items in a text: `read` makes a struct of an object and null of any other variant."""
+
+    read: Callable[[Column], Column]
+    prepare_text: Callable[[Column], Column] = lambda text: text
+
+
+def _json_type(key: Column, value: Column) -> Column:
+    name = F.coalesce(F.schema_of_variant(value), F.lit("VOID"))
+    return F.coalesce(*(F.when(name.startswith(start), kind) for start, kind in _JSON_TYPES.items()), F.lit("number"))
+
+
+def _field_types(item: Column) -> Column:
+    fields = F.try_variant_get(item, "$", "map<string, variant>")
+    return F.when(fields.isNotNull(), F.struct(F.transform_values(fields, _json_type).alias("types")))
+
+
+AS_RAW_RECORD = ItemReading(
+    read=lambda item: F.try_variant_get(item, "$", f"struct<{RAW_RECORD}>"),
+    prepare_text=lambda text: F.regexp_replace(text, _LONG_NUMBER, '$1"$2"'),
+)
+"""The raw fields. Strings are decoded, numbers and booleans become their JSON text, and null or absent keys null."""
+
+AS_FIELD_TYPES = ItemReading(_field_types)
+"""The map `types`, from each of an object's own keys to the JSON type of its value."""

@@ -1,58 +1,82 @@
 """Reading the archived CSV files, JSON files and API answers into raw records."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from riskloom.analytics.field_types import field_type_counts
+from riskloom.functions.documents import AS_FIELD_TYPES
 from riskloom.schemas import RAW_FIELDS
 from riskloom.sources import api_log
 from riskloom.sources.arrivals import channel_counts, combine_channels, with_arrival_rank
-from riskloom.sources.csv_files import read_csv_archive, read_csv_files
-from riskloom.sources.json_files import read_json_files, unreadable_json_files
+from riskloom.sources.csv_files import CsvFiles
+from riskloom.sources.json_files import read_json_files
 from riskloom.sources.tables import DataFolder
 from riskloom.storage.exports import export_report
-from riskloom.storage.workspace import checkpointed, new_folder
+from riskloom.storage.workspace import new_folder, stored
 
 
 def _csv_then_api(data: DataFolder) -> DataFrame:
-    csv_records = read_csv_archive(data.spread_table("csv_files"))
-    api_records = api_log.read_feeds(data.spread_table("api_responses")).records
+    csv_records = CsvFiles.in_archive(data.table("csv_files")).records()
+    api_records = api_log.read_feeds(data.table("api_responses")).records
     return combine_channels({"csv": csv_records, "api": api_records})
 
 
 def scan_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of all CSV files as text, bound by header and numbered within their file."""
-    return read_csv_files(spark, DataFolder(spark, data_dir).restored_files("csv")).drop("file_name")
+    return CsvFiles.at(spark, DataFolder(spark, data_dir).restored_files("csv")).records().drop("folder", "file_name")
+
+
+def csv_header_drift(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The own and the partners' CSV files with an odd header or broken quoting, as in `<output>/csv_header_drift`."""
+    data = DataFolder(spark, data_dir)
+    own, partners = (
+        CsvFiles.in_archive(data.table(origin)).drift().select(F.lit(origin).alias("origin"), "*")
+        for origin in ("csv_files", "partner_csv_files")
+    )
+    report = own.union(partners).drop("folder", "file_name")
+    return export_report(report, output or new_folder(spark, "scan"), "csv_header_drift")
 
 
 def scan_json_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The objects of all JSON array files as text. Other files are listed in `<output>/unreadable_files`."""
-    folder = DataFolder(spark, data_dir).restored_files("json")
-    export_report(unreadable_json_files(spark, folder), output or new_folder(spark, "scan"), "unreadable_files")
-    return read_json_files(spark, folder).drop("file_name")
+    scan = read_json_files(spark, DataFolder(spark, data_dir).restored_files("json"))
+    export_report(scan.unreadable, output or new_folder(spark, "scan"), "unreadable_files")
+    return scan.records.drop("folder", "file_name")
+
+
+def json_field_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which keys the records of JSON files and feeds have, and the JSON types of their values."""
+    data = DataFolder(spark, data_dir)
+    files = read_json_files(spark, data.restored_files("json"), reading=AS_FIELD_TYPES).records
+    feeds = api_log.read_feeds(data.table("api_responses"), reading=AS_FIELD_TYPES).records
+    files = files.select(F.lit("json_files"), "file_id", "types")
+    feeds = feeds.select(F.lit("api_responses"), "feed_id", "types")
+    return field_type_counts(files.union(feeds).toDF("origin", "delivery", "types"))
 
 
 def scan_api_feeds(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The records of each feed up to its end or first failed page. `<output>/pages_tried` has each page's status."""
-    scan = api_log.read_feeds(DataFolder(spark, data_dir).spread_table("api_responses"))
+    scan = api_log.read_feeds(DataFolder(spark, data_dir).table("api_responses"))
     export_report(scan.pages, output or new_folder(spark, "scan"), "pages_tried")
     return scan.records
 
 
 def scan_api_skipping_failures(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The records of each feed, read on past the failed pages that `<output>/skipped_pages` lists."""
-    scan = api_log.read_feeds_past_failures(DataFolder(spark, data_dir).spread_table("api_responses"))
+    scan = api_log.read_feeds_past_failures(DataFolder(spark, data_dir).table("api_responses"))
     export_report(scan.pages, output or new_folder(spark, "scan"), "skipped_pages")
     return scan.records
 
 
 def api_page_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the retry policy makes of every logged page, whether or not a reader gets that far."""
-    outcomes = api_log.page_outcomes(DataFolder(spark, data_dir).spread_table("api_responses"))
+    outcomes = api_log.page_outcomes(api_log.parse_answers(DataFolder(spark, data_dir).table("api_responses")))
     return outcomes.select("feed_id", "page", "outcome", "attempts_used", "record_count")
 
 
 def api_feed_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where and why each feed stopped, and how many of its announced records were lost."""
-    return api_log.feed_completeness(DataFolder(spark, data_dir).spread_table("api_responses"))
+    return api_log.feed_completeness(DataFolder(spark, data_dir).table("api_responses"))
 
 
 def source_record_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +86,7 @@ def source_record_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def union_raw_sources(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """All CSV records and then all API records, ranked by arrival. `<output>/record_counts` has the totals."""
-    records = checkpointed(_csv_then_api(DataFolder(spark, data_dir)))
+    records = stored(_csv_then_api(DataFolder(spark, data_dir)), "raw-records")
     export_report(channel_counts(records, "csv", "api"), output or new_folder(spark, "scan"), "record_counts")
     origin = ("channel", "arrival.origin_id", "arrival.page", "arrival.record_pos")
     return with_arrival_rank(records).select("arrival_rank", *origin, *RAW_FIELDS)

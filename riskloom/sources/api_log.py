@@ -1,7 +1,8 @@
 """Paginated feeds, read from a log of what each attempt at each page answered (`schemas.API_ANSWER`).
 
 A client would walk a feed page by page. Here all pages of all feeds are parsed at once, and where a feed stops
-is found by aggregation, so even a feed with a third of all pages is never handled by one task.
+is found by aggregation, so even a feed with a third of all pages is never handled by one task. Answers are parsed
+and stored once. All decisions read only their verdicts, and one join then picks the records of the pages read.
 """
 
 from typing import NamedTuple
@@ -10,11 +11,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions import documents
+from riskloom.functions.documents import AS_RAW_RECORD, ItemReading
 from riskloom.operators.columns import evaluate_once
 from riskloom.operators.skew import HotKeys, with_group_aggregates
 from riskloom.rules import PAGE_ATTEMPTS
-from riskloom.schemas import RAW_RECORD
-from riskloom.storage.workspace import checkpointed
+from riskloom.storage.workspace import checkpointed, stored
 
 PAGE_KEY = ["feed_id", "page"]
 
@@ -30,62 +31,66 @@ class FeedScan(NamedTuple):
     pages: DataFrame
 
 
-def _judged_attempts(log: DataFrame, attempts: int) -> DataFrame:
-    """Each log row with its `results` and a `verdict`. Of a page's verdicts, the one that decides sorts first."""
-    documents.tolerate_repeated_keys(log.sparkSession)
-    succeeded = F.col("attempt").between(1, attempts) & F.col("http_status").between(200, 299)
-    answered = F.coalesce(succeeded, F.lit(False))
+def judged_answers(log: DataFrame, attempts: int, reading: ItemReading | None) -> DataFrame:
+    """Each log row with an `answer_no`, a `verdict` if it was answered, and its `results` if a reading is given.
+
+    The numbers hold only once the rows are stored, which must happen in `documents.tolerating_repeated_keys`.
+    """
+    answered = F.col("attempt").between(1, attempts) & F.col("http_status").between(200, 299)
     document, envelope = F.col("document"), F.col("envelope")
-    content = documents.content_of(document)
-    parsed = evaluate_once(log, document=documents.parse_document(F.when(answered, F.col("body")), "variant"))
+    content, body = documents.content_of(document), reading.prepare_text(F.col("body")) if reading else F.col("body")
+    parsed = evaluate_once(log, document=documents.parse_document(F.when(answered, body), "variant"))
     parsed = evaluate_once(parsed, envelope=F.try_variant_get(content, "$", _ENVELOPE))
-    outcome = (
-        F.when(~answered, "unreachable")
-        .when(envelope.isNotNull(), "ok")
-        .when(documents.is_sound(document), "not_object")
-        .otherwise("malformed")
-    )
+    outcome = F.when(envelope.isNotNull(), "ok").when(documents.is_sound(document), "not_object").otherwise("malformed")
     verdict = F.struct(
-        (~answered).alias("failed"),
-        F.when(answered, F.col("attempt")).otherwise(attempts).alias("attempts_used"),
+        F.col("attempt").alias("attempts_used"),
         outcome.alias("outcome"),
-        F.zeroifnull(F.array_size(F.array_compact(envelope["results"]))).cast("bigint").alias("record_count"),
+        F.array_size(F.array_compact(envelope["results"])).cast("bigint").alias("record_count"),
         documents.is_truthy(envelope["has_more"]).alias("has_more"),
         documents.whole_number(envelope["total"]).alias("declared_total"),
         documents.whole_number(envelope["total_pages"]).alias("declared_pages"),
     )
-    results = F.try_variant_get(content, "$.results", f"array<struct<{RAW_RECORD}>>")
-    return parsed.select(*PAGE_KEY, "attempt", verdict.alias("verdict"), results.alias("results"))
+    columns = [*PAGE_KEY, "attempt", F.when(answered, verdict).alias("verdict")]
+    if reading:
+        items = F.try_variant_get(content, "$.results", "array<variant>")
+        columns.append(F.transform(items, reading.read).alias("results"))
+    return parsed.select(*columns, F.monotonically_increasing_id().alias("answer_no"))
+
 
+def parse_answers(log: DataFrame, attempts: int = PAGE_ATTEMPTS, reading: ItemReading | None = None) -> DataFrame:
+    """The `judged_answers` of a log, stored in the shared folder."""
+    with documents.tolerating_repeated_keys(log.sparkSession):
+        return stored(judged_answers(log, attempts, reading), "answers")
 
-def page_outcomes(log: DataFrame, attempts: int = PAGE_ATTEMPTS) -> DataFrame:
-    """One row per page of the log, decided by its first answered attempt. Timeouts and HTTP errors are retried.
+
+def page_outcomes(answers: DataFrame, attempts: int = PAGE_ATTEMPTS) -> DataFrame:
+    """One row per page of parsed answers, decided by its first answered attempt. Timeouts and HTTP errors are retried.
 
     * `outcome`: `ok` for a JSON object, `not_object` for other JSON, `malformed` for any other body, which is not
       retried, and `unreachable` if no attempt was answered. An unlogged attempt counts as failed.
     * `logged`, `fully_logged`: whether any attempt is logged, and whether all of the `attempts_used` are.
-    * `results`, `record_count`, `has_more`, `declared_total`, `declared_pages`: what an `ok` page held.
+    * `record_count`, `has_more`, `declared_total`, `declared_pages`: what an `ok` page held, in the answer `answer_no`.
     """
     seen = [F.bool_or(F.col("attempt").eqNullSafe(attempt)) for attempt in range(1, attempts + 1)]
-    pages = _judged_attempts(log, attempts).groupBy(*PAGE_KEY).agg(
-        F.min("verdict").alias("verdict"),
-        F.min_by("results", "verdict").alias("results"),
+    pages = answers.groupBy(*PAGE_KEY).agg(
+        F.min(F.col("verdict").withField("answer_no", F.col("answer_no"))).alias("verdict"),
         F.bool_or(F.isnotnull("attempt")).alias("logged"),
         F.array(*seen).alias("seen"),
     )
-    fully_logged = F.array_min(F.slice("seen", 1, F.col("verdict.attempts_used"))).alias("fully_logged")
-    return pages.select(*PAGE_KEY, "verdict.*", "logged", fully_logged, "results").drop("failed")
+    unanswered = {"attempts_used": attempts, "outcome": "unreachable", "record_count": 0, "has_more": False}
+    decided = pages.select(*PAGE_KEY, "verdict.*", "logged", "seen").fillna(unanswered)
+    return decided.withColumn("fully_logged", F.array_min(F.slice("seen", 1, F.col("attempts_used")))).drop("seen")
 
 
-def with_expected_pages(log: DataFrame, first_page: Column | int = 1) -> DataFrame:
-    """The log from `first_page` on, with blank rows that make the pages missing from it count as unreachable.
+def with_expected_pages(answers: DataFrame, first_page: Column | int = 1) -> DataFrame:
+    """The answers from `first_page` on, with blank rows that make the missing pages count as unreachable.
 
     A missing page can stop a reader only at the start or right after a logged page, so only those get a row.
     """
     start = F.lit(first_page)
     following = F.greatest(start, F.try_add("page", F.lit(1)))
-    expected = log.select("feed_id", F.explode(F.array(start, following)).alias("page"))
-    return log.where(F.col("page") >= start).unionByName(expected, allowMissingColumns=True)
+    expected = answers.select("feed_id", F.explode(F.array(start, following)).alias("page"))
+    return answers.where(F.col("page") >= start).unionByName(expected, allowMissingColumns=True)
 
 
 def _first_page_where(condition: Column) -> Column:
@@ -99,20 +104,50 @@ def leading_pages(outcomes: DataFrame, hot_feeds: HotKeys | None = None) -> Data
     return bounded.where(F.col("page") <= F.col("stop_page")).drop("stop_page")
 
 
-def page_records(pages: DataFrame, *carried: str) -> DataFrame:
-    """The objects in the `results` of some pages, with the `carried` columns of their page.
+def page_records(answers: DataFrame, pages: DataFrame, *carried: str) -> DataFrame:
+    """The objects in the answers that decided some pages, with the `carried` columns of their page.
 
     `record_pos` also counts the items that are skipped for being no object.
     """
-    items = pages.select(*PAGE_KEY, *carried, F.posexplode("results").alias("index", "record"))
+    chosen = answers.join(pages.where(F.col("record_count") > 0).select("answer_no", *carried), "answer_no")
+    items = chosen.select(*PAGE_KEY, *carried, F.posexplode("results").alias("index", "record"))
     record_pos = (F.col("index").cast("bigint") + 1).alias("record_pos")
     return items.where(F.isnotnull("record")).select(*PAGE_KEY, record_pos, *carried, "record.*")
 
 
-def read_feeds(log: DataFrame, attempts: int = PAGE_ATTEMPTS) -> FeedScan:
+def read_feeds(log: DataFrame, attempts: int = PAGE_ATTEMPTS, reading: ItemReading = AS_RAW_RECORD) -> FeedScan:
     """Read each feed until it ends or a page fails, keeping what it gave until then. Reports every page tried."""
-    pages = leading_pages(page_outcomes(with_expected_pages(log), attempts))
-    return FeedScan(page_records(pages), pages.drop("results"))
+    answers = parse_answers(log, attempts, reading)
+    pages = stored(leading_pages(page_outcomes(with_expected_pages(answers), attempts)), "pages")
+    return FeedScan(page_records(answers, pages), pages.drop("answer_no"))
+
+
+def with_outages(outcomes: DataFrame, failures_in_a_row: int) -> DataFrame:
+    """Add `stop_reason`: `end` where a page announces no more, and `gave_up` at the last of so many failures."""
+    is_ok, page = F.col("outcome") == "ok", F.col("page").cast("bigint")
+    reached = F.explode(F.sequence(page, page + (failures_in_a_row - 1))).alias("page")
+    streaks = outcomes.where(~is_ok).select("feed_id", reached).groupBy(*PAGE_KEY).agg(F.count("*").alias("failures"))
+    reason = F.when(is_ok & ~F.col("has_more"), "end").when(F.col("failures") == failures_in_a_row, "gave_up")
+    return outcomes.join(streaks, PAGE_KEY, "left").withColumn("stop_reason", reason).drop("failures")
+
+
+def read_feeds_until_outage(log: DataFrame, failures_in_a_row: int, attempts: int = PAGE_ATTEMPTS) -> FeedScan:
+    """Read the gapless log of a live fetch past failed pages, up to each feed's first page with a `stop_reason`."""
+    answers = parse_answers(log, attempts, AS_RAW_RECORD)
+    outcomes = with_outages(page_outcomes(answers, attempts), failures_in_a_row)
+    pages = stored(leading_pages(outcomes.withColumn("has_more", F.isnull("stop_reason"))), "pages")
+    return FeedScan(page_records(answers, pages), pages.drop("answer_no", "has_more"))
+
+
+def outage_summary(pages: DataFrame) -> DataFrame:
+    """Per feed of `read_feeds_until_outage`: the pages read and skipped, the records stored, and why it stopped."""
+    is_ok = F.col("outcome") == "ok"
+    return pages.groupBy("feed_id").agg(
+        F.count_if(is_ok).cast("int").alias("pages_read"),
+        F.sort_array(F.collect_list(F.when(~is_ok, F.col("page")))).alias("skipped_pages"),
+        F.sum("record_count").alias("records_stored"),
+        F.max("stop_reason").alias("stop_reason"),
+    )
 
 
 def _unlogged_stretches(pages: DataFrame) -> DataFrame:
@@ -137,7 +172,8 @@ def read_feeds_past_failures(log: DataFrame, attempts: int = PAGE_ATTEMPTS) -> F
 
     Records say whether they come `after_failure`. The report lists the skipped pages as ranges.
     """
-    outcomes = checkpointed(page_outcomes(with_expected_pages(log), attempts))
+    answers = parse_answers(log, attempts, AS_RAW_RECORD)
+    outcomes = checkpointed(page_outcomes(with_expected_pages(answers), attempts))
     is_ok, stops = F.col("outcome") == "ok", ~F.col("has_more")
     bounds = {"stop_page": _first_page_where(stops), "end_page": _first_page_where(is_ok & stops)}
     reached = (
@@ -145,13 +181,14 @@ def read_feeds_past_failures(log: DataFrame, attempts: int = PAGE_ATTEMPTS) -> F
         .where(F.col("logged") & (F.isnull("end_page") | (F.col("page") <= F.col("end_page"))))
         .withColumn("after_failure", F.col("page") > F.col("stop_page"))
     )
+    reached = stored(reached, "pages")
     failed = reached.where(~is_ok).select(*PAGE_KEY, F.col("page").alias("last_page"), "outcome")
-    return FeedScan(page_records(reached, "after_failure"), failed.unionByName(_unlogged_stretches(reached)))
+    return FeedScan(page_records(answers, reached, "after_failure"), failed.unionByName(_unlogged_stretches(reached)))
 
 
 def feed_completeness(log: DataFrame, attempts: int = PAGE_ATTEMPTS) -> DataFrame:
     """How far `read_feeds` gets in each feed, why it stops, and how many announced records never come."""
-    tried = leading_pages(page_outcomes(with_expected_pages(log), attempts).drop("results"))
+    tried = leading_pages(page_outcomes(with_expected_pages(parse_answers(log, attempts)), attempts))
     is_ok = F.col("outcome") == "ok"
     feeds = tried.groupBy("feed_id").agg(
         F.count_if(is_ok).cast("int").alias("pages_read"),

@@ -11,17 +11,20 @@ from pyspark.sql import functions as F
 
 from riskloom.operators.ranking import running_total
 from riskloom.schemas import RAW_FIELDS
+from riskloom.sources.folders import FILE_COLUMNS
 
 _BLOCK_BITS = 10
 
 
 def _with_arrival(records: DataFrame, channel: str, channel_no: int) -> DataFrame:
+    no_text = F.lit(None).cast("string")
     if "feed_id" in records.columns:
-        origin_id, file_name, page = F.col("feed_id"), F.lit(None).cast("string"), F.col("page")
+        folder, origin_id, file_name, page = no_text, F.col("feed_id"), no_text, F.col("page")
     else:
-        origin_id, file_name, page = F.col("file_id"), F.col("file_name"), F.lit(None).cast("int")
+        folder, origin_id, file_name, page = *map(F.col, FILE_COLUMNS), F.lit(None).cast("int")
     arrival = F.struct(
         F.lit(channel_no).alias("channel_no"),
+        folder.alias("folder"),
         origin_id.alias("origin_id"),
         file_name.alias("file_name"),
         page.alias("page"),

@@ -1,30 +1,37 @@
-"""Event CSV files as raw text records.
+"""Event CSV files as raw text records, and a report on the files that are damaged.
 
 Spark's CSV reader binds all files by the positions of one header, keeps no record number, and gives a whole file
 to one task as soon as quotes may hold line breaks. Deliveries differ in their headers, record order decides which
-duplicate survives, and some files are huge, so the files are read as text and split with SQL expressions:
+duplicate survives, and some files are huge, so files are read as `pieces` of text and split by one pattern.
 
-* An ordinary file is one row, which is split where it was read, without a shuffle.
-* A large file is read in parallel as lines. Windows over their quotes tell which lines continue a record.
+A quote opens a quoted field only if the next quote that is not doubled also ends a field. Any other quote is an
+ordinary character, so one that never closes costs no record.
 """
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window, WindowSpec
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from riskloom.operators.columns import evaluate_once
-from riskloom.operators.skew import evened_out, salted_join
+from riskloom.operators.validation import REJECTION_REASONS
 from riskloom.schemas import RAW_FIELDS
-from riskloom.sources.folders import file_id, packed
-from riskloom.storage.workspace import checkpointed
+from riskloom.sources import pieces
+from riskloom.sources.folders import listed_files, packed
+from riskloom.sources.pieces import BYTE_ORDER_MARK, LARGE_FILE_BYTES, PIECE, FileTexts
+from riskloom.storage.workspace import stored
 
-LARGE_FILE_BYTES = 32 << 20
+LINE_END = "\n"
 
-_QUOTED = r'"(?:[^"]++|"")*+"'
-_FIELD = rf"(?:{_QUOTED})?+[^,\n]*+"
+_IN_QUOTES = r'(?:[^"]++|"")*+'
+_CLOSING_QUOTE = r'"(?=,|\r?(?:\n|\z))'
+_FIELD = rf'(?:"{_IN_QUOTES}{_CLOSING_QUOTE})?+[^,\n]*+'
 _RECORD = rf"(?!\r?(?:\n|\z)){_FIELD}(?:,{_FIELD})*+"
-_ENDS_IN_QUOTES = rf'^(?:(?:{_QUOTED}|(?!"))[^,]*+,)*+"(?:[^"]++|"")*+\z'
-_SPLIT = ["file_name", "split_start"]
+_SOUNDLY_QUOTED = rf'\A(?:[^"]++|(?<![^,\n])"{_IN_QUOTES}{_CLOSING_QUOTE})*+\z'
+
+
+def _records(text: Column) -> Column:
+    return F.regexp_extract_all(text, F.lit(_RECORD), 0)
 
 
 def _cells(record: Column) -> Column:
@@ -39,109 +46,125 @@ def _unquoted(cell: Column) -> Column:
     return F.when(cell.isin("", '""'), None).when(cell.like('"%"'), inner).otherwise(cell)
 
 
-def _field_positions(header: Column) -> Column:
-    """Where each raw field stands in a header, from 0, or -1. A byte order mark is no part of the first name."""
-    names = F.transform(_cells(F.ltrim(header, F.lit("\N{BYTE ORDER MARK}"))), _unquoted)
-    return F.transform(F.lit(list(RAW_FIELDS)), lambda field: (F.array_position(names, field) - 1).cast("int"))
-
-
-def _bind_fields(records: DataFrame) -> DataFrame:
-    cells = records.withColumn("cells", _cells(F.col("record")))
-    picked = {name: F.get("cells", F.get("positions", index)) for index, name in enumerate(RAW_FIELDS)}
-    fields = [_unquoted(F.col(name)).alias(name) for name in RAW_FIELDS]
-    return evaluate_once(cells, **picked).select("file_id", "file_name", F.col("record_pos").cast("bigint"), *fields)
+def _quote_states(parts: DataFrame) -> DataFrame:
+    """Whether each piece `begins_inside` a quoted field and `ends_inside` one.
 
-
-def _records_of_whole_files(texts: DataFrame) -> DataFrame:
-    split = evaluate_once(texts, records=F.regexp_extract_all("text", F.lit(_RECORD), 0))
-    headed = evaluate_once(split, positions=_field_positions(F.get("records", 0)))
-    records = headed.select("file_id", "file_name", "positions", F.posexplode("records").alias("record_pos", "record"))
-    return records.where(F.col("record_pos") > 0)
-
-
-def _with_opening_state(pieces: DataFrame, in_order: WindowSpec) -> DataFrame:
-    """Chain the quote states of consecutive pieces of text, where 0 is outside quotes and 1 is inside.
-
-    `ends[s]` is the state after a piece that begins in state `s`. This adds `begins[s]`, the state before a piece
-    if the first one begins in `s`. A piece either keeps the state, flips it, or settles it whatever it was.
+    Each piece is tried from outside and from inside, with a closing quote after it. It then keeps the state, flips it,
+    or settles it whatever it was, which one row per piece is enough to chain.
     """
-    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    ends, flips = F.col("ends"), F.col("flips")
-    settled = F.last(F.when(ends[0] == ends[1], ends[0] + flips), ignorenulls=True)
+    text, quote = F.col("text"), F.lit('"')
+    stays_open = [F.element_at(_records(F.concat(F.lit(opening), text, quote)), -1) != quote for opening in ("", '"')]
+    closes = F.when(text.rlike(rf'\A{_IN_QUOTES}"'), text.rlike(rf"\A{_IN_QUOTES}{_CLOSING_QUOTE}"))
+    later = Window.partitionBy("file").orderBy(F.desc("number")).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = pieces.in_file().rowsBetween(Window.unboundedPreceding, -1)
+    from_outside, from_inside = ((F.col("stays_open")[state] & F.col("is_closed")).cast("int") for state in (0, 1))
+    settled = F.last(F.when(from_outside == from_inside, from_outside + F.col("flips")), ignorenulls=True)
     return (
-        pieces.withColumn("flips", F.count_if(ends[0] > ends[1]).over(earlier))
-        .withColumn("settled", settled.over(earlier))
-        .withColumn("begins", F.array(*((F.coalesce("settled", F.lit(state)) + flips) % 2 for state in (0, 1))))
-        .drop("flips", "settled")
-    )
-
-
-def _with_record_positions(lines: DataFrame) -> DataFrame:
-    """The lines that belong to a record, with its `record_pos`, which is 0 for the header.
-
-    Each split counts its records twice, for beginning outside and inside quotes. One row per split then tells
-    which count is right, and how many records came before.
-    """
-    texts = (F.col("text"), F.concat(F.lit('"'), "text"))
-    ends = F.array(*(text.rlike(_ENDS_IN_QUOTES).cast("int") for text in texts))
-    in_split, has_text = Window.partitionBy(*_SPLIT).orderBy("line_id"), ~F.col("text").isin("", "\r")
-    lines = _with_opening_state(lines.withColumns({"line_id": F.monotonically_increasing_id(), "ends": ends}), in_split)
-    counts = (F.count_if(has_text & (F.get("begins", state) == 0)).over(in_split) for state in (0, 1))
-    lines = checkpointed(lines.withColumn("started", F.array(*counts)))
-
-    closing_states = F.transform("begins", lambda state: F.get("ends", state.cast("int")))
-    per_split = (F.max_by(closing_states, "line_id").alias("ends"), F.max("started").alias("all"))
-    splits = lines.groupBy(*_SPLIT).agg(*per_split)
-    in_file, state = Window.partitionBy("file_name").orderBy("split_start"), F.col("state")
-    earlier_records = F.sum(F.get("all", state)).over(in_file) - F.get("all", state)
-    carries = (
-        _with_opening_state(splits, in_file)
-        .withColumn("state", F.get("begins", 0).cast("int"))
-        .select(*_SPLIT, state, earlier_records.alias("earlier_records"))
-    )
-    placed = lines.join(carries, _SPLIT).where(has_text | (F.get("begins", state) == 1))
-    return placed.withColumn("record_pos", F.col("earlier_records") + F.get("started", state) - 1)
-
-
-def _records_of_lines(lines: DataFrame) -> DataFrame:
-    in_order = F.sort_array(F.collect_list(F.struct("split_start", "line_id", "text")))["text"]
-    record = F.array_join(in_order, "\n").alias("record")
-    records = checkpointed(_with_record_positions(lines).groupBy("file_name", "record_pos").agg(record))
-    is_header = F.col("record_pos") == 0
-    headers = records.where(is_header).select("file_name", _field_positions(F.col("record")).alias("positions"))
-    return salted_join(records.where(~is_header), headers, ["file_name"], ["record_pos"]).select("*", file_id())
-
-
-def read_csv_text(reader: DataFrameReader | DataStreamReader, path: str, whole: bool, large_bytes: int) -> DataFrame:
-    """The ordinary files under a path, a row each, or else the large ones, a row per line. Others stay unopened."""
-    texts = reader.schema("value string").text(path, wholetext=whole, lineSep="\n")
-    size = F.col("_metadata.file_size")
-    return texts.where(size <= large_bytes if whole else size > large_bytes).select(
-        F.col("_metadata.file_name").alias("file_name"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.lit(whole).alias("whole"),
-        F.col("value").alias("text"),
+        parts.select(*PIECE, F.array(*stays_open).alias("stays_open"), closes.alias("closes"))
+        .withColumn("is_closed", F.last("closes", ignorenulls=True).over(later).eqNullSafe(True))
+        .withColumn("flips", F.count_if(from_outside > from_inside).over(earlier))
+        .withColumn("begins_inside", (F.zeroifnull(settled.over(earlier)) + F.col("flips")) % 2 == 1)
+        .withColumn("ends_inside", F.lead("begins_inside", default=False).over(pieces.in_file()))
+        .select(*PIECE, "begins_inside", "ends_inside")
     )
 
 
-def parse_csv_text(whole_files: DataFrame, lines: DataFrame) -> DataFrame:
-    """The records in the two results of `read_csv_text`. `lines` must still be in the order it was read in."""
-    records = _bind_fields(_records_of_whole_files(packed(whole_files).select("*", file_id())))
-    return records if lines.isEmpty() else records.unionByName(_bind_fields(_records_of_lines(lines)))
+def _split(parts: DataFrame) -> DataFrame:
+    """Add the `records` of each piece, the first of them as `header`, and whether it `opens_blank`."""
+    split = evaluate_once(parts, records=_records(F.col("text")))
+    return split.withColumns({"header": F.get("records", 0), "opens_blank": F.left("text", F.lit(2)).rlike(r"\A\r?\n")})
 
 
-def read_csv_files(spark: SparkSession, path: str, large_bytes: int = LARGE_FILE_BYTES) -> DataFrame:
-    """The records of a UTF-8 CSV file or a folder of them: `file_id`, `file_name`, `record_pos` and the raw fields.
-
-    Fields bind by exact header name and stay text. One that is empty, or that the header or a short record
-    lacks, is null. Unknown columns, surplus fields and empty lines are dropped.
-    """
-    whole_files = read_csv_text(spark.read, path, whole=True, large_bytes=large_bytes)
-    return parse_csv_text(whole_files, read_csv_text(spark.read, path, whole=False, large_bytes=large_bytes))
-
-
-def read_csv_archive(archive: DataFrame, large_bytes: int = LARGE_FILE_BYTES) -> DataFrame:
-    """Like `read_csv_files`, for files that are kept as the rows of a table (`schemas.ARCHIVED_FILE`)."""
-    texts, is_large = archive.withColumnRenamed("content", "text"), F.octet_length("text") > large_bytes
-    ordinary, large = (_records_of_whole_files(texts.where(size)) for size in (~is_large, is_large))
-    return _bind_fields(ordinary.union(evened_out(large)))
+def _split_large_files(fragments: DataFrame) -> DataFrame:
+    parts = pieces.gathered(fragments, LINE_END)
+    continued = F.concat_ws("", F.lit('"'), "text", F.when(F.col("ends_inside"), '"'))
+    cut = F.when(F.col("begins_inside"), F.length(F.regexp_extract(continued, _RECORD, 0)) - 1).otherwise(0)
+    split = _split(pieces.realigned(parts.join(stored(_quote_states(parts), "quote-states"), PIECE), cut))
+    carries = split.select(*PIECE, "header", "opens_blank", F.size("records").alias("count")).select(
+        *PIECE,
+        F.first("header", ignorenulls=True).over(pieces.in_file()).alias("header"),
+        F.first("opens_blank").over(pieces.in_file()).alias("opens_blank"),
+        pieces.before_in_file(F.col("count")).alias("earlier_records"),
+    )
+    return split.drop("header", "opens_blank").join(stored(carries, "record-counts"), PIECE)
+
+
+@dataclass(frozen=True)
+class CsvFiles:
+    """Some CSV files: all of them in a `listing`, and their pieces `split` into records."""
+
+    listing: DataFrame
+    split: DataFrame
+
+    @classmethod
+    def at(cls, spark: SparkSession, path: str, large_bytes: int = LARGE_FILE_BYTES) -> "CsvFiles":
+        """A UTF-8 file, a folder of them, or a glob. `large_bytes` changes how work is shared, never a result."""
+        texts = pieces.read_texts(spark.read, path, LINE_END, large_bytes)
+        return cls.of_texts(texts, listed_files(texts.ordinary))
+
+    @classmethod
+    def in_archive(cls, archive: DataFrame, large_bytes: int = LARGE_FILE_BYTES) -> "CsvFiles":
+        """Files that are kept as the rows of a table (`schemas.ARCHIVED_FILE`)."""
+        return cls.of_texts(pieces.archived_texts(archive, LINE_END, large_bytes))
+
+    @classmethod
+    def of_texts(cls, texts: FileTexts, listing: DataFrame | None = None) -> "CsvFiles":
+        """Files that are already read. A scan skips those of no bytes, so only a `listing` can tell of them."""
+        columns = ("file", "text", "records", "header", "opens_blank", "earlier_records")
+        split = _split(packed(texts.ordinary)).withColumn("earlier_records", F.lit(0).cast("bigint")).select(*columns)
+        if not texts.fragments.isEmpty():
+            split = split.union(_split_large_files(texts.fragments).select(*columns))
+        return cls(split.select("file").limit(0) if listing is None else listing, split)
+
+    def records(self, skip_byte_order_mark: bool = True) -> DataFrame:
+        """Every record after a header: `folder`, `file_id`, `file_name`, `record_pos` and the raw fields.
+
+        Fields bind by exact header name and stay text. One that is empty, or that the header or a short record
+        lacks, is null. Unknown columns, surplus fields and empty lines are dropped.
+        """
+        header = F.ltrim("header", F.lit(BYTE_ORDER_MARK)) if skip_byte_order_mark else F.col("header")
+        names = F.transform(_cells(header), _unquoted)
+        positions = F.transform(F.lit(list(RAW_FIELDS)), lambda field: (F.array_position(names, field) - 1).cast("int"))
+        records = (
+            evaluate_once(self.split.drop("text"), positions=positions)
+            .select("file", "positions", "earlier_records", F.posexplode("records").alias("index", "record"))
+            .withColumns({"record_pos": F.col("earlier_records") + F.col("index"), "cells": _cells(F.col("record"))})
+            .where(F.col("record_pos") > 0)
+        )
+        picked = {name: F.get("cells", F.get("positions", index)) for index, name in enumerate(RAW_FIELDS)}
+        fields = [_unquoted(F.col(name)).alias(name) for name in RAW_FIELDS]
+        return evaluate_once(records, **picked).select("file.*", "record_pos", *fields)
+
+    def drift(self) -> DataFrame:
+        """The files whose header lacks, adds, repeats or reorders fields, or whose quoting is broken.
+
+        Names compare exactly, so a byte order mark counts. An empty file, an empty first line and a misquoted header
+        have no names. `records` is null where broken quoting makes it a guess.
+        """
+        has_names = ~F.col("opens_blank") & F.col("header").rlike(_SOUNDLY_QUOTED)
+        findings = self.split.select(
+            "file",
+            F.when(has_names, F.col("header")).alias("header"),
+            F.col("text").rlike(_SOUNDLY_QUOTED).alias("is_sound"),
+            F.size("records").alias("lines"),
+        )
+        written = F.transform(_cells(F.max("header")), lambda cell: F.coalesce(_unquoted(cell), F.lit("")))
+        files = findings.unionByName(self.listing, allowMissingColumns=True).groupBy("file").agg(
+            F.coalesce(written, F.array()).alias("names"),
+            F.bool_and("is_sound").eqNullSafe(False).alias("broken_quoting"),
+            F.greatest(F.sum("lines") - 1, F.lit(0)).alias("records"),
+        )
+        fields, names = F.lit(list(RAW_FIELDS)), F.col("names")
+        repeated = F.array_intersect(names, F.filter(names, lambda name, index: F.array_position(names, name) <= index))
+        report = files.select(
+            "file.*",
+            F.array_except(fields, names).alias("missing_fields"),
+            F.array_except(names, fields).alias("unknown_names"),
+            repeated.alias("repeated_names"),
+            (F.array_intersect(names, fields) != F.array_intersect(fields, names)).alias("reordered"),
+            (F.size(F.array_except(F.lit(list(REJECTION_REASONS)), names)) > 0).alias("lacks_required"),
+            "broken_quoting",
+            F.when(~F.col("broken_quoting"), F.col("records")).alias("records"),
+        )
+        odd_names = F.concat("missing_fields", "unknown_names", "repeated_names")
+        return report.where((F.size(odd_names) > 0) | F.col("reordered") | F.col("broken_quoting"))

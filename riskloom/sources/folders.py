@@ -1,7 +1,7 @@
 """Drop folders: how their files are told apart, and how archived files are put back into one.
 
-Files arrive in the order of the number that their name starts with, if any, and then of their name, which
-must be unique within a source.
+A file is known by its whole path. Files arrive in the order of their folder, then of the number that their name
+starts with, if any, and then of their name.
 """
 
 import re
@@ -16,12 +16,25 @@ from pyspark.sql import functions as F
 from riskloom.session import shuffle_width
 from riskloom.storage import files
 
+FILE_COLUMNS = ("folder", "file_id", "file_name")
 _TASKS_PER_PARTITION = 4
 
 
-def file_id() -> Column:
-    """The delivery number that `file_name` starts with, or null."""
-    return F.regexp_substr("file_name", F.lit("^-?[0-9]+")).try_cast("bigint").alias("file_id")
+def file_at(path: Column) -> Column:
+    """A sortable struct of a file's `folder`, the number that its name starts with (`file_id`), and its `file_name`."""
+    decoded = F.url_decode(F.replace(F.regexp_replace(path, ":///", ":/"), F.lit("+"), F.lit("%2B")))
+    name = F.substring_index(decoded, "/", -1)
+    return F.struct(
+        F.left(decoded, F.length(decoded) - F.length(name) - 1).alias("folder"),
+        F.regexp_substr(name, F.lit("^-?[0-9]+")).try_cast("bigint").alias("file_id"),
+        name.alias("file_name"),
+    )
+
+
+def listed_files(scan: DataFrame) -> DataFrame:
+    """Every `file` that Spark has listed for a scan, also the empty ones, which it never opens."""
+    paths = scan.sparkSession.createDataFrame(pa.table({"path": pa.array(scan.inputFiles(), pa.string())}))
+    return paths.select(file_at(F.col("path")).alias("file"))
 
 
 def packed(whole_files: DataFrame) -> DataFrame:
@@ -53,6 +66,8 @@ def restore_files(archive: DataFrame, folder: str, extension: str) -> str:
                 draft = f"{root}/_draft-{uuid4().hex}"
                 with file_system.open_output_stream(draft) as stream:
                     stream.write(content.as_buffer())
+                if "/" in name.as_py():
+                    file_system.create_dir(f"{root}/{name}".rpartition("/")[0])
                 file_system.move(draft, f"{root}/{name}.{extension}")
             yield batch.select(["file_id"])
 
@@ -60,3 +75,18 @@ def restore_files(archive: DataFrame, folder: str, extension: str) -> str:
     contents = archive.select(F.col("file_id").cast("string"), "content")
     contents.mapInArrow(write_files, "file_id string").write.format("noop").mode("append").save()
     return folder
+
+
+def copy_files(copies: DataFrame) -> None:
+    """Copy each file from `origin` to `target`, byte for byte and as a stream, on the executors."""
+
+    def copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for wanted in batch.to_pylist():
+                (reader, origin), (writer, target) = open_folder(wanted["origin"]), open_folder(wanted["target"])
+                writer.create_dir(target.rpartition("/")[0])
+                fs.copy_files(origin, target, reader, writer)
+            yield batch
+
+    paths = copies.select("origin", "target")
+    paths.mapInArrow(copy, paths.schema).write.format("noop").mode("append").save()

@@ -1,47 +1,142 @@
 """Event JSON files as raw text records.
 
-A file holds either one array, which a single task must parse, or one item per line, which many tasks can share.
-Items are read as variants, because Spark's JSON reader gives up on a whole array at the first item that is no
-object. Strings are decoded, numbers and booleans become their JSON text, and null or absent keys give null.
+A file holds one array, or one item per line; a large one of either kind is shared among tasks. Items are read as
+variants, because Spark's JSON reader gives up on a whole array at the first item that is no object.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from riskloom.functions.documents import content_of, is_sound, parse_document, tolerate_repeated_keys
+from riskloom.functions.documents import (
+    AS_RAW_RECORD,
+    ItemReading,
+    content_of,
+    parse_document,
+    tolerating_repeated_keys,
+)
 from riskloom.functions.text import non_blank
 from riskloom.operators.columns import evaluate_once
 from riskloom.operators.ranking import running_total
-from riskloom.schemas import RAW_RECORD
-from riskloom.sources.folders import file_id, packed
+from riskloom.sources import pieces
+from riskloom.sources.folders import file_at, listed_files, packed
+from riskloom.sources.pieces import LARGE_FILE_BYTES, PIECE
+from riskloom.storage.workspace import stored
 
-_RECORD = f"struct<{RAW_RECORD}>"
+_OBJECT_END = "}"
 
 
-def _documents(spark: SparkSession, path: str) -> DataFrame:
-    tolerate_repeated_keys(spark)
-    texts = spark.read.schema("value string").text(path, wholetext=True).select("_metadata.file_name", "value")
-    return evaluate_once(packed(texts), file_id=file_id(), document=parse_document(F.col("value"), "array<variant>"))
+class JsonScan(NamedTuple):
+    """The records of some array files, and the files that gave none, with their `problem`."""
 
+    records: DataFrame
+    unreadable: DataFrame
 
-def read_json_files(spark: SparkSession, path: str) -> DataFrame:
-    """The objects in files that each hold one array: `file_id`, `file_name`, `record_pos` and the raw fields.
 
-    `record_pos` also counts the items that are skipped for being no object. An unreadable file gives no rows.
-    """
-    items = F.posexplode(content_of(F.col("document"))).alias("index", "item")
-    record = F.try_variant_get("item", "$", _RECORD)
-    records = evaluate_once(_documents(spark, path).select("file_id", "file_name", items), record=record)
-    record_pos = (F.col("index").cast("bigint") + 1).alias("record_pos")
-    return records.where(F.isnotnull("record")).select("file_id", "file_name", record_pos, "record.*")
+def _is_no_array(text: Column) -> Column:
+    return text.rlike(r"\A\s*+[^\[]")
+
+
+def _items(texts: DataFrame, text: Column, reading: ItemReading) -> DataFrame:
+    """Add the `items` of an array text, or null if it is none."""
+    parsed = evaluate_once(texts, document=parse_document(reading.prepare_text(text), "array<variant>"))
+    return parsed.withColumn("items", F.transform(content_of(F.col("document")), reading.read))
+
+
+def _marks(text: Column) -> Column:
+    """Only the brackets and the unescaped quotes of a text."""
+    return F.regexp_replace(text, r'(?s)\\.|[^\\"\[\]{}]++', "")
+
+
+def _quotes(marks: Column) -> Column:
+    return F.regexp_count(marks, F.lit('"'))
+
+
+def _descent(marks: Column, in_string: Column) -> Column:
+    """How many more brackets open than close outside strings. `in_string` is 1 if the marks begin in one, else 0."""
+    brackets = F.regexp_replace(F.concat(F.repeat(F.lit('"'), in_string), marks), '"[^"]*+"?', "")
+    return 2 * F.length(F.translate(brackets, "]}", "")) - F.length(brackets)
+
+
+def _opening_states(parts: DataFrame) -> DataFrame:
+    """The `depth` at which each piece begins and whether `in_string`, and whether its file can be an array at all."""
+    marks, file = F.col("marks"), Window.partitionBy("file")
+    facts = evaluate_once(parts, marks=_marks(F.col("text"))).select(
+        *PIECE,
+        ((F.col("number") == 0) & _is_no_array(F.col("text"))).alias("no_array"),
+        _quotes(marks).alias("quotes"),
+        F.array(*(_descent(marks, F.lit(state)) for state in (0, 1))).alias("descents"),
+    )
+    descent = F.get("descents", "in_string")
+    is_balanced = (F.sum("quotes").over(file) % 2 == 0) & (F.sum(descent).over(file) == 0)
+    return facts.withColumn("in_string", (pieces.before_in_file(F.col("quotes")) % 2).cast("int")).withColumns(
+        {"depth": pieces.before_in_file(descent), "may_be_array": is_balanced & ~F.bool_or("no_array").over(file)}
+    )
+
+
+def _rest_of_item() -> Column:
+    """How many characters a piece takes to get back to the level of the array's items."""
+
+    def step(state: Column, fragment: Column) -> Column:
+        marks, in_string = _marks(fragment), state["in_string"]
+        moved = F.struct(
+            (state["length"] + F.length(fragment)).alias("length"),
+            ((in_string + _quotes(marks)) % 2).alias("in_string"),
+            (state["depth"] + _descent(marks, in_string)).alias("depth"),
+        )
+        return F.when((in_string == 0) & (state["depth"] == 1), state).otherwise(moved)
 
+    start = F.struct(F.lit(0).alias("length"), "in_string", "depth")
+    return F.when(F.col("number") > 0, F.aggregate(F.split("text", r"(?<=\})"), start, step)["length"]).otherwise(0)
+
+
+def _parse_large_files(fragments: DataFrame, reading: ItemReading) -> DataFrame:
+    """Each piece is completed to an array of its own. All of these are sound exactly when the file is."""
+    parts = pieces.gathered(fragments, _OBJECT_END)
+    states = stored(_opening_states(parts), "json-states")
+    parts = pieces.realigned(parts.join(states.where("may_be_array"), PIECE), _rest_of_item())
+    continues = F.col("number") > 0
+    completed = F.concat_ws("", F.when(continues, "[0"), "text", F.when(~F.col("is_last"), "]"))
+    own_items = F.filter("items", lambda _, index: (index > 0) | ~continues).alias("items")
+    parsed = stored(_items(parts, completed, reading).select(*PIECE, own_items), "json-pieces")
+    carries = parsed.select(*PIECE, F.array_size("items").alias("count")).select(
+        *PIECE,
+        pieces.before_in_file(F.col("count")).alias("earlier_items"),
+        F.bool_and(F.isnotnull("count")).over(Window.partitionBy("file")).alias("is_sound"),
+    )
+    carries = stored(carries.where("is_sound"), "item-counts")
+    sound = parsed.join(carries, PIECE).select("file", "items", "earlier_items")
+    return sound.unionByName(states.where("no_array").select("file", "no_array"), allowMissingColumns=True)
 
-def unreadable_json_files(spark: SparkSession, path: str) -> DataFrame:
-    """The non-empty files that `read_json_files` skips, with their `problem`: `malformed` or `not_array`."""
-    is_other_json = is_sound(parse_document(F.col("value"), "variant"))
-    problem = F.when(is_other_json, "not_array").otherwise("malformed").alias("problem")
-    skipped = _documents(spark, path).where(content_of(F.col("document")).isNull())
-    return skipped.select("file_id", "file_name", problem)
+
+def read_json_files(
+    spark: SparkSession, path: str, large_bytes: int = LARGE_FILE_BYTES, reading: ItemReading = AS_RAW_RECORD
+) -> JsonScan:
+    """The objects in files that each hold one array, with their `folder`, `file_id`, `file_name` and `record_pos`.
+
+    `record_pos` also counts the items that are skipped for being no object. An unreadable file gives no rows. It is
+    `not_array` if it begins with anything but a bracket, and otherwise, also if it is empty, `malformed`.
+    `large_bytes` changes how work is shared, never a result.
+    """
+    texts, text = pieces.read_texts(spark.read, path, _OBJECT_END, large_bytes), F.col("text")
+    with tolerating_repeated_keys(spark):
+        parsed = _items(packed(texts.ordinary), text, reading).withColumn("no_array", _is_no_array(text))
+        parsed = stored(parsed.select("file", "items", "no_array"), "json-files")
+        parsed = parsed.withColumn("earlier_items", F.lit(0).cast("bigint"))
+        if not texts.fragments.isEmpty():
+            parsed = parsed.unionByName(_parse_large_files(texts.fragments, reading))
+
+    items = parsed.select("file", "earlier_items", F.posexplode("items").alias("index", "record"))
+    record_pos = (F.col("earlier_items") + F.col("index") + 1).alias("record_pos")
+    files = parsed.unionByName(listed_files(texts.ordinary), allowMissingColumns=True).groupBy("file").agg(
+        F.count("items").alias("sound_pieces"),
+        F.when(F.bool_or("no_array"), "not_array").otherwise("malformed").alias("problem"),
+    )
+    return JsonScan(
+        items.where(F.isnotnull("record")).select("file.*", record_pos, "record.*"),
+        files.where(F.col("sound_pieces") == 0).select("file.*", "problem"),
+    )
 
 
 def read_json_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -49,11 +144,13 @@ def read_json_lines(spark: SparkSession, path: str) -> DataFrame:
 
     Blank lines are skipped. Any other line that is no object gives a record of nulls, for validation to reject.
     """
-    tolerate_repeated_keys(spark)
     lines = spark.read.schema("value string").text(path, lineSep="\n").select(
-        "_metadata.file_name", "_metadata.file_block_start", F.monotonically_increasing_id().alias("line_id"), "value"
+        "_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id().alias("line_id"), "value"
     )
-    lines = running_total(lines, ["file_name"], ["file_block_start", "line_id"], F.lit(1), "record_pos")
-    parsed = evaluate_once(lines.where(non_blank("value").isNotNull()), line=parse_document(F.col("value"), "variant"))
-    records = evaluate_once(parsed, record=F.try_variant_get(content_of(F.col("line")), "$", _RECORD))
-    return records.select(file_id(), "file_name", "record_pos", "record.*")
+    parsed = evaluate_once(lines, line=parse_document(AS_RAW_RECORD.prepare_text(F.col("value")), "variant"))
+    record, is_blank = AS_RAW_RECORD.read(content_of(F.col("line"))), non_blank("value").isNull()
+    parsed = parsed.withColumns({"record": record, "is_blank": is_blank}).drop("value", "line")
+    with tolerating_repeated_keys(spark):
+        numbered = running_total(parsed, ["file_path"], ["file_block_start", "line_id"], F.lit(1), "record_pos")
+    records = numbered.where("NOT is_blank").withColumn("file", file_at(F.col("file_path")))
+    return records.select("file.*", "record_pos", "record.*")

@@ -19,9 +19,10 @@ from pyspark.sql import functions as F
 from riskloom.rules import DEFAULT_PAGE_SIZE, PAGE_ATTEMPTS, PAGE_TIMEOUT_SECONDS
 from riskloom.schemas import API_ANSWER
 from riskloom.session import shuffle_width
-from riskloom.sources.api_log import page_outcomes
+from riskloom.sources import api_log
 from riskloom.storage.batches import AppendTable
-from riskloom.storage.workspace import checkpointed
+from riskloom.storage.exports import export_report
+from riskloom.storage.workspace import checkpointed, new_folder
 
 PAGE_PATH = "/api/v1/events?page={page}&page_size={page_size}"
 
@@ -48,7 +49,7 @@ class FeedClient:
     """How pages are requested.
 
     `connections` limits the requests in flight; by default there is one per partition. With `skip_failures`, a feed
-    is followed past a failed page for as long as its other pages announce more.
+    is followed past failed pages, and given up only once `failures_in_a_row` have failed.
     """
 
     page_size: int = DEFAULT_PAGE_SIZE
@@ -56,8 +57,18 @@ class FeedClient:
     attempts: int = PAGE_ATTEMPTS
     connections: int | None = None
     skip_failures: bool = False
+    failures_in_a_row: int = 3
     transport: Transport = http_get
 
+    def __post_init__(self) -> None:
+        if self.failures_in_a_row < 1:
+            raise ValueError(f"failures_in_a_row must be at least 1, not {self.failures_in_a_row}")
+
+    @property
+    def patience(self) -> int:
+        """How many failed pages in a row end a feed."""
+        return self.failures_in_a_row if self.skip_failures else 1
+
     def request_pages(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Inside a task: try each `page` of a `base_url` until it is answered, giving a log row per attempt."""
         schema = pa.schema(
@@ -78,20 +89,29 @@ def feeds_at(spark: SparkSession, base_urls: list[str]) -> DataFrame:
     return spark.createDataFrame(list(enumerate(base_urls, start=1)), "feed_id bigint, base_url string")
 
 
-def _next_ranges(answers: DataFrame, client: FeedClient) -> DataFrame:
-    """The pages to ask for after a wave of answers, for the feeds that go on.
+def _next_ranges(outcomes: DataFrame, patience: int) -> DataFrame:
+    """The pages to ask for after a wave, for the feeds that go on, with the `open_failures` that their wave ended on.
 
     `total_pages` only sizes the wave. Without it, or beyond it, the pages read so far are doubled.
     """
-    can_end_feed = (F.col("outcome") == "ok") | (not client.skip_failures)
-    progress = page_outcomes(answers, client.attempts).groupBy("feed_id").agg(
-        F.bool_and(F.when(can_end_feed, F.col("has_more"))).alias("goes_on"),
-        F.max("page").cast("bigint").alias("reached"),
+    page, is_ok = F.col("page"), F.col("outcome") == "ok"
+    progress = api_log.with_outages(outcomes, patience).groupBy("feed_id").agg(
+        F.count("stop_reason").alias("stops"),
+        F.max(page).cast("bigint").alias("reached"),
         F.max("declared_pages").alias("declared"),
+        F.coalesce(F.max(page) - F.max(F.when(is_ok, page)), F.count("*")).alias("open_failures"),
     )
     reached, declared = F.col("reached"), F.col("declared")
     last_page = F.when(declared > reached, F.least(declared, reached * MAX_GROWTH)).otherwise(reached * 2)
-    return progress.where("goes_on").select("feed_id", (reached + 1).alias("first_page"), last_page.alias("last_page"))
+    bounds = ((reached + 1).alias("first_page"), last_page.alias("last_page"))
+    return progress.where(F.col("stops") == 0).select("feed_id", *bounds, "open_failures")
+
+
+def _earlier_failures(ranges: DataFrame) -> DataFrame:
+    """The failed pages just before each range, which further failures would add to."""
+    first = F.col("first_page")
+    pages = F.explode(F.sequence(first - F.col("open_failures"), first - 1).cast("array<int>")).alias("page")
+    return ranges.where(F.col("open_failures") > 0).select("feed_id", pages, F.lit("unreachable").alias("outcome"))
 
 
 def _pages_in(ranges: DataFrame, connections: int) -> DataFrame:
@@ -108,15 +128,27 @@ def fetch_feeds(feeds: DataFrame, log_folder: str, client: FeedClient = FeedClie
     """Fetch feeds, given as `feed_id` and `base_url`, and return the log of all attempts.
 
     Page 1 of every feed comes first. Further pages are fetched in parallel waves, each larger than the last, until
-    every feed has ended or failed. Calling again with the same `log_folder` resumes after the last stored wave.
+    every feed has ended or is given up. Calling again with the same `log_folder` resumes after the last stored wave.
     """
     spark = feeds.sparkSession
     log = AppendTable(spark, log_folder)
     connections = client.connections or shuffle_width(spark)
-    ranges = feeds.withColumns({"first_page": F.lit(1), "last_page": F.lit(1)})
+    ranges = feeds.withColumns({"first_page": F.lit(1), "last_page": F.lit(1), "open_failures": F.lit(0)})
     for wave in count():
         answers = log.append(wave, _pages_in(ranges, connections).mapInArrow(client.request_pages, API_ANSWER))
-        ranges = checkpointed(_next_ranges(answers, client).join(feeds, "feed_id"))
+        outcomes = api_log.page_outcomes(api_log.parse_answers(answers, client.attempts), client.attempts)
+        outcomes = outcomes.unionByName(_earlier_failures(ranges), allowMissingColumns=True)
+        ranges = checkpointed(_next_ranges(outcomes, client.patience).join(feeds, "feed_id"))
         if ranges.isEmpty():
             break
     return log.read()
+
+
+def pull_feeds(feeds: DataFrame, output: str, client: FeedClient = FeedClient(skip_failures=True)) -> DataFrame:
+    """Fetch feeds into `records`, `skipped_pages` and `feeds` under `output`. Returns the last: how each feed went."""
+    log = fetch_feeds(feeds, new_folder(feeds.sparkSession, "feed-log"), client)
+    scan = api_log.read_feeds_until_outage(log, client.patience, client.attempts)
+    export_report(scan.records, output, "records")
+    skipped = scan.pages.where(F.col("outcome") != "ok")
+    export_report(skipped.select(*api_log.PAGE_KEY, "outcome"), output, "skipped_pages")
+    return export_report(api_log.outage_summary(scan.pages), output, "feeds")

@@ -3,23 +3,15 @@
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from riskloom.operators.columns import few_distinct_values
 from riskloom.operators.deduplication import first_arrivals
 from riskloom.operators.validation import check_records, valid_events
 from riskloom.rules import Aliases, CleaningRules, load_aliases
-from riskloom.schemas import TABLE_KEYS, TABLES
+from riskloom.schemas import TABLES
 from riskloom.sources.folders import restore_files
-from riskloom.storage import files
 from riskloom.storage.workspace import new_folder
 
-# A table between these sizes is worth sharing among cores, yet may have too few row groups to be read that way.
-_WORTH_SPREADING_BYTES = 3 << 20
-_SURELY_SPLIT_BYTES = 256 << 20
-# Spark reads no smaller part of a file than this.
-_SMALLEST_SPLIT_BYTES = 4 << 20
-
 
 class DataFolder:
     """A folder holding `<name>.parquet` for the tables of `riskloom.schemas.TABLES`."""
@@ -30,16 +22,7 @@ class DataFolder:
 
     def table(self, name: str) -> DataFrame:
         """A table, read with its declared schema."""
-        return self.spark.read.schema(TABLES[name]).parquet(self._location(name))
-
-    def spread_table(self, name: str) -> DataFrame:
-        """A table for heavy work per row. A small one whose scan would leave most cores idle is dealt out to all."""
-        table, cores = self.table(name), self.spark.sparkContext.defaultParallelism
-        size = files.size_in_bytes(self.spark, self._location(name))
-        if not _WORTH_SPREADING_BYTES < size < _SURELY_SPLIT_BYTES:
-            return table
-        busy_tasks = table.select(F.spark_partition_id()).distinct().count() if size > _SMALLEST_SPLIT_BYTES else 1
-        return table.repartition(cores, *TABLE_KEYS[name]) if 2 * busy_tasks < cores else table
+        return self.spark.read.schema(TABLES[name]).parquet(f"{self.path}/{name}.parquet")
 
     def restored_files(self, extension: str) -> str:
         """A new drop folder holding the files archived in `csv_files` or `json_files`."""
@@ -60,7 +43,7 @@ class DataFolder:
 
     def checked_events(self) -> DataFrame:
         """All of `raw_events`, cleaned and diagnosed."""
-        return check_records(self.spread_table("raw_events"), self.rules)
+        return check_records(self.table("raw_events"), self.rules)
 
     def valid_events(self) -> DataFrame:
         """The valid records of `raw_events`, copies included."""
@@ -69,6 +52,3 @@ class DataFolder:
     def unique_events(self) -> DataFrame:
         """The first valid record of each event in `raw_events`."""
         return first_arrivals(self.valid_events())
-
-    def _location(self, name: str) -> str:
-        return f"{self.path}/{name}.parquet"

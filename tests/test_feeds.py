@@ -10,7 +10,7 @@ import pytest
 from riskloom.schemas import API_ANSWER
 from riskloom.sources import live_api
 from riskloom.sources.api_log import read_feeds, read_feeds_past_failures
-from riskloom.sources.live_api import FeedClient, feeds_at, fetch_feeds
+from riskloom.sources.live_api import FeedClient, feeds_at, fetch_feeds, pull_feeds
 from tests.support import column, frame, tuples
 
 
@@ -27,6 +27,11 @@ def test_a_failed_page_ends_its_feed_and_is_reported(spark):
     assert reported == [(1, 1, "ok", 2), (1, 2, "malformed", 1), (2, 1, "unreachable", 3)]
 
 
+def test_a_body_cannot_pass_as_sound_by_closing_more_than_it_opened(spark):
+    scan = read_feeds(frame(spark, [(1, 1, 1, 200, '{"results":[{}]}], "x": [1')], API_ANSWER))
+    assert (column(scan.pages, "outcome"), scan.records.count()) == (["malformed"], 0)
+
+
 def test_skipped_pages_are_reported_as_ranges(spark):
     last = 2**31 - 1
     rows = [(1, number, 1, 200, body) for number, body in {2: page(2), 3: "[]", 5: page(5), last: page(last)}.items()]
@@ -49,7 +54,10 @@ def made_up_feeds():
             return None, None
         if parts.netloc == "garbled" and number == 3:
             return 200, '{"results": ['
-        announced = {"boastful": 10**15, "modest": 2, "silent": None}.get(parts.netloc, 20)
+        manner, *failing_pages = parts.netloc.split("-")
+        if str(number) in failing_pages:
+            return 503, None
+        announced = {"boastful": 10**15, "modest": 2, "silent": None}.get(manner, 20)
         return 200, json.dumps({"total_pages": announced, "has_more": number < 20, "results": [{"event_id": number}]})
 
     return answer
@@ -75,6 +83,18 @@ def test_the_live_client_can_follow_a_feed_past_a_failed_page(spark, tmp_path):
     assert sorted(column(read_feeds_past_failures(log).records, "page")) == [1, 2, *range(4, 21)]
 
 
+def test_a_feed_is_given_up_only_after_failures_in_a_row(spark, tmp_path):
+    outcomes = {(1,): 19, (2,): 19, (3,): 19, (1, 2, 4, 5): 16, (2, 3, 4): 1, (10, 11, 12): 9}
+    cases = [(manner, failing) for manner in ("sound", "silent") for failing in outcomes]
+    feeds = feeds_at(spark, [f"test://{manner}-{'-'.join(map(str, failing))}" for manner, failing in cases])
+    report = pull_feeds(feeds, str(tmp_path), FeedClient(connections=2, skip_failures=True, transport=made_up_feeds()))
+    assert tuples(report) == [
+        (feed_id, outcomes[failing], failing, outcomes[failing], "gave_up" if len(failing) == 3 else "end")
+        for feed_id, (_, failing) in enumerate(cases, start=1)
+    ]
+    assert spark.read.parquet(f"{tmp_path}/records").count() == 2 * sum(outcomes.values())
+
+
 @pytest.mark.parametrize(
     ("failure", "status"),
     [(HTTPError("url", 503, "busy", {}, io.BytesIO()), 503), (URLError("refused"), None), (TimeoutError(), None)],

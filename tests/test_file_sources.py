@@ -9,9 +9,10 @@ import pytest
 
 from riskloom.schemas import ARCHIVED_FILE, RAW_FIELDS
 from riskloom.sources.arrivals import channel_counts, combine_channels, with_arrival_rank
-from riskloom.sources.csv_files import LARGE_FILE_BYTES, read_csv_archive, read_csv_files
+from riskloom.sources.csv_files import CsvFiles
 from riskloom.sources.folders import restore_files
-from riskloom.sources.json_files import read_json_files, read_json_lines, unreadable_json_files
+from riskloom.sources.json_files import read_json_files, read_json_lines
+from riskloom.sources.pieces import LARGE_FILE_BYTES
 from tests.support import assert_same_rows, column, frame, tuples
 
 either_way = pytest.mark.parametrize("large_bytes", [LARGE_FILE_BYTES, 0], ids=["whole", "split"])
@@ -23,6 +24,10 @@ def write_files(folder, extension, *contents):
     return str(folder)
 
 
+def read_csv_files(spark, path, large_bytes=LARGE_FILE_BYTES):
+    return CsvFiles.at(spark, path, large_bytes).records()
+
+
 @pytest.mark.parametrize("large_bytes", [LARGE_FILE_BYTES, 1500], ids=["whole", "mixed"])
 def test_whatever_a_csv_writer_wrote_is_read_back(spark, configure, tmp_path, large_bytes):
     configure("spark.sql.files.maxPartitionBytes", "700")
@@ -40,9 +45,9 @@ def test_whatever_a_csv_writer_wrote_is_read_back(spark, configure, tmp_path, la
             expected.append((file_id, position, *(named.get(name) or None for name in RAW_FIELDS)))
         contents.append(text.getvalue())
     records = read_csv_files(spark, write_files(tmp_path, "csv", *contents), large_bytes)
-    assert_same_rows(records.drop("file_name"), expected)
+    assert_same_rows(records.drop("folder", "file_name"), expected)
     archive = frame(spark, [(file_id, "same.csv", text) for file_id, text in enumerate(contents, 1)], ARCHIVED_FILE)
-    assert_same_rows(read_csv_archive(archive, large_bytes).drop("file_name"), expected)
+    assert_same_rows(CsvFiles.in_archive(archive, large_bytes).records().drop("folder", "file_name"), expected)
 
 
 @either_way
@@ -65,19 +70,81 @@ def test_a_quote_inside_an_unquoted_field_is_an_ordinary_character(spark, tmp_pa
     assert tuples(records, "record_pos", "source", "country") == [(1, 'a 5" disk', 'x\n",y'), (2, "next", "z")]
 
 
+@either_way
+def test_a_quote_that_never_closes_costs_no_record(spark, configure, tmp_path, large_bytes):
+    configure("spark.sql.files.maxPartitionBytes", "700")
+    lines = [f"line {number}" for number in range(400)]
+    contents = ["\n".join(["source", '"open', *lines, *ending]) for ending in ([], ['"quoted, later"'])]
+    files = CsvFiles.at(spark, write_files(tmp_path, "csv", *contents), large_bytes)
+    expected = [(file_id, *each) for file_id in (1, 2) for each in enumerate(['"open', *lines], start=1)]
+    assert tuples(files.records(), "file_id", "record_pos", "source") == [*expected, (2, 402, "quoted, later")]
+    assert tuples(files.drift(), "file_id", "broken_quoting", "records") == [(1, True, None), (2, True, None)]
+    assert large_bytes or max(map(len, column(files.split, "text"))) < 800
+
+
+def test_the_size_of_a_garbled_csv_file_changes_neither_records_nor_report(spark, configure, tmp_path):
+    configure("spark.sql.files.maxPartitionBytes", "24")
+    chance, bits = random.Random(2), ["é", "ab", ",", '"', '"', ',"', '",', "\n", "\n", "\r\n", '"\n']
+    openings = ["source,country\n", '\N{BYTE ORDER MARK}"source",country\n', '"sou\nrce",country']
+    openings.append("\n" * 40 + "country\n")
+    contents = [chance.choice(openings) + "".join(chance.choices(bits, k=chance.randint(0, 90))) for _ in range(24)]
+    folder = write_files(tmp_path, "csv", *contents, 'source\n"' + "long\n" * 40 + '"\nafter', "\n")
+    whole, split = (CsvFiles.at(spark, folder, large_bytes) for large_bytes in (LARGE_FILE_BYTES, 0))
+    assert tuples(split.records()) == tuples(whole.records())
+    assert tuples(split.drift()) == tuples(whole.drift())
+
+
+def test_odd_headers_and_broken_quoting_are_reported(spark, tmp_path):
+    header, fields, mark = ",".join(RAW_FIELDS), list(RAW_FIELDS), "\N{BYTE ORDER MARK}"
+    findings = {
+        f'{header}\r\n"a ""b""\n",c\r\n': None,
+        "": (fields, [], [], False, True, False, 0),
+        f"\n{header}\nx": (fields, [], [], False, True, False, 1),
+        f'x"{header}\nx': (fields, [], [], False, True, True, None),
+        f'{header}\n"a"b': ([], [], [], False, False, True, None),
+        f"{mark}{header}\nx\n\ny\n": (["event_id"], [f"{mark}event_id"], [], False, False, False, 2),
+        f'"source",,{header},"",Notes': ([], ["", "Notes"], ["source", ""], True, False, False, 0),
+        header.replace("severity", " Severity"): (["severity"], [" Severity"], [], False, True, False, 0),
+    }
+    expected = [(file_id, *found) for file_id, found in enumerate(findings.values(), start=1) if found]
+    report = CsvFiles.at(spark, write_files(tmp_path, "csv", *findings)).drift()
+    assert_same_rows(report.drop("folder", "file_name"), expected)
+
+
+def test_a_large_json_array_is_read_in_pieces_like_a_small_one(spark, configure, tmp_path):
+    configure("spark.sql.files.maxPartitionBytes", "300")
+    chance, bits = random.Random(3), ["é", "}", "{", "]", "[", '"', "\\", ",", "\n", "},{"]
+
+    def item():
+        text = "".join(chance.choices(bits, k=chance.choice([0, 5, 5, 400])))
+        return chance.choice([{"source": text}, {"a": {"b": [{}, text]}, "source": text}, text, [{"source": 1}], None])
+
+    arrays = [[item() for _ in range(size)] for size in (0, 1, 40, 40)]
+    contents = [json.dumps(array, indent=number % 2 or None, ensure_ascii=False) for number, array in enumerate(arrays)]
+    scan = read_json_files(spark, write_files(tmp_path, "json", *contents, contents[2].replace("null", "nul", 1)), 0)
+    objects = [(file_id, *each) for file_id, array in enumerate(arrays, 1) for each in enumerate(array, 1)]
+    expected = [(file_id, place, item["source"]) for file_id, place, item in objects if isinstance(item, dict)]
+    assert tuples(scan.records, "file_id", "record_pos", "source") == expected
+    assert tuples(scan.unreadable, "file_id", "problem") == [(5, "malformed")]
+
+
 def test_json_values_become_text_and_other_items_are_counted(spark, tmp_path):
     items = '[{"severity": 4}, 1, [{}], "{}", {"severity": "4"}, {"severity": 0.0000001}, {"severity": true}, {}]'
-    records = read_json_files(spark, write_files(tmp_path, "json", items, '[{"severity": 1, "severity": 2}]'))
+    repeated_key, long_number = '[{"severity": 1, "severity": 2}]', f'[{{"severity" : -{"1234567" * 6}}}]'
+    records = read_json_files(spark, write_files(tmp_path, "json", items, repeated_key, long_number)).records
+    assert spark.conf.get("spark.sql.variant.allowDuplicateKeys", None) is None
     expected = [(1, 1, "4"), (1, 5, "4"), (1, 6, "0.0000001"), (1, 7, "true"), (1, 8, None), (2, 1, "2")]
-    assert tuples(records, "file_id", "record_pos", "severity") == expected
+    assert tuples(records, "file_id", "record_pos", "severity") == [*expected, (3, 1, f"-{'1234567' * 6}")]
 
 
-def test_unreadable_json_files_are_reported_and_give_no_rows(spark, tmp_path):
-    malformed = ["[{}", "[{}]]", "[{}]}", "[{}] x", "[{}],[{}]", "[{},]", "[{'a': 1}]", '[{"a": NaN}]', " "]
-    folder = write_files(tmp_path, "json", "[]", "{}", "null", *malformed)
+@either_way
+def test_unreadable_json_files_are_reported_and_give_no_rows(spark, tmp_path, large_bytes):
+    malformed = ["[{}", "[{}]]", "[{}]}", "[{}] x", "[{}],[{}]", "[{},]", "[{'a': 1}]", '[{"a": NaN}]', " ", ""]
+    malformed += ['[{"event_id":"a"}]], "x": [1']
+    scan = read_json_files(spark, write_files(tmp_path, "json", "[]", "{}", "null", *malformed), large_bytes)
     expected = [(2, "not_array"), (3, "not_array"), *((4 + n, "malformed") for n in range(len(malformed)))]
-    assert tuples(unreadable_json_files(spark, folder), "file_id", "problem") == expected
-    assert read_json_files(spark, folder).isEmpty()
+    assert tuples(scan.unreadable, "file_id", "problem") == expected
+    assert scan.records.isEmpty()
 
 
 def test_json_lines_keep_their_numbers_across_splits(spark, configure, many_partitions, tmp_path):

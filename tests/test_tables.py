@@ -1,4 +1,4 @@
-"""A data folder shuffles a table only when its scan would leave cores idle."""
+"""A data folder reads a table the same way whatever its size."""
 
 import random
 
@@ -6,19 +6,13 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from riskloom.sources.tables import DataFolder
+from riskloom.plans.cleaning import normalize_company_names
 from tests.support import physical_plan
 
 
-@pytest.mark.parametrize(
-    ("rows", "rows_per_group", "is_spread"), [(10, 10, False), (6000, 6000, True), (6000, 20, False)]
-)
-def test_only_a_sizeable_table_of_few_row_groups_is_spread(spark, configure, tmp_path, rows, rows_per_group, is_spread):
-    configure("spark.sql.files.maxPartitionBytes", "50000")
+@pytest.mark.parametrize("rows", [10, 6000])
+def test_no_size_of_table_adds_a_shuffle(spark, tmp_path, rows):
     chance = random.Random(6)
     table = pa.table({"arrival_no": range(rows), "description": [chance.randbytes(500).hex() for _ in range(rows)]})
-    pq.write_table(table, tmp_path / "raw_events.parquet", row_group_size=rows_per_group)
-
-    read = DataFolder(spark, str(tmp_path)).spread_table("raw_events")
-    assert read.count() == rows
-    assert ("Exchange" in physical_plan(read)) == (is_spread and spark.sparkContext.defaultParallelism > 2)
+    pq.write_table(table, tmp_path / "raw_events.parquet")
+    assert "Exchange" not in physical_plan(normalize_company_names(spark, str(tmp_path)))

@@ -3,68 +3,82 @@
 from collections.abc import Sequence
 from datetime import date, timedelta
 
-from pyspark.ml.regression import GeneralizedLinearRegression
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.text import trimmed
-from riskloom.learning.common import feature_vector
 from riskloom.operators.scoring import dated_records
 from riskloom.storage.workspace import checkpointed
 
-HISTORY_DAYS = 56
 BASELINE_DAYS = 28
-# A trend fitted to very few events can be steep; no forecast exceeds this many times the busiest day seen.
-MAX_GROWTH = 3
+# Growth rates are tried at so many points, up to so many of their prior deviations from zero.
+_TREND_POINTS, _TREND_REACH = 161, 8
 
 
-def _daily_counts(records: DataFrame, categories: Sequence[str], first_day: date, last_day: date) -> DataFrame:
+def _calendar(counts: DataFrame, categories: Sequence[str], first_day: date, last_day: date) -> DataFrame:
     """The `actual_events` of every category on every day, with zero for days without any."""
     calendar = (
-        records.sparkSession.range(1, numPartitions=1)
+        counts.sparkSession.range(1, numPartitions=1)
         .select(F.explode(F.lit(list(categories)).cast("array<string>")).alias("category"))
         .withColumn("forecast_date", F.explode(F.sequence(F.lit(first_day), F.lit(last_day))))
     )
-    counts = (
-        dated_records(records)
-        .where(F.col("published_on").between(first_day, last_day))
-        .groupBy(trimmed("category").alias("category"), F.col("published_on").alias("forecast_date"))
-        .agg(F.count("*").alias("actual_events"))
-    )
     return calendar.join(counts, calendar.columns, "left").fillna({"actual_events": 0})
 
 
-def forecast_volume(records: DataFrame, categories: Sequence[str], cut_off: date, days: int = 14) -> DataFrame:
+def _expected_totals(
+    ages: np.ndarray, events: np.ndarray, days: int, half_life: float, trend_scale: float
+) -> list[float]:
+    """All categories' events on each day ahead, from their recency-weighted number at each age in days.
+
+    For a given trend the best rate of each weekday has a closed form, which leaves one number to search for.
+    """
+    observed, ahead = np.arange(ages.max(initial=0) + 1), np.arange(1, days + 1)
+    by_weekday = np.bincount(-ages % 7, events, 7)
+
+    def exposure(trend: float) -> np.ndarray:
+        return np.bincount(-observed % 7, np.exp(np.minimum(-observed * (trend + np.log(2) / half_life), 300)), 7)
+
+    def log_posterior(trend: float) -> float:
+        likelihood = -trend * (ages @ events) - by_weekday @ np.log(np.maximum(exposure(trend), 1e-300))
+        return likelihood - (trend / trend_scale) ** 2 / 2
+
+    trend = max(np.linspace(-_TREND_REACH, _TREND_REACH, _TREND_POINTS) * trend_scale, key=log_posterior)
+    # Each weekday also gets one event's worth of the overall rate, in case it has hardly been seen.
+    overall = events.sum() / exposure(trend).sum()
+    rates = overall * (by_weekday + 1) / (overall * exposure(trend) + 1)
+    return (rates[ahead % 7] * np.exp(trend * ahead)).tolist()
+
+
+def forecast_volume(
+    records: DataFrame,
+    categories: Sequence[str],
+    cut_off: date,
+    days: int = 14,
+    half_life_days: float = 28,
+    trend_scale: float = 0.01,
+) -> DataFrame:
     """`predicted_events` for the days after the cut-off, beside `actual_events` and the recent mean as `baseline`.
 
-    A Poisson regression on the weeks up to the cut-off learns a level per category, a weekday pattern and a trend.
+    A Poisson model learns a level per category, a weekday pattern and a trend from all days up to the cut-off, each
+    weighing half as much as one `half_life_days` later. The trend's prior deviation is `trend_scale` a day, so that a
+    few events cannot make it steep. Only one count per day and one per category are collected.
     """
-    first_day = cut_off - timedelta(HISTORY_DAYS - 1)
+    dated = dated_records(records).select(trimmed("category"), "published_on").toDF("category", "forecast_date")
+    known = dated.where(F.col("category").isin(list(categories)))
+    counts = checkpointed(known.groupBy("category", "forecast_date").agg(F.count("*").alias("actual_events")))
     ahead = F.datediff("forecast_date", F.lit(cut_off))
-    known = F.when(ahead <= 0, F.col("actual_events"))
-    category = Window.partitionBy("category")
-    features = feature_vector(
-        *(F.col("category") == name for name in categories),
-        *(F.weekday("forecast_date") == weekday for weekday in range(7)),
-        ahead,
-    )
-    counts = checkpointed(
-        _daily_counts(records, categories, first_day, cut_off + timedelta(days)).withColumns(
-            {
-                "features": features,
-                "baseline": F.avg(F.when(ahead > -BASELINE_DAYS, known)).over(category),
-                "ceiling": F.max(known).over(category) * float(MAX_GROWTH),
-            }
-        )
-    )
-    history, future = counts.where(ahead <= 0), counts.where(ahead > 0)
-    if history.select("actual_events").distinct().count() > 1:
-        regression = GeneralizedLinearRegression(family="poisson", labelCol="actual_events", regParam=1e-4, tol=1e-3)
-        future = regression.fit(history).transform(future)
-    else:
-        future = future.withColumn("prediction", F.col("baseline"))
-    predicted = F.least("prediction", "ceiling").alias("predicted_events")
-    return future.select("category", "forecast_date", "actual_events", predicted, "baseline")
+    history = counts.where(ahead <= 0)
+    weighted = F.sum(F.col("actual_events") * F.pow(F.lit(2.0), ahead / half_life_days))
+    ages, events = (part.to_numpy() for part in history.groupBy(-ahead).agg(weighted).toArrow().columns)
+    levels = dict(history.groupBy("category").agg(weighted).collect())
+
+    shares = (F.when(F.col("category") == name, level / float(events.sum())) for name, level in levels.items() if level)
+    total = F.get(F.lit(_expected_totals(ages, events, days, half_life_days, trend_scale)), ahead - 1)
+    baseline = F.avg(F.when(ahead <= 0, F.col("actual_events"))).over(Window.partitionBy("category"))
+    calendar = _calendar(counts, categories, cut_off - timedelta(BASELINE_DAYS - 1), cut_off + timedelta(days))
+    forecast = calendar.withColumns({"predicted_events": total * F.coalesce(*shares, F.lit(0.0)), "baseline": baseline})
+    return forecast.where(ahead > 0)
 
 
 def forecast_errors(forecast: DataFrame) -> DataFrame:

@@ -1,26 +1,34 @@
-"""Finding recurring themes in event descriptions.
+"""Finding recurring themes in event descriptions, by k-means on the directions of weighted word vectors.
 
 Most words of a report are attribution, places and figures, and clustering on them would group reports by style.
-Words are therefore weighted by how much they say about the category, and the themes are clusters of what is left.
+Words are therefore weighted by how much they say about the category. None is dropped, so every text gets a theme.
+
+Spark ML's k-means draws its start per partition. Here the start is the best of several on a sample chosen by hash, and
+centres are summed in whole numbers, so the themes do not depend on how the records are partitioned.
 """
 
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer, StopWordsRemover
-from pyspark.ml.linalg import Vectors
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.ml.feature import StopWordsRemover
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.text import lettered_words
-from riskloom.storage.workspace import checkpointed
+from riskloom.storage.exports import export_report
+from riskloom.storage.workspace import stored
 
-VOCABULARY_SIZE = 5000
-MIN_WORD_EVENTS = 3
-MIN_WORD_WEIGHT = 0.1
+WORD_BUCKETS = 1 << 17
 WORDS_PER_LABEL = 5
+# A word in this many records is trusted by half.
+_HALF_TRUST = 20
+# What rarity alone counts for, next to a word's divergence from the category shares.
+_RARITY_WEIGHT = 0.02
+_STEPS_ON_SAMPLE = 6
+_FIXED_POINT = 1 << 20
 
 
 class Themes(NamedTuple):
@@ -30,73 +38,141 @@ class Themes(NamedTuple):
     themes: DataFrame
 
 
-def _telling_words(records: DataFrame) -> dict[str, float]:
-    """The words that say most about the category, each with its divergence from the overall category shares."""
-    labelled = records.where(F.isnotnull("category"))
-    # Categories are canonical here, so there are only as many as the alias table names.
-    sizes = dict(labelled.groupBy("category").count().collect())
-    if len(sizes) < 2:
-        counts = records.select(F.explode("words").alias("word")).groupBy("word").count()
-        return {word: 1.0 for word, _ in counts.orderBy(F.desc("count"), "word").head(VOCABULARY_SIZE)}
-    shares = F.map_from_arrays(F.lit(list(sizes)), F.lit([size / sum(sizes.values()) for size in sizes.values()]))
-    counts = labelled.select("category", F.explode("words").alias("word")).groupBy("word", "category").count()
-    share = F.col("count") / F.col("events")
-    # The divergence that chance alone gives a word of this frequency is taken off.
-    divergence = F.sum(share * F.log(share / shares[F.col("category")])) - (len(sizes) - 1) / F.col("events")
-    ranked = (
-        counts.withColumn("events", F.sum("count").over(Window.partitionBy("word")))
-        .where(F.col("events") >= MIN_WORD_EVENTS)
-        .groupBy("word", "events")
-        .agg(F.round(divergence, 6).alias("weight"))
-        .where(F.col("weight") >= MIN_WORD_WEIGHT)
-        .orderBy((F.col("weight") * F.col("events")).desc(), "word")
-    )
-    return dict(ranked.select("word", "weight").head(VOCABULARY_SIZE))
-
-
-def _fit(worded: DataFrame, weights: dict[str, float], theme_count: int, seed: int) -> PipelineModel:
-    """Records with the same telling words are clustered as one weighted point, so copies add no work."""
-    vectorizer = CountVectorizerModel.from_vocabulary(list(weights), inputCol="words", outputCol="present", binary=True)
-    wordings = checkpointed(vectorizer.transform(worded).groupBy("present").count())
-    stages = [
-        ElementwiseProduct(scalingVec=Vectors.dense(list(weights.values())), inputCol="present", outputCol="weighted"),
-        Normalizer(inputCol="weighted", outputCol="features"),
-        KMeans(k=theme_count, weightCol="count", solver="row", seed=seed, tol=0.01, maxIter=10),
-    ]
-    return PipelineModel([vectorizer, *Pipeline(stages=stages).fit(wordings).stages])
-
-
-def _labels(model: PipelineModel) -> list[str]:
-    """For each theme, the words that weigh most in its centre, stop words aside."""
-    vocabulary, labels = np.array(model.stages[0].vocabulary), []
-    is_content = ~np.isin(vocabulary, StopWordsRemover.loadDefaultStopWords("english"))
-    for centre in model.stages[-1].clusterCenters():
-        weights = centre * is_content
+class _Vocabulary(NamedTuple):
+    """The word `buckets` in use, ascending, and the weight of each."""
+
+    buckets: np.ndarray
+    weights: np.ndarray
+
+
+class _Points:
+    """Wordings, which are lists of buckets, as sparse vectors of length one."""
+
+    def __init__(self, wordings: pa.Array, vocabulary: _Vocabulary) -> None:
+        self.count, self.width = len(wordings), len(vocabulary.buckets)
+        self.rows = np.repeat(np.arange(self.count), pc.list_value_length(wordings).to_numpy())
+        self.columns = np.searchsorted(vocabulary.buckets, pc.list_flatten(wordings).to_numpy())
+        weights = vocabulary.weights[self.columns]
+        self.values = weights / np.sqrt(np.bincount(self.rows, weights**2))[self.rows]
+
+    def closeness(self, centres: np.ndarray) -> np.ndarray:
+        """The cosine of each centre with each point."""
+        return np.array([np.bincount(self.rows, self.values * centre[self.columns], self.count) for centre in centres])
+
+    def point(self, row: int) -> np.ndarray:
+        own = slice(*np.searchsorted(self.rows, [row, row + 1]))
+        return np.bincount(self.columns[own], self.values[own], self.width)
+
+    def sums(self, centres: np.ndarray) -> np.ndarray:
+        """For each centre, the sum of the points that are closest to it, in whole numbers."""
+        cells = self.closeness(centres).argmax(axis=0)[self.rows] * self.width + self.columns
+        return np.bincount(cells, np.rint(self.values * _FIXED_POINT), centres.size).reshape(centres.shape)
+
+
+def _moved(centres: np.ndarray, sums: np.ndarray) -> np.ndarray:
+    lengths = np.linalg.norm(sums, axis=1, keepdims=True)
+    return np.where(lengths > 0, sums / np.maximum(lengths, 1), centres)
+
+
+def _bucket(word: Column) -> Column:
+    return F.pmod(F.hash(word), F.lit(WORD_BUCKETS))
+
+
+def _weighted_vocabulary(worded: DataFrame) -> _Vocabulary:
+    """Categories are canonical here, so the counts that are collected are bounded by buckets times alias table."""
+    counts = worded.select("category", F.explode("wording").alias("bucket")).groupBy("bucket", "category").count()
+    table = counts.fillna("").toArrow().to_pandas().pivot(index="bucket", columns="category", values="count").fillna(0)
+    records, labelled = table.to_numpy().sum(axis=1), table.drop(columns="", errors="ignore").to_numpy()
+    shares = labelled.sum(axis=0) / max(labelled.sum(), 1)
+    believed = (labelled + _HALF_TRUST * shares) / (labelled.sum(axis=1, keepdims=True) + _HALF_TRUST)
+    rarity = np.log1p(records.max(initial=0) / records) * records / (records + _HALF_TRUST)
+    divergence = (believed * np.log(believed / shares)).sum(axis=1)
+    return _Vocabulary(table.index.to_numpy(), divergence + _RARITY_WEIGHT * rarity)
+
+
+def _start(sample: _Points, theme_count: int, chance: np.random.Generator) -> np.ndarray:
+    """Centres for a sample: each is drawn where the earlier ones serve worst, and then all are improved."""
+    drawn, distances = [], np.ones(sample.count)
+    while len(drawn) < theme_count and distances.max() > 1e-9:
+        drawn.append(sample.point(chance.choice(sample.count, p=distances / distances.sum())))
+        distances = np.clip(1 - sample.closeness(drawn[-1:])[0], 0, distances)
+    centres = np.array(drawn)
+    for _ in range(_STEPS_ON_SAMPLE):
+        centres = _moved(centres, sample.sums(centres))
+    return centres
+
+
+def _improved(wordings: DataFrame, vocabulary: _Vocabulary, centres: np.ndarray) -> np.ndarray:
+    """One step of k-means over all wordings."""
+
+    def partial_sums(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = sum((_Points(batch["wording"], vocabulary).sums(centres) for batch in batches), 0 * centres).ravel()
+        yield pa.record_batch({"cell": np.flatnonzero(sums), "total": sums[sums != 0].astype(np.int64)})
+
+    sums = wordings.mapInArrow(partial_sums, "cell bigint, total bigint").groupBy("cell").sum("total").toArrow()
+    cells, totals = (column.to_numpy() for column in sums.columns)
+    return _moved(centres, np.bincount(cells, totals, centres.size).reshape(centres.shape))
+
+
+def _labels(worded: DataFrame, vocabulary: _Vocabulary, centres: np.ndarray) -> list[str]:
+    """For each theme, the commonest words of the buckets that weigh most in its centre, stop words aside."""
+    words = worded.select(F.explode("words").alias("word")).groupBy("word").count()
+    commonest = F.min_by("word", F.struct(-F.col("count"), "word"))
+    names = dict(words.groupBy(_bucket(F.col("word"))).agg(commonest).collect())
+    names = [names[bucket] for bucket in vocabulary.buckets]
+    stop_words = set(StopWordsRemover.loadDefaultStopWords("english"))
+
+    def label(weights: np.ndarray) -> str:
         heaviest = np.argsort(-weights, kind="stable")[:WORDS_PER_LABEL]
-        labels.append(" ".join(vocabulary[heaviest[weights[heaviest] > 0]]))
-    return labels
+        return " ".join(names[place] for place in heaviest if weights[place] > weights.max() / 4)
+
+    return [label(weights) for weights in centres * [name not in stop_words for name in names]]
+
 
+def _with_theme(worded: DataFrame, vocabulary: _Vocabulary, centres: np.ndarray) -> DataFrame:
+    def assign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            nearest = _Points(batch["wording"], vocabulary).closeness(centres).argmax(axis=0)
+            yield batch.append_column("theme", pa.array(nearest, pa.int32()))
 
-def _with_theme(worded: DataFrame, model: PipelineModel) -> DataFrame:
-    has_known_word = F.size(F.unwrap_udt("present")["indices"]) > 0
-    themed = model.transform(worded).select(*worded.columns, F.when(has_known_word, F.col("prediction")).alias("theme"))
-    return themed.withColumn("theme_words", F.get(F.lit(_labels(model)), "theme"))
+    rows = worded.drop("words")
+    themed = rows.mapInArrow(assign, rows.withColumn("theme", F.lit(None).cast("int")).schema)
+    themed = themed.withColumn("theme", F.when(F.size("wording") > 0, F.col("theme")))
+    return themed.withColumn("theme_words", F.get(F.lit(_labels(worded, vocabulary, centres)), "theme"))
 
 
-def discover_themes(records: DataFrame, output: str, theme_count: int = 60, seed: int = 1) -> Themes:
-    """Cluster records with a `description` and a canonical or null `category`. The model goes to `<output>/model`.
+def discover_themes(
+    records: DataFrame,
+    output: str,
+    theme_count: int = 60,
+    starts: int = 4,
+    start_sample: int = 3000,
+    steps: int = 3,
+    seed: int = 1,
+) -> Themes:
+    """Cluster records with a `description` and a canonical or null `category`. Only one without words has no theme.
 
-    A record none of whose words is in the learned vocabulary has no theme.
+    Equal wordings count once, so copies neither add work nor pull a theme. The `starts` are tried on `start_sample` of
+    them, and the best is improved in `steps` passes over all. `<output>/model` gets each bucket's weight and centres.
     """
-    words = F.array_distinct(lettered_words("description"))
-    worded = checkpointed(records.withColumn("words", words).drop("description"))
-    if weights := _telling_words(worded):
-        model = _fit(worded, weights, theme_count, seed)
-        model.write().overwrite().save(f"{output}/model")
-        themed = _with_theme(worded, model)
+    worded = records.withColumn("words", F.array_distinct(lettered_words("description"))).drop("description")
+    wording = F.sort_array(F.array_distinct(F.transform("words", _bucket)))
+    worded = stored(worded.withColumn("wording", wording), "words")
+    vocabulary = _weighted_vocabulary(worded)
+    if len(vocabulary.buckets):
+        wordings = stored(worded.select("wording").where(F.size("wording") > 0).distinct(), "wordings")
+        sample = wordings.orderBy(F.xxhash64("wording"), "wording").limit(start_sample).toArrow()["wording"]
+        sample, chance = _Points(sample, vocabulary), np.random.default_rng(seed)
+        tried = (_start(sample, theme_count, chance) for _ in range(starts))
+        centres = max(tried, key=lambda start: sample.closeness(start).max(axis=0).sum())
+        for _ in range(steps):
+            centres = _improved(wordings, vocabulary, centres)
+        model = pa.table({"bucket": vocabulary.buckets, "weight": vocabulary.weights, "centres": list(centres.T)})
+        export_report(records.sparkSession.createDataFrame(model), output, "model")
+        themed = _with_theme(worded, vocabulary, centres)
     else:
         themed = worded.withColumns({"theme": F.lit(None).cast("int"), "theme_words": F.lit(None).cast("string")})
-    themed = checkpointed(themed.drop("words"))
+    themed = stored(themed.drop("words", "wording"), "themed")
     themes = themed.where(F.isnotnull("theme")).groupBy("theme", "theme_words").agg(
         F.count("*").alias("records"), F.mode("category", deterministic=True).alias("main_category")
     )

@@ -78,7 +78,7 @@ def match_company_names(
     spark: SparkSession, data_dir: str, train_before: date = date(2026, 6, 1), output: str | None = None
 ) -> DataFrame:
     """The chance that two spellings name one company, for later pairs and for those still without a verdict."""
-    pairs, output = DataFolder(spark, data_dir).spread_table("name_reviews"), output or new_folder(spark, "model")
+    pairs, output = DataFolder(spark, data_dir).table("name_reviews"), output or new_folder(spark, "model")
     training, rest = _training_and_rest(pairs, "same_company", "queued_at", train_before)
     matched = name_matching.with_match_probability(rest, name_matching.train_matcher(training, output))
     matched = checkpointed(matched.select("review_id", "same_company", "match_probability"))
@@ -107,7 +107,7 @@ def forecast_event_volume(
 def description_themes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every described raw record with its theme and the words that label it. `<output>/themes` lists the themes."""
     data, output = DataFolder(spark, data_dir), output or new_folder(spark, "model")
-    records = clean_categories(_described(data.spread_table("raw_events")), data.aliases("category"))
+    records = clean_categories(_described(data.table("raw_events")), data.aliases("category"))
     found = discover_themes(records.select("arrival_no", "category", "description"), output)
     export_report(found.themes, output, "themes")
     return found.records

@@ -13,6 +13,7 @@ from riskloom.learning.forecast import forecast_volume
 from riskloom.learning.segments import segment_companies
 from riskloom.learning.severe_events import severe_event_outlook
 from riskloom.learning.themes import discover_themes
+from riskloom.operators.validation import clean_categories
 from riskloom.plans import models
 from riskloom.rules import CATEGORY_SPELLINGS
 from riskloom.sources.tables import DataFolder
@@ -141,13 +142,35 @@ def test_a_forecast_from_one_event_stays_small(spark, age):
     assert len(predictions) == 28 and all(0 <= value <= 3 for value in predictions)
 
 
-def test_themes_are_finer_than_categories_and_agree_with_them(spark, medium_dir):
-    categories = defaultdict(list)
-    for row in models.description_themes(spark, medium_dir).where(F.isnotnull("category")).collect():
-        categories[row.theme].append(row.category)
-    agreeing = sum(Counter(members).most_common(1)[0][1] for members in categories.values())
-    assert len(categories) > 3 * len(CATEGORY_SPELLINGS)
-    assert agreeing > 0.7 * sum(map(len, categories.values()))
+def test_the_forecast_learns_from_old_weeks_and_follows_a_steady_trend(spark):
+    old = typed_events(spark, *({"published_at": aged(age)} for age in range(60, 200)))
+    assert min(column(forecast_volume(old, ["financial"], AS_OF), "predicted_events")) > 0
+    growing = [{"published_at": aged(age)} for age in range(-14, 100) for _ in range(round(40 * 0.98**age))]
+    forecast = forecast_volume(typed_events(spark, *growing), ["financial"], AS_OF).collect()
+    assert all(row.predicted_events == pytest.approx(row.actual_events, rel=0.05) for row in forecast)
+
+
+def test_themes_cover_all_records_fit_unseen_categories_and_ignore_partitioning(spark, configure, medium_dir, tmp_path):
+    data = DataFolder(spark, medium_dir)
+    records = clean_categories(data.table("raw_events"), data.aliases("category")).where("description RLIKE '[a-z]'")
+    shown = F.when(F.col("arrival_no") % 4 > 0, F.col("category")).alias("category")
+    records = records.select("arrival_no", "description", F.col("category").alias("truth"), shown)
+    themed = sorted(discover_themes(records, str(tmp_path)).records.collect())
+    configure("spark.sql.shuffle.partitions", "4")
+    assert sorted(discover_themes(records.repartition(3), str(tmp_path)).records.collect()) == themed
+
+    sizes, hidden = Counter(row.theme for row in themed), defaultdict(list)
+    assert None not in sizes and len(sizes) > 3 * len(CATEGORY_SPELLINGS)
+    assert max(sizes.values()) < 0.06 * len(themed)
+    for row in (row for row in themed if row.truth and not row.category):
+        hidden[row.theme].append(row.truth)
+    agreeing = sum(Counter(members).most_common(1)[0][1] for members in hidden.values())
+    assert agreeing > 0.7 * sum(map(len, hidden.values()))
+
+
+def test_no_words_give_no_themes(spark, tmp_path):
+    found = discover_themes(frame(spark, [(None, "12")], "category string, description string"), str(tmp_path))
+    assert (tuples(found.records), tuples(found.themes)) == ([(None, None, None)], [])
 
 
 def test_themes_follow_the_incident_and_not_the_wording_around_it(spark, tmp_path):

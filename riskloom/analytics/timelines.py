@@ -4,6 +4,8 @@ Records are counted per day or per moment before any window runs. What a window
 limited by the calendar, not by how much is reported about it.
 """
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -64,30 +66,43 @@ def episodes(records: DataFrame, quiet_hours: int = 72) -> DataFrame:
     )
 
 
+def _with_next_follower(parts: DataFrame, ahead: DataFrame, whole: str, part: str) -> DataFrame:
+    """For each part of a stretch of time and each `next_category`: that category's first second `after` the part.
+
+    `parts` has each category's `first` second in each part, and `ahead` has `after` for the whole stretches.
+    """
+    later = Window.partitionBy("company_name", whole, "next_category").orderBy(F.desc(part))
+    follower = F.when(F.col("category") == F.col("next_category"), F.col("first"))
+    within = F.min(follower).over(later.rangeBetween(Window.unboundedPreceding, -1))
+    return parts.join(ahead, ["company_name", whole]).withColumn("after", F.coalesce(within, "after"))
+
+
 def follow_ons(records: DataFrame, horizon_hours: int = 720) -> DataFrame:
     """Per ordered pair of categories: how often and how soon the second follows the first at the same company.
 
-    Events are never paired. Time is cut into cells; an event's next follower is found by a window inside its
-    cell, or else is the first event of that category in the next few cells, which those cells pass back.
+    Events are never paired. An event's next follower is found within its hour, or else among the hours of its cell,
+    or else is the first event of that category in the next few cells, which those cells pass back. A task thus sees
+    of a company only the seconds of one hour or the hours of one cell together.
     """
     horizon = horizon_hours * SECONDS_PER_HOUR
-    cell = F.floor(F.col("second") / (horizon // _CELLS_PER_HORIZON)).alias("cell")
-    categorized = _timed(records).where(F.isnotnull("category"))
-    moments = checkpointed(categorized.groupBy("company_name", cell, "category", "second").count())
-    ahead = (
-        moments.groupBy("company_name", F.col("cell").alias("own_cell"), F.col("category").alias("next_category"))
-        .agg(F.min("second").alias("first"))
+    hour = F.floor(F.col("second") / SECONDS_PER_HOUR).alias("hour")
+    cell = F.floor(F.col("hour") / math.ceil(horizon_hours / _CELLS_PER_HORIZON)).alias("cell")
+    categorized = _timed(records).where(F.isnotnull("category")).withColumn("first", F.col("second"))
+    moments = checkpointed(categorized.groupBy("company_name", hour, "category", "first").count())
+    hours = moments.groupBy("company_name", cell, "hour", "category").agg(F.min("first").alias("first"))
+    after_cells = (
+        hours.groupBy("company_name", F.col("cell").alias("own_cell"), F.col("category").alias("next_category"))
+        .agg(F.min("first").alias("first"))
         .withColumn("cell", F.explode(F.sequence(F.col("own_cell") - _CELLS_PER_HORIZON, "own_cell")))
         .groupBy("company_name", "cell", "next_category")
-        .agg(F.min(F.when(F.col("cell") < F.col("own_cell"), F.col("first"))).alias("after_cell"))
+        .agg(F.min(F.when(F.col("cell") < F.col("own_cell"), F.col("first"))).alias("after"))
     )
-    later = Window.partitionBy("company_name", "cell", "next_category").orderBy(F.desc("second"))
-    is_follower = F.col("category") == F.col("next_category")
-    in_cell = F.min(F.when(is_follower, F.col("second"))).over(later.rangeBetween(Window.unboundedPreceding, -1))
+    after_hours = _with_next_follower(hours, after_cells, "cell", "hour")
+    after_hours = after_hours.select("company_name", "hour", "next_category", "after").distinct()
     followed = (
-        moments.join(ahead, ["company_name", "cell"])
-        .withColumn("lag", F.coalesce(in_cell, "after_cell") - F.col("second"))
-        .where(~is_follower & (F.col("lag") <= horizon))
+        _with_next_follower(moments, after_hours, "hour", "first")
+        .withColumn("lag", F.col("after") - F.col("first"))
+        .where((F.col("category") != F.col("next_category")) & (F.col("lag") <= horizon))
         .groupBy("category", "next_category")
         .agg(
             F.sum("count").alias("followed_events"),

@@ -13,18 +13,26 @@ from riskloom.operators.deduplication import first_per_key, with_event_key
 from riskloom.operators.profiles import company_summaries
 from riskloom.operators.ranking import top_per_group
 from riskloom.operators.scoring import named_records, score_events, scores_with_and_without, with_risk_level
-from riskloom.operators.skew import with_group_aggregates
+from riskloom.operators.skew import salted_join, with_group_aggregates
 from riskloom.rules import FRESH_WEIGHT, LOW_CONFIDENCE, RISK_LEVELS, TOP_EVENTS
-from riskloom.storage.workspace import checkpointed
+from riskloom.storage.workspace import checkpointed, stored
 
 
 def scores_without_suffixes(valid: DataFrame, as_of: date) -> DataFrame:
-    """Scores when `X`, `X Ltd.` and `X Pvt Ltd` are one company, with the number of `name_variants` merged.
+    """Scores when `X`, `X Ltd.` and `X Pvt Ltd` are one company, with the number of `name_variants` merged."""
+    return _scores_under(valid, without_legal_suffix(F.col("company_name")), as_of)
 
-    Names are folded before deduplication, so a copy that differs only by a suffix is a duplicate.
-    """
-    name = F.col("company_name")
-    renamed = valid.withColumns({"variant": name, "company_name": without_legal_suffix(name)})
+
+def scores_without_typos(valid: DataFrame, clusters: DataFrame, as_of: date) -> DataFrame:
+    """Scores when each name is the `leading_name` of its cluster, with the number of `name_variants` merged."""
+    leaders = clusters.select("company_name", "leading_name")
+    named = salted_join(stored(valid.drop("event_id", "source"), "valid"), leaders, ["company_name"], ["arrival_no"])
+    return _scores_under(named, F.col("leading_name"), as_of)
+
+
+def _scores_under(valid: DataFrame, name: Column, as_of: date) -> DataFrame:
+    """Names are replaced before deduplication, so a copy that differs only by its spelling is a duplicate."""
+    renamed = valid.withColumns({"variant": F.col("company_name"), "company_name": name})
     needed = ("arrival_no", "company_name", "variant", "category", "severity", "confidence", "published_at", "country")
     records = checkpointed(with_event_key(renamed).select("event_key", *needed))
     variants = records.groupBy("company_name").agg(F.count_distinct("variant").alias("name_variants"))
@@ -47,7 +55,7 @@ def confident_scores(events: DataFrame, as_of: date, threshold: float = LOW_CONF
 
 def scores_by_story(events: DataFrame, as_of: date) -> DataFrame:
     """Scores when only the highest-scoring report of each story counts, next to those from all deduplicated events."""
-    events = checkpointed(events)
+    events = stored(events, "events")
     scored = score_events(events.select("arrival_no", "severity", "confidence", "published_at"), as_of)
     told = checkpointed(stories(events).join(scored, "arrival_no"))
     best = {"best_report": F.max_by("arrival_no", F.struct("cents", "arrival_no"))}

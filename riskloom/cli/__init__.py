@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from riskloom.cli.arguments import build_parser
 from riskloom.cli.commands import CommandError
 from riskloom.session import build_session
+from riskloom.storage.runs import RunConflict
 
 
 def _print_json_lines(answer: DataFrame) -> None:
@@ -24,7 +25,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.getLogger("riskloom").setLevel(logging.INFO)
     try:
         answer = args.run(spark or build_session(), args)
-    except CommandError as problem:
+    except (CommandError, RunConflict) as problem:
         print(problem, file=sys.stderr)
         return 1
     if answer is not None:

@@ -7,6 +7,7 @@ from datetime import date
 from riskloom.cli import commands
 from riskloom.plans.catalog import named_queries
 from riskloom.rules import DEFAULT_LIMIT, DEFAULT_PAGE_SIZE
+from riskloom.streaming.job import MAX_BATCH_BYTES
 
 
 def _limit(text: str) -> int:
@@ -36,6 +37,7 @@ def _run_inputs(parser: ArgumentParser) -> None:
     parser.add_argument("--json-lines", help="JSON Lines file, or folder of them")
     parser.add_argument("--api", action="append", default=[], metavar="URL", help="base URL of a feed; repeatable")
     parser.add_argument("--skip-failed-pages", action="store_true", help="read on past a page that fails")
+    parser.add_argument("--failures-in-a-row", type=_limit, default=3, help="skipped pages at which a feed is given up")
 
 
 def _list_filters(parser: ArgumentParser) -> None:
@@ -47,6 +49,7 @@ def _stream_folders(parser: ArgumentParser) -> None:
     parser.add_argument("--inbox", required=True, help="folder that new files land in")
     parser.add_argument("--output", required=True, help="folder for the job's tables and progress")
     parser.add_argument("--interval", help="keep running, like '1 minute'; without it, catch up and stop")
+    parser.add_argument("--batch-bytes", type=_limit, default=MAX_BATCH_BYTES, help="most input for one batch")
 
 
 def _query_overview() -> str:
@@ -84,6 +87,11 @@ def build_parser() -> ArgumentParser:
 
     command(commands.levels, _run_inputs)
     command(commands.reset, _store)
+    command(commands.withdraw, _store).add_argument("source")
+
+    audit = command(commands.audit, _store, _aliases)
+    audit.add_argument("--csv", required=True, help="CSV file, or folder of them")
+    audit.add_argument("--tolerated-rejects", type=float, default=0.5, help="share of a file that may be invalid")
 
     score = command(commands.score, _as_of)
     score.add_argument("records", help="Parquet file or folder")

@@ -6,8 +6,10 @@ from argparse import Namespace
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.analytics.ratings import level_means
+from riskloom.jobs.deliveries import audit_and_publish
 from riskloom.jobs.ingest import IngestResult, Sources, latest_or_ingest, run_ingest
 from riskloom.jobs.score_export import score_and_export
+from riskloom.jobs.withdrawal import withdraw_source
 from riskloom.operators import paging, search
 from riskloom.plans.catalog import named_queries
 from riskloom.rules import DEFAULT_RULES, CleaningRules
@@ -19,6 +21,7 @@ from riskloom.storage.runs import RunStore
 from riskloom.streaming.corroboration import CorroborationJob
 from riskloom.streaming.feed_pages import FeedPagesJob
 from riskloom.streaming.intake import CsvFolderJob, DeduplicationJob, ValidationJob
+from riskloom.streaming.job import file_stream
 from riskloom.streaming.monitors import SavedSearchesJob, WeeklyWindowsJob
 from riskloom.streaming.replay import wait_for
 from riskloom.streaming.scores import LevelAlertsJob, LiveScoresJob
@@ -43,7 +46,7 @@ class CommandError(Exception):
 def _sources(args: Namespace) -> Sources:
     if not (args.csv or args.json or args.json_lines or args.api):
         raise CommandError("there is nothing to read: give --csv, --json, --json-lines or --api")
-    client = FeedClient(skip_failures=args.skip_failed_pages)
+    client = FeedClient(skip_failures=args.skip_failed_pages, failures_in_a_row=args.failures_in_a_row)
     return Sources(args.csv, args.json, args.json_lines, args.api, client=client)
 
 
@@ -98,6 +101,20 @@ def reset(spark: SparkSession, args: Namespace) -> None:
     RunStore(spark, args.store).reset()
 
 
+def withdraw(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Publish the latest run anew without one source, and list the companies that lose an event."""
+    store = RunStore(spark, args.store)
+    if store.latest() is None:
+        raise CommandError("the store is empty")
+    return withdraw_source(store, args.source)
+
+
+def audit(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Publish the sound CSV files as a run, hold the others back, and count the files by verdict."""
+    ledger = audit_and_publish(RunStore(spark, args.store), args.csv, _rules(spark, args), args.tolerated_rejects)
+    return ledger.groupBy("verdict").count().orderBy("verdict")
+
+
 def score(spark: SparkSession, args: Namespace) -> None:
     """Score a Parquet table of typed records as they are, and export the scores as CSV."""
     score_and_export(spark.read.parquet(args.records), args.export, args.as_of)
@@ -105,7 +122,8 @@ def score(spark: SparkSession, args: Namespace) -> None:
 
 def watch(spark: SparkSession, args: Namespace) -> None:
     """Validate each CSV file that lands in a folder, once."""
-    wait_for(CsvFolderJob(spark, args.output, _rules(spark, args), args.interval).watch(args.inbox))
+    job = CsvFolderJob(spark, args.output, _rules(spark, args), args.interval)
+    wait_for(job.watch(args.inbox, batch_bytes=args.batch_bytes))
 
 
 def stream(spark: SparkSession, args: Namespace) -> None:
@@ -115,7 +133,7 @@ def stream(spark: SparkSession, args: Namespace) -> None:
         raise CommandError(f"the {args.job} job needs --as-of")
     options = {"rules": _rules(spark, args), "as_of": args.as_of}
     job = job_type(spark, args.output, interval=args.interval, **{name: options[name] for name in option_names})
-    wait_for(job.start(spark.readStream.schema(TABLES[table]).parquet(args.inbox)))
+    wait_for(job.start(file_stream(spark, args.batch_bytes).schema(TABLES[table]).parquet(args.inbox)))
 
 
 def query(spark: SparkSession, args: Namespace) -> None:

@@ -2,33 +2,39 @@
 
 import re
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.dates import month_of
-from riskloom.storage.parquet import read_table, replace_partitions
+from riskloom.storage.partitions import PartitionedTable
 
 PARTITIONS = ("published_month", "category")
 
 
+def event_archive(spark: SparkSession, output: str) -> PartitionedTable:
+    """The archive under `<output>/event_archive`."""
+    return PartitionedTable(spark, f"{output}/event_archive", PARTITIONS)
+
+
+def _with_month(events: DataFrame) -> DataFrame:
+    return events.withColumn("published_month", month_of("published_at"))
+
+
 def write_archive(events: DataFrame, output: str) -> DataFrame:
-    """Store clean events under `<output>/event_archive`, and return the archive."""
-    dated = events.withColumn("published_month", month_of("published_at"))
-    return replace_partitions(dated, f"{output}/event_archive", PARTITIONS)
+    """Make clean events the whole content of the archive, and return it."""
+    return event_archive(events.sparkSession, output).replace(_with_month(events))
 
 
 def refresh_month(events: DataFrame, output: str, month: str) -> DataFrame:
     """Replace one month, like `2026-07`, by that month's `events`, and return the archive.
 
-    The month is replaced whole, so a category that no longer has events in it does not linger.
+    The month is replaced whole, so a category that no longer has events in it does not linger. If that fails, the
+    month stays as it was.
     """
     if not re.fullmatch(r"[0-9]{4}-[0-9]{2}", month):
         raise ValueError(f"month must be written like 2026-07, not {month!r}")
-    path = f"{output}/event_archive"
-    in_month = events.where(month_of("published_at") == month).hint("rebalance", "category")
-    writer = in_month.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy("category").parquet(f"{path}/published_month={month}")
-    return read_table(events.sparkSession, path)
+    in_month = _with_month(events).where(F.col("published_month") == month)
+    return event_archive(events.sparkSession, output).replace(in_month, [month])
 
 
 def partition_counts(archive: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from riskloom.operators.skew import evened_out
 from riskloom.operators.validation import check_records, routed_events, routed_rejects, with_route
 from riskloom.rules import DEFAULT_RULES, CleaningRules
 from riskloom.storage.batches import AppendTable, UpsertTable
+from riskloom.storage.workspace import stored
 
 
 class MergedEvents:
@@ -57,7 +58,8 @@ class MergedEvents:
             F.max("arrival_no").alias("last_arrival_no"),
         )
         if batch_no:
-            seen = seen.alias("new").join(self.table.read().alias("known"), "event_key", "left").select(
+            seen = stored(seen, "seen-events")
+            seen = seen.alias("new").join(self.table.read(matching=seen).alias("known"), "event_key", "left").select(
                 "event_key",
                 F.least("new.arrival_no", "known.arrival_no").alias("arrival_no"),
                 (F.col("new.times_seen") + F.zeroifnull("known.times_seen")).alias("times_seen"),

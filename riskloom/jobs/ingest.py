@@ -1,13 +1,15 @@
 """The ingest run: read, validate, deduplicate, score, summarize and publish.
 
 Each stage stores its table before the next reads it. The sources are thus parsed once, and a run that stopped
-goes on from its last finished stage when it is started again under the same id.
+goes on from its last finished stage when it is started again under the same id. Records are stored once, with their
+event key; copies are found from keys and arrivals alone, so no description is ever shuffled.
 """
 
+import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from datetime import date, datetime, timezone
-from uuid import uuid4
+from datetime import date
+from hashlib import sha256
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,14 +18,18 @@ from riskloom.operators.deduplication import with_event_key, with_kept_arrival
 from riskloom.operators.profiles import company_summaries
 from riskloom.operators.validation import check_records, routed_events, routed_rejects, with_route
 from riskloom.rules import DEFAULT_RULES, CleaningRules
-from riskloom.sources.api_log import read_feeds, read_feeds_past_failures
+from riskloom.sources.api_log import FeedScan, read_feeds, read_feeds_past_failures, read_feeds_until_outage
 from riskloom.sources.arrivals import combine_channels
-from riskloom.sources.csv_files import read_csv_archive, read_csv_files
-from riskloom.sources.json_files import read_json_files, read_json_lines, unreadable_json_files
+from riskloom.sources.csv_files import CsvFiles
+from riskloom.sources.json_files import read_json_files, read_json_lines
 from riskloom.sources.live_api import FeedClient, feeds_at, fetch_feeds
 from riskloom.storage.runs import Run, RunStore
 
 
+def _files_behind(table: DataFrame) -> str:
+    return f"table of files {sha256(json.dumps(sorted(table.inputFiles())).encode()).hexdigest()[:16]}"
+
+
 @dataclass(frozen=True)
 class Sources:
     """Where a run's records come from, in order of arrival: CSV files, JSON arrays, JSON Lines, then feeds.
@@ -45,30 +51,34 @@ class Sources:
         if self.api_urls and self.api_log is not None:
             raise ValueError("give api_urls or api_log, not both")
 
+    def described(self) -> str:
+        """A text that differs between different sources."""
+        given = {name: value for name, value in vars(self).items() if value and name != "client"}
+        return json.dumps(given | {"skip_failures": self.client.skip_failures}, default=_files_behind)
+
     def read(self, run: Run) -> DataFrame:
-        """All raw records. What could not be read is reported in the run's folder and stops nothing."""
+        """All raw records. What is damaged or could not be read is reported in the run's folder and stops nothing."""
         channels = {}
-        if self.csv_path:
-            channels["csv"] = read_csv_files(run.spark, self.csv_path)
-        if self.csv_archive is not None:
-            channels["csv"] = read_csv_archive(self.csv_archive)
+        if self.csv_path or self.csv_archive is not None:
+            csv = CsvFiles.at(run.spark, self.csv_path) if self.csv_path else CsvFiles.in_archive(self.csv_archive)
+            run.stage("csv_header_drift", csv.drift)
+            channels["csv"] = csv.records()
         if self.json_path:
-            run.stage("unreadable_files", lambda: unreadable_json_files(run.spark, self.json_path))
-            channels["json"] = read_json_files(run.spark, self.json_path)
+            channels["json"], unreadable = read_json_files(run.spark, self.json_path)
+            run.stage("unreadable_files", lambda: unreadable)
         if self.json_lines_path:
             channels["json_lines"] = read_json_lines(run.spark, self.json_lines_path)
         if self.api_urls or self.api_log is not None:
-            channels["api"] = self._feed_records(run)
+            channels["api"], pages = self._scan_feeds(run)
+            run.stage("api_pages", lambda: pages)
         return combine_channels(channels)
 
-    def _feed_records(self, run: Run) -> DataFrame:
-        log = self.api_log
-        if log is None:
+    def _scan_feeds(self, run: Run) -> FeedScan:
+        if self.api_log is None:
             log = fetch_feeds(feeds_at(run.spark, list(self.api_urls)), f"{run.folder}/api_log", self.client)
+            return read_feeds_until_outage(log, self.client.patience, self.client.attempts)
         read = read_feeds_past_failures if self.client.skip_failures else read_feeds
-        scan = read(log, self.client.attempts)
-        run.stage("api_pages", lambda: scan.pages)
-        return scan.records
+        return read(self.api_log, self.client.attempts)
 
 
 @dataclass(frozen=True)
@@ -80,17 +90,22 @@ class IngestResult:
     @property
     def rejected(self) -> DataFrame:
         """The invalid records with their raw values and `reason`."""
-        return routed_rejects(self.run.table("checked"))
+        return routed_rejects(self.run.table("checked")).drop("event_key")
+
+    @property
+    def valid(self) -> DataFrame:
+        """All valid records, with their `event_key`."""
+        return routed_events(self.run.table("checked"))
 
     @property
     def events(self) -> DataFrame:
         """The first valid record of each event."""
-        return self.run.table("deduplicated").where(F.col("standing") == "first").drop("standing", "kept_arrival")
+        return self.valid.drop("event_key").join(self.run.table("deduplicated"), "arrival", "left_anti")
 
     @property
     def duplicates(self) -> DataFrame:
         """The other valid records, each with the `kept_arrival` of its event."""
-        return self.run.table("deduplicated").where(F.col("standing") == "copy").drop("standing")
+        return self.valid.drop("event_key").join(self.run.table("deduplicated"), "arrival")
 
     @property
     def companies(self) -> DataFrame:
@@ -103,17 +118,18 @@ class IngestResult:
         return self.run.table("summary")
 
 
-def _deduplicated(run: Run) -> DataFrame:
-    marked = with_kept_arrival(with_event_key(routed_events(run.table("checked"))), "arrival")
-    return marked.withColumn("standing", F.when(F.col("arrival") == F.col("kept_arrival"), "first").otherwise("copy"))
+def later_arrivals(result: IngestResult) -> DataFrame:
+    """The `arrival` and `kept_arrival` of every copy among a run's valid records."""
+    marked = with_kept_arrival(result.valid.select("event_key", "arrival"), "arrival")
+    return marked.where(F.col("arrival") != F.col("kept_arrival"))
 
 
-def _summary(run: Run) -> DataFrame:
+def run_counts(run: Run) -> DataFrame:
     """Counts by partition folder, for which no stored column is read."""
     kind = F.col("kind")
     kinds = (
         run.table("checked").select(F.col("route").alias("kind"))
-        .union(run.table("deduplicated").select("standing"))
+        .union(run.table("deduplicated").select(F.lit("copy")))
         .union(run.table("companies").select(F.lit("company")))
     )
     return kinds.agg(
@@ -137,21 +153,23 @@ def run_ingest(
     """Run all stages and publish the result as the store's latest run.
 
     `sources` may also be a frame of raw records with a unique, sortable column `arrival`. `as_of` defaults to today
-    in UTC. Pass the `run_id` of a stopped run to finish it. With `stop_after`, the run ends unpublished after the
-    stage of that name.
+    in UTC. Pass the `run_id` of a stopped run to finish it; that is refused for other sources, and once a later run
+    is published. With `stop_after`, the run ends unpublished after the stage of that name.
     """
-    run = store.run(run_id or f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid4().hex[:8]}")
+    run = store.start(run_id)
+    run.settle_sources(sources.described() if isinstance(sources, Sources) else _files_behind(sources))
     result = IngestResult(run)
     as_of = run.settle_as_of(as_of)
 
     def checked() -> DataFrame:
-        return with_route(check_records(sources.read(run) if isinstance(sources, Sources) else sources, rules))
+        raw = sources.read(run) if isinstance(sources, Sources) else sources
+        return with_route(with_event_key(check_records(raw, rules)))
 
     stages = {
         "checked": (checked, ["route"]),
-        "deduplicated": (lambda: _deduplicated(run), ["standing"]),
+        "deduplicated": (lambda: later_arrivals(result), []),
         "companies": (lambda: company_summaries(result.events, as_of, "arrival"), []),
-        "summary": (lambda: _summary(run), []),
+        "summary": (lambda: run_counts(run), []),
     }
     if stop_after not in (None, *stages):
         raise ValueError(f"stop_after must be one of {list(stages)}, not {stop_after!r}")

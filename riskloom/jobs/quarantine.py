@@ -7,7 +7,7 @@ from riskloom.operators.deduplication import first_per_key, with_event_key
 from riskloom.operators.validation import check_records, rejected_records, valid_events
 from riskloom.rules import CleaningRules
 from riskloom.storage.batches import AppendTable
-from riskloom.storage.workspace import checkpointed
+from riskloom.storage.workspace import stored
 
 
 class QuarantinedEvents:
@@ -23,7 +23,7 @@ class QuarantinedEvents:
 
     def create(self, checked: DataFrame) -> None:
         """Fill both tables from the result of `check_records`."""
-        checked = checkpointed(checked)
+        checked = stored(checked, "checked")
         self.event_batches.append(0, first_per_key(with_event_key(valid_events(checked))))
         self.quarantine_versions.append(0, rejected_records(checked))
 
@@ -42,7 +42,7 @@ class QuarantinedEvents:
         `rejected`. A stored event is never displaced, even by a record that arrived before it.
         """
         version = self.quarantine_versions.next_batch_no()
-        checked = checkpointed(check_records(self.quarantine().withColumnRenamed("reason", "old_reason"), rules))
+        checked = stored(check_records(self.quarantine().withColumnRenamed("reason", "old_reason"), rules), "checked")
         candidates = first_per_key(with_event_key(valid_events(checked).drop("old_reason")))
         stored_keys = self.event_batches.read().select("event_key")
         unknown = candidates.join(stored_keys, "event_key", "left_anti").select(*candidates.columns)

@@ -9,9 +9,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.numbers import finite
-from riskloom.functions.risk import risk_level, stated_level
+from riskloom.functions.risk import days_old, recency_weight, risk_level, stated_level
 from riskloom.operators.ranking import top_per_group
-from riskloom.operators.scoring import named_records, scores_with_and_without
+from riskloom.operators.scoring import named_records, scores_with_and_without, with_publication
+from riskloom.storage import workspace
 from riskloom.storage.batches import UpsertTable
 from riskloom.storage.workspace import checkpointed
 
@@ -51,13 +52,24 @@ def merge_scores(table: UpsertTable, scores: DataFrame, as_of: date) -> None:
     )
 
 
-def advance_scores(table: UpsertTable, records: DataFrame, already_scored: Column, as_of: date) -> DataFrame:
-    """Bring stored company scores up to a later date, and return the changes with their `cause`.
+def companies_due(records: DataFrame, already_scored: Column, scored_on: date, as_of: date) -> DataFrame:
+    """The only companies whose score can differ: those with a new record, or with one that has lost weight by age."""
+    old_weight, new_weight = (recency_weight(days_old(F.col("published_on"), day)) for day in (scored_on, as_of))
+    moving = with_publication(named_records(records)).where(~already_scored | (old_weight != new_weight))
+    return moving.select("company_name").distinct()
+
+
+def advance_scores(
+    table: UpsertTable, records: DataFrame, already_scored: Column, scored_on: date, as_of: date
+) -> DataFrame:
+    """Bring the scores stored as of `scored_on` up to a later date, and return the changes with their `cause`.
 
     `already_scored` tells the records behind the stored scores from the new ones. A change is put down to `ageing`
-    when the former alone explain it, else to `new_events`, or to a `new_company`.
+    when the former alone explain it, else to `new_events`, or to a `new_company`. Only the `companies_due` are scored
+    and looked up. The records may be just the working ones of `jobs.retirement`.
     """
-    stored = table.read().select(
+    due = workspace.stored(companies_due(records, already_scored, scored_on, as_of), "companies-due")
+    stored = table.read(matching=due).select(
         "company_name", F.col("company_risk_score").alias("old_score"), F.col("risk_level").alias("old_level")
     )
     new_score = F.col("full_score")
@@ -67,7 +79,7 @@ def advance_scores(table: UpsertTable, records: DataFrame, already_scored: Colum
         .otherwise("new_events")
     )
     changes = checkpointed(
-        scores_with_and_without(named_records(records), as_of, already_scored)
+        scores_with_and_without(named_records(records).join(due, "company_name", "left_semi"), as_of, already_scored)
         .join(stored, "company_name", "left")
         .where(~new_score.eqNullSafe(F.col("old_score")))
         .select(

@@ -78,7 +78,7 @@ def source_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def company_name_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Company names grouped with their misspellings, each group under its commonest spelling."""
-    return near_duplicates.name_clusters(DataFolder(spark, data_dir).spread_table("raw_events"))
+    return near_duplicates.name_clusters(DataFolder(spark, data_dir).table("raw_events"))
 
 
 def reworded_event_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,12 +11,12 @@ from riskloom.rules import DATE_FORMATS
 from riskloom.schemas import RAW_FIELDS
 from riskloom.sources.tables import DataFolder
 from riskloom.storage.exports import export_report
-from riskloom.storage.workspace import checkpointed, new_folder
+from riskloom.storage.workspace import new_folder, stored
 
 
 def normalize_company_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """The standard spelling of every record's company name."""
-    raw = DataFolder(spark, data_dir).spread_table("raw_events")
+    raw = DataFolder(spark, data_dir).table("raw_events")
     return raw.select("arrival_no", clean_company_name("company_name").alias("company_name"))
 
 
@@ -48,15 +48,15 @@ def normalize_confidences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalize_published_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record's publication time in one UTC form, or null."""
-    raw = DataFolder(spark, data_dir).spread_table("raw_events")
+    raw = DataFolder(spark, data_dir).table("raw_events")
     return raw.select("arrival_no", standard_time_text(raw["published_at"], DATE_FORMATS).alias("published_at"))
 
 
 def validate_events(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The valid records, clean and typed. The others are written to `<output>/rejected` with their reason."""
-    checked = checkpointed(DataFolder(spark, data_dir).checked_events())
-    export_report(validation.rejected_records(checked), output or new_folder(spark, "validation"), "rejected")
-    return validation.valid_events(checked).select("arrival_no", "channel", *RAW_FIELDS)
+    routed = stored(validation.with_route(DataFolder(spark, data_dir).checked_events()), "checked", ["route"])
+    export_report(validation.routed_rejects(routed), output or new_folder(spark, "validation"), "rejected")
+    return validation.routed_events(routed).select("arrival_no", "channel", *RAW_FIELDS)
 
 
 def rejected_events(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

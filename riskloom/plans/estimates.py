@@ -23,7 +23,7 @@ def approx_score_quantiles(spark: SparkSession, data_dir: str, as_of: date = REP
 
 def approx_most_reported_companies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The companies with at least half a percent of all raw records, with estimated counts."""
-    return estimates.most_reported_companies(DataFolder(spark, data_dir).spread_table("raw_events"))
+    return estimates.most_reported_companies(DataFolder(spark, data_dir).table("raw_events"))
 
 
 def approx_running_unique_events(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

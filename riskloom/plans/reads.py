@@ -53,7 +53,7 @@ def search_events(
 ) -> DataFrame:
     """The first deduplicated events of a country and a category. None turns a filter off."""
     data = DataFolder(spark, data_dir)
-    raw = data.spread_table("raw_events")
+    raw = data.table("raw_events")
     if category:
         # Copies share their category, so other categories need no cleaning. They may differ in country.
         raw = records_of_category(raw, category, data.rules.category_aliases)

@@ -5,9 +5,12 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.jobs.deliveries import audit_and_publish
 from riskloom.jobs.ingest import IngestResult, Sources, latest_or_ingest, run_ingest
+from riskloom.jobs.withdrawal import busiest_source, withdraw_source
 from riskloom.operators.search import company_directory
 from riskloom.plans import REPORT_DATE
+from riskloom.sources.folders import restore_files
 from riskloom.sources.tables import DataFolder
 from riskloom.storage.exports import export_scores
 from riskloom.storage.runs import RunStore
@@ -19,11 +22,11 @@ def _store(spark: SparkSession, output: str | None) -> RunStore:
 
 
 def _csv_and_api(data: DataFolder) -> Sources:
-    return Sources(csv_archive=data.spread_table("csv_files"), api_log=data.spread_table("api_responses"))
+    return Sources(csv_archive=data.table("csv_files"), api_log=data.spread_table("api_responses"))
 
 
 def _raw_events(data: DataFolder) -> DataFrame:
-    return data.spread_table("raw_events").withColumnRenamed("arrival_no", "arrival")
+    return data.table("raw_events").withColumnRenamed("arrival_no", "arrival")
 
 
 def _visible_companies(store: RunStore, label: str) -> DataFrame:
@@ -79,3 +82,25 @@ def resume_stopped_run(
     stopped = run_ingest(store, _raw_events(data), as_of, data.rules, stop_after="deduplicated")
     finished = run_ingest(store, _raw_events(data), as_of, data.rules, run_id=stopped.run.run_id)
     return finished.summary.withColumn("stored_events", F.lit(finished.events.count()).cast("bigint"))
+
+
+def quarantine_bad_deliveries(
+    spark: SparkSession, data_dir: str, tolerated_rejects: float = 0.5, output: str | None = None
+) -> DataFrame:
+    """What became of each partner's CSV file when only the sound ones were published to the store at `output`."""
+    data = DataFolder(spark, data_dir)
+    # Each delivery gets a folder named by its number. Partners' own file names are not trusted as paths.
+    deliveries = data.table("partner_csv_files").withColumn("file_id", F.format_string("%d/delivery", "file_id"))
+    inbox = restore_files(deliveries, new_folder(spark, "deliveries"), "csv")
+    number = F.substring_index("file.folder", "/", -1).cast("bigint").alias("file_id")
+    ledger = audit_and_publish(_store(spark, output), f"{inbox}/*", data.rules, tolerated_rejects, number)
+    return ledger.select(number, "*").drop("file")
+
+
+def retract_source_records(
+    spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE, source: str | None = None, output: str | None = None
+) -> DataFrame:
+    """The companies that lose events when a source, by default the busiest, is withdrawn from a stored run."""
+    data, store = DataFolder(spark, data_dir), _store(spark, output)
+    ingested = run_ingest(store, _raw_events(data), as_of, data.rules)
+    return withdraw_source(store, source or busiest_source(ingested.valid))

@@ -5,17 +5,17 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.analytics import geography, ratings, score_history, what_if
+from riskloom.analytics import geography, near_duplicates, ratings, score_history, what_if
 from riskloom.jobs.score_export import score_and_export
 from riskloom.operators import profiles, scoring
 from riskloom.plans import REPORT_DATE
 from riskloom.sources.tables import DataFolder
-from riskloom.storage.parquet import replace_partitions
+from riskloom.storage.partitions import PartitionedTable
 from riskloom.storage.workspace import new_folder
 
 
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return DataFolder(spark, data_dir).spread_table("scoring_records")
+    return DataFolder(spark, data_dir).table("scoring_records")
 
 
 def event_risk_scores(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
@@ -58,6 +58,13 @@ def suffix_folded_scores(spark: SparkSession, data_dir: str, as_of: date = REPOR
     return what_if.scores_without_suffixes(DataFolder(spark, data_dir).valid_events(), as_of)
 
 
+def typo_merged_scores(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
+    """Company scores when every misspelt name is replaced by its cluster's leading spelling before deduplication."""
+    data = DataFolder(spark, data_dir)
+    clusters = near_duplicates.name_clusters(data.table("raw_events"))
+    return what_if.scores_without_typos(data.valid_events(), clusters, as_of)
+
+
 def confident_company_scores(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
     """Company scores from raw events without the weak reports, next to the scores with them."""
     return what_if.confident_scores(DataFolder(spark, data_dir).unique_events(), as_of)
@@ -79,7 +86,8 @@ def daily_score_backfill(
     """Each company's score on each of the last `days` dates, as written to those of `<output>/daily_scores`."""
     first_day = as_of - timedelta(days=days - 1)
     history = score_history.daily_scores(_records(spark, data_dir), first_day, as_of)
-    stored = replace_partitions(history, f"{output or new_folder(spark, 'backfill')}/daily_scores", ["as_of_date"])
+    table = PartitionedTable(spark, f"{output or new_folder(spark, 'backfill')}/daily_scores", ["as_of_date"])
+    stored = table.replace(history, covered=(first_day + timedelta(days=day) for day in range(days)))
     return stored.where(F.col("as_of_date").between(first_day, as_of))
 
 

@@ -38,7 +38,7 @@ def stream_csv_folder(spark: SparkSession, data_dir: str, output: str | None = N
     job = CsvFolderJob(spark, empty_folder(spark, output, "stream"), data.rules)
     for delivery in cut_into_deliveries(data.table("csv_files"), "file_id"):
         wait_for(job.watch(restore_files(delivery, f"{job.folder}/inbox", "csv")))
-    return job.load_report().drop("file_name")
+    return job.load_report().drop("folder", "file_name")
 
 
 def stream_api_pages(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from riskloom.jobs import archive, rating_tables
 from riskloom.jobs.quarantine import QuarantinedEvents
+from riskloom.jobs.retirement import WorkingRecords
 from riskloom.operators.scoring import company_scores, named_records
 from riskloom.plans import REPORT_DATE
 from riskloom.rules import ISO_DATE
 from riskloom.sources.tables import DataFolder
-from riskloom.storage.workspace import checkpointed, empty_folder
+from riskloom.storage.workspace import empty_folder, stored
 
 
 def upsert_company_scores(
@@ -31,9 +32,22 @@ def daily_rescore_changes(
     """The scores that change, and why, when the previous day's stored scores are advanced with the new records."""
     records = DataFolder(spark, data_dir).table("scoring_records")
     table = rating_tables.company_table(spark, f"{empty_folder(spark, output, 'upkeep')}/scores")
-    received_earlier = F.col("received_at").cast("date") < as_of
-    table.upsert(company_scores(named_records(records.where(received_earlier)), as_of - timedelta(days=1)))
-    return rating_tables.advance_scores(table, records, received_earlier, as_of)
+    received_earlier, day_before = F.col("received_at").cast("date") < as_of, as_of - timedelta(days=1)
+    table.upsert(company_scores(named_records(records.where(received_earlier)), day_before))
+    return rating_tables.advance_scores(table, records, received_earlier, day_before, as_of)
+
+
+def retire_spent_records(
+    spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE, output: str | None = None
+) -> DataFrame:
+    """What each company keeps once spent records are archived, and its scores from that, now and in two weeks."""
+    records = WorkingRecords(spark, empty_folder(spark, output, "upkeep"))
+    records.add(DataFolder(spark, data_dir).table("scoring_records"))
+    records.retire(as_of)
+    report, working = records.holdings(as_of), named_records(records.working())
+    for name, day in (("company_risk_score", as_of), ("later_score", as_of + timedelta(weeks=2))):
+        report = report.join(company_scores(working, day).drop("risk_level").toDF("company_name", name), "company_name")
+    return report
 
 
 def risk_level_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -59,7 +73,7 @@ def partitioned_event_archive(
     spark: SparkSession, data_dir: str, month: str = f"{REPORT_DATE:%Y-%m}", output: str | None = None
 ) -> DataFrame:
     """The partitions of the event archive after it is written and one month is refreshed."""
-    events = checkpointed(DataFolder(spark, data_dir).unique_events())
+    events = stored(DataFolder(spark, data_dir).unique_events(), "events")
     output = empty_folder(spark, output, "upkeep")
     archive.write_archive(events, output)
     return archive.partition_counts(archive.refresh_month(events, output, month))

@@ -4,9 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from riskloom.functions.documents import AS_RAW_RECORD, tolerating_repeated_keys
 from riskloom.operators.skew import HotKeys, find_hot_keys, salted_join
-from riskloom.sources.api_log import leading_pages, page_outcomes, page_records, with_expected_pages
+from riskloom.rules import PAGE_ATTEMPTS
+from riskloom.sources.api_log import judged_answers, leading_pages, page_outcomes, page_records, with_expected_pages
 from riskloom.storage.batches import BATCH_NO, AppendTable, UpsertTable
+from riskloom.storage.workspace import stored
 from riskloom.streaming.job import StreamingJob
 
 # The position of a feed that has not been seen yet. Later its state is `open`, `finished` or `failed`.
@@ -38,12 +41,15 @@ class FeedPagesJob(StreamingJob):
     could turn out to have decided the page otherwise. Until then its answers stay pending. `settle` declares that
     attempts still missing were never made.
 
+    An answer is parsed and stored once. Only its verdict is pending, and its records are read when it is released.
+
     Batch n is stored as step 2n, which leaves the odd numbers for `settle`.
     """
 
     def __init__(self, spark: SparkSession, folder: str, interval: str | None = None) -> None:
         super().__init__(spark, folder, interval)
         self.feeds = UpsertTable(spark, f"{folder}/positions", ["feed_id"])
+        self.parsed = AppendTable(spark, f"{folder}/parsed_answers")
         self.released = AppendTable(spark, f"{folder}/records")
         self.pending = AppendTable(spark, f"{folder}/pending_answers")
 
@@ -66,8 +72,12 @@ class FeedPagesJob(StreamingJob):
         """The released raw records, each once."""
         return self.released.numbered_rows(self.feeds.changes.batches()).drop(BATCH_NO)
 
-    def _store_batch(self, answers: DataFrame, batch_no: int) -> None:
+    def _store_batch(self, log: DataFrame, batch_no: int) -> None:
         step = 2 * batch_no
+        judged = judged_answers(log, PAGE_ATTEMPTS, AS_RAW_RECORD)
+        judged = judged.withColumn("answer_no", F.struct(F.lit(batch_no).cast("bigint").alias(BATCH_NO), "answer_no"))
+        with tolerating_repeated_keys(log.sparkSession):
+            answers = self.parsed.append(batch_no, judged).drop("results")
         last_step = self.feeds.changes.last_batch_no(before=step)
         if last_step is not None:
             answers = answers.unionByName(self._answers_of(last_step))
@@ -80,15 +90,21 @@ class FeedPagesJob(StreamingJob):
         is_sure = (F.col("outcome") == "ok") & (F.col("fully_logged") | all_in)
         outcomes = page_outcomes(with_expected_pages(pending, F.col("next_page")))
         outcomes = outcomes.withColumns({"released": is_sure, "has_more": is_sure & F.col("has_more")})
-        tried = leading_pages(outcomes, hot_feeds)
-        self.released.append(step, page_records(tried.where("released")))
+        tried = stored(leading_pages(outcomes, hot_feeds), "pages")
+        self.released.append(step, self._records_of(tried.where("released")))
         self.feeds.upsert(_positions_after(tried, pending), step)
 
+    def _records_of(self, pages: DataFrame) -> DataFrame:
+        """The records of some pages, from only the batches that brought them."""
+        batches = [number for (number,) in pages.select(f"answer_no.{BATCH_NO}").distinct().collect()]
+        return page_records(self.parsed.numbered_rows(batches or [self.parsed.last_batch_no()]), pages)
+
     def _still_needed(self, answers: DataFrame, step: int, hot_feeds: HotKeys) -> DataFrame:
         """The answers that their feed has not yet got past, each with the feed's position before the step."""
         if not self.feeds.exists(before=step):
             return answers.withColumns({name: F.lit(value) for name, value in _NEW_FEED.items()})
-        placed = salted_join(answers, self.feeds.read(before=step), ["feed_id"], ["page"], "left", hot_feeds)
+        positions = self.feeds.read(before=step, matching=answers.select("feed_id").distinct())
+        placed = salted_join(answers, positions, ["feed_id"], ["page"], "left", hot_feeds)
         is_ahead = (F.col("state") == "open") & (F.col("page") >= F.col("next_page"))
         return placed.where(F.isnull("state") | is_ahead).fillna(_NEW_FEED)
 

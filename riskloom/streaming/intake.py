@@ -7,11 +7,12 @@ from pyspark.sql.streaming import StreamingQuery
 from riskloom.operators.deduplication import with_event_key
 from riskloom.operators.validation import check_records, routed_events, routed_rejects, valid_events, with_route
 from riskloom.rules import DEFAULT_RULES, CleaningRules
-from riskloom.session import set_defaults
-from riskloom.sources.csv_files import LARGE_FILE_BYTES, parse_csv_text, read_csv_text
+from riskloom.sources.csv_files import LINE_END, CsvFiles
+from riskloom.sources.folders import FILE_COLUMNS
+from riskloom.sources.pieces import LARGE_FILE_BYTES, FileTexts, read_texts
 from riskloom.storage.batches import AppendTable
 from riskloom.storage.workspace import checkpointed
-from riskloom.streaming.job import STATE_ON_DISK, StreamingJob
+from riskloom.streaming.job import MAX_BATCH_BYTES, STATE_ON_DISK, StreamingJob, file_stream
 
 
 class ValidationJob(StreamingJob):
@@ -72,17 +73,17 @@ class CsvFolderJob(ValidationJob):
     """A `ValidationJob` that takes each new CSV file of a drop folder once, and keeps a load report per file."""
 
     _REPORT = (
-        "file_id bigint, file_name string, "
+        "folder string, file_id bigint, file_name string, "
         "received_records bigint, valid_records bigint, rejected_records bigint, companies bigint"
     )
 
-    def watch(self, drop_folder: str, large_bytes: int = LARGE_FILE_BYTES) -> list[StreamingQuery]:
+    def watch(
+        self, drop_folder: str, large_bytes: int = LARGE_FILE_BYTES, batch_bytes: int = MAX_BATCH_BYTES
+    ) -> list[StreamingQuery]:
         """Start on a folder. Files must appear in it whole, for instance by being renamed into it."""
-        # Spark would otherwise launch a task for every new file just to look up its size.
-        cores = str(self.spark.sparkContext.defaultParallelism)
-        set_defaults(self.spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores})
-        texts = [read_csv_text(self.spark.readStream, drop_folder, whole, large_bytes) for whole in (True, False)]
-        return [self._each_batch("csv_folder", texts[0].union(texts[1]), self._store_batch)]
+        ordinary, fragments = read_texts(file_stream(self.spark, batch_bytes), drop_folder, LINE_END, large_bytes)
+        texts = ordinary.withColumn("whole", F.lit(True)).union(fragments.withColumn("whole", F.lit(False)))
+        return [self._each_batch("csv_folder", texts, self._store_batch)]
 
     def load_report(self) -> DataFrame:
         """The counts of each file that had a record."""
@@ -93,10 +94,10 @@ class CsvFolderJob(ValidationJob):
         return AppendTable(self.spark, f"{self.folder}/load_report")
 
     def _store_batch(self, texts: DataFrame, batch_no: int) -> None:
-        raw = parse_csv_text(texts.where("whole"), texts.where("NOT whole"))
+        raw = CsvFiles.of_texts(FileTexts(texts.where("whole"), texts.where("NOT whole"))).records()
         stored = self.records.append(batch_no, with_route(check_records(raw, self.rules)))
         is_valid = F.isnull("reason")
-        report = stored.groupBy("file_id", "file_name").agg(
+        report = stored.groupBy(*FILE_COLUMNS).agg(
             F.count("*").alias("received_records"),
             F.count_if(is_valid).alias("valid_records"),
             F.count("reason").alias("rejected_records"),

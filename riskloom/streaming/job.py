@@ -4,7 +4,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from riskloom.session import SHUFFLE_PARTITIONS, shuffle_width, temporary_defaults
 from riskloom.storage.batches import AppendTable, UpsertTable
@@ -18,6 +18,13 @@ STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+MAX_BATCH_BYTES = 64 << 30
+
+
+def file_stream(spark: SparkSession, batch_bytes: int = MAX_BATCH_BYTES) -> DataStreamReader:
+    """A reader that works off a backlog of files in batches of about `batch_bytes`, the oldest first."""
+    return spark.readStream.option("maxBytesPerTrigger", batch_bytes)
+
 
 def _run_through(batch: DataFrame) -> None:
     """Compute a batch that is already stored, because Spark commits a query's state only when that happens."""

@@ -1,5 +1,6 @@
 """Playing a stored table through a streaming job, to fill the job's tables from history."""
 
+import math
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -10,10 +11,12 @@ from riskloom.operators.skew import evened_out
 from riskloom.streaming.job import StreamingJob
 
 DELIVERIES = 3
+MAX_DELIVERY_ROWS = 500_000_000
 
 
 def cut_into_deliveries(table: DataFrame, order: Column | str, deliveries: int = DELIVERIES) -> list[DataFrame]:
-    """All rows of a table, as consecutive ranges of `order` of about equal size."""
+    """All rows of a table, as consecutive ranges of `order` of about equal size. A large table gets more of them."""
+    deliveries = max(deliveries, math.ceil(table.count() / MAX_DELIVERY_ROWS))
     order = F.col(order) if isinstance(order, str) else order
     cuts = [part / deliveries for part in range(1, deliveries)]
     bounds = (table.agg(F.percentile_approx(order, cuts)).first()[0] if cuts else None) or []

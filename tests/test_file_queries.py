@@ -2,13 +2,16 @@
 
 import csv
 import io
+import re
+from collections import Counter
 from datetime import datetime
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from riskloom.plans import runs, scans, streams
+from riskloom.operators.validation import REJECTION_REASONS
+from riskloom.plans import audits, runs, scans, scores, streams
 from riskloom.schemas import RAW_FIELDS
 from tests.support import assert_same_rows, sql_rows, tuples
 
@@ -80,3 +83,67 @@ def test_watched_folder(spark, awkward_dir, arrivals):
         FROM checked_records GROUP BY event_id
     """
     assert_same_rows(streams.stream_csv_folder(spark, awkward_dir), expected_from(arrivals["csv"], awkward_dir, select))
+
+
+def strictly_read(content):
+    """A file's header names and records, or None for either where quoting is broken, by reading field after field."""
+    lines, cells, position = [], [], 0
+    field = re.compile(r'(?:"((?:[^"]|"")*+)"|([^",\n]*?))(,|\r?\n|\r?\Z)')
+    while position < len(content) or cells:
+        if not (match := field.match(content, position)):
+            return lines[0] if lines else [], None
+        quoted, plain, ending = match.groups()
+        cells, position = [*cells, plain if quoted is None else quoted.replace('""', '"')], match.end()
+        if ending != ",":
+            lines, cells = [*lines, cells if len(cells) > 1 or plain != "" else []], []
+    return lines[0] if lines else [], [line for line in lines if line][1:]
+
+
+def test_header_drift(spark, medium_dir):
+    expected = []
+    for origin in ("csv_files", "partner_csv_files"):
+        for file_id, content in sql_rows(medium_dir, f"SELECT file_id, content FROM {origin}")[1]:
+            names, records = strictly_read(content)
+            distinct, missing = list(dict.fromkeys(names)), [name for name in RAW_FIELDS if name not in names]
+            findings = (
+                missing,
+                [name for name in distinct if name not in RAW_FIELDS],
+                [name for name in distinct if names.count(name) > 1],
+                [name for name in distinct if name in RAW_FIELDS] != [name for name in RAW_FIELDS if name in names],
+                any(name in missing for name in REJECTION_REASONS),
+                records is None,
+            )
+            if any(findings):
+                expected.append((origin, file_id, *findings, None if records is None else len(records)))
+    assert_same_rows(scans.csv_header_drift(spark, medium_dir), expected)
+
+
+def test_delivery_audit(spark, medium_dir):
+    ledger, records = {}, []
+    for file_id, content in sorted(sql_rows(medium_dir, "SELECT file_id, content FROM partner_csv_files")[1]):
+        names, lines = strictly_read(content)
+        is_sound = lines is not None and len(set(names)) == len(names) and REJECTION_REASONS.keys() <= set(names)
+        ledger[file_id] = ("loaded", 0, 0, 0, 0) if is_sound else ("damaged", None, None, None, None)
+        for line in lines if is_sound else []:
+            named = dict(zip(names, line))
+            records.append(("csv", file_id, None, None, *(named.get(name) or None for name in RAW_FIELDS)))
+    counts = "SELECT event_id::BIGINT, count(*), count(reason) FROM checked_records GROUP BY ALL"
+    for file_id, received, rejected in expected_from(records, medium_dir, counts):
+        ledger[file_id] = ("mostly_invalid" if 2 * rejected > received else "loaded", received, rejected, 0, 0)
+    loaded = [record for record in records if ledger[record[1]][0] == "loaded"]
+    copies = "SELECT event_id::BIGINT, count(*), countif(arrival_no = kept_arrival_no) FROM keyed_records GROUP BY 1"
+    for file_id, valid, kept in expected_from(loaded, medium_dir, copies):
+        ledger[file_id] = (*ledger[file_id][:3], valid - kept, kept)
+    assert_same_rows(runs.quarantine_bad_deliveries(spark, medium_dir), [(key, *row) for key, row in ledger.items()])
+
+
+def test_typo_merged_scores_are_those_of_records_spelt_like_their_leaders(spark, small_dir):
+    leaders = dict(tuples(audits.company_name_clusters(spark, small_dir), "company_name", "leading_name"))
+    names = dict(sql_rows(small_dir, "SELECT arrival_no, company_name FROM validate_events")[1])
+    raw = pq.read_table(f"{small_dir}/raw_events.parquet")
+    respelt = [row | {"company_name": leaders.get(names.get(row["arrival_no"]))} for row in raw.to_pylist()]
+    select = "SELECT * EXCLUDE (country) FROM event_company_scores"
+    _, expected = sql_rows(small_dir, select, raw_events=pa.Table.from_pylist(respelt, raw.schema))
+    variants = Counter(leaders[name] for name in set(names.values()))
+    assert max(variants.values()) > 1
+    assert_same_rows(scores.typo_merged_scores(spark, small_dir), [(*row, variants[row[0]]) for row in expected])

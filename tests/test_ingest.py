@@ -1,18 +1,21 @@
 """Ingest runs that stop, fail and are repeated."""
 
 import json
+import re
 from datetime import timedelta
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from riskloom.jobs.ingest import Sources, latest_or_ingest, run_ingest
+from riskloom.jobs.deliveries import audit_and_publish
+from riskloom.jobs.ingest import IngestResult, Sources, later_arrivals, latest_or_ingest, run_ingest
+from riskloom.jobs.withdrawal import withdraw_source
 from riskloom.rules import today_utc
 from riskloom.schemas import API_ANSWER
 from riskloom.sources.live_api import FeedClient
-from riskloom.storage.runs import RunStore
-from tests.support import AS_OF, GOOD_RECORD, column, frame, raw_events, tuples
+from riskloom.storage.runs import RunConflict, RunStore
+from tests.support import AS_OF, GOOD_RECORD, column, frame, physical_plan, raw_events, tuples
 
 
 @pytest.fixture
@@ -26,7 +29,8 @@ def raw(spark):
 
 
 def unreadable(raw):
-    return raw.withColumn("source", F.raise_error("the source is gone").cast("string"))
+    """Rows that fail when a task reads them."""
+    return raw.repartition(1).withColumn("source", F.raise_error("the source is gone").cast("string"))
 
 
 def test_a_stopped_run_is_invisible_and_finishes_without_its_sources(store, raw):
@@ -57,6 +61,73 @@ def test_readers_get_the_last_good_run_until_a_reset(store, raw):
     assert latest_or_ingest(store, lambda: raw).events.count() == 1
 
 
+def test_an_old_run_id_takes_no_other_sources_and_displaces_no_later_run(store, raw):
+    run_ingest(store, raw, AS_OF, run_id="stopped", stop_after="checked")
+    first = run_ingest(store, raw, AS_OF, run_id="first")
+    assert run_ingest(store, raw, run_id="first") == first
+    with pytest.raises(RunConflict, match="was started on"):
+        run_ingest(store, Sources(csv_path="elsewhere"), run_id="first")
+    store.publish(store.start("second"))
+    for run_id in ("first", "stopped"):
+        with pytest.raises(RunConflict, match="superseded"):
+            run_ingest(store, raw, run_id=run_id)
+    assert store.latest().run_id == "second"
+
+
+def write_deliveries(inbox, *contents):
+    """Each content as `events.csv` in a folder of its own."""
+    for day, content in enumerate(contents, start=1):
+        (inbox / f"day {day}").mkdir(parents=True)
+        (inbox / f"day {day}" / "events.csv").write_text(content)
+    return f"{inbox}/*"
+
+
+def csv_text(*changes):
+    records = ((GOOD_RECORD | change).values() for change in changes)
+    return "\n".join(map(",".join, [GOOD_RECORD, *records]))
+
+
+def test_equal_file_names_are_told_apart_and_copies_are_found_without_text(store, tmp_path):
+    inbox = write_deliveries(tmp_path / "inbox", csv_text({}), csv_text({"severity": "1"}), "")
+    result = run_ingest(store, Sources(csv_path=inbox), AS_OF)
+    assert tuples(result.summary, "valid_records", "duplicate_records") == [(2, 1)]
+    assert column(result.events, "severity") == [4]
+    assert [folder[-5:] for folder in column(result.run.table("csv_header_drift"), "folder")] == ["day 3"]
+    assert not re.search("description|sha2", physical_plan(later_arrivals(result)))
+
+
+def test_bad_deliveries_are_kept_unchanged_and_displace_nothing(store, tmp_path):
+    bad, other = {"severity": "0"}, {"severity": "1"}
+    held_back = [csv_text(other) + '"', csv_text(other, bad, bad), ""]
+    inbox = write_deliveries(tmp_path / "inbox", *held_back, csv_text({}, bad), csv_text(other), csv_text())
+    assert [tuple(row[1:]) for row in sorted(audit_and_publish(store, inbox).collect())] == [
+        ("damaged", None, None, None, None),
+        ("mostly_invalid", 3, 2, 0, 0),
+        ("damaged", None, None, None, None),
+        ("loaded", 2, 1, 0, 1),
+        ("loaded", 1, 0, 1, 0),
+        ("loaded", 0, 0, 0, 0),
+    ]
+    published = IngestResult(store.latest())
+    assert (column(published.events, "severity"), column(published.rejected, "reason")) == ([4], ["invalid severity"])
+    assert sorted(file.read_text() for file in tmp_path.glob("runs/*/held_back/*/*/events.csv")) == sorted(held_back)
+
+
+def test_a_store_without_a_withdrawn_source_equals_a_fresh_run(spark, store, tmp_path):
+    gossip = {"source": " Gossip ", "severity": "5"}
+    changes = [gossip, gossip, {"severity": "1"}, {}, gossip | {"company_name": "Gone"}, {"company_name": "Calm"}]
+    raw = raw_events(spark, *changes).withColumnRenamed("arrival_no", "arrival")
+    run_ingest(store, raw, AS_OF)
+    report = tuples(withdraw_source(store, "Gossip"))
+    assert report == [("Gone", 0, 1, 50.0, "MEDIUM", None, None), ("Orva Mills", 1, 0, 50.0, "MEDIUM", 10.0, "LOW")]
+
+    after = IngestResult(store.latest())
+    fresh = run_ingest(RunStore(spark, f"{tmp_path}/fresh"), raw.where("source != ' Gossip '"), AS_OF)
+    for table in ("events", "duplicates", "companies", "summary"):
+        assert tuples(getattr(after, table)) == tuples(getattr(fresh, table))
+    assert withdraw_source(store, "Gossip").isEmpty() and store.latest() == after.run
+
+
 def test_a_run_id_cannot_leave_the_store(store):
     with pytest.raises(ValueError, match="plain folder name"):
         store.run("../elsewhere")

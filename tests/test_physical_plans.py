@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from riskloom.plans import audits, reads, scores, trends
+from riskloom.plans import audits, cleaning, reads, scans, scores, trends
 from tests.support import physical_plan
 
 
@@ -53,3 +53,15 @@ def test_an_event_search_drops_other_categories_before_cleaning(spark, small_dir
     *_, first_step, scan = steps_of(physical_plan(reads.search_events(spark, small_dir)))
     assert scan.startswith("FileScan")
     assert first_step.startswith("Filter") and "= financial" in first_step and "regexp" not in first_step
+
+
+def test_validation_is_read_back_from_one_pruned_table(spark, small_dir):
+    plan = physical_plan(cleaning.validate_events(spark, small_dir))
+    assert re.search(r"PartitionFilters: .*= valid", plan)
+    assert not re.search(r"ExistingRDD|Exchange|ReadSchema: .*raw:", plan)
+
+
+def test_feed_records_cross_one_shuffle_at_most(spark, small_dir, many_partitions):
+    plan = physical_plan(scans.scan_api_feeds(spark, small_dir))
+    assert (plan.count("FileScan"), plan.count("Exchange"), plan.count("Join")) == (2, 2, 1)
+    assert not re.search("Aggregate|ExistingRDD|from_json", plan)

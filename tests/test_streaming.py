@@ -96,6 +96,8 @@ def test_a_page_is_held_until_its_earlier_attempts_and_pages_are_known(spark, tm
     job.settle()
     assert tuples(job.positions()) == [(1, 3, True, 2), (2, 1, False, 0), (3, 2, False, 1)]
     assert tuples(job.records(), "feed_id", "page") == [(1, 1), (1, 2), (3, 1)]
+    # Each of the seven answers was parsed once, however long it was pending.
+    assert job.parsed.read().count() == 7 and not {"body", "results"} & set(job.pending.read().columns)
 
 
 def test_a_running_watcher_takes_small_and_large_files(spark, tmp_path):
@@ -109,5 +111,6 @@ def test_a_running_watcher_takes_small_and_large_files(spark, tmp_path):
         query.processAllAvailable()
     finally:
         query.stop()
-    assert tuples(job.load_report().drop("file_id")) == [("large.csv", 21, 20, 1, 1), ("small.csv", 1, 1, 0, 1)]
+    report = tuples(job.load_report().drop("folder", "file_id"))
+    assert report == [("large.csv", 21, 20, 1, 1), ("small.csv", 1, 1, 0, 1)]
     assert tuples(job.quarantine(), "record_pos", "event_id") == [(21, "two\nlines")]

@@ -3,16 +3,20 @@
 from datetime import date, timedelta
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from riskloom.jobs import archive, rating_tables
 from riskloom.jobs.event_merge import MergedEvents
 from riskloom.jobs.quarantine import QuarantinedEvents
+from riskloom.jobs.retirement import WorkingRecords
 from riskloom.operators.scoring import company_scores
 from riskloom.operators.validation import check_records, valid_events
 from riskloom.plans.scores import daily_score_backfill
 from riskloom.rules import DEFAULT_RULES, ISO_DATE
 from riskloom.schemas import TABLES
+from riskloom.storage import files
+from riskloom.storage.partitions import PartitionedTable
 from tests.support import AS_OF, aged, failing, frame, raw_events, tuples, typed_events
 
 
@@ -47,10 +51,14 @@ def test_a_replay_recovers_each_event_once(spark, tmp_path):
 def test_refreshing_a_month_replaces_all_of_it_and_nothing_else(spark, tmp_path):
     events = valid_events(check_records(raw_events(spark, {"published_at": "1-6-2026"}, {}, {"category": "legal"})))
     archive.write_archive(events, str(tmp_path))
-    june_files = set(tmp_path.glob("*/published_month=2026-06/*/*"))
+    june_files = set(tmp_path.glob("**/published_month=2026-06/*/*"))
     refreshed = archive.refresh_month(events.where("arrival_no = 2"), str(tmp_path), "2026-07")
     assert tuples(refreshed, "arrival_no", "published_month") == [(1, "2026-06"), (2, "2026-07")]
-    assert june_files and june_files == set(tmp_path.glob("*/published_month=2026-06/*/*"))
+    assert june_files and june_files == set(tmp_path.glob("**/published_month=2026-06/*/*"))
+    broken = events.repartition(1).withColumn("source", F.raise_error("made-up failure").cast("string"))
+    with pytest.raises(PySparkException, match="made-up failure"):
+        archive.refresh_month(broken, str(tmp_path), "2026-07")
+    assert tuples(archive.event_archive(spark, str(tmp_path)).read()) == tuples(refreshed)
     with pytest.raises(ValueError, match="written like"):
         archive.refresh_month(events, str(tmp_path), "2026-07/../..")
 
@@ -58,7 +66,27 @@ def test_refreshing_a_month_replaces_all_of_it_and_nothing_else(spark, tmp_path)
 def test_a_backfill_replaces_only_its_own_dates(spark, small_dir, tmp_path):
     whole = tuples(daily_score_backfill(spark, small_dir, days=3, output=str(tmp_path)))
     rerun = daily_score_backfill(spark, small_dir, days=1, output=str(tmp_path))
-    assert tuples(spark.read.parquet(f"{tmp_path}/daily_scores"), *rerun.columns) == whole
+    assert tuples(PartitionedTable(spark, f"{tmp_path}/daily_scores", ["as_of_date"]).read(), *rerun.columns) == whole
+
+
+def test_a_backfill_on_corrected_records_empties_the_dates_they_no_longer_reach(spark, tmp_path):
+    for age, dates in ((3, 4), (1, 2), (-1, 0)):
+        typed_events(spark, {"published_at": aged(age)}).write.parquet(f"{tmp_path}/{age}/scoring_records.parquet")
+        assert daily_score_backfill(spark, f"{tmp_path}/{age}", output=str(tmp_path)).count() == dates
+
+
+def test_spent_records_are_archived_once_and_the_best_settled_ones_stay(spark, tmp_path):
+    settled = [{"published_at": aged(31), "severity": severity} for severity in (2, 5, 5, 2, 5, 5, 1)]
+    others = [{"published_at": aged(30), "severity": 1}, {"published_at": None, "severity": 1}, {"company_name": " "}]
+    records = WorkingRecords(spark, str(tmp_path))
+    records.add(typed_events(spark, *settled, *others))
+    with failing(files, "write_marker"):
+        records.retire(AS_OF)
+    assert (records.working().count(), records.archive().count()) == (10, 0)
+    for _ in range(2):
+        records.retire(AS_OF)
+    assert tuples(records.holdings(AS_OF)) == [("Orva Mills", 6, 3, (1, 2, 3, 5, 6))]
+    assert tuples(records.archive(), "record_no") == [(4,), (7,), (9,), (10,)]
 
 
 def test_merging_the_same_scores_again_changes_nothing(spark, tmp_path):
@@ -74,9 +102,11 @@ def test_advancing_scores_twice_finds_nothing_the_second_time(spark, tmp_path):
     records = typed_events(spark, {"published_at": aged(8)}, {"company_name": "Calm"}, {"company_name": "New"})
     table, known = rating_tables.company_table(spark, str(tmp_path)), F.col("record_no") < 3
     table.upsert(company_scores(records.where(known), AS_OF - timedelta(1)))
-    changes = rating_tables.advance_scores(table, records, known, AS_OF)
+    due = rating_tables.companies_due(records, known, AS_OF - timedelta(1), AS_OF)
+    assert tuples(due) == [("New",), ("Orva Mills",)]
+    changes = rating_tables.advance_scores(table, records, known, AS_OF - timedelta(1), AS_OF)
     assert tuples(changes, "company_name", "cause") == [("New", "new_company"), ("Orva Mills", "ageing")]
-    assert rating_tables.advance_scores(table, records, known, AS_OF).isEmpty()
+    assert rating_tables.advance_scores(table, records, known, AS_OF - timedelta(1), AS_OF).isEmpty()
     assert tuples(table.read()) == tuples(company_scores(records, AS_OF))
 
 

@@ -11,12 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.llm import settings
-from riskloom.llm.corpus import stored
+from riskloom.llm.corpus import whole_text
 from riskloom.llm.decontamination import drop_contaminated
 from riskloom.llm.mixing import drawn_documents
 from riskloom.llm.secrets import corpus_samples, redact_secrets, train_randomness_model
 from riskloom.llm.simhash import drop_near_duplicates
 from riskloom.llm.toxicity import drop_toxic
+from riskloom.storage.workspace import stored
 
 
 def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -26,7 +27,7 @@ def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, of the least id, from each group of near-duplicates. Repeated rows and empty texts are such groups."""
+    """Keep one row, of the least id, of each group of near-duplicates, of repeated rows, or of empty texts."""
     return drop_near_duplicates(docs, shingle_words=4, max_distance=4)
 
 
@@ -36,13 +37,14 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace every secret by a placeholder and count `n_chars` anew. All documents stay."""
-    redacted = redact_secrets(docs, train_randomness_model(corpus_samples(docs)))
-    return redacted.withColumn("n_chars", F.length("text").cast("long"))
+    """Replace every secret by a placeholder. All documents stay, and `n_chars` changes by as much as the text does."""
+    length, model = F.length(whole_text()), train_randomness_model(corpus_samples(docs))
+    redacted = redact_secrets(docs.withColumn("n_chars", F.col("n_chars") - length), model)
+    return redacted.withColumn("n_chars", F.col("n_chars") + length)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each document once for every epoch in which it is drawn, with its `draw`. One without words is never drawn."""
+    """Give each document with its `draw`, once for every epoch that draws it. One without words is never drawn."""
     return drawn_documents(docs, settings.balanced_draws(docs))
 
 

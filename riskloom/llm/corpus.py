@@ -5,9 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.storage.parquet import write_table
-from riskloom.storage.workspace import new_folder
-
 DOC_KEY = ["doc_number", "doc_check"]
 """Two columns that are never null, and are equal for rows that agree in id and text."""
 
@@ -44,11 +41,6 @@ def keyed_rows(docs: DataFrame) -> DataFrame:
     return docs.select(*doc_key(), F.struct("*").alias("row"))
 
 
-def stored(rows: DataFrame, label: str) -> DataFrame:
-    """Rows computed once, as a new table in the shared folder."""
-    return write_table(rows, new_folder(rows.sparkSession, label))
-
-
 def screened(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
     """Add `may_match`, which is false only where a row's key is surely not among `keys`. No row is shuffled.
 

@@ -9,9 +9,10 @@ word by word, so hashes decide nothing on their own.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.corpus import DOC_KEY, keyed_texts, screened, stored, whole_text, without
+from riskloom.llm.corpus import DOC_KEY, keyed_texts, screened, whole_text, without
 from riskloom.llm.expressions import ascii_lower, indexes, let, merged, span
 from riskloom.operators.skew import salted_join
+from riskloom.storage.workspace import stored
 
 # Lower-case ASCII letters, digits, and everything beyond ASCII.
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"

@@ -1,7 +1,8 @@
-"""Scoring texts by a class-based bigram model (Brown and others, "Class-Based n-gram Models of Natural Language", 1992).
+"""Scoring texts by a class-based bigram model.
 
-A token's probability is that of its class after the class before it, times that of the token within its class. Tokens
-are the words between ASCII white space, with A to Z in lower case, and one end after each text.
+A token's probability is that of its class after the class before it, times that of the token within its class (Brown
+and others, "Class-Based n-gram Models of Natural Language", 1992). Tokens are the words between ASCII white space,
+with A to Z in lower case, and one end after each text.
 
 Frequent words are clustered one by one. Rare ones have too few neighbours for that, so those with the same ending
 form one unit and move together. Every word keeps its own exact count, however large the vocabulary grows.
@@ -17,9 +18,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.corpus import doc_id, stored, whole_text
+from riskloom.llm.corpus import doc_id, whole_text
 from riskloom.llm.tokens import pieces, places_in, tokenize
 from riskloom.llm.word_classes import BOUNDARY, cluster_words
+from riskloom.storage.workspace import stored
 
 # Added to every count, also to that of an unseen word.
 SMOOTHING = 0.1
@@ -88,7 +90,8 @@ def _frequent_words(vocabulary: DataFrame, max_words: int, clustered_words: int,
     tally = vocabulary.groupBy("count").agg(F.count("*").alias("words")).orderBy(F.desc("count")).head(max_words + 1)
     totals = np.cumsum([words for _, words in tally])
     too_low = next((count for (count, _), total in zip(tally, totals) if total > max_words), 0)
-    table = vocabulary.where(F.col("count") > too_low).toArrow().sort_by([("count", "descending"), ("word", "ascending")])
+    table = vocabulary.where(F.col("count") > too_low).toArrow()
+    table = table.sort_by([("count", "descending"), ("word", "ascending")])
     counts = table["count"].to_numpy()
     return FrequentWords(table["word"].combine_chunks(), counts, min(int((counts >= min_count).sum()), clustered_words))
 

@@ -15,8 +15,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.corpus import DOC_KEY, doc_id, doc_key, join_findings, keyed_rows, stored, whole_text
+from riskloom.llm.corpus import DOC_KEY, doc_id, doc_key, join_findings, keyed_rows, whole_text
 from riskloom.operators.ranking import running_total
+from riskloom.storage.workspace import stored
 
 OTHER = "*"
 """The branch that pools nulls and all values that a level does not name."""

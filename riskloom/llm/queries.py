@@ -61,7 +61,7 @@ def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which documents to train on, and in which epochs, to meet the target weights of domains, languages and sources."""
+    """Which documents to train on, and in which epochs, to meet the weights of domains, languages and sources."""
     draws = settings.balanced_draws(read_table(spark, data_dir, "documents"))
     leaf = (F.col("leaf")[depth].alias(name) for depth, name in enumerate(("domain", "lang", "source")))
     return draws.select("doc_id", *leaf, "quota", "epoch", "n_tokens", "token_offset", "tokens_taken")

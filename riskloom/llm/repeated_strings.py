@@ -22,12 +22,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from riskloom.llm.corpus import DOC_KEY, DOC_KEY_SCHEMA, join_findings, keyed_texts, stored
+from riskloom.llm.corpus import DOC_KEY, DOC_KEY_SCHEMA, join_findings, keyed_texts
 from riskloom.llm.expressions import gaps, merged, span
 from riskloom.llm.induced_sorting import sorted_suffixes
 from riskloom.llm.spilling import Scratch, SpillingQueue
 from riskloom.operators.skew import find_hot_keys, salted_join
-from riskloom.storage.workspace import shared_folder
+from riskloom.storage.workspace import shared_folder, stored
 
 _SPAN = [*DOC_KEY, "start", "end"]
 _SPAN_SCHEMA = f"{DOC_KEY_SCHEMA}, start int, end int"
@@ -147,8 +147,9 @@ class _Search:
         candidates = stored(salted_join(segments.drop("uses"), shared, ["anchor"], _SPAN, "semi", hot), "candidates")
 
         first = F.min(F.struct(*_SPAN, "origin", "anchor")).alias("first")
-        distinct = candidates.groupBy("digest").agg(first, (F.count("*") > 1).alias("copied"))
-        distinct = stored(distinct.select("first.*", F.when(F.col("copied"), F.col("digest")).alias("digest")), "distinct")
+        distinct = candidates.groupBy("digest").agg(first, F.count("*").alias("copies"))
+        digest_if_copied = F.when(F.col("copies") > 1, F.col("digest")).alias("digest")
+        distinct = stored(distinct.select("first.*", digest_if_copied), "distinct-segments")
         copies = salted_join(candidates, distinct.select("digest").dropna(), ["digest"], _SPAN, "semi").select(_SPAN)
 
         # Where every segment of an anchor has a copy, all its windows are already known to repeat.

@@ -3,9 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.corpus import DOC_KEY, doc_id, join_findings, keyed_texts, stored
+from riskloom.llm.corpus import DOC_KEY, doc_id, join_findings, keyed_texts
 from riskloom.llm.expressions import end_offsets, let, replace_spans, span
 from riskloom.operators.skew import salted_join
+from riskloom.storage.workspace import stored
 
 # A unit includes the line breaks that end it, so the units of a text add up to the text.
 UNIT_PATTERNS = {"line": r"[^\n]+\n?|\n", "paragraph": r"(?s).+?(?:\n\s*\n|\z)"}

@@ -16,9 +16,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from riskloom.llm.corpus import DOC_KEY, DOC_KEY_SCHEMA, join_findings, keyed_rows, keyed_texts, stored, without
+from riskloom.llm.corpus import DOC_KEY, DOC_KEY_SCHEMA, join_findings, keyed_rows, keyed_texts, without
 from riskloom.operators.graph import connected_components
 from riskloom.operators.skew import salted_join, sized_join
+from riskloom.storage.workspace import stored
 
 BITS = 64
 SEED = 42
@@ -104,7 +105,8 @@ def _tiles(distinct: DataFrame, ring: Ring, key_segments: int, slice_rows: int)
     crowded = stored(sizes.where("slices > 2"), "crowded-buckets")
     members = sized_join(members, crowded, ["bucket"], ["fingerprint"], crowded.count(), "left")
     own = F.pmod(F.xxhash64("fingerprint"), F.col("slices"))
-    members = members.withColumn("other", F.explode_outer(F.array_remove(F.sequence(F.lit(0), F.col("slices") - 1), own)))
+    others = F.array_remove(F.sequence(F.lit(0), F.col("slices") - 1), own)
+    members = members.withColumn("other", F.explode_outer(others))
     tile = F.xxhash64("bucket", F.least(own, "other"), F.greatest(own, "other"))
     return members.select(tile.alias("tile"), "start", "fingerprint")
 

@@ -18,8 +18,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.corpus import DOC_KEY, DOC_KEY_SCHEMA, in_sample, keyed_texts, stored, without
+from riskloom.llm.corpus import DOC_KEY, DOC_KEY_SCHEMA, in_sample, keyed_texts, without
 from riskloom.llm.tokens import WHITE_SPACE, pieces, places_in, tokenize
+from riskloom.storage.workspace import stored
 
 # Each word also counts as its stem, its first bytes, so that forms not seen in training are recognised.
 STEM_BYTES = 6
@@ -132,7 +133,8 @@ def _sampled_features(texts: DataFrame, lexicon: Lexicon, max_examples: int) ->
     examples = drawn.mapInArrow(featurize, "lot bigint, columns array<bigint>, values array<double>")
     examples = examples.orderBy("lot").limit(max_examples).toArrow()
     rows = np.repeat(np.arange(len(examples)), pc.list_value_length(examples["columns"]).to_numpy())
-    return Features(rows, *(pc.list_flatten(examples[name]).to_numpy() for name in ("columns", "values")), len(examples))
+    columns, values = (pc.list_flatten(examples[name]).to_numpy() for name in ("columns", "values"))
+    return Features(rows, columns, values, len(examples))
 
 
 def minimise_risk(
@@ -177,7 +179,7 @@ def train_toxicity_model(
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """The key, `doc_id` and `score` from 0 to 1 of every document. An empty text scores like any without a telling term."""
+    """The key, `doc_id` and `score` from 0 to 1 of every document. An empty text scores at most the prior."""
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches):

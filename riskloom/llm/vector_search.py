@@ -17,9 +17,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from riskloom.llm.corpus import stored
 from riskloom.llm.packing import pack, unpack
 from riskloom.operators.ranking import top_per_group
+from riskloom.storage.workspace import stored
 
 # The bounds of so many pairs of a query and a vector are held at once.
 _BOUNDS_AT_ONCE = 1 << 20
@@ -42,7 +42,9 @@ def _usable(vectors: DataFrame, component_type: str) -> DataFrame:
 
 
 def _widened(matrix: np.ndarray, width: int) -> np.ndarray:
-    return np.pad(matrix[:, :width], [(0, 0), (0, max(width - matrix.shape[1], 0))])
+    """Vectors in 64 bits, cut or filled up to a width."""
+    padded = np.pad(matrix[:, :width], [(0, 0), (0, max(width - matrix.shape[1], 0))])
+    return padded.astype(np.promote_types(matrix.dtype, np.int64))
 
 
 def _approximated(vectors: np.ndarray, bits: int) -> dict[str, np.ndarray]:
@@ -64,6 +66,8 @@ def _in_blocks(vectors: DataFrame, component_type: str, block_rows: int, bits: i
         lengths, values = pc.list_value_length(rows["vector"]).to_numpy(), pc.list_flatten(rows["vector"]).to_numpy()
         matrix = np.zeros((len(rows), max(lengths.max(), 1)), values.dtype)
         matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = values
+        if matrix.dtype.kind == "i":
+            matrix = matrix.astype(np.min_scalar_type(min(matrix.min(), -1 - matrix.max())))
         arrays = pack(ids=rows["vec_id"].to_numpy(), vectors=matrix, **(_approximated(matrix, bits) if bits else {}))
         return pa.table({"block": rows["block"][:1], "arrays": [arrays]})
 
@@ -94,7 +98,7 @@ def _exact_scores(vectors: np.ndarray, query: np.ndarray, reach: float) -> np.nd
 def refine(
     vectors: np.ndarray, query: np.ndarray, lower: np.ndarray, upper: np.ndarray, k: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The rows and scores of the `k` best vectors, given bounds on all scores. Rows bounded by -inf are no candidates."""
+    """The rows and scores of the `k` best vectors, given bounds on all scores. A bound of -inf excludes a row."""
     assured = np.partition(lower, -k)[-k] if k < len(lower) else -np.inf
     waiting = np.flatnonzero(upper >= max(assured, np.finfo(float).min))
     waiting = waiting[np.argsort(-upper[waiting], kind="stable")]
@@ -126,7 +130,9 @@ def _search_block(block: dict, queries: dict, k: int, skip_own_id: bool) -> Iter
         yield pa.record_batch(found, ["query_id", "vec_id", "score"])
 
 
-def search(index: VectorIndex, queries: DataFrame, k: int, skip_own_id: bool = True, block_rows: int = 1024) -> DataFrame:
+def search(
+    index: VectorIndex, queries: DataFrame, k: int, skip_own_id: bool = True, block_rows: int = 1024
+) -> DataFrame:
     """The `k` highest inner products of each query, or all if there are fewer: `query_id`, `rank`, `vec_id`, `score`.
 
     Queries have the columns and follow the rules of `build_index`. Ties go to the smaller id. Each task holds one

@@ -12,8 +12,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.corpus import stored
 from riskloom.llm.packing import pack, unpack
+from riskloom.storage.workspace import stored
 
 BOUNDARY = 0
 """The word that begins and ends every text, and the class that it has to itself."""
@@ -22,13 +22,13 @@ _BLOCKS, _TURNS = 64, 2
 
 
 def _blocks(bigrams: DataFrame) -> DataFrame:
-    """A stored row for each block: its words' neighbours and counts, sorted by `slot`: twice the word, plus 1 for left."""
+    """A stored row for each block, of neighbours and counts sorted by slot: twice the word, plus 1 for its left."""
 
     def packed(rows: pa.Table) -> pa.Table:
         order = np.argsort(rows["slot"].to_numpy())
-        slots, neighbours, counts = (rows[name].to_numpy()[order] for name in ("slot", "neighbour", "count"))
-        small = (values.astype(np.min_scalar_type(values.max())) for values in (slots, neighbours, counts))
-        return pa.table({"block": rows["block"][:1], "arrays": [pack(**dict(zip(("slots", "neighbours", "counts"), small)))]})
+        arrays = {f"{name}s": rows[name].to_numpy()[order] for name in ("slot", "neighbour", "count")}
+        narrow = {name: values.astype(np.min_scalar_type(values.max())) for name, values in arrays.items()}
+        return pa.table({"block": rows["block"][:1], "arrays": [pack(**narrow)]})
 
     sides = [(F.col("first") * 2, F.col("second")), (F.col("second") * 2 + 1, F.col("first"))]
     both = F.inline(F.array(*(F.struct(slot.alias("slot"), other.alias("neighbour")) for slot, other in sides)))

@@ -3,6 +3,7 @@
 import random
 from itertools import product
 
+import duckdb
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
@@ -55,6 +56,14 @@ def table_rows(data_dir, name, *columns):
     return list(zip(*pq.read_table(f"{data_dir}/{name}.parquet", columns=list(columns)).to_pydict().values()))
 
 
+def sql_rows(data_dir, statement):
+    """The rows of a DuckDB query over the corpus tables of a data folder."""
+    with duckdb.connect() as connection:
+        for name in ("documents", "benchmark", "embeddings"):
+            connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+        return connection.execute(statement).fetchall()
+
+
 def runs_of(positions):
     """The maximal spans of a set of positions."""
     starts = sorted(position for position in positions if position - 1 not in positions)

@@ -6,7 +6,8 @@ import pytest
 
 from riskloom.llm.decontamination import find_contamination
 from riskloom.llm.queries import benchmark_overlap
-from tests.llm.corpora import documents, odd_rows, prose, runs_of, table_rows, with_clashes
+from riskloom.llm.statements import BENCHMARK_OVERLAP_SQL
+from tests.llm.corpora import documents, odd_rows, prose, runs_of, sql_rows, table_rows, with_clashes
 from tests.support import assert_same_rows, frame, tuples
 
 ITEM = "item_id bigint, text string"
@@ -37,7 +38,8 @@ def test_passages_and_short_items_are_found_wherever_they_stand(spark, many_part
     items = [(size, prose(f"short {size}", size)) for size in range(12)]
     items += [(20, " ".join(long)), (20, " ".join(long)), (100, ", ".join(long[5:25])), (21, None)]
     items += [(None, prose("no id", 30)), (22, "École K"), (23, "école"), (24, "la " * 30)]
-    rows = [(size, f"{prose(size, size % 7)} {' '.join(long[size:2 * size])} {prose('end', size % 3)}") for size in range(21)]
+    excerpts = [" ".join(long[size : 2 * size]) for size in range(21)]
+    rows = [(size, f"{prose(size, size % 7)} {text} {prose('end', size % 3)}") for size, text in enumerate(excerpts)]
     rows += [(100 + size, f"{prose(size, size % 4)}! {text.replace('ka', 'KA')}") for size, text in items[:12]]
     rows += [(200 + size, text.rpartition(" ")[0]) for size, text in items[:12]]
     rows += [(300, "LA-" * 9), (301, "la " * 5000), (302, "ÉCOLE k"), *odd_rows()]
@@ -58,11 +60,14 @@ def test_empty_tables_give_no_hits(spark):
     assert find_contamination(documents(spark, []), frame(spark, [(1, prose(1, 20))], ITEM)).collect() == []
 
 
-def test_the_query_agrees_with_brute_force(spark, medium_dir):
-    rows, items = table_rows(medium_dir, "documents", "doc_id", "text"), table_rows(medium_dir, "benchmark", "item_id", "text")
+def test_the_query_agrees_with_brute_force_and_its_sql(spark, medium_dir):
+    rows = table_rows(medium_dir, "documents", "doc_id", "text")
+    items = table_rows(medium_dir, "benchmark", "item_id", "text")
     expected = [
         (doc_id, size, sum(b - a for a, b in hits), len(ids), sha256(",".join(ids).encode()).hexdigest(), bool(hits))
         for doc_id, size, hits, ids in by_brute_force(rows, items)
     ]
     assert any(row[-1] for row in expected)
-    assert_same_rows(benchmark_overlap(spark, medium_dir), expected)
+    found = benchmark_overlap(spark, medium_dir).collect()
+    assert_same_rows(found, expected)
+    assert_same_rows(found, sql_rows(medium_dir, BENCHMARK_OVERLAP_SQL))

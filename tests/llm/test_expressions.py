@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from riskloom.llm import corpus
 from riskloom.llm.expressions import ascii_lower, merged, replace_spans, running
+from riskloom.storage.workspace import stored
 from tests.llm.corpora import documents, odd_rows, prose, runs_of
 from tests.support import applied, assert_same_rows, column, frame
 
@@ -40,7 +41,7 @@ def test_spans_are_merged_and_replaced_across_blocks(spark):
 def test_a_full_screen_loses_no_document(spark):
     rows = [*((number, prose(number, 3)) for number in range(300)), *odd_rows()]
     docs = documents(spark, rows)
-    unwanted = corpus.stored(corpus.keyed_texts(docs).where("doc_id % 2 = 0"), "unwanted")
+    unwanted = stored(corpus.keyed_texts(docs).where("doc_id % 2 = 0"), "unwanted")
     with patch.object(corpus, "SCREEN_WORDS", 2):
         kept = corpus.without(docs, unwanted)
     assert kept.columns == docs.columns

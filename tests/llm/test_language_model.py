@@ -106,6 +106,7 @@ def test_the_query_counts_exactly_and_beats_word_counts_on_held_out_texts(spark,
     rows = table_rows(medium_dir, "documents", "doc_id", "text")
     training = [row for row in rows if crc32(str(row[0]).encode()) % 10]
     scored = language_model_scores(spark, medium_dir).collect()
-    assert_same_rows([(row.doc_id, row.n_tokens, row.n_known, row.base_score) for row in scored], unigram_scores(training, rows))
+    counted = [(row.doc_id, row.n_tokens, row.n_known, row.base_score) for row in scored]
+    assert_same_rows(counted, unigram_scores(training, rows))
     assert {row.train_tokens for row in scored} == {sum(row.n_tokens for row in scored if not row.held_out)}
     assert sum(row.score - row.base_score for row in scored if row.held_out) > 0

@@ -72,7 +72,8 @@ def test_repeated_rows_are_each_drawn_and_wordless_ones_never(spark):
 
 def test_the_query_draws_as_many_tokens_as_there_are(spark, medium_dir):
     draws = source_mixture(spark, medium_dir).collect()
-    sizes = {doc_id: len(text.encode().split()) for doc_id, text in table_rows(medium_dir, "documents", "doc_id", "text")}
+    rows = table_rows(medium_dir, "documents", "doc_id", "text")
+    sizes = {doc_id: len(text.encode().split()) for doc_id, text in rows}
     assert all(draw.n_tokens == sizes[draw.doc_id] and draw.epoch < 2 for draw in draws)
     assert sum(draw.tokens_taken for draw in draws) == sum(sizes.values())
     articles = Counter()

@@ -1,7 +1,7 @@
 import pytest
 
 import corpus_pipeline
-from riskloom.llm.corpus import stored
+from riskloom.storage.workspace import stored
 from tests.llm.corpora import documents, odd_rows, prose, table_rows
 from tests.support import tuples
 
@@ -24,7 +24,8 @@ def results(spark, medium_dir):
         SECRET: f"{prose('secret', 200)} password=not-a-real-one",
         TOXIC: " ".join(text for doc_id, text, *_ in rows[:300] if labels.get(doc_id)),
     }
-    tables = {"input": documents(spark, [*rows, *planted.items(), *odd_rows()])}
+    rows += [(doc_id, text, "en", "planted", len(text)) for doc_id, text in planted.items()]
+    tables = {"input": documents(spark, [*rows, *odd_rows()])}
     for name, stage in corpus_pipeline.STAGES:
         tables[name] = stored(stage(spark, list(tables.values())[-1], medium_dir), name)
     return tables
@@ -46,7 +47,8 @@ def test_all_columns_are_handed_on_and_secrets_are_redacted(results):
 def test_the_mixture_holds_as_many_tokens_as_its_input_and_only_its_texts(results):
     available, drawn = tuples(results["secrets"], "doc_id", "text"), results["mixing"].collect()
     assert {(row.doc_id, row.text) for row in drawn} < set(available)
-    assert sum(row.draw.tokens_taken for row in drawn) == sum(len((text or "").encode().split()) for _, text in available)
+    tokens = sum(len((text or "").encode().split()) for _, text in available)
+    assert sum(row.draw.tokens_taken for row in drawn) == tokens
 
 
 def test_empty_tables_give_an_empty_mixture(spark, small_dir, tmp_path):

@@ -25,7 +25,8 @@ def by_brute_force(rows, length):
     for (doc_id, _), text in zip(rows, texts):
         starts = runs_of({start for start in range(len(text) - length + 1) if counts[text[start : start + length]] > 1})
         gone = {position for start, end in starts for position in range(start, end + length - 1)}
-        results.append((doc_id, len(text), runs_of(gone), bytes(b for place, b in enumerate(text) if place not in gone)))
+        kept = bytes(byte for place, byte in enumerate(text) if place not in gone)
+        results.append((doc_id, len(text), runs_of(gone), kept))
     return results
 
 

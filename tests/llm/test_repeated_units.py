@@ -43,7 +43,8 @@ def test_paragraphs_stay_where_the_rank_is_lowest(spark):
         (5, "The first line of it\n\nand the second line", None, "a"),
     ]
     cleaned = remove_repeated_units(documents(spark, rows), unit="paragraph", rank=F.col("source"))
-    assert tuples(cleaned, "doc_id", "text") == [(1, "Own words."), (2, "Before.\n\n"), rows[2][:2], (4, ""), rows[4][:2]]
+    expected = [(1, "Own words."), (2, "Before.\n\n"), rows[2][:2], (4, ""), rows[4][:2]]
+    assert tuples(cleaned, "doc_id", "text") == expected
 
 
 def test_no_documents_give_no_rows_and_unknown_units_are_refused(spark):
@@ -53,8 +54,8 @@ def test_no_documents_give_no_rows_and_unknown_units_are_refused(spark):
 
 
 def test_the_query_agrees_with_brute_force(spark, small_dir):
-    expected = [
-        (doc_id, len(spans), sum(end - start for start, end, *_ in spans), ",".join(f"{s[0]}:{s[1]}" for s in spans), text)
-        for doc_id, text, spans in by_brute_force(table_rows(small_dir, "documents", "doc_id", "text"))
-    ]
+    expected = []
+    for doc_id, text, spans in by_brute_force(table_rows(small_dir, "documents", "doc_id", "text")):
+        listed = ",".join(f"{start}:{end}" for start, end, *_ in spans)
+        expected.append((doc_id, len(spans), sum(end - start for start, end, *_ in spans), listed, text))
     assert_same_rows(deduplicated_lines(spark, small_dir), expected)

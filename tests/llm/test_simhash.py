@@ -89,4 +89,5 @@ def test_no_documents_give_no_rows(spark):
 
 def test_the_query_agrees_with_brute_force(spark, small_dir):
     expected = by_brute_force(table_rows(small_dir, "documents", "doc_id", "text"))
-    assert_same_rows(simhash_components(spark, small_dir), [(own, f"{value:016x}", least) for own, value, least in expected])
+    in_hex = [(doc_id, f"{value:016x}", least) for doc_id, value, least in expected]
+    assert_same_rows(simhash_components(spark, small_dir), in_hex)

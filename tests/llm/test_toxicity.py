@@ -26,7 +26,8 @@ def model(spark):
 
 
 def test_insults_are_learned_without_any_harmless_label(spark, model):
-    toxic = [(1, insulting("new")), (2, "«GRUMWORT», Snarfles! BLÄKK…"), (3, f"{prose(3, 5000)} {prose(3, 30, INSULTS)}")]
+    toxic = [(1, insulting("new")), (2, "«GRUMWORT», Snarfles! BLÄKK…")]
+    toxic.append((3, f"{prose(3, 5000)} {prose(3, 30, INSULTS)}"))
     harmless = [(4, prose("new", 60)), *odd_rows()]
     scores = tuples(score_toxicity(documents(spark, toxic + harmless), model), "doc_id", "score")
     assert len(scores) == len(toxic + harmless)
@@ -44,20 +45,22 @@ def test_memorised_examples_cannot_drive_the_risk_below_zero():
 def test_without_examples_every_text_scores_the_prior(spark):
     nothing = documents(spark, [])
     model = train_toxicity_model(nothing, nothing, prior=0.1)
-    assert column(score_toxicity(documents(spark, odd_rows()), model), "score") == pytest.approx([0.1] * len(odd_rows()))
+    scores = column(score_toxicity(documents(spark, odd_rows()), model), "score")
+    assert scores == pytest.approx([0.1] * len(odd_rows()))
     assert score_toxicity(nothing, model).collect() == []
 
 
 def test_held_out_labels_do_not_reach_the_model(spark, medium_dir):
     docs, labels = (settings.read_table(spark, medium_dir, name) for name in ("documents", "labels"))
-    flipped = labels.withColumn("toxic", F.when(settings.label_is_held_out(), 1 - F.col("toxic")).otherwise(F.col("toxic")))
-    usual, misled = (settings.toxicity_model(each, table) for each, table in ((docs, labels), (docs.repartition(5), flipped)))
+    flipped = labels.withColumn("toxic", F.col("toxic").bitwiseXOR(settings.label_is_held_out().cast("int")))
+    usual, misled = settings.toxicity_model(docs, labels), settings.toxicity_model(docs.repartition(5), flipped)
     assert usual.lexicon.terms == misled.lexicon.terms
     assert usual.weights == pytest.approx(misled.weights)
 
 
 def test_the_query_is_accurate_on_held_out_labels(spark, medium_dir):
-    labels, scored = dict(table_rows(medium_dir, "labels", "doc_id", "toxic")), toxicity_scores(spark, medium_dir).collect()
+    labels = dict(table_rows(medium_dir, "labels", "doc_id", "toxic"))
+    scored = toxicity_scores(spark, medium_dir).collect()
     assert len(scored) == len(table_rows(medium_dir, "documents", "doc_id"))
     assert all(row.held_out == (crc32(str(row.doc_id).encode()) % 4 == 2) for row in scored)
     outcomes = [(labels[row.doc_id], row.predicted) for row in scored if row.held_out and row.doc_id in labels]

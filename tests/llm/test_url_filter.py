@@ -44,11 +44,12 @@ def test_mined_rules_are_the_minimal_confident_ones_and_judge_unseen_urls(spark,
     good = [tokens for tokens in held if bad[tokens] >= 12 and bad[tokens] >= 0.95 * held[tokens]]
     minimal = [tokens for tokens in good if not any(set(other) < set(tokens) for other in good)]
     assert sorted(minimal) == [("host:free", "path:bets"), ("path:pills",)]
-    assert_same_rows(rules.select("tokens", "support", "confidence"), [(each, bad[each] / 600, 1.0) for each in minimal])
+    assert_same_rows(rules.drop("rarest"), [(each, bad[each] / 600, 1.0) for each in minimal])
 
     unseen = list(drawn_urls(2, 200))
     verdicts = judge_urls(frame(spark, [(number, row[0]) for number, row in enumerate(unseen)], PAGE), [], rules)
-    assert tuples(verdicts, "page_id", "verdict") == [(n, "block" if row[1] else "allow") for n, row in enumerate(unseen)]
+    expected = [(number, "block" if blocked else "allow") for number, (_, blocked, _) in enumerate(unseen)]
+    assert tuples(verdicts, "page_id", "verdict") == expected
 
 
 def test_a_hot_url_of_many_tokens_does_not_explode_and_the_list_outranks_its_rules(spark):
@@ -59,7 +60,8 @@ def test_a_hot_url_of_many_tokens_does_not_explode_and_the_list_outranks_its_rul
 
 
 def test_the_longest_listed_rule_decides_also_without_any_labels(spark):
-    urls = [None, "", "example.com/en/", "://", "x://com", "x://com/", "http://example.com?/en/", "http://example.com/en"]
+    urls = [None, "", "example.com/en/", "://", "x://com", "x://com/"]
+    urls += ["http://example.com?/en/", "http://example.com/en"]
     urls += ["HTTP://A.WWW.Example.COM/en/x#y", "http://wwww.example.com/en/?a://b", "http://notexample.com/en/"]
     urls += ["http://example.com:80/en/", "http://É.net/es/\n", "http://a.net/ES/", "http://a.net/fr/" + "x/" * 100_000]
     rows = [*enumerate(urls), (None, urls[-2]), (8, urls[8]), (8, urls[9])]

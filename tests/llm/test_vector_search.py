@@ -5,8 +5,9 @@ import numpy as np
 import pytest
 
 from riskloom.llm.queries import top_inner_products
+from riskloom.llm.statements import TOP_INNER_PRODUCTS_SQL
 from riskloom.llm.vector_search import build_index, refine, search
-from tests.llm.corpora import table_rows, with_clashes
+from tests.llm.corpora import sql_rows, table_rows, with_clashes
 from tests.support import assert_same_rows, frame, tuples
 
 
@@ -51,8 +52,16 @@ def test_vectors_that_the_bounds_rule_out_are_never_read():
     assert (rows.tolist(), scores.tolist()) == ([1, 0], [7, 5])
 
 
-def test_the_query_agrees_with_brute_force(spark, small_dir):
+def test_the_query_agrees_with_brute_force_and_its_sql(spark, small_dir):
     embeddings = table_rows(small_dir, "embeddings", "vec_id", "embedding")
     vectors = {vec_id: [math.floor(64 * x) for x in embedding] for vec_id, embedding in embeddings}
     expected = by_brute_force(vectors, [vec_id for vec_id in vectors if vec_id % 20 == 0], 20)
-    assert_same_rows(top_inner_products(spark, small_dir), expected)
+    found = top_inner_products(spark, small_dir).collect()
+    assert_same_rows(found, expected)
+    assert_same_rows(found, sql_rows(small_dir, TOP_INNER_PRODUCTS_SQL))
+
+
+def test_the_query_rounds_down_and_survives_extreme_components(spark, tmp_path):
+    rows = [(0, [-0.01, 0.0]), (1, [0.99, 3e38]), (20, [math.nan, 1.0]), (2, [-math.inf, 1.0]), (3, [None, 1.0])]
+    frame(spark, rows, "vec_id bigint, embedding array<float>").write.parquet(f"{tmp_path}/embeddings.parquet")
+    assert tuples(top_inner_products(spark, str(tmp_path))) == [(0, 1, 1, -63)]

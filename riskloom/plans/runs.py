@@ -22,7 +22,7 @@ def _store(spark: SparkSession, output: str | None) -> RunStore:
 
 
 def _csv_and_api(data: DataFolder) -> Sources:
-    return Sources(csv_archive=data.table("csv_files"), api_log=data.spread_table("api_responses"))
+    return Sources(csv_archive=data.table("csv_files"), api_log=data.table("api_responses"))
 
 
 def _raw_events(data: DataFolder) -> DataFrame:

@@ -24,7 +24,7 @@ from riskloom.storage.workspace import stored
 LINE_END = "\n"
 
 _IN_QUOTES = r'(?:[^"]++|"")*+'
-_CLOSING_QUOTE = r'"(?=,|\r?(?:\n|\z))'
+_CLOSING_QUOTE = r'"(?=,|\r?\n|\z)'
 _FIELD = rf'(?:"{_IN_QUOTES}{_CLOSING_QUOTE})?+[^,\n]*+'
 _RECORD = rf"(?!\r?(?:\n|\z)){_FIELD}(?:,{_FIELD})*+"
 _SOUNDLY_QUOTED = rf'\A(?:[^"]++|(?<![^,\n])"{_IN_QUOTES}{_CLOSING_QUOTE})*+\z'
@@ -70,9 +70,10 @@ def _quote_states(parts: DataFrame) -> DataFrame:
 
 
 def _split(parts: DataFrame) -> DataFrame:
-    """Add the `records` of each piece, the first of them as `header`, and whether it `opens_blank`."""
-    split = evaluate_once(parts, records=_records(F.col("text")))
-    return split.withColumns({"header": F.get("records", 0), "opens_blank": F.left("text", F.lit(2)).rlike(r"\A\r?\n")})
+    """Add the `records` of each piece and the first as `header`. Only as a file's header does an empty line count."""
+    found, opens_blank = _records(F.col("text")), (F.col("number") == 0) & F.left("text", F.lit(2)).rlike(r"\A\r?\n")
+    split = evaluate_once(parts, records=F.when(opens_blank, F.array_prepend(found, "")).otherwise(found))
+    return split.withColumn("header", F.get("records", 0))
 
 
 def _split_large_files(fragments: DataFrame) -> DataFrame:
@@ -80,13 +81,12 @@ def _split_large_files(fragments: DataFrame) -> DataFrame:
     continued = F.concat_ws("", F.lit('"'), "text", F.when(F.col("ends_inside"), '"'))
     cut = F.when(F.col("begins_inside"), F.length(F.regexp_extract(continued, _RECORD, 0)) - 1).otherwise(0)
     split = _split(pieces.realigned(parts.join(stored(_quote_states(parts), "quote-states"), PIECE), cut))
-    carries = split.select(*PIECE, "header", "opens_blank", F.size("records").alias("count")).select(
+    carries = split.select(*PIECE, "header", F.size("records").alias("count")).select(
         *PIECE,
-        F.first("header", ignorenulls=True).over(pieces.in_file()).alias("header"),
-        F.first("opens_blank").over(pieces.in_file()).alias("opens_blank"),
+        F.first("header").over(pieces.in_file()).alias("header"),
         pieces.before_in_file(F.col("count")).alias("earlier_records"),
     )
-    return split.drop("header", "opens_blank").join(stored(carries, "record-counts"), PIECE)
+    return split.drop("header").join(stored(carries, "record-counts"), PIECE)
 
 
 @dataclass(frozen=True)
@@ -110,14 +110,15 @@ class CsvFiles:
     @classmethod
     def of_texts(cls, texts: FileTexts, listing: DataFrame | None = None) -> "CsvFiles":
         """Files that are already read. A scan skips those of no bytes, so only a `listing` can tell of them."""
-        columns = ("file", "text", "records", "header", "opens_blank", "earlier_records")
-        split = _split(packed(texts.ordinary)).withColumn("earlier_records", F.lit(0).cast("bigint")).select(*columns)
+        columns = ("file", "text", "records", "header", "earlier_records")
+        whole = packed(texts.ordinary).withColumns({"number": F.lit(0), "earlier_records": F.lit(0).cast("bigint")})
+        split = _split(whole).select(*columns)
         if not texts.fragments.isEmpty():
             split = split.union(_split_large_files(texts.fragments).select(*columns))
         return cls(split.select("file").limit(0) if listing is None else listing, split)
 
     def records(self, skip_byte_order_mark: bool = True) -> DataFrame:
-        """Every record after a header: `folder`, `file_id`, `file_name`, `record_pos` and the raw fields.
+        """Every record after a file's first line: `folder`, `file_id`, `file_name`, `record_pos` and the raw fields.
 
         Fields bind by exact header name and stay text. One that is empty, or that the header or a short record
         lacks, is null. Unknown columns, surplus fields and empty lines are dropped.
@@ -141,7 +142,7 @@ class CsvFiles:
         Names compare exactly, so a byte order mark counts. An empty file, an empty first line and a misquoted header
         have no names. `records` is null where broken quoting makes it a guess.
         """
-        has_names = ~F.col("opens_blank") & F.col("header").rlike(_SOUNDLY_QUOTED)
+        has_names = (F.col("header") != "") & F.concat("header", F.lit(LINE_END)).rlike(_SOUNDLY_QUOTED)
         findings = self.split.select(
             "file",
             F.when(has_names, F.col("header")).alias("header"),
@@ -155,12 +156,13 @@ class CsvFiles:
             F.greatest(F.sum("lines") - 1, F.lit(0)).alias("records"),
         )
         fields, names = F.lit(list(RAW_FIELDS)), F.col("names")
-        repeated = F.array_intersect(names, F.filter(names, lambda name, index: F.array_position(names, name) <= index))
+        ordered = F.sort_array(names)
+        repeats = F.zip_with(ordered, F.slice(ordered, 2, F.size(names)), lambda one, other: F.when(one == other, one))
         report = files.select(
             "file.*",
             F.array_except(fields, names).alias("missing_fields"),
             F.array_except(names, fields).alias("unknown_names"),
-            repeated.alias("repeated_names"),
+            F.array_intersect(names, repeats).alias("repeated_names"),
             (F.array_intersect(names, fields) != F.array_intersect(fields, names)).alias("reordered"),
             (F.size(F.array_except(F.lit(list(REJECTION_REASONS)), names)) > 0).alias("lacks_required"),
             "broken_quoting",

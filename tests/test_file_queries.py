@@ -86,9 +86,9 @@ def test_watched_folder(spark, awkward_dir, arrivals):
 
 
 def strictly_read(content):
-    """A file's header names and records, or None for either where quoting is broken, by reading field after field."""
+    """A file's header names, and its records or None where quoting is broken, by reading field after field."""
     lines, cells, position = [], [], 0
-    field = re.compile(r'(?:"((?:[^"]|"")*+)"|([^",\n]*?))(,|\r?\n|\r?\Z)')
+    field = re.compile(r'(?:"((?:[^"]|"")*+)"|([^",\n]*?))(,|\r?\n|\Z)')
     while position < len(content) or cells:
         if not (match := field.match(content, position)):
             return lines[0] if lines else [], None
@@ -96,7 +96,7 @@ def strictly_read(content):
         cells, position = [*cells, plain if quoted is None else quoted.replace('""', '"')], match.end()
         if ending != ",":
             lines, cells = [*lines, cells if len(cells) > 1 or plain != "" else []], []
-    return lines[0] if lines else [], [line for line in lines if line][1:]
+    return lines[0] if lines else [], [line for line in lines[1:] if line]
 
 
 def test_header_drift(spark, medium_dir):

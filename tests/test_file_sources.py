@@ -99,7 +99,7 @@ def test_odd_headers_and_broken_quoting_are_reported(spark, tmp_path):
     findings = {
         f'{header}\r\n"a ""b""\n",c\r\n': None,
         "": (fields, [], [], False, True, False, 0),
-        f"\n{header}\nx": (fields, [], [], False, True, False, 1),
+        f"\n{header}\nx": (fields, [], [], False, True, False, 2),
         f'x"{header}\nx': (fields, [], [], False, True, True, None),
         f'{header}\n"a"b': ([], [], [], False, False, True, None),
         f"{mark}{header}\nx\n\ny\n": (["event_id"], [f"{mark}event_id"], [], False, False, False, 2),

@@ -9,6 +9,8 @@ High-Dimensional Spaces", 1998). The distance is the negated score, so its lower
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import groupby, repeat
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +25,8 @@ from riskloom.storage.workspace import stored
 
 # The bounds of so many pairs of a query and a vector are held at once.
 _BOUNDS_AT_ONCE = 1 << 20
+# A task takes its queries through at most so many blocks, which bounds what a lost task costs.
+_BLOCKS_PER_LANE = 256
 
 
 @dataclass(frozen=True)
@@ -34,6 +38,13 @@ class VectorIndex:
     component_type: str
 
 
+class Matches(NamedTuple):
+    """A query's best vectors so far, best first."""
+
+    ids: np.ndarray
+    scores: np.ndarray
+
+
 def _usable(vectors: DataFrame, component_type: str) -> DataFrame:
     """One finite vector for each id."""
     rows = vectors.select(F.col("vec_id").cast("long"), F.col("vector").cast(f"array<{component_type}>")).dropna()
@@ -95,39 +106,46 @@ def _exact_scores(vectors: np.ndarray, query: np.ndarray, reach: float) -> np.nd
     return np.clip(vectors.astype(object) @ query.astype(object), 1 - 2**63, 2**63 - 1).astype(np.int64)
 
 
-def refine(
-    vectors: np.ndarray, query: np.ndarray, lower: np.ndarray, upper: np.ndarray, k: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The rows and scores of the `k` best vectors, given bounds on all scores. A bound of -inf excludes a row."""
-    assured = np.partition(lower, -k)[-k] if k < len(lower) else -np.inf
+def refine(best: Matches, block: dict, query: np.ndarray, lower: np.ndarray, upper: np.ndarray, k: int) -> Matches:
+    """The `k` best of earlier matches and a block, given bounds on its scores. A bound of -inf excludes a row."""
+    assured = np.partition(np.append(lower, best.scores), -k)[-k] if k <= len(lower) + len(best.ids) else -np.inf
     waiting = np.flatnonzero(upper >= max(assured, np.finfo(float).min))
     waiting = waiting[np.argsort(-upper[waiting], kind="stable")]
-    reach = max(upper[waiting].max(initial=0), -lower[waiting].min(initial=0))
-    best, scores, step = waiting[:0], vectors[:0, 0], k
-    while waiting.size and (len(best) < k or upper[waiting[0]] >= scores[-1]):
+    reach, step = max(upper[waiting].max(initial=0), -lower[waiting].min(initial=0)), k
+    while waiting.size and (len(best.ids) < k or upper[waiting[0]] >= best.scores[-1]):
         read, waiting, step = waiting[:step], waiting[step:], 2 * step
-        best, scores = np.append(best, read), np.append(scores, _exact_scores(vectors[read], query, reach))
-        order = np.lexsort((best, -scores))[:k]
-        best, scores = best[order], scores[order]
-    return best, scores
+        ids = np.append(best.ids, block["ids"][read])
+        scores = np.append(best.scores, _exact_scores(block["vectors"][read], query, reach))
+        order = np.lexsort((ids, -scores))[:k]
+        best = Matches(ids[order], scores[order])
+    return best
 
 
-def _search_block(block: dict, queries: dict, k: int, skip_own_id: bool) -> Iterator[pa.RecordBatch]:
-    ids, vectors = block["ids"], block["vectors"]
+def _bounds(block: dict, queries: dict, skip_own_id: bool) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Each query with a lower and an upper bound on its score with every vector of a block, from the cells alone."""
     floors, ceilings = (np.take_along_axis(block[edge], block["cells"], axis=0) for edge in ("floors", "ceilings"))
     centres = (floors + ceilings) / 2
     # The small addition covers every rounding error of the bounds themselves.
     radii = (ceilings - floors) / 2 + 1e-9 * np.maximum(np.abs(floors), np.abs(ceilings))
-    step = max(_BOUNDS_AT_ONCE // len(ids), 1)
-    for first in range(0, len(queries["ids"]), step):
-        asking = queries["ids"][first : first + step]
-        asked = _widened(queries["vectors"][first : first + step], vectors.shape[1])
+    step = max(_BOUNDS_AT_ONCE // len(centres), 1)
+    for some in (slice(first, first + step) for first in range(0, len(queries["ids"]), step)):
+        asked = _widened(queries["vectors"][some], centres.shape[1])
         middle, slack = asked.astype(float) @ centres.T, np.abs(asked.astype(float)) @ radii.T
         if skip_own_id:
-            middle[asking[:, None] == ids] = -np.inf
-        rows, scores = zip(*(refine(vectors, *bounded, k) for bounded in zip(asked, middle - slack, middle + slack)))
-        found = [np.repeat(asking, list(map(len, rows))), ids[np.concatenate(rows)], np.concatenate(scores)]
-        yield pa.record_batch(found, ["query_id", "vec_id", "score"])
+            middle[queries["ids"][some, None] == block["ids"]] = -np.inf
+        yield from zip(asked, middle - slack, middle + slack)
+
+
+def _search_lane(meetings: Iterable[pa.StructScalar], k: int, skip_own_id: bool, score_type: type) -> pa.RecordBatch:
+    """Take one block of queries through blocks of the index. Its matches so far rule out ever more vectors."""
+    matches = repeat(Matches(np.empty(0, np.int64), np.empty(0, score_type)))
+    for meeting in meetings:
+        block, queries = unpack(meeting["arrays"]), unpack(meeting["queries"])
+        bounded = zip(matches, _bounds(block, queries, skip_own_id))
+        matches = [refine(best, block, query, lower, upper, k) for best, (query, lower, upper) in bounded]
+    ids, scores = zip(*matches)
+    found = [np.repeat(queries["ids"], list(map(len, ids))), np.concatenate(ids), np.concatenate(scores)]
+    return pa.record_batch(found, ["query_id", "vec_id", "score"])
 
 
 def search(
@@ -135,25 +153,28 @@ def search(
 ) -> DataFrame:
     """The `k` highest inner products of each query, or all if there are fewer: `query_id`, `rank`, `vec_id`, `score`.
 
-    Queries have the columns and follow the rules of `build_index`. Ties go to the smaller id. Each task holds one
-    block of the index and one of about `block_rows` queries, and hands on `k` rows a query however many tie.
+    Queries have the columns and follow the rules of `build_index`. Ties go to the smaller id. The index is dealt
+    into lanes. A task takes about `block_rows` queries through one lane, a block at a time, and hands on `k` rows a
+    query however many tie.
     """
     if k < 1:
         raise ValueError(f"k must be at least 1, not {k}")
 
-    def search_tiles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for tile in zip(batch["arrays"], batch["queries"]):
-                yield from _search_block(*map(unpack, tile), k, skip_own_id)
+    def search_lanes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        meetings = (meeting for batch in batches for meeting in batch.to_struct_array())
+        for _, of_task in groupby(meetings, key=lambda meeting: meeting["task"].as_py()):
+            yield _search_lane(of_task, k, skip_own_id, score_type)
 
+    score_type = np.int64 if index.component_type == "bigint" else np.float64
     asking, asking_count = _in_blocks(queries, index.component_type, block_rows, bits=None)
-    tile_count, block = index.block_count * asking_count, F.col("block")
-    own_row = F.sequence(block * asking_count, (block + 1) * asking_count - 1)
-    own_column = F.sequence(block, F.lit(tile_count - 1), F.lit(asking_count))
-    tasks = min(tile_count, 16 * queries.sparkSession.sparkContext.defaultParallelism)
-    rows = index.blocks.select(F.explode(own_row).alias("tile"), "arrays").repartition(tasks, "tile")
-    columns = asking.select(F.explode(own_column).alias("tile"), F.col("arrays").alias("queries"))
-    tiles = rows.join(columns.repartition(tasks, "tile").hint("merge"), "tile")
-    found = tiles.mapInArrow(search_tiles, f"query_id bigint, vec_id bigint, score {index.component_type}")
+    cores, block = queries.sparkSession.sparkContext.defaultParallelism, F.col("block")
+    lanes = min(math.ceil(max(cores / asking_count, index.block_count / _BLOCKS_PER_LANE)), index.block_count)
+    tasks = lanes * asking_count
+    tasks_of_lane = F.sequence(block % lanes, F.lit(tasks - 1), F.lit(lanes))
+    tasks_of_queries = F.sequence(block * lanes, (block + 1) * lanes - 1)
+    blocks = index.blocks.select(F.explode(tasks_of_lane).alias("task"), "arrays").repartition(tasks, "task")
+    asking = asking.select(F.explode(tasks_of_queries).alias("task"), F.col("arrays").alias("queries"))
+    meetings = blocks.join(asking.repartition(tasks, "task").hint("merge"), "task")
+    found = meetings.mapInArrow(search_lanes, f"query_id bigint, vec_id bigint, score {index.component_type}")
     best = top_per_group(found, ["query_id"], [F.desc("score"), "vec_id"], k)
     return best.select("query_id", F.col("place").alias("rank"), "vec_id", "score")

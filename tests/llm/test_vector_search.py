@@ -6,7 +6,7 @@ import pytest
 
 from riskloom.llm.queries import top_inner_products
 from riskloom.llm.statements import TOP_INNER_PRODUCTS_SQL
-from riskloom.llm.vector_search import build_index, refine, search
+from riskloom.llm.vector_search import Matches, build_index, refine, search
 from tests.llm.corpora import sql_rows, table_rows, with_clashes
 from tests.support import assert_same_rows, frame, tuples
 
@@ -48,8 +48,9 @@ def test_scores_beyond_64_bits_saturate_and_empty_tables_give_no_rows(spark):
 def test_vectors_that_the_bounds_rule_out_are_never_read():
     # The last vector would win if it were read, but its bounds say that it cannot.
     vectors, lower, upper = np.array([[5], [7], [100]]), np.array([0.0, 0.0, 0.0]), np.array([9.0, 8.0, 4.0])
-    rows, scores = refine(vectors, np.array([1]), lower, upper, k=2)
-    assert (rows.tolist(), scores.tolist()) == ([1, 0], [7, 5])
+    none_yet, block = Matches(np.empty(0, int), np.empty(0, int)), {"ids": np.arange(3), "vectors": vectors}
+    ids, scores = refine(none_yet, block, np.array([1]), lower, upper, k=2)
+    assert (ids.tolist(), scores.tolist()) == ([1, 0], [7, 5])
 
 
 def test_the_query_agrees_with_brute_force_and_its_sql(spark, small_dir):

@@ -23,7 +23,8 @@ from riskloom.storage.workspace import stored
 
 BITS = 64
 SEED = 42
-_PENDING_LINKS = 1 << 20
+# A task holds the bits of so many hashes, and so many close pairs, at a time.
+_VOTES_AT_ONCE, _PENDING_LINKS = 1 << 14, 1 << 20
 
 
 def fingerprint(text: bytes, shingle_words: int) -> int:
@@ -31,7 +32,10 @@ def fingerprint(text: bytes, shingle_words: int) -> int:
     words = text.lower().split()
     shingles = zip(*(islice(words, skipped, None) for skipped in range(min(shingle_words, len(words)))))
     hashes = np.fromiter(map(xxh64_intdigest, map(b" ".join, shingles), repeat(SEED)), np.uint64)
-    votes = np.unpackbits(hashes.view(np.uint8)).reshape(-1, BITS).sum(axis=0, dtype=np.int32)
+    votes = np.zeros(BITS, np.int32)
+    for first in range(0, len(hashes), _VOTES_AT_ONCE):
+        bits = np.unpackbits(hashes[first : first + _VOTES_AT_ONCE].view(np.uint8))
+        votes += bits.reshape(-1, BITS).sum(axis=0, dtype=np.int32)
     return int(np.packbits(votes > len(hashes) // 2).view(np.int64)[0])
 
 

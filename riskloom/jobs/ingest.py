@@ -54,7 +54,7 @@ class Sources:
     def described(self) -> str:
         """A text that differs between different sources."""
         given = {name: value for name, value in vars(self).items() if value and name != "client"}
-        return json.dumps(given | {"skip_failures": self.client.skip_failures}, default=_files_behind)
+        return json.dumps(given | {"failures_in_a_row": self.client.patience}, default=_files_behind)
 
     def read(self, run: Run) -> DataFrame:
         """All raw records. What is damaged or could not be read is reported in the run's folder and stops nothing."""

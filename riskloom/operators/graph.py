@@ -5,7 +5,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.operators.skew import sized_join
+from riskloom.operators.skew import salted_join, sized_join
 from riskloom.storage.parquet import write_table
 from riskloom.storage.workspace import checkpointed, new_folder
 
@@ -74,8 +74,7 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 5e-4)
         return nodes.select("node", F.lit(0.0).alias("rank"))
     for end in ("origin", "target"):
         ids = nodes.select(F.col("node").alias(end), F.col("id").alias(f"{end}_id"))
-        edges = edges.join(ids, end).drop(end)
-    edges = checkpointed(edges)
+        edges = checkpointed(salted_join(edges, ids, [end], edges.columns).drop(end))
 
     ranks = nodes.select("id", "outgoing", F.lit(1 / size).alias("rank"))
     base, unpassed, movement = (1 - damping) / size, 1 - senders / size, 1.0

@@ -23,20 +23,27 @@ def company_summaries(records: DataFrame, as_of: date, order: str = "arrival_no"
 
     The country is the first to arrive, not the most common. Top categories are the most frequent ones, and
     ties go to the category that arrived first.
+
+    Countries are tallied beside the scores, not as a value of them, since Spark sorts all rows to aggregate text.
     """
-    tally = (
+    by_score, by_country = ["company_name", "category", "cents"], ["company_name", "country"]
+    tallies = (
         score_events(named_records(records), as_of)
         .withColumns({"category": non_blank("category"), "country": non_blank("country")})
-        .groupBy("company_name", "category", "cents")
-        .agg(F.count("*").alias("events"), F.min(order).alias("first_seen"), first_country(order).alias("origin"))
+        .groupingSets([by_score, by_country], *by_score, "country")
+        .agg(F.count("*").alias("events"), F.min(order).alias("first_seen"))
     )
+    # Ordered as for `top_places`, so that both share one sort.
+    company = Window.partitionBy("company_name").orderBy(F.desc("cents"))
+    whole_company = company.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    origin = first_country("first_seen").over(whole_company)["country"]
     categories = (
-        tally.withColumn("places", top_places("events"))
-        .groupBy("company_name", "category")
+        tallies.withColumns({"origin": origin, "places": top_places("events")})
+        .where(F.isnotnull("cents"))
+        .groupBy("company_name", F.col("origin").alias("country"), "category")
         .agg(
             F.sum("events").alias("count"),
             F.min("first_seen").alias("first_seen"),
-            F.min("origin").alias("origin"),
             F.sum("places").alias("places"),
             F.sum(F.when(F.col("places") > 0, F.col("cents") * F.col("places"))).alias("top_cents"),
         )
@@ -46,10 +53,9 @@ def company_summaries(records: DataFrame, as_of: date, order: str = "arrival_no"
     listed = F.when(is_listed, F.struct("place", F.struct("category", "count").alias("entry")))
     companies = (
         categories.withColumn("place", F.row_number().over(by_frequency))
-        .groupBy("company_name")
+        .groupBy("company_name", "country")
         .agg(
             mean_score(F.sum("top_cents"), F.sum("places")).alias("company_risk_score"),
-            F.min("origin")["country"].alias("country"),
             F.sum("count").alias("event_count"),
             F.sort_array(F.collect_list(listed))["entry"].alias("top_categories"),
         )

@@ -52,6 +52,17 @@ def test_ingesting_and_asking(run, tmp_path):
     assert ask("levels") == 1
 
 
+def test_auditing_deliveries_and_withdrawing_a_source(run, tmp_path):
+    store = ["--store", tmp_path / "store"]
+    assert run("withdraw", GOOD_RECORD["source"], *store) == 1
+    write_csv(tmp_path / "inbox" / "sound.csv", GOOD_RECORD)
+    write_csv(tmp_path / "inbox" / "renamed.csv", {"company": "Orva Mills"})
+    verdicts = run("audit", "--csv", tmp_path / "inbox", *store)
+    assert verdicts == [{"verdict": "damaged", "count": 1}, {"verdict": "loaded", "count": 1}]
+    assert [company["removed_events"] for company in run("withdraw", GOOD_RECORD["source"], *store)] == [1]
+    assert run("companies", *store) == []
+
+
 def test_scoring_a_table(run, small_dir, tmp_path):
     assert run("score", f"{small_dir}/scoring_records.parquet", "--export", tmp_path) == []
     assert list((tmp_path / "company_scores").glob("*.csv"))

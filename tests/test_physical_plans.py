@@ -46,7 +46,7 @@ def test_the_leaderboard_cleans_once_reads_only_what_it_needs_and_sorts_no_table
     plan = physical_plan(reads.company_leaderboard(spark, small_dir))
     assert not any(step.startswith("Filter") and "regexp" in step for step in steps_of(plan))
     assert not re.search(r"ReadSchema: .*(event_id|source|received_at)", plan)
-    assert "TakeOrderedAndProject" in plan
+    assert "TakeOrderedAndProject" in plan and "SortAggregate" not in plan
 
 
 def test_an_event_search_drops_other_categories_before_cleaning(spark, small_dir):

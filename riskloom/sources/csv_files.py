@@ -79,7 +79,8 @@ def _split(parts: DataFrame) -> DataFrame:
 def _split_large_files(fragments: DataFrame) -> DataFrame:
     parts = pieces.gathered(fragments, LINE_END)
     continued = F.concat_ws("", F.lit('"'), "text", F.when(F.col("ends_inside"), '"'))
-    cut = F.when(F.col("begins_inside"), F.length(F.regexp_extract(continued, _RECORD, 0)) - 1).otherwise(0)
+    # The added quote is counted in place of the line feed, which must stay with its carriage return.
+    cut = F.when(F.col("begins_inside"), F.length(F.regexp_extract(continued, _RECORD, 0))).otherwise(0)
     split = _split(pieces.realigned(parts.join(stored(_quote_states(parts), "quote-states"), PIECE), cut))
     carries = split.select(*PIECE, "header", F.size("records").alias("count")).select(
         *PIECE,

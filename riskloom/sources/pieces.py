@@ -98,7 +98,7 @@ def realigned(pieces: DataFrame, cut: Column) -> DataFrame:
         heads.withColumns({"origin": F.col("number"), "number": owner})
         .where(F.col("head") != "")
         .groupBy(PIECE)
-        .agg(tail.alias("tail"), F.bool_or("is_last").alias("reaches_end"))
+        .agg(tail.alias("tail"), F.bool_or(F.col("is_last") & ~F.col("remains")).alias("reaches_end"))
     )
     return pieces.where(remains).join(stored(tails, "piece-tails"), PIECE, "left").select(
         *PIECE,

@@ -87,7 +87,7 @@ def test_the_size_of_a_garbled_csv_file_changes_neither_records_nor_report(spark
     chance, bits = random.Random(2), ["é", "ab", ",", '"', '"', ',"', '",', "\n", "\n", "\r\n", '"\n']
     openings = ["source,country\n", '\N{BYTE ORDER MARK}"source",country\n', '"sou\nrce",country']
     openings.append("\n" * 40 + "country\n")
-    contents = [chance.choice(openings) + "".join(chance.choices(bits, k=chance.randint(0, 90))) for _ in range(24)]
+    contents = [chance.choice(openings) + "".join(chance.choices(bits, k=chance.randint(0, 90))) for _ in range(60)]
     folder = write_files(tmp_path, "csv", *contents, 'source\n"' + "long\n" * 40 + '"\nafter', "\n")
     whole, split = (CsvFiles.at(spark, folder, large_bytes) for large_bytes in (LARGE_FILE_BYTES, 0))
     assert tuples(split.records()) == tuples(whole.records())
@@ -119,13 +119,14 @@ def test_a_large_json_array_is_read_in_pieces_like_a_small_one(spark, configure,
         text = "".join(chance.choices(bits, k=chance.choice([0, 5, 5, 400])))
         return chance.choice([{"source": text}, {"a": {"b": [{}, text]}, "source": text}, text, [{"source": 1}], None])
 
-    arrays = [[item() for _ in range(size)] for size in (0, 1, 40, 40)]
+    arrays = [[item() for _ in range(size)] for size in (0, 1, 40, *range(30))]
+    arrays.append([{"source": "}" * 1000}, {"source": "after an item that spans several pieces"}])
     contents = [json.dumps(array, indent=number % 2 or None, ensure_ascii=False) for number, array in enumerate(arrays)]
     scan = read_json_files(spark, write_files(tmp_path, "json", *contents, contents[2].replace("null", "nul", 1)), 0)
     objects = [(file_id, *each) for file_id, array in enumerate(arrays, 1) for each in enumerate(array, 1)]
     expected = [(file_id, place, item["source"]) for file_id, place, item in objects if isinstance(item, dict)]
     assert tuples(scan.records, "file_id", "record_pos", "source") == expected
-    assert tuples(scan.unreadable, "file_id", "problem") == [(5, "malformed")]
+    assert tuples(scan.unreadable, "file_id", "problem") == [(len(arrays) + 1, "malformed")]
 
 
 def test_json_values_become_text_and_other_items_are_counted(spark, tmp_path):

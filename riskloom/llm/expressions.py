@@ -58,13 +58,13 @@ def covered(spans: Column) -> Column:
 
 
 def merged(spans: Column) -> Column:
-    """The maximal runs that spans cover, in order. Spans that touch are one run."""
+    """The maximal runs that spans cover, in order. Spans that touch are one run, with the first one's fields."""
 
     def runs(ordered: Column, reach: Column) -> Column:
         places, last = indexes(F.size(ordered)), F.size(ordered) - 1
         firsts = F.filter(places, lambda i: (i == 0) | (ordered[i]["start"] > F.get(reach, i - 1)))
         lasts = F.filter(places, lambda i: (i == last) | (F.get(ordered, i + 1)["start"] > reach[i]))
-        return F.zip_with(firsts, lasts, lambda first, final: span(ordered[first]["start"], reach[final]))
+        return F.zip_with(firsts, lasts, lambda first, final: ordered[first].withField("end", reach[final]))
 
     def sweep(ordered: Column) -> Column:
         return let(running(ordered["end"], F.greatest), lambda reach: runs(ordered, reach))

@@ -33,10 +33,10 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the lines that occur earlier in the corpus, and where in its text they stood."""
+    """Every document without the lines and runs of sentences that occur earlier in the corpus, and where they stood."""
     return remove_repeated_units(read_table(spark, data_dir, "documents")).select(
         "doc_id",
-        F.size("removed").cast("long").alias("n_removed_lines"),
+        F.size("removed").cast("long").alias("n_spans"),
         covered(F.col("removed")).alias("n_removed_chars"),
         _listed(F.col("removed"), "start", "end").alias("removed_spans"),
         "text",

@@ -1,15 +1,24 @@
-"""Removing lines or paragraphs that a better-ranked place in the corpus already holds."""
+"""Removing lines, paragraphs or sentences that a better-ranked place in the corpus already holds."""
+
+from collections.abc import Mapping, Sequence
+from types import MappingProxyType
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.corpus import DOC_KEY, doc_id, join_findings, keyed_texts
-from riskloom.llm.expressions import end_offsets, let, replace_spans, span
+from riskloom.llm.corpus import DOC_KEY, doc_id, join_findings, keyed_texts, screened
+from riskloom.llm.expressions import end_offsets, let, merged, replace_spans, span
 from riskloom.operators.skew import salted_join
 from riskloom.storage.workspace import stored
 
-# A unit includes the line breaks that end it, so the units of a text add up to the text.
-UNIT_PATTERNS = {"line": r"[^\n]+\n?|\n", "paragraph": r"(?s).+?(?:\n\s*\n|\z)"}
+# A unit includes the white space that ends it, so the units of a text add up to the text.
+UNIT_PATTERNS = {
+    "paragraph": r"(?s).+?(?:\n\s*\n|\z)",
+    "line": r"[^\n]+\n?|\n",
+    "sentence": r"\n|(?:[^.!?。！？\n]++|[.!?](?!\s))*+[.!?。！？]?[^\S\n]*+",
+}
+# A passage that is pasted into the middle of a line makes that line unique, so its sentences are hashed as well.
+LINES_AND_SENTENCES = MappingProxyType({"line": 16, "sentence": 60})
 
 
 def normalised(unit: Column) -> Column:
@@ -17,47 +26,60 @@ def normalised(unit: Column) -> Column:
     return F.trim(F.regexp_replace(F.lower(unit), r"[^\p{L}\p{M}\p{N}]+", " "))
 
 
-def _occurrences(texts: DataFrame, pattern: str, min_chars: int) -> DataFrame:
-    """The span and the 128-bit `digest` of every unit that is long enough."""
+def _units(text: Column, kind: str) -> Column:
+    """The span of every unit of a kind, with a 128-bit `digest` if it has any word."""
 
     def described(unit: Column, end: Column) -> Column:
-        digest = let(normalised(unit), lambda plain: F.when(F.length(plain) >= min_chars, F.sha2(plain, 256)))
-        return span(end - F.length(unit), end, digest=F.unhex(F.substring(digest, 1, 32)))
+        digest = let(normalised(unit), lambda words: F.when(words != "", F.sha2(F.concat(F.lit(kind), words), 256)))
+        return span(end - F.length(unit), end, kind=F.lit(kind), digest=F.unhex(F.substring(digest, 1, 32)))
+
+    pieces = F.regexp_extract_all(text, F.lit(UNIT_PATTERNS[kind]), 0)
+    return let(pieces, lambda each: F.zip_with(each, end_offsets(each), described))
+
+
+def _later_occurrences(texts: DataFrame, kinds: Sequence[str]) -> DataFrame:
+    """Every unit that is not the earliest of its digest, with the place of the one that is `kept`."""
+    of_all_kinds = F.inline(F.concat(*(_units(F.col("text"), kind) for kind in kinds)))
+    units = stored(texts.select(*DOC_KEY, "doc_id", "rank", of_all_kinds).where("digest IS NOT NULL"), "units")
+    # Most units are unique. Counting short codes first spares them the two shuffles of their places.
+    units = units.withColumn("code", F.xxhash64("digest"))
+    shared = screened(units, units.groupBy("code").count().where("count > 1"), ["code"]).where("may_match")
+    shared = stored(shared.drop("code", "may_match"), "shared-units")
+
+    identity = [*DOC_KEY, "start"]
+    place = F.struct(F.isnull("rank").alias("unranked"), "rank", *identity, "doc_id")
+    repeats = salted_join(shared, shared.groupBy("digest").agg(F.min(place).alias("kept")), ["digest"], identity)
+    return repeats.where(F.struct(*identity) != F.struct(*(f"kept.{name}" for name in identity)))
+
 
-    pieces = F.regexp_extract_all("text", F.lit(pattern), 0)
-    units = let(pieces, lambda each: F.zip_with(each, end_offsets(each), described))
-    return texts.select(*DOC_KEY, "doc_id", "rank", F.inline(units)).where(F.col("digest").isNotNull())
+def _long_runs(kind: str, min_chars: int) -> Column:
+    """Aggregate a document's later occurrences of a kind to the runs of them that are long enough."""
+    repeat = span(F.col("start"), F.col("end"), kept_doc_id=F.col("kept.doc_id"), kept_start=F.col("kept.start"))
+    runs = merged(F.collect_set(F.when(F.col("kind") == kind, repeat)))
+    return F.filter(runs, lambda run: run["end"] - run["start"] >= min_chars)
 
 
 def remove_repeated_units(
-    docs: DataFrame, unit: str = "line", rank: Column | None = None, min_chars: int = 16
+    docs: DataFrame, units: Mapping[str, int] = LINES_AND_SENTENCES, rank: Column | None = None
 ) -> DataFrame:
-    """Keep only the earliest occurrence of each line or paragraph in the whole corpus.
+    """Keep only the earliest occurrence of each line, paragraph or sentence in the whole corpus.
 
-    Units are equal when their `normalised` forms are. Those shorter than `min_chars` in that form, which repeat by
-    chance, always stay. The earliest is the one of lowest `rank` (by default the id; nulls last), then of lowest id,
-    then the first in its text.
+    Units of one kind are equal when their `normalised` forms are; one without words always stays. The earliest is that
+    of lowest `rank` (by default the id; nulls last), then of lowest id, then the first in its text. `units` names the
+    kinds to hash, each with the characters that a run of repeats must have to go, since short units repeat by chance.
 
-    Returns `doc_id`, the remaining `text` (empty for null), and `removed`: the code point spans in the original
-    text, each with the `kept_doc_id` and `kept_start` of the occurrence that stays. Rows that agree in id and text
-    are one document, and each gets its result.
+    Returns `doc_id`, the remaining `text` (empty for null), and `removed`: the maximal code point spans in the
+    original text, each with the `kept_doc_id` and `kept_start` where its first unit occurs earliest. Rows that agree in
+    id and text are one document, and each gets its result.
 
     Only digests are grouped. A frequent one is reduced in each partition and salted when it meets its units again.
     """
-    if unit not in UNIT_PATTERNS:
-        raise ValueError(f"unit must be one of {sorted(UNIT_PATTERNS)}, not {unit!r}")
+    if not units or units.keys() - UNIT_PATTERNS.keys():
+        raise ValueError(f"units must name some of {list(UNIT_PATTERNS)}, not {list(units)}")
     texts = keyed_texts(docs, rank=doc_id() if rank is None else rank)
-    units = stored(_occurrences(texts, UNIT_PATTERNS[unit], max(min_chars, 1)), "units")
-
-    place = F.struct(F.isnull("rank").alias("unranked"), "rank", *DOC_KEY, "start", "doc_id")
-    groups = units.groupBy("digest").agg(F.min(place).alias("kept"), F.count("*").alias("occurrences"))
-    repeats = salted_join(units, groups.where("occurrences > 1"), ["digest"], [*DOC_KEY, "start"])
-    identity = [*DOC_KEY, "start"]
-    later = repeats.where(F.struct(*identity) != F.struct(*(f"kept.{name}" for name in identity)))
-    removal = span(F.col("start"), F.col("end"), kept_doc_id=F.col("kept.doc_id"), kept_start=F.col("kept.start"))
-    removals = stored(later.groupBy(DOC_KEY).agg(F.sort_array(F.collect_set(removal)).alias("removed")), "removals")
-
-    return join_findings(texts.drop("rank"), removals).select(
+    removed = merged(F.concat(*(_long_runs(kind, min_chars) for kind, min_chars in units.items())))
+    removals = stored(_later_occurrences(texts, list(units)).groupBy(DOC_KEY).agg(removed.alias("removed")), "removals")
+    return join_findings(texts.drop("rank"), removals.where(F.size("removed") > 0)).select(
         "doc_id",
         replace_spans(F.col("text"), F.col("removed"), "").alias("text"),
         F.coalesce("removed", F.array()).alias("removed"),

@@ -4,25 +4,35 @@ from pyspark.sql import functions as F
 
 from riskloom.llm.queries import deduplicated_lines
 from riskloom.llm.repeated_units import remove_repeated_units
-from tests.llm.corpora import documents, odd_rows, prose, table_rows
+from tests.llm.corpora import documents, odd_rows, prose, runs_of, table_rows
 from tests.support import assert_same_rows, tuples
 
 NOTICE = "All rights are reserved by the author."
 
 
+def units_of(text):
+    """Each line and each sentence, with its kind and start."""
+    for kind, boundary in {"line": r"(?<=\n)", "sentence": r"(?<=\n|[.!?][ \t\r\v\f]+(?![ \t\r\v\f]))|(?=\n)"}.items():
+        start = 0
+        for unit in regex.split(boundary, text):
+            yield kind, start, unit
+            start += len(unit)
+
+
 def by_brute_force(rows):
     """Each row's id, remaining text and removed spans, by reading the documents in order."""
-    first, results = {}, {}
+    seen, results = set(), {}
     for doc_id, text in sorted(set(rows), key=lambda row: (row[0] is None, row[0] or 0)):
-        kept, removed = [], []
-        for line in regex.finditer(r"[^\n]*\n?", text or ""):
-            plain = " ".join(regex.findall(r"[\p{L}\p{M}\p{N}]+", line[0].lower()))
-            if len(plain) >= 16 and plain in first:
-                removed.append((*line.span(), *first[plain]))
-            else:
-                first[plain] = (doc_id, line.start())
-                kept.append(line[0])
-        results[doc_id, text] = (doc_id, "".join(kept), removed)
+        repeated, gone = {"line": set(), "sentence": set()}, set()
+        for kind, start, unit in units_of(text or ""):
+            words = (kind, *regex.findall(r"[\p{L}\p{M}\p{N}]+", unit.lower()))
+            if words[1:] and words in seen:
+                repeated[kind].update(range(start, start + len(unit)))
+            seen.add(words)
+        for kind, min_chars in {"line": 16, "sentence": 60}.items():
+            gone.update(*(range(start, end) for start, end in runs_of(repeated[kind]) if end - start >= min_chars))
+        kept = "".join(character for place, character in enumerate(text or "") if place not in gone)
+        results[doc_id, text] = (doc_id, kept, runs_of(gone))
     return [results[row] for row in rows]
 
 
@@ -30,7 +40,15 @@ def test_later_lines_go_and_keep_their_offsets(spark, many_partitions):
     rows = [(number, f"{prose(number, 9)}\n{NOTICE}\nOk.\n\n{prose(number % 7, 5)}") for number in range(1, 60)]
     rows += [(70, f"\N{GRINNING FACE}\r\n  ALL rights,  are reserved by the AUTHOR\r\n{NOTICE}"), (None, NOTICE)]
     rows += [(71, f"{prose('twice', 8)}\n" * 20_000), *odd_rows()]
-    assert_same_rows(remove_repeated_units(documents(spark, rows)), by_brute_force(rows))
+    cleaned = remove_repeated_units(documents(spark, rows)).collect()
+    assert_same_rows([(*row[:2], [span[:2] for span in row.removed]) for row in cleaned], by_brute_force(rows))
+
+
+def test_a_passage_inside_a_line_goes_but_a_chance_repeat_stays(spark):
+    passage = f"{prose('first', 6)}! Yes. Version 1.5 of {prose('second', 6)}. "
+    rows = [(1, f"Mine. {passage}Thanks."), (2, f"Yours. {passage}Bye.\n"), (3, "Theirs. Yes. Version 1.5 of it.")]
+    expected = [(*rows[0], []), (2, "Yours. Bye.\n", [(7, 7 + len(passage), 1, 6)]), (*rows[2], [])]
+    assert_same_rows(remove_repeated_units(documents(spark, rows)), expected)
 
 
 def test_paragraphs_stay_where_the_rank_is_lowest(spark):
@@ -42,7 +60,7 @@ def test_paragraphs_stay_where_the_rank_is_lowest(spark):
         (4, paragraph, None, "a"),
         (5, "The first line of it\n\nand the second line", None, "a"),
     ]
-    cleaned = remove_repeated_units(documents(spark, rows), unit="paragraph", rank=F.col("source"))
+    cleaned = remove_repeated_units(documents(spark, rows), {"paragraph": 16}, rank=F.col("source"))
     expected = [(1, "Own words."), (2, "Before.\n\n"), rows[2][:2], (4, ""), rows[4][:2]]
     assert tuples(cleaned, "doc_id", "text") == expected
 
@@ -50,7 +68,7 @@ def test_paragraphs_stay_where_the_rank_is_lowest(spark):
 def test_no_documents_give_no_rows_and_unknown_units_are_refused(spark):
     assert remove_repeated_units(documents(spark, [])).collect() == []
     with pytest.raises(ValueError, match="unit"):
-        remove_repeated_units(documents(spark, []), unit="page")
+        remove_repeated_units(documents(spark, []), {"page": 1})
 
 
 def test_the_query_agrees_with_brute_force(spark, small_dir):

@@ -28,8 +28,8 @@ SMOOTHING = 0.1
 ENDING_BYTES, ENDINGS = 3, 2039
 # No word is empty, so this one can stand for the end of a text.
 _END = b""
-# A task sums up so many bigrams before it hands them on.
-_BIGRAMS_AT_ONCE = 1 << 22
+# A task sums up so many bigrams before it hands them on, in batches of so many rows.
+_BIGRAMS_AT_ONCE, _BATCH_ROWS = 1 << 21, 1 << 16
 
 
 @dataclass(frozen=True)
@@ -103,23 +103,24 @@ def _bigrams(values: np.ndarray, per_text: np.ndarray) -> tuple[np.ndarray, np.n
 
 
 def _count_bigrams(texts: DataFrame, frequent: FrequentWords) -> DataFrame:
-    def tallied(cells: list[np.ndarray]) -> pa.RecordBatch:
-        return pa.record_batch(list(np.unique(np.concatenate(cells), return_counts=True)), ["cell", "count"])
+    def tallied(cells: list[np.ndarray]) -> list[pa.RecordBatch]:
+        distinct, counts = np.unique(np.concatenate(cells), return_counts=True)
+        return pa.table({"cell": distinct.astype(np.int64), "count": counts}).to_batches(_BATCH_ROWS)
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cells = []
         for piece in pieces(batches):
             if sum(map(len, cells)) >= _BIGRAMS_AT_ONCE:
-                yield tallied(cells)
+                yield from tallied(cells)
                 cells = []
             tokens = tokenize(piece["text"])
             first, second = _bigrams(frequent.look_up(tokens.words)[0][tokens.ids], tokens.per_text)
-            cells.append(first * frequent.unit_count + second)
+            cells.append((first * width + second).astype(np.min_scalar_type(width**2)))
         if cells:
-            yield tallied(cells)
+            yield from tallied(cells)
 
-    counts = texts.mapInArrow(count, "cell bigint, count bigint").groupBy("cell").agg(F.sum("count").alias("count"))
     width = frequent.unit_count
+    counts = texts.mapInArrow(count, "cell bigint, count bigint").groupBy("cell").agg(F.sum("count").alias("count"))
     return counts.selectExpr(f"int(cell DIV {width}) AS first", f"int(cell % {width}) AS second", "count")
 
 

@@ -13,7 +13,7 @@ WHITE_SPACE = b" \t\n\v\f\r"
 # A longer word is represented by its digest, which bounds the size of any list of so many words.
 MAX_WORD_BYTES = 64
 # Tasks work on about this much text at a time.
-PIECE_BYTES = 6 << 20
+PIECE_BYTES = 2 << 20
 
 
 @dataclass(frozen=True)

@@ -6,48 +6,49 @@ and Aiken, "Winnowing: Local Algorithms for Document Fingerprinting", 2003). Equ
 word by word, so hashes decide nothing on their own.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm.corpus import DOC_KEY, keyed_texts, screened, whole_text, without
-from riskloom.llm.expressions import ascii_lower, indexes, let, merged, span
+from riskloom.llm.expressions import ascii_lower, indexes, merged, span
+from riskloom.operators.columns import evaluate_once
 from riskloom.operators.skew import salted_join
 from riskloom.storage.workspace import stored
 
 # Lower-case ASCII letters, digits, and everything beyond ASCII.
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-_POSITION_BITS = 31
-
-
-def _words(text: Column) -> Column:
-    return F.regexp_extract_all(ascii_lower(text), F.lit(WORD), 0)
-
+# The low bits of a hashed gram tell its place in the stretch.
+_STEP_BITS = 8
 
-def winnowed(words: Column, guarantee: int, gram: int) -> Column:
-    """Where the least-hashed gram of each stretch of `guarantee` words starts; the leftmost among equals."""
-    if guarantee <= gram:
-        return indexes(F.size(words) - guarantee + 1)
 
-    def hash_then_position(start: Column) -> Column:
-        return F.shiftleft(F.xxhash64(*(words[start + step] for step in range(gram))), _POSITION_BITS) + start
+def _worded(texts: DataFrame) -> DataFrame:
+    """The `words` in place of each `text`, and their hashes as `codes`."""
+    worded = texts.withColumn("words", F.regexp_extract_all(ascii_lower(F.col("text")), F.lit(WORD), 0)).drop("text")
+    return worded.withColumn("codes", F.transform("words", lambda word: F.xxhash64(word)))
 
-    def minima(grams: Column) -> Column:
-        stretches = indexes(F.size(words) - guarantee + 1)
-        return F.transform(stretches, lambda i: F.least(*(grams[i + step] for step in range(guarantee - gram + 1))))
 
-    least = F.array_distinct(let(F.transform(indexes(F.size(words) - gram + 1), hash_then_position), minima))
-    return F.transform(least, lambda chosen: chosen.bitwiseAND((1 << _POSITION_BITS) - 1).cast("int"))
+def _winnowed(worded: DataFrame, guarantee: int, gram: int) -> DataFrame:
+    """The `fingerprint` and `position` of each gram that is the leftmost least in a stretch of `guarantee` words.
 
-
-def _marks(guarantee: int, positions: Column) -> Column:
-    return F.transform(positions, lambda start: F.struct(F.lit(guarantee).alias("guarantee"), start.alias("position")))
-
-
-def _fingerprints(worded: DataFrame, marks: Column, gram: int) -> DataFrame:
-    """A row for each mark, with its `guarantee`, `position` and `fingerprint`."""
-    rows = worded.withColumn("marks", marks).select(*worded.columns, F.inline_outer("marks"))
-    words = F.slice("words", F.col("position") + 1, F.least("guarantee", F.lit(gram)))
-    return rows.withColumn("fingerprint", F.xxhash64("guarantee", words))
+    A text's first row `opens` it, and has no fingerprint if the text is too short. Stretches are rows, not elements
+    of an array, since Spark compiles expressions over rows but interprets those in lambdas.
+    """
+    gram, start = min(gram, guarantee), F.col("stretch")
+    rows = worded.withColumn("stretch", F.explode_outer(indexes(F.size("codes") - guarantee + 1)))
+    # Words and grams are numbered from one before the stretch, where the previous stretch begins.
+    codes = {f"code_{step}": F.get("codes", start + (step - 1)) for step in range(guarantee + 1)}
+    grams = {
+        f"gram_{step}": F.shiftleft(F.xxhash64(*list(codes)[step : step + gram]), _STEP_BITS).bitwiseOR(step)
+        for step in range(guarantee - gram + 2)
+    }
+    least, previous = (F.least(*names, names[0]) for names in (list(grams)[1:], list(grams)[:-1]))
+    rows = rows.withColumns(codes).withColumns(grams).withColumn("opens", F.zeroifnull(start) == 0)
+    chosen = evaluate_once(rows, least=least, previous=previous).where("opens OR least != previous")
+    position = start - 1 + F.col("least").bitwiseAND((1 << _STEP_BITS) - 1).cast("int")
+    fingerprint = F.when(start.isNotNull(), F.shiftright("least", _STEP_BITS))
+    return chosen.select(*worded.columns, "opens", position.alias("position"), fingerprint.alias("fingerprint"))
 
 
 def _surroundings(window: int, prefix: str) -> list[Column]:
@@ -64,36 +65,38 @@ def _agreement(side: str) -> Column:
     return F.array_position(F.array_append(equal, False), False).cast("int") - 1
 
 
-def _item_fingerprints(benchmark: DataFrame, window: int, gram: int) -> DataFrame:
+def _item_fingerprints(benchmark: DataFrame, window: int, gram: int) -> tuple[DataFrame, list[int]]:
     """Short items need a shorter guarantee. Theirs is a power of two, so that documents are winnowed only few times."""
-    items = benchmark.select(F.col("item_id").cast("string"), _words(whole_text()).alias("words"))
     needed = F.least(F.size("words"), F.lit(window))
-    marks = F.when(needed == window, _marks(window, winnowed(F.col("words"), window, gram)))
+    served_by = F.when(needed == window, window)
     for power in reversed(range((window - 1).bit_length())):
-        marks = marks.when(needed >= 1 << power, _marks(1 << power, winnowed(F.col("words"), 1 << power, gram)))
-    prints = _fingerprints(items, marks, gram).where(F.col("position").isNotNull())
-    return prints.select("item_id", "guarantee", "fingerprint", needed.alias("needed"), *_surroundings(window, "item_"))
+        served_by = served_by.when(needed >= 1 << power, 1 << power)
+    items = _worded(benchmark.select(F.col("item_id").cast("string"), whole_text().alias("text")))
+    guarantees = sorted({window, *(each for (each,) in items.select(served_by).distinct().collect() if each)})
+    prints = reduce(DataFrame.union, (_winnowed(items.where(served_by == each), each, gram) for each in guarantees))
+    prints = prints.select("item_id", "fingerprint", needed.alias("needed"), *_surroundings(window, "item_"))
+    return stored(prints.distinct(), "item-fingerprints"), guarantees
 
 
 def _sizes_and_hits(docs: DataFrame, benchmark: DataFrame, window: int, gram: int) -> tuple[DataFrame, DataFrame]:
-    """The `n_words` of every document, and every confirmed `hit`, from one pass over the texts."""
-    if not 1 <= gram <= window:
-        raise ValueError(f"gram must lie between 1 and the window of {window}, not {gram}")
-    items = stored(_item_fingerprints(benchmark, window, gram).distinct(), "item-fingerprints")
-    guarantees = sorted(guarantee for (guarantee,) in items.select("guarantee").distinct().collect())
-
-    worded = keyed_texts(docs).select(*DOC_KEY, "doc_id", _words(F.col("text")).alias("words"))
-    # The mark without a guarantee stands for the document itself, and passes the screen to report its length.
-    itself, is_itself = _marks(0, F.array(F.lit(0))), F.col("guarantee") == 0
-    marks = F.concat(itself, *(_marks(each, winnowed(F.col("words"), each, gram)) for each in guarantees))
-    passing = screened(_fingerprints(worded, marks, gram), items, ["fingerprint"]).where(is_itself | F.col("may_match"))
-    columns = ["doc_id", F.size("words").cast("long").alias("n_words"), "guarantee", "position", "fingerprint"]
-    passing = stored(passing.select(*DOC_KEY, *columns, *_surroundings(window, "")), "fingerprints")
-
-    met = salted_join(passing.where(~is_itself), items.drop("guarantee"), ["fingerprint"], [*DOC_KEY, "position"])
+    """The `n_words` of every document, and every confirmed `hit`. Only fingerprints that may match are stored."""
+    if not 1 <= gram <= window < 1 << _STEP_BITS:
+        raise ValueError(f"need 1 <= gram <= window < {1 << _STEP_BITS}, not {gram} and {window}")
+    items, guarantees = _item_fingerprints(benchmark, window, gram)
+
+    def passing(guarantee: int) -> DataFrame:
+        prints = screened(_winnowed(_worded(keyed_texts(docs)), guarantee, gram), items, ["fingerprint"])
+        reports_size = F.col("opens") & F.lit(guarantee == window)
+        size = F.when(reports_size, F.size("words").cast("long")).alias("n_words")
+        columns = ["doc_id", size, "may_match", "position", "fingerprint", *_surroundings(window, "")]
+        return prints.where(reports_size | F.col("may_match")).select(*DOC_KEY, *columns)
+
+    prints = stored(reduce(DataFrame.union, map(passing, guarantees)), "fingerprints")
+    met = salted_join(prints.where("may_match"), items, ["fingerprint"], [*DOC_KEY, "position"])
     hit = span(F.col("position") - _agreement("before"), F.col("position") + _agreement("after"))
     hits = met.withColumn("hit", hit).where(F.col("hit.end") - F.col("hit.start") >= F.col("needed"))
-    return passing.where(is_itself).select(*DOC_KEY, "doc_id", "n_words"), hits.select(*DOC_KEY, "item_id", "hit")
+    sizes = prints.select(*DOC_KEY, "doc_id", "n_words").where(F.col("n_words").isNotNull())
+    return sizes, hits.select(*DOC_KEY, "item_id", "hit")
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10, gram: int = 5) -> DataFrame:

@@ -42,11 +42,6 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
     return let(values, scan)
 
 
-def end_offsets(pieces: Column) -> Column:
-    """Where each of the consecutive pieces of a text ends, in code points."""
-    return running(F.transform(pieces, lambda piece: F.length(piece)), lambda before, own: before + own)
-
-
 def span(start: Column, end: Column, **more: Column) -> Column:
     """A span, with further fields if given."""
     return F.struct(start.alias("start"), end.alias("end"), *(value.alias(name) for name, value in more.items()))

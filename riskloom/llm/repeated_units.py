@@ -1,19 +1,27 @@
 """Removing lines, paragraphs or sentences that a better-ranked place in the corpus already holds."""
 
-from collections.abc import Mapping, Sequence
+import re
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from itertools import chain
 from types import MappingProxyType
+from unicodedata import category
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+from xxhash import xxh3_128_digest
 
 from riskloom.llm.corpus import DOC_KEY, doc_id, join_findings, keyed_texts, screened
-from riskloom.llm.expressions import end_offsets, let, merged, replace_spans, span
+from riskloom.llm.expressions import merged, replace_spans, span
+from riskloom.llm.tokens import pieces
 from riskloom.operators.skew import salted_join
 from riskloom.storage.workspace import stored
 
 # A unit includes the white space that ends it, so the units of a text add up to the text.
 UNIT_PATTERNS = {
-    "paragraph": r"(?s).+?(?:\n\s*\n|\z)",
+    "paragraph": r"(?s).+?(?:\n\s*\n|\Z)",
     "line": r"[^\n]+\n?|\n",
     "sentence": r"\n|(?:[^.!?。！？\n]++|[.!?](?!\s))*+[.!?。！？]?[^\S\n]*+",
 }
@@ -21,26 +29,47 @@ UNIT_PATTERNS = {
 LINES_AND_SENTENCES = MappingProxyType({"line": 16, "sentence": 60})
 
 
-def normalised(unit: Column) -> Column:
-    """A unit's words in lower case, one space apart, without punctuation and symbols."""
-    return F.trim(F.regexp_replace(F.lower(unit), r"[^\p{L}\p{M}\p{N}]+", " "))
-
-
-def _units(text: Column, kind: str) -> Column:
-    """The span of every unit of a kind, with a 128-bit `digest` if it has any word."""
-
-    def described(unit: Column, end: Column) -> Column:
-        digest = let(normalised(unit), lambda words: F.when(words != "", F.sha2(F.concat(F.lit(kind), words), 256)))
-        return span(end - F.length(unit), end, kind=F.lit(kind), digest=F.unhex(F.substring(digest, 1, 32)))
-
-    pieces = F.regexp_extract_all(text, F.lit(UNIT_PATTERNS[kind]), 0)
-    return let(pieces, lambda each: F.zip_with(each, end_offsets(each), described))
+def _normalised(text: str) -> tuple[memoryview, np.ndarray]:
+    """The letters, marks and digits of a text in lower case, with word beginnings flagged, and where each stood."""
+    points = np.frombuffer(text.encode("utf-32-le"), np.uint32)
+    folding = np.bincount(points, minlength=1).astype(np.uint32)
+    for point in np.flatnonzero(folding):
+        folding[point] = ord(chr(point).lower()[0]) if category(chr(point))[0] in "LMN" else 0
+    folded = folding.take(points)
+    places = np.flatnonzero(folded != 0)
+    letters = folded.take(places) * 2 + (np.diff(places, prepend=-2) > 1)
+    return memoryview(letters), places
+
+
+def _hashed_units(piece: pa.RecordBatch, kinds: Sequence[str]) -> Iterator[pa.RecordBatch]:
+    """The `start`, `end`, `kind` and 128-bit `digest` of every unit that has a word, in place of its text."""
+    texts = piece["text"].to_pylist()
+    letters, places = _normalised("\n".join(texts))
+    text_starts = np.cumsum([0, *map(len, texts)])
+    for number, kind in enumerate(kinds):
+        units = [re.findall(UNIT_PATTERNS[kind], text, re.ASCII) for text in texts]
+        rows = np.repeat(np.arange(len(texts)), list(map(len, units)))
+        bounds = np.cumsum([0, *map(len, chain.from_iterable(units))])
+        spans = np.array([bounds[:-1], bounds[1:]])
+        lettered = np.searchsorted(places, spans + rows)
+        has_word = lettered[0] < lettered[1]
+        rows, spans, lettered = rows[has_word], spans[:, has_word], lettered[:, has_word]
+        digests = [xxh3_128_digest(letters[first:last], number) for first, last in lettered.T.tolist()]
+        starts, ends = (spans - text_starts[rows]).astype(np.int32)
+        owners = piece.drop_columns("text").take(rows)
+        columns = [*owners.columns, starts, ends, np.full(len(rows), number, np.int32), pa.array(digests, pa.binary())]
+        yield pa.record_batch(columns, [*owners.schema.names, "start", "end", "kind", "digest"])
 
 
 def _later_occurrences(texts: DataFrame, kinds: Sequence[str]) -> DataFrame:
     """Every unit that is not the earliest of its digest, with the place of the one that is `kept`."""
-    of_all_kinds = F.inline(F.concat(*(_units(F.col("text"), kind) for kind in kinds)))
-    units = stored(texts.select(*DOC_KEY, "doc_id", "rank", of_all_kinds).where("digest IS NOT NULL"), "units")
+
+    def hashed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (units for piece in pieces(batches) for units in _hashed_units(piece, kinds))
+
+    added = StructType.fromDDL("start int, end int, kind int, digest binary")
+    schema = StructType([*texts.drop("text").schema, *added])
+    units = stored(texts.withColumn("text", F.make_valid_utf8("text")).mapInArrow(hashed, schema), "units")
     # Most units are unique. Counting short codes first spares them the two shuffles of their places.
     units = units.withColumn("code", F.xxhash64("digest"))
     shared = screened(units, units.groupBy("code").count().where("count > 1"), ["code"]).where("may_match")
@@ -52,7 +81,7 @@ def _later_occurrences(texts: DataFrame, kinds: Sequence[str]) -> DataFrame:
     return repeats.where(F.struct(*identity) != F.struct(*(f"kept.{name}" for name in identity)))
 
 
-def _long_runs(kind: str, min_chars: int) -> Column:
+def _long_runs(kind: int, min_chars: int) -> Column:
     """Aggregate a document's later occurrences of a kind to the runs of them that are long enough."""
     repeat = span(F.col("start"), F.col("end"), kept_doc_id=F.col("kept.doc_id"), kept_start=F.col("kept.start"))
     runs = merged(F.collect_set(F.when(F.col("kind") == kind, repeat)))
@@ -64,7 +93,7 @@ def remove_repeated_units(
 ) -> DataFrame:
     """Keep only the earliest occurrence of each line, paragraph or sentence in the whole corpus.
 
-    Units of one kind are equal when their `normalised` forms are; one without words always stays. The earliest is that
+    Units of one kind are equal when their words are, in any case; one without words always stays. The earliest is that
     of lowest `rank` (by default the id; nulls last), then of lowest id, then the first in its text. `units` names the
     kinds to hash, each with the characters that a run of repeats must have to go, since short units repeat by chance.
 
@@ -77,7 +106,7 @@ def remove_repeated_units(
     if not units or units.keys() - UNIT_PATTERNS.keys():
         raise ValueError(f"units must name some of {list(UNIT_PATTERNS)}, not {list(units)}")
     texts = keyed_texts(docs, rank=doc_id() if rank is None else rank)
-    removed = merged(F.concat(*(_long_runs(kind, min_chars) for kind, min_chars in units.items())))
+    removed = merged(F.concat(*(_long_runs(kind, min_chars) for kind, min_chars in enumerate(units.values()))))
     removals = stored(_later_occurrences(texts, list(units)).groupBy(DOC_KEY).agg(removed.alias("removed")), "removals")
     return join_findings(texts.drop("rank"), removals.where(F.size("removed") > 0)).select(
         "doc_id",

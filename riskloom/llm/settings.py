@@ -36,7 +36,7 @@ def in_fold(folds: int, fold: int) -> Column:
 
 
 def label_is_held_out() -> Column:
-    """Whether a document's label is kept back to judge the toxicity model."""
+    """Whether a document's label is kept back to evaluate the toxicity model."""
     return in_fold(4, 2)
 
 

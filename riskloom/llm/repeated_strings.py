@@ -12,7 +12,7 @@ cut anew by longer grams, which spreads them over all shards.
 
 import math
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from functools import reduce
 from itertools import islice
 from urllib.parse import urlparse
 
@@ -26,6 +26,7 @@ from riskloom.llm.corpus import DOC_KEY, DOC_KEY_SCHEMA, join_findings, keyed_te
 from riskloom.llm.expressions import gaps, merged, span
 from riskloom.llm.induced_sorting import sorted_suffixes
 from riskloom.llm.spilling import Scratch, SpillingQueue
+from riskloom.llm.tokens import pieces
 from riskloom.operators.skew import find_hot_keys, salted_join
 from riskloom.storage.workspace import shared_folder, stored
 
@@ -36,8 +37,10 @@ _PART_WINDOWS, _PARTS_AT_ONCE = 1 << 15, 32
 _POSITION_MASK = np.uint64((1 << 22) - 1)
 _MULTIPLIER = 0x9E3779B97F4A7C15
 MAX_LENGTH = 30_000
-# A crowded anchor's segments are cut into ones that are this many times shorter.
-_REFINEMENT = 16
+# At first a window has this many grams for each of its bytes. More would give fewer segments, but more shared anchors.
+_FIRST_SPREAD = 0.64
+# An anchor is crowded beyond this share of a shard. Its segments are then cut into ones so many times shorter.
+_CROWDED_SHARE, _REFINEMENT = 1 / 8, 16
 
 
 class _Segmenter:
@@ -132,65 +135,69 @@ def _repeats_in_shard(batches: Iterable[pa.RecordBatch], length: int, scratch: S
                 yield pa.record_batch([numbers[owner], *small], _SPAN)
 
 
-@dataclass(frozen=True)
-class _Search:
-    length: int
-    shard_bytes: int
-    crowded_above: int
-    scratch: Scratch
+def _segments(texts: DataFrame, length: int, spread: int) -> DataFrame:
+    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        segmenter = _Segmenter(length, spread)
+        return (pa.concat_batches(list(segmenter.segments(piece))) for piece in pieces(batches))
 
-    def repeats(self, texts: DataFrame, spread: int) -> DataFrame:
-        """Spans that together cover the repeated windows of texts, each of which starts at `origin` in its document."""
-        segments = stored(self._segments(texts, spread), "segments")
-        hot = find_hot_keys(segments, ["anchor"])
-        shared = segments.groupBy("anchor").agg(F.sum("uses").alias("uses")).where("uses > 1").select("anchor")
-        candidates = stored(salted_join(segments.drop("uses"), shared, ["anchor"], _SPAN, "semi", hot), "candidates")
+    long_enough = texts.where(F.length("text") >= length)
+    return long_enough.mapInArrow(cut, f"{_SPAN_SCHEMA}, origin int, uses int, anchor bigint, digest binary")
 
-        first = F.min(F.struct(*_SPAN, "origin", "anchor")).alias("first")
-        distinct = candidates.groupBy("digest").agg(first, F.count("*").alias("copies"))
-        digest_if_copied = F.when(F.col("copies") > 1, F.col("digest")).alias("digest")
-        distinct = stored(distinct.select("first.*", digest_if_copied), "distinct-segments")
-        copies = salted_join(candidates, distinct.select("digest").dropna(), ["digest"], _SPAN, "semi").select(_SPAN)
 
-        # Where every segment of an anchor has a copy, all its windows are already known to repeat.
-        groups = distinct.groupBy("anchor").agg(F.count("*").alias("members"), F.count("digest").alias("copied"))
-        is_crowded = (F.col("members") > self.crowded_above) & F.lit(spread > 1)
-        undecided = groups.where("copied < members").select("anchor", is_crowded.alias("crowded"))
-        loaded = self._with_text(salted_join(distinct.drop("digest"), undecided, ["anchor"], _SPAN, hot=hot), texts)
-        sizes = dict(loaded.groupBy("crowded").agg(F.sum(F.col("end") - F.col("start"))).collect())
+def _reduced(segments: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The spans of the segments that have a copy, and the distinct segments to sort, with their `anchor_bytes`."""
+    hot = find_hot_keys(segments, ["anchor"])
+    shared = segments.groupBy("anchor").agg(F.sum("uses").alias("uses")).where("uses > 1").select("anchor")
+    candidates = stored(salted_join(segments.drop("uses"), shared, ["anchor"], _SPAN, "semi", hot), "candidates")
 
-        found = copies.union(self._sorted_repeats(loaded.where("NOT crowded"), sizes.get(False, 0)))
-        if True not in sizes:
-            return found
-        crowded = loaded.where("crowded").select(*DOC_KEY, F.col("start").alias("origin"), "text")
-        return found.union(self.repeats(crowded, math.ceil(spread / _REFINEMENT)))
+    first = F.min(F.struct(*_SPAN, "origin", "anchor")).alias("first")
+    distinct = candidates.groupBy("digest").agg(first, F.count("*").alias("copies"))
+    digest_if_copied = F.when(F.col("copies") > 1, F.col("digest")).alias("digest")
+    distinct = stored(distinct.select("first.*", digest_if_copied), "distinct-segments")
+    copies = salted_join(candidates, distinct.select("digest").dropna(), ["digest"], _SPAN, "semi").select(_SPAN)
 
-    def _segments(self, texts: DataFrame, spread: int) -> DataFrame:
-        def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            segmenter = _Segmenter(self.length, spread)
-            return (pa.concat_batches(list(segmenter.segments(batch))) for batch in batches)
+    # Where every segment of an anchor has a copy, all its windows are already known to repeat.
+    size = F.sum(F.col("end") - F.col("start")).alias("anchor_bytes")
+    undecided = distinct.groupBy("anchor").agg(size, F.bool_or(F.isnull("digest")).alias("open")).where("open")
+    return copies, salted_join(distinct.drop("digest"), undecided, ["anchor"], _SPAN, hot=hot)
 
-        long_enough = texts.where(F.length("text") >= self.length)
-        return long_enough.mapInArrow(cut, f"{_SPAN_SCHEMA}, origin int, uses int, anchor bigint, digest binary")
 
-    def _with_text(self, segments: DataFrame, texts: DataFrame) -> DataFrame:
-        text_key = [*DOC_KEY, "origin"]
-        wanted = F.collect_list(F.struct("start", "end", "anchor", "crowded")).alias("wanted")
-        met = join_findings(texts, stored(segments.groupBy(text_key).agg(wanted), "wanted"), "inner", text_key)
+def _with_text(segments: DataFrame, texts: DataFrame) -> DataFrame:
+    text_key = [*DOC_KEY, "origin"]
+    wanted = F.collect_list(F.struct("start", "end", "anchor", "anchor_bytes")).alias("wanted")
+    met = join_findings(texts, stored(segments.groupBy(text_key).agg(wanted), "wanted"), "inner", text_key)
 
-        def with_text(one: Column) -> Column:
-            start, size = one["start"] - F.col("origin"), one["end"] - one["start"]
-            return one.withField("text", F.substring("text", start + 1, size))
+    def with_text(one: Column) -> Column:
+        start, size = one["start"] - F.col("origin"), one["end"] - one["start"]
+        return one.withField("text", F.substring("text", start + 1, size))
 
-        return stored(met.select(*DOC_KEY, F.inline(F.transform(F.sort_array("wanted"), with_text))), "segment-texts")
+    return met.select(*DOC_KEY, F.inline(F.transform(F.sort_array("wanted"), with_text)))
 
-    def _sorted_repeats(self, segments: DataFrame, total_bytes: int) -> DataFrame:
-        def search_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            yield from _repeats_in_shard(batches, self.length, self.scratch)
 
-        shards = max(math.ceil(total_bytes / self.shard_bytes), segments.sparkSession.sparkContext.defaultParallelism)
-        dealt = segments.repartition(shards, "anchor").select(*_SPAN, "text")
-        return dealt.mapInArrow(search_shard, _SPAN_SCHEMA)
+def _cuts(texts: DataFrame, length: int, crowded_bytes: float) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """For ever finer cuts, until no anchor is crowded: the spans of copied segments, and the segments to sort.
+
+    With a spread of 1 an anchor is a whole window, so all its segments are copies and none can be crowded.
+    """
+    texts, spread = texts.select(*DOC_KEY, F.lit(0).alias("origin"), "text"), math.ceil(length * _FIRST_SPREAD)
+    while True:
+        copies, undecided = _reduced(stored(_segments(texts, length, spread), "segments"))
+        loaded = stored(_with_text(undecided, texts), "segment-texts")
+        is_crowded = (F.col("anchor_bytes") > crowded_bytes) & F.lit(spread > 1)
+        yield copies, loaded.where(~is_crowded)
+        texts = loaded.where(is_crowded).select(*DOC_KEY, F.col("start").alias("origin"), "text")
+        if texts.isEmpty():
+            return
+        spread = math.ceil(spread / _REFINEMENT)
+
+
+def _sorted_repeats(segments: DataFrame, length: int, shard_bytes: int, scratch: Scratch) -> DataFrame:
+    def search_shard(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _repeats_in_shard(batches, length, scratch)
+
+    (total_bytes,) = segments.agg(F.zeroifnull(F.sum(F.col("end") - F.col("start")))).first()
+    shards = max(math.ceil(total_bytes / shard_bytes), segments.sparkSession.sparkContext.defaultParallelism)
+    return segments.repartition(shards, "anchor").select(*_SPAN, "text").mapInArrow(search_shard, _SPAN_SCHEMA)
 
 
 def _mounted_shared_folder(spark: SparkSession) -> str:
@@ -201,11 +208,7 @@ def _mounted_shared_folder(spark: SparkSession) -> str:
 
 
 def remove_repeated_strings(
-    docs: DataFrame,
-    length: int = 400,
-    shard_bytes: int = 3 << 20,
-    crowded_above: int = 2000,
-    scratch: Scratch | None = None,
+    docs: DataFrame, length: int = 400, shard_bytes: int = 3 << 20, scratch: Scratch | None = None
 ) -> DataFrame:
     """Remove every UTF-8 byte covered by a string of `length` bytes that also starts anywhere else in the corpus.
 
@@ -213,14 +216,16 @@ def remove_repeated_strings(
     `doc_id`, `n_bytes`, `removed` (maximal byte spans) and the `kept` bytes, which may be cut inside a character.
     Repeated rows are copies of each other, so they lose their whole text unless it is shorter than `length`.
 
-    Shards have about `shard_bytes`, and an anchor with more than `crowded_above` different segments is split. Neither
-    changes the result. Tasks spill to `scratch`, by default in the shared folder, which must then be a mounted one.
+    Shards have about `shard_bytes`, which may exceed a task's memory and never changes the result. Tasks spill to
+    `scratch`, by default in the shared folder, which must then be a mounted one.
     """
     if not 1 <= length <= MAX_LENGTH:
         raise ValueError(f"length must lie between 1 and {MAX_LENGTH}, not {length}")
-    search = _Search(length, shard_bytes, crowded_above, scratch or Scratch(_mounted_shared_folder(docs.sparkSession)))
+    scratch = scratch or Scratch(_mounted_shared_folder(docs.sparkSession))
     texts = keyed_texts(docs).withColumn("text", F.col("text").cast("binary"))
-    repeats = search.repeats(texts.select(*DOC_KEY, F.lit(0).alias("origin"), "text"), math.ceil(length * 0.64))
+    cuts = _cuts(texts, length, shard_bytes * _CROWDED_SHARE)
+    copies, undecided = (reduce(DataFrame.union, frames) for frames in zip(*cuts))
+    repeats = copies.union(stored(_sorted_repeats(undecided, length, shard_bytes, scratch), "sorted-repeats"))
     spans = merged(F.collect_set(span(F.col("start"), F.col("end"))))
     removals = stored(repeats.groupBy(DOC_KEY).agg(spans.alias("removed")), "repeats")
 

@@ -73,7 +73,7 @@ def test_every_repeat_goes_also_where_anchors_are_crowded_and_queues_spill(spark
     rows += [(105, "z" * 50), (106, "y" * 51), (107, "ab" * 40_000), (108, f"é{exact.lower()}ä|è{exact.lower()}ö")]
     rows += odd_rows()
     scratch = Scratch(str(tmp_path), batch=2048, held=4096)
-    cleaned = remove_repeated_strings(documents(spark, rows), 50, crowded_above=10, scratch=scratch)
+    cleaned = remove_repeated_strings(documents(spark, rows), 50, shard_bytes=8000, scratch=scratch)
     assert_same_rows(cleaned, by_brute_force(rows, 50))
 
 

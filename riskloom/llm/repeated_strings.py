@@ -30,13 +30,15 @@ from riskloom.llm.tokens import pieces
 from riskloom.operators.skew import find_hot_keys, salted_join
 from riskloom.storage.workspace import shared_folder, stored
 
+SPILL_SETTING = "spark.riskloom.spill.dir"
+MAX_LENGTH = 30_000
+
 _SPAN = [*DOC_KEY, "start", "end"]
 _SPAN_SCHEMA = f"{DOC_KEY_SCHEMA}, start int, end int"
 # Texts are hashed in parts of so many windows, so many parts at a time.
 _PART_WINDOWS, _PARTS_AT_ONCE = 1 << 15, 32
 _POSITION_MASK = np.uint64((1 << 22) - 1)
 _MULTIPLIER = 0x9E3779B97F4A7C15
-MAX_LENGTH = 30_000
 # At first a window has this many grams for each of its bytes. More would give fewer segments, but more shared anchors.
 _FIRST_SPREAD = 0.64
 # An anchor is crowded beyond this share of a shard. Its segments are then cut into ones so many times shorter.
@@ -200,10 +202,11 @@ def _sorted_repeats(segments: DataFrame, length: int, shard_bytes: int, scratch:
     return segments.repartition(shards, "anchor").select(*_SPAN, "text").mapInArrow(search_shard, _SPAN_SCHEMA)
 
 
-def _mounted_shared_folder(spark: SparkSession) -> str:
-    location = urlparse(shared_folder(spark))
-    if location.scheme != "file":
-        raise ValueError(f"tasks cannot map files in {location.geturl()}; pass a Scratch in a mounted folder")
+def spill_folder(spark: SparkSession) -> str:
+    """Where tasks map their files: the folder in `SPILL_SETTING`, else the shared one. It must be a mounted path."""
+    location = urlparse(spark.conf.get(SPILL_SETTING, None) or shared_folder(spark))
+    if location.scheme not in ("", "file"):
+        raise ValueError(f"tasks cannot map files in {location.geturl()}; set {SPILL_SETTING} to a mounted folder")
     return location.path
 
 
@@ -217,11 +220,11 @@ def remove_repeated_strings(
     Repeated rows are copies of each other, so they lose their whole text unless it is shorter than `length`.
 
     Shards have about `shard_bytes`, which may exceed a task's memory and never changes the result. Tasks spill to
-    `scratch`, by default in the shared folder, which must then be a mounted one.
+    `scratch`, by default in the `spill_folder`.
     """
     if not 1 <= length <= MAX_LENGTH:
         raise ValueError(f"length must lie between 1 and {MAX_LENGTH}, not {length}")
-    scratch = scratch or Scratch(_mounted_shared_folder(docs.sparkSession))
+    scratch = scratch or Scratch(spill_folder(docs.sparkSession))
     texts = keyed_texts(docs).withColumn("text", F.col("text").cast("binary"))
     cuts = _cuts(texts, length, shard_bytes * _CROWDED_SHARE)
     copies, undecided = (reduce(DataFrame.union, frames) for frames in zip(*cuts))

@@ -11,8 +11,9 @@ from hypothesis import strategies as st
 
 from riskloom.llm.induced_sorting import sorted_suffixes
 from riskloom.llm.queries import repeated_string_removal
-from riskloom.llm.repeated_strings import remove_repeated_strings
+from riskloom.llm.repeated_strings import SPILL_SETTING, remove_repeated_strings, spill_folder
 from riskloom.llm.spilling import Scratch, SpillingQueue
+from riskloom.session import temporary_defaults
 from tests.llm.corpora import documents, odd_rows, prose, runs_of, table_rows
 from tests.support import assert_same_rows
 
@@ -77,6 +78,14 @@ def test_every_repeat_goes_also_where_anchors_are_crowded_and_queues_spill(spark
     assert_same_rows(cleaned, by_brute_force(rows, 50))
 
 
+def test_tasks_spill_to_the_shared_folder_unless_a_mounted_one_is_named(spark):
+    assert spill_folder(spark).startswith(spark.conf.get("spark.checkpoint.dir"))
+    with temporary_defaults(spark, {SPILL_SETTING: "/mnt/spill"}):
+        assert spill_folder(spark) == "/mnt/spill"
+    with temporary_defaults(spark, {SPILL_SETTING: "hdfs:///spill"}), pytest.raises(ValueError, match="mounted"):
+        spill_folder(spark)
+
+
 def test_no_documents_give_no_rows_and_a_length_of_zero_is_refused(spark):
     assert remove_repeated_strings(documents(spark, [])).collect() == []
     with pytest.raises(ValueError, match="length"):

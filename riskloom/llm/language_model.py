@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm.corpus import doc_id, whole_text
-from riskloom.llm.tokens import pieces, places_in, tokenize
+from riskloom.llm.tokens import in_small_batches, pieces, places_in, tokenize
 from riskloom.llm.word_classes import BOUNDARY, cluster_words
 from riskloom.storage.workspace import stored
 
@@ -156,14 +156,16 @@ def train_class_model(
     smoothed towards the classes' sizes. Without documents, every word is unseen.
     """
     texts = _binary_texts(docs).select("text")
-    counts = stored(_count_words(texts), "vocabulary")
+    with in_small_batches(docs.sparkSession):
+        counts = stored(_count_words(texts), "vocabulary")
     is_end = F.col("word") == F.lit(_END)
     totals = counts.agg(F.sum(F.when(is_end, F.col("count"))), F.sum("count"), F.count("*")).first()
     text_count, token_count, distinct_count = (total or 0 for total in totals)
     vocabulary = counts.where(~is_end)
 
     frequent = _frequent_words(vocabulary, max_frequent_words, clustered_words, min_count)
-    classes, pairs = cluster_words(_count_bigrams(texts, frequent), frequent.unit_count, class_count, sweeps)
+    with in_small_batches(docs.sparkSession):
+        classes, pairs = cluster_words(_count_bigrams(texts, frequent), frequent.unit_count, class_count, sweeps)
     masses = np.maximum(np.bincount(classes, _unit_masses(vocabulary, frequent, text_count), class_count), 1e-12)
     smoothed = pairs + class_count * masses / masses.sum()
     steps = np.log10(smoothed / smoothed.sum(axis=1, keepdims=True) / masses)
@@ -204,7 +206,8 @@ def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
     An empty text is just its end. Only rare tokens are shuffled, so no word is a hot key.
     """
     partial = _partial_scores(_binary_texts(docs), model)
-    partial = stored(partial.withColumn("row", F.monotonically_increasing_id()), "partial-scores")
+    with in_small_batches(docs.sparkSession):
+        partial = stored(partial.withColumn("row", F.monotonically_increasing_id()), "partial-scores")
     rare = partial.select("row", F.explode("rare").alias("word")).join(model.vocabulary, "word", "left")
     rest = rare.groupBy("row").agg(
         F.count("count").alias("rare_known"), F.sum(F.log10(F.zeroifnull("count") + SMOOTHING)).alias("rare_logs")

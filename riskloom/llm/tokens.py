@@ -1,6 +1,7 @@
 """Splitting batches of texts into words inside a task, without a Python object for any word."""
 
 from collections.abc import Iterable, Iterator
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from hashlib import sha256
 from itertools import pairwise
@@ -8,6 +9,9 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
+
+from riskloom.session import temporary_defaults
 
 WHITE_SPACE = b" \t\n\v\f\r"
 # A longer word is represented by its digest, which bounds the size of any list of so many words.
@@ -30,6 +34,11 @@ class Tokens:
         return np.repeat(np.arange(len(self.per_text)), self.per_text)
 
 
+def in_small_batches(spark: SparkSession) -> AbstractContextManager:
+    """For what is computed in this block, Spark sends texts as pieces already, and holds no larger copies of them."""
+    return temporary_defaults(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(PIECE_BYTES * 7 // 8)})
+
+
 def pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The batches, cut between rows into parts whose `text` has about `PIECE_BYTES`."""
     for batch in batches:

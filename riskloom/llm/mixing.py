@@ -15,8 +15,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.corpus import DOC_KEY, doc_id, doc_key, join_findings, keyed_rows, whole_text
+from riskloom.llm.corpus import DOC_KEY, doc_id, doc_key, keyed_rows, screened, whole_text
 from riskloom.operators.ranking import running_total
+from riskloom.operators.skew import salted_join
 from riskloom.storage.workspace import stored
 
 OTHER = "*"
@@ -121,9 +122,12 @@ def draw_mixture(inventory: DataFrame, recipe: Recipe, budget: int | None = None
 
 
 def drawn_documents(docs: DataFrame, draws: DataFrame) -> DataFrame:
-    """The whole document of every draw, with the struct `draw` added in place of any column of that name."""
+    """The whole document of every draw, with the struct `draw` added in place of any column of that name.
+
+    Rows that agree in id and text share a key, so one of them serves all their draws, which are spread over tasks.
+    """
     details = F.struct("leaf", "epoch", "token_offset", "tokens_taken")
     draws = stored(draws.select(*DOC_KEY, details.alias("draw")), "draws")
-    # Repeated rows share a key, so each would meet the draws of all of them.
-    met = join_findings(keyed_rows(docs), draws, "inner").dropDuplicates([*DOC_KEY, "draw"])
+    wanted = screened(keyed_rows(docs), draws, DOC_KEY).where("may_match").drop("may_match")
+    met = salted_join(draws, wanted.dropDuplicates(DOC_KEY), DOC_KEY, ["draw"])
     return met.select(F.col("row").withField("draw", F.col("draw")).alias("row")).select("row.*")

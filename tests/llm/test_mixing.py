@@ -2,11 +2,12 @@ from collections import Counter, defaultdict
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from riskloom.llm.mixing import OTHER, Recipe, allot, draw_mixture, drawn_documents, even_weights, token_inventory
 from riskloom.llm.queries import source_mixture
 from tests.llm.corpora import documents, odd_rows, prose, table_rows
-from tests.support import tuples
+from tests.support import column, tuples
 
 LEVELS = {"lang": {"en": 3, "de": 1, OTHER: 0.5}, "source": {"a": 1, "b": 1, OTHER: 1}}
 LEAVES = [("en", "a"), ("en", "b"), ("de", "a"), ("de", "b")]
@@ -70,6 +71,13 @@ def test_repeated_rows_are_each_drawn_and_wordless_ones_never(spark):
     assert draw_mixture(inventory.limit(0), Recipe({"source": {OTHER: 1}})).collect() == []
 
 
+def test_the_draws_of_a_much_repeated_row_are_spread_over_tasks(spark, many_partitions):
+    docs = documents(spark, [(number, prose(number, 5)) for number in [*range(300), *[0] * 600]])
+    draws = draw_mixture(token_inventory(docs, "source"), Recipe({"source": {OTHER: 1}}))
+    tasks = Counter(column(drawn_documents(docs, draws).select(F.spark_partition_id(), "text")))
+    assert tasks.total() == 900 and max(tasks.values()) < 300
+
+
 def test_the_query_draws_as_many_tokens_as_there_are(spark, medium_dir):
     draws = source_mixture(spark, medium_dir).collect()
     rows = table_rows(medium_dir, "documents", "doc_id", "text")

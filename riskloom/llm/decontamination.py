@@ -119,6 +119,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10,
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10, gram: int = 5) -> DataFrame:
-    """The documents, with all their columns, in which `find_contamination` finds nothing."""
-    _, hits = _sizes_and_hits(docs, benchmark, window, gram)
+    """The documents, with all their columns, in which `find_contamination` finds nothing. Items need only a `text`."""
+    # Without their ids, items that share a passage meet a document once and not once each.
+    passages = benchmark.select(F.lit(None).alias("item_id"), "text")
+    _, hits = _sizes_and_hits(docs, passages, window, gram)
     return without(docs, stored(hits.select(DOC_KEY).distinct(), "contaminated"))

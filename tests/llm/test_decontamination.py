@@ -4,7 +4,7 @@ from hashlib import sha256
 
 import pytest
 
-from riskloom.llm.decontamination import find_contamination
+from riskloom.llm.decontamination import drop_contaminated, find_contamination
 from riskloom.llm.queries import benchmark_overlap
 from riskloom.llm.statements import BENCHMARK_OVERLAP_SQL
 from tests.llm.corpora import documents, odd_rows, prose, runs_of, sql_rows, table_rows, with_clashes
@@ -55,6 +55,14 @@ def test_no_span_is_missed_where_hashes_tie_all_the_time(spark, window, gram):
     assert_same_rows(found, by_brute_force(rows, items, window))
 
 
+def test_a_passage_that_many_items_share_drops_just_its_documents(spark):
+    preamble = prose("preamble", 25)
+    items = [(number, f"{preamble} {prose(f'question {number}', 12)}") for number in range(200)]
+    rows = [(1, f"{prose(1, 8)} {preamble}"), (2, prose("question 7", 12)), (3, prose(3, 40)), (4, None)]
+    kept = drop_contaminated(documents(spark, rows), frame(spark, items, ITEM).select("text"))
+    assert tuples(kept, "doc_id") == [(3,), (4,)]
+
+
 def test_empty_tables_give_no_hits(spark):
     assert tuples(find_contamination(documents(spark, [(1, "a b")]), frame(spark, [], ITEM))) == [(1, 2, (), ())]
     assert find_contamination(documents(spark, []), frame(spark, [(1, prose(1, 20))], ITEM)).collect() == []

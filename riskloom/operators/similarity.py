@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from riskloom.functions.numbers import ceiling_quotient
 from riskloom.operators.columns import evaluate_once
 from riskloom.operators.graph import connected_components
-from riskloom.operators.skew import with_group_aggregates
+from riskloom.operators.skew import find_hot_keys, salted_join, with_group_aggregates
 from riskloom.session import shuffle_width
 from riskloom.storage.workspace import checkpointed
 
@@ -86,6 +86,15 @@ def _may_be_similar(one: Column, other: Column, similarity: Similarity) -> Colum
     return close_in_words & (F.abs(one["day"] - other["day"]) <= similarity.max_days)
 
 
+def _with_both_items(pairs: DataFrame, items: DataFrame) -> DataFrame:
+    """Add the block and words `of_a` and `of_b`. One item, an anchor above all, may be in most of the pairs."""
+    joined = pairs = checkpointed(pairs)
+    for end, partner in (("a", "b"), ("b", "a")):
+        contents = items.select(F.col("id").alias(end), F.struct("block", "words").alias(f"of_{end}"))
+        joined = salted_join(joined, contents, [end], [partner], hot=find_hot_keys(pairs, [end]))
+    return joined
+
+
 def _verified(candidates: DataFrame, items: DataFrame, similarity: Similarity) -> DataFrame:
     """The truly similar pairs, `a` below `b`, among candidate summaries `item` and `other`."""
     one, other = F.col("item"), F.col("other")
@@ -94,8 +103,7 @@ def _verified(candidates: DataFrame, items: DataFrame, similarity: Similarity) -
         .select(F.least(one["id"], other["id"]).alias("a"), F.greatest(one["id"], other["id"]).alias("b"))
         .distinct()
     )
-    for end in ("a", "b"):
-        pairs = pairs.join(items.select(F.col("id").alias(end), F.struct("block", "words").alias(f"of_{end}")), end)
+    pairs = _with_both_items(pairs, items)
     measured = evaluate_once(pairs, shared=F.size(F.array_intersect("of_a.words", "of_b.words")))
     measured = measured.withColumn("joint", F.size("of_a.words") + F.size("of_b.words") - F.col("shared"))
     threshold = similarity.threshold

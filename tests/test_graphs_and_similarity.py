@@ -7,6 +7,7 @@ from itertools import combinations, pairwise
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from riskloom.analytics.near_duplicates import name_clusters
 from riskloom.operators import similarity, skew
@@ -118,6 +119,15 @@ def test_the_similarity_join_misses_no_pair(spark, rule):
     assert members_by_label(similarity_groups(table, rule)) == groups_of(linked_items, links)
 
 
+def test_the_pairs_of_one_central_item_are_verified_in_many_tasks(spark, many_partitions):
+    core = [*range(7)]
+    variants = [(number, 0, 0, [*core, *range(100 + 3 * number, 103 + 3 * number)]) for number in range(20)]
+    pairs = similar_pairs(frame(spark, [*variants, (99, 0, 0, core)], ITEMS), Similarity(Fraction(7, 10), 0))
+    found = pairs.select("a", "b", F.spark_partition_id().alias("task")).collect()
+    assert sorted((pair.a, pair.b) for pair in found) == [(number, 99) for number in range(20)]
+    assert max(Counter(pair.task for pair in found).values()) < 10
+
+
 def test_a_flood_of_near_copies_is_grouped_without_listing_its_pairs(spark, monkeypatch):
     link_counts = []
 

@@ -6,9 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 DOC_KEY = ["doc_number", "doc_check"]
-"""Two columns that are never null, and are equal for rows that agree in id and text."""
+"""Two columns that are never null, and are equal for rows that agree in id and text.
 
-DOC_KEY_SCHEMA = "doc_number bigint, doc_check int"
+The second is a 64-bit hash of the text, which tells apart the rows that share an id or have none.
+"""
+
+DOC_KEY_SCHEMA = "doc_number bigint, doc_check bigint"
 
 # A screen is a bitmap of at most this many 64-bit words, however many keys it holds.
 SCREEN_WORDS = 1 << 20
@@ -27,7 +30,7 @@ def whole_text(name: str = "text") -> Column:
 def doc_key(number: Column | None = None, text: Column | None = None) -> list[Column]:
     """The columns of `DOC_KEY`, by default from `doc_id` and `text`."""
     number, text = doc_id() if number is None else number, whole_text() if text is None else text
-    return [F.zeroifnull(number).alias("doc_number"), F.hash(number.isNull(), text).alias("doc_check")]
+    return [F.zeroifnull(number).alias("doc_number"), F.xxhash64(number.isNull(), text).alias("doc_check")]
 
 
 def keyed_texts(docs: DataFrame, **more: Column) -> DataFrame:

@@ -133,8 +133,8 @@ def _repeats_in_shard(batches: Iterable[pa.RecordBatch], length: int, scratch: S
                 firsts = np.flatnonzero(np.diff(found + owners, prepend=-2) > 1)
                 owner, count = owners[firsts], np.diff(firsts, append=len(found))
                 starts = origins[owner] + found[firsts] - bounds[owner]
-                small = np.array([checks[owner], starts, starts + count + length - 1], np.int32)
-                yield pa.record_batch([numbers[owner], *small], _SPAN)
+                edges = np.array([starts, starts + count + length - 1], np.int32)
+                yield pa.record_batch([numbers[owner], checks[owner], *edges], _SPAN)
 
 
 def _segments(texts: DataFrame, length: int, spread: int) -> DataFrame:

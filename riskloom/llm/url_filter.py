@@ -1,12 +1,14 @@
 """Judging URLs: by a hand-written list where it applies, and elsewhere by association rules mined from labels.
 
 An association rule says that URLs holding all of a few tokens are to be blocked. FP-growth proposes the combinations,
-and an inverted index from tokens to rules finds the ones that a URL meets.
+and an inverted index from tokens to rules finds the ones that a URL meets. Where a URL has more tokens than FP-growth
+can take, the combinations with the others are grown a token at a time, so no rule is lost.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
@@ -75,22 +77,53 @@ def _met_rules(baskets: DataFrame, rules: DataFrame) -> DataFrame:
     return posted.where(F.size(F.array_except("tokens", "basket")) == 0)
 
 
-def _proposals(baskets: DataFrame, min_urls: int, max_tokens: int, basket_size: int) -> DataFrame:
-    """The combinations of `tokens` that are frequent among blocked URLs, each with its `rarest` token."""
+def _tally(baskets: DataFrame, by: str) -> DataFrame:
+    return baskets.groupBy(by).agg(F.count("*").alias("urls"), F.count_if("blocked").alias("blocked_urls"))
+
+
+def _grown_from(seeds: DataFrame, tally: DataFrame, min_urls: int, max_tokens: int) -> Iterator[DataFrame]:
+    """Size by size, the frequent combinations of `tokens` that hold a seed `token`, counted on whole baskets.
+
+    A combination that only blocked URLs hold is a rule already and makes all longer ones redundant, so it is not grown.
+    """
+    totals = [F.sum(name).alias(name) for name in ("urls", "blocked_urls")]
+    level = seeds.select(F.array("token").alias("tokens"), F.col("token").alias("rarest"), "urls", "blocked_urls")
+    yield level.select("tokens")
+    for _ in range(1, max_tokens):
+        undecided = level.where(F.col("urls") > F.col("blocked_urls")).select("tokens", "rarest")
+        if undecided.isEmpty():
+            return
+        additions = _met_rules(tally, undecided).withColumn("token", F.explode(F.array_except("basket", "tokens")))
+        counts = additions.groupBy("tokens", "rarest", "token").agg(*totals).where(F.col("blocked_urls") >= min_urls)
+        longer = counts.groupBy(F.sort_array(F.array_append("tokens", F.col("token"))).alias("tokens"))
+        level = stored(longer.agg(*(F.min(name).alias(name) for name in level.columns[1:])), "grown-rules")
+        yield level.select("tokens")
+
+
+def _proposals(baskets: DataFrame, tally: DataFrame, min_urls: int, max_tokens: int, basket_size: int) -> DataFrame:
+    """The combinations of `tokens` that are frequent among blocked URLs and may be rules, with their `rarest` token.
+
+    FP-growth counts a combination in full unless one of its tokens overflows some basket. All others are grown from
+    the tokens that do.
+    """
     uses = baskets.select("number", "blocked", F.explode("basket").alias("token"))
-    counts = uses.groupBy("token").agg(F.count("*").alias("urls"), F.count_if("blocked").alias("blocked_urls"))
-    frequent = stored(counts.where(F.col("blocked_urls") >= min_urls), "frequent-tokens")
+    frequent = stored(_tally(uses, "token").where(F.col("blocked_urls") >= min_urls), "frequent-tokens")
     frequent_count = frequent.count()
 
     telling = F.struct((F.col("urls") / F.col("blocked_urls")).alias("dilution"), "token")
     kept = sized_join(uses.where("blocked"), frequent, ["token"], ["number"], frequent_count).groupBy("number")
-    most_telling = F.slice(F.sort_array(F.collect_list(telling)), 1, basket_size)["token"]
-    items = stored(kept.agg(most_telling.alias("items")), "blocked-baskets")
+    ranked = stored(kept.agg(F.sort_array(F.collect_list(telling))["token"].alias("items")), "blocked-baskets")
+    items = ranked.select(F.slice("items", 1, basket_size).alias("items"))
     # FP-growth counts support among the baskets it gets, and rounds up.
     share = min((min_urls - 0.5) / max(items.count(), 1), 1.0)
     itemsets = FPGrowth(minSupport=share).fit(items).freqItemsets.where(F.size("items") <= max_tokens)
 
-    members = itemsets.select(F.sort_array("items").alias("tokens"), F.explode("items").alias("token"))
+    overflow = ranked.select(F.explode(F.slice("items", basket_size + 1, F.size("items"))).alias("token")).distinct()
+    seeds = stored(frequent.join(overflow, "token", "semi"), "overflowing-tokens")
+    grown = _grown_from(seeds, tally, min_urls, max_tokens)
+    combinations = reduce(DataFrame.union, grown, itemsets.select(F.sort_array("items").alias("tokens")))
+
+    members = combinations.withColumn("token", F.explode("tokens"))
     members = sized_join(members, frequent, ["token"], ["tokens"], frequent_count)
     return members.groupBy("tokens").agg(F.min(F.struct("urls", "token"))["token"].alias("rarest"))
 
@@ -109,17 +142,17 @@ def mine_rules(
     are blocked, at least `min_urls` rows) and `confidence` (the blocked share of the rows that hold them). A rule is
     left out if one with a token less is kept. Repeated rows count each time.
 
-    A basket of n tokens has 2 ** n combinations, so a URL proposes only those of its `basket_size` frequent tokens
-    that most often mean a block. Support and confidence are then counted exactly, on whole URLs.
+    FP-growth may list all 2 ** n combinations of a basket of n tokens, so it gets `basket_size` tokens of each URL.
+    Combinations with the others are counted size by size. That changes how work is shared, never the rules.
     """
     rows = labelled.select(F.col("url").cast("string"), F.col("blocked").cast("boolean")).dropna()
     baskets = rows.select("blocked", url_tokens(F.col("url")).alias("basket"))
     baskets = stored(baskets.withColumn("number", F.monotonically_increasing_id()), "baskets")
     total = max(baskets.count(), 1)
     needed = max(math.ceil(min_support * total), min_urls, 1)
-    proposed = stored(_proposals(baskets, needed, max_tokens, basket_size), "proposed-rules")
+    tally = _tally(baskets, "basket")
+    proposed = stored(_proposals(baskets, tally, needed, max_tokens, basket_size), "proposed-rules")
 
-    tally = baskets.groupBy("basket").agg(F.count("*").alias("urls"), F.count_if("blocked").alias("blocked_urls"))
     measured = _met_rules(tally, proposed).groupBy("tokens", "rarest").agg(
         (F.sum("blocked_urls") / total).alias("support"), (F.sum("blocked_urls") / F.sum("urls")).alias("confidence")
     )

@@ -123,7 +123,7 @@ def score(spark: SparkSession, args: Namespace) -> None:
 def watch(spark: SparkSession, args: Namespace) -> None:
     """Validate each CSV file that lands in a folder, once."""
     job = CsvFolderJob(spark, args.output, _rules(spark, args), args.interval)
-    wait_for(job.watch(args.inbox, batch_bytes=args.batch_bytes))
+    job.run(args.inbox, batch_bytes=args.batch_bytes)
 
 
 def stream(spark: SparkSession, args: Namespace) -> None:

@@ -20,7 +20,7 @@ from riskloom.streaming.corroboration import CorroborationJob
 from riskloom.streaming.feed_pages import FeedPagesJob
 from riskloom.streaming.intake import CsvFolderJob, DeduplicationJob, ValidationJob
 from riskloom.streaming.monitors import SavedSearchesJob, WeeklyWindowsJob
-from riskloom.streaming.replay import cut_into_deliveries, replay, wait_for
+from riskloom.streaming.replay import cut_into_deliveries, replay
 from riskloom.streaming.scores import LevelAlertsJob, LiveScoresJob
 
 
@@ -37,7 +37,7 @@ def stream_csv_folder(spark: SparkSession, data_dir: str, output: str | None = N
     data = DataFolder(spark, data_dir)
     job = CsvFolderJob(spark, empty_folder(spark, output, "stream"), data.rules)
     for delivery in cut_into_deliveries(data.table("csv_files"), "file_id"):
-        wait_for(job.watch(restore_files(delivery, f"{job.folder}/inbox", "csv")))
+        job.run(restore_files(delivery, f"{job.folder}/inbox", "csv"))
     return job.load_report().drop("folder", "file_name")
 
 

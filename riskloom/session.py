@@ -2,12 +2,13 @@
 
 from collections import Counter
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from threading import Lock
 
 from pyspark.sql import SparkSession
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -61,3 +62,11 @@ def temporary_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iter
                 if not _borrowers[spark, name]:
                     del _borrowers[spark, name]
                     spark.conf.unset(name)
+
+
+def few_listing_tasks(spark: SparkSession) -> AbstractContextManager[None]:
+    """List files in as many tasks as a shuffle has.
+
+    Left alone, Spark starts a task for every path, up to 10,000 at a time, and each costs far more than its answer.
+    """
+    return temporary_defaults(spark, {LISTING_TASKS: str(shuffle_width(spark))})

@@ -7,12 +7,14 @@ from pyspark.sql.streaming import StreamingQuery
 from riskloom.operators.deduplication import with_event_key
 from riskloom.operators.validation import check_records, routed_events, routed_rejects, valid_events, with_route
 from riskloom.rules import DEFAULT_RULES, CleaningRules
+from riskloom.session import few_listing_tasks
 from riskloom.sources.csv_files import LINE_END, CsvFiles
 from riskloom.sources.folders import FILE_COLUMNS
 from riskloom.sources.pieces import LARGE_FILE_BYTES, FileTexts, read_texts
 from riskloom.storage.batches import AppendTable
 from riskloom.storage.workspace import checkpointed
 from riskloom.streaming.job import MAX_BATCH_BYTES, STATE_ON_DISK, StreamingJob, file_stream
+from riskloom.streaming.replay import wait_for
 
 
 class ValidationJob(StreamingJob):
@@ -85,6 +87,14 @@ class CsvFolderJob(ValidationJob):
         texts = ordinary.withColumn("whole", F.lit(True)).union(fragments.withColumn("whole", F.lit(False)))
         return [self._each_batch("csv_folder", texts, self._store_batch)]
 
+    def run(self, drop_folder: str, large_bytes: int = LARGE_FILE_BYTES, batch_bytes: int = MAX_BATCH_BYTES) -> None:
+        """`watch` a folder until the job ends, with `few_listing_tasks` all the while.
+
+        Spark lists the files of each batch by what the session's settings are then, not by those at the start.
+        """
+        with few_listing_tasks(self.spark):
+            wait_for(self.watch(drop_folder, large_bytes, batch_bytes))
+
     def load_report(self) -> DataFrame:
         """The counts of each file that had a record."""
         return self._reports.read() if self._reports.batches() else self.spark.createDataFrame([], self._REPORT)

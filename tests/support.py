@@ -8,6 +8,7 @@ from unittest.mock import patch
 import duckdb
 import pyarrow as pa
 import pytest
+from pyspark import TaskContext
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -102,6 +103,11 @@ def failing(target, method, after_the_call=False):
         yield
 
 
+def tasks_started(spark):
+    """How many tasks the session has started so far, the one that finds out included."""
+    return spark.sparkContext.parallelize([0], 1).map(lambda _: TaskContext.get().taskAttemptId() + 1).first()
+
+
 def physical_plan(rows):
     """The plan that Spark would start with."""
     return rows._jdf.queryExecution().executedPlan().toString()

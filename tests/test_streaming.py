@@ -13,7 +13,7 @@ from riskloom.streaming.intake import CsvFolderJob
 from riskloom.streaming.monitors import WeeklyWindowsJob
 from riskloom.streaming.replay import cut_into_deliveries, replay, wait_for
 from riskloom.streaming.scores import LevelAlertsJob, LiveScoresJob
-from tests.support import AS_OF, GOOD_RECORD, aged, failing, frame, raw_events, tuples, typed_events
+from tests.support import AS_OF, GOOD_RECORD, aged, failing, frame, raw_events, tasks_started, tuples, typed_events
 
 
 @pytest.fixture(autouse=True)
@@ -114,3 +114,15 @@ def test_a_running_watcher_takes_small_and_large_files(spark, tmp_path):
     report = tuples(job.load_report().drop("folder", "file_id"))
     assert report == [("large.csv", 21, 20, 1, 1), ("small.csv", 1, 1, 0, 1)]
     assert tuples(job.quarantine(), "record_pos", "event_id") == [(21, "two\nlines")]
+
+
+def test_a_drop_folder_of_many_files_takes_no_task_per_file(spark, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    for number in range(200):
+        (inbox / f"{number}.csv").write_text(f"{','.join(GOOD_RECORD)}\n{','.join(GOOD_RECORD.values())}\n")
+    job, settings, before = CsvFolderJob(spark, f"{tmp_path}/job"), spark.conf.getAll, tasks_started(spark)
+    job.run(str(inbox))
+    assert tasks_started(spark) - before < 200
+    assert tuples(job.load_report(), "file_id", "valid_records") == [(number, 1) for number in range(200)]
+    assert spark.conf.getAll == settings

@@ -6,6 +6,8 @@ similar when they share a block, lie few days apart, and the Jaccard similarity
 Such items must share one of their few rarest words (Xiao, Wang, Lin and Yu, "Efficient Similarity Joins for Near
 Duplicate Detection", 2008), so they meet in a bucket of block, period and word. There a 128-bit signature rules
 out nearly all false candidates (Sandes, Teodoro and Melo, "Bitmap Filter", 2017). Neither filter loses a pair.
+
+An item becomes many words and entries, so those are sorted in as many partitions as keep each task's share fixed.
 """
 
 from dataclasses import dataclass
@@ -17,12 +19,14 @@ from pyspark.sql import functions as F
 from riskloom.functions.numbers import ceiling_quotient
 from riskloom.operators.columns import evaluate_once
 from riskloom.operators.graph import connected_components
-from riskloom.operators.skew import find_hot_keys, salted_join, with_group_aggregates
+from riskloom.operators.skew import dealt, find_hot_keys, partitions_for, salted_join, with_group_aggregates
 from riskloom.session import shuffle_width
 from riskloom.storage.workspace import checkpointed
 
 # Only this many word frequencies are broadcast. Other words count as equally rare, which costs no exactness.
 RANKED_WORDS = 200_000
+# One task sorts about so many words, or so many bucket entries or pairs.
+WORDS_PER_TASK, ENTRIES_PER_TASK = 1_500_000, 500_000
 
 
 @dataclass(frozen=True)
@@ -34,12 +38,27 @@ class Similarity:
     tile_size: int = 1000
 
 
-def _solitary_ids(items: DataFrame, max_days: int) -> DataFrame:
+def _word_partitions(items: DataFrame) -> int | None:
+    (words,) = items.agg(F.zeroifnull(F.sum(F.array_size("words")))).first()
+    return partitions_for(items.sparkSession, words, WORDS_PER_TASK)
+
+
+def _entry_partitions(entries: DataFrame, copies: Column | int = 1) -> int | None:
+    (rows,) = entries.agg(F.zeroifnull(F.sum(F.lit(copies)))).first()
+    return partitions_for(entries.sparkSession, rows, ENTRIES_PER_TASK)
+
+
+def _with_aggregates(entries: DataFrame, on: list[str], aggregates: dict[str, Column]) -> DataFrame:
+    return with_group_aggregates(entries, on, ["id"], aggregates, partitions=_entry_partitions(entries))
+
+
+def _solitary_ids(items: DataFrame, max_days: int, partitions: int | None) -> DataFrame:
     """The items that are alone in their block for days around, and so need no look at their words."""
     block = F.xxhash64("block").alias("block")
     days = items.groupBy(block, "day").agg(F.count("*").alias("items"), F.min("id").alias("id"))
     around = Window.partitionBy("block").orderBy("day").rangeBetween(-max_days, max_days)
-    return days.withColumn("nearby", F.sum("items").over(around)).where(F.col("nearby") == 1).select("id")
+    counted = dealt(days, ["block"], partitions).withColumn("nearby", F.sum("items").over(around))
+    return dealt(counted.where(F.col("nearby") == 1).select("id"), ["id"], partitions)
 
 
 def _within_prefix(overlap: Fraction) -> Column:
@@ -50,12 +69,12 @@ def _within_prefix(overlap: Fraction) -> Column:
 
 def _postings(items: DataFrame, similarity: Similarity) -> DataFrame:
     """Each item's summary under each of its rarest words. `indexed` marks those enough for the smaller partner."""
-    word = F.explode("words").alias("word")
+    word, partitions = F.explode("words").alias("word"), _word_partitions(items)
     frequencies = items.select(word).groupBy("word").count().orderBy(F.desc("count"), "word").limit(RANKED_WORDS)
     # Items are shuffled before they are taken apart, so that the window below moves no single words.
     tokens = (
-        items.repartition(shuffle_width(items.sparkSession), "id")
-        .join(_solitary_ids(items, similarity.max_days), "id", "left_anti")
+        items.repartition(partitions or shuffle_width(items.sparkSession), "id")
+        .join(_solitary_ids(items, similarity.max_days, partitions), "id", "left_anti")
         .select("id", F.xxhash64("block").alias("block"), "day", word)
     )
     rarest_first = Window.partitionBy("id").orderBy("count", "word")
@@ -89,9 +108,10 @@ def _may_be_similar(one: Column, other: Column, similarity: Similarity) -> Colum
 def _with_both_items(pairs: DataFrame, items: DataFrame) -> DataFrame:
     """Add the block and words `of_a` and `of_b`. One item, an anchor above all, may be in most of the pairs."""
     joined = pairs = checkpointed(pairs)
+    partitions = max(filter(None, [_word_partitions(items), _entry_partitions(pairs)]), default=None)
     for end, partner in (("a", "b"), ("b", "a")):
         contents = items.select(F.col("id").alias(end), F.struct("block", "words").alias(f"of_{end}"))
-        joined = salted_join(joined, contents, [end], [partner], hot=find_hot_keys(pairs, [end]))
+        joined = salted_join(joined, contents, [end], [partner], hot=find_hot_keys(pairs, [end]), partitions=partitions)
     return joined
 
 
@@ -104,11 +124,13 @@ def _verified(candidates: DataFrame, items: DataFrame, similarity: Similarity) -
         .distinct()
     )
     pairs = _with_both_items(pairs, items)
-    measured = evaluate_once(pairs, shared=F.size(F.array_intersect("of_a.words", "of_b.words")))
+    # As a plain filter, equal blocks would become a key of the last join, which would lose its number of partitions.
+    same_block = F.col("of_a.block") == F.col("of_b.block")
+    measured = evaluate_once(pairs, shared=F.size(F.array_intersect("of_a.words", "of_b.words")), same_block=same_block)
     measured = measured.withColumn("joint", F.size("of_a.words") + F.size("of_b.words") - F.col("shared"))
     threshold = similarity.threshold
     is_similar = F.col("shared") * threshold.denominator >= F.col("joint") * threshold.numerator
-    return measured.where(is_similar & (F.col("of_a.block") == F.col("of_b.block"))).select(
+    return measured.where(is_similar & F.col("same_block")).select(
         "a", "b", "of_a.block", (F.col("shared") / F.col("joint")).alias("similarity")
     )
 
@@ -126,7 +148,7 @@ def _bucket_entries(postings: DataFrame, similarity: Similarity) -> DataFrame:
 def _with_bucket_sizes(entries: DataFrame) -> DataFrame:
     """The entries of buckets in which two items can meet, with how many of each kind their bucket holds."""
     counts = {"probing": F.count_if("probes"), "filed": F.count_if("indexed"), "members": F.count("*")}
-    sized = with_group_aggregates(entries, ["bucket"], ["id"], counts)
+    sized = _with_aggregates(entries, ["bucket"], counts)
     return checkpointed(sized.where((F.col("probing") > 0) & (F.col("filed") > 0) & (F.col("members") > 1)))
 
 
@@ -143,7 +165,10 @@ def _meetings(sized: DataFrame, tile_size: int) -> DataFrame:
     filed = sized.where("indexed").select(
         "bucket", F.col("item").alias("other"), each_row.alias("row"), own_column.alias("column")
     )
-    return probes.join(filed, ["bucket", "row", "column"]).where(F.col("other") < F.col("item"))
+    copies = F.col("probes").cast("int") * columns + F.col("indexed").cast("int") * rows
+    tile, partitions = ["bucket", "row", "column"], _entry_partitions(sized, copies)
+    met = dealt(probes, tile, partitions).join(dealt(filed, tile, partitions), tile)
+    return met.where(F.col("other") < F.col("item"))
 
 
 def similar_pairs(items: DataFrame, similarity: Similarity) -> DataFrame:
@@ -156,14 +181,14 @@ def _anchor_links(crowded: DataFrame, items: DataFrame, similarity: Similarity)
     day = F.col("item.day")
     spans = crowded.withColumn("span", F.explode(F.sequence(day - similarity.max_days, day)))
     anchor = {"other": F.min_by("item", F.xxhash64("id"))}
-    return _verified(with_group_aggregates(spans, ["bucket", "span"], ["id"], anchor), items, similarity)
+    return _verified(_with_aggregates(spans, ["bucket", "span"], anchor), items, similarity)
 
 
 def _apart_from_own_group(entries: DataFrame, groups: DataFrame) -> DataFrame:
     """Split each bucket in two, so that members of its prevailing group meet everyone except each other."""
     grouped = entries.join(groups.toDF("id", "group"), "id", "left").withColumn("group", F.coalesce("group", "id"))
     prevailing = {"prevailing": F.min_by("group", F.xxhash64("id"))}
-    marked = with_group_aggregates(checkpointed(grouped), ["bucket"], ["id"], prevailing)
+    marked = _with_aggregates(checkpointed(grouped), ["bucket"], prevailing)
     is_member, holds_members = F.col("group") == F.col("prevailing"), F.col("holds_members")
     halves = marked.withColumn("holds_members", F.explode(F.lit([True, False]))).select(
         F.xxhash64("bucket", holds_members).alias("bucket"),

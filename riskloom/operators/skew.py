@@ -8,7 +8,7 @@ import math
 from collections import Counter
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskloom.session import shuffle_width
@@ -40,6 +40,17 @@ def find_hot_keys(rows: DataFrame, on: Sequence[str]) -> HotKeys:
     return {key_hash: math.ceil(count / slice_rows) for key_hash, count in hottest if count > hot_above}
 
 
+def partitions_for(spark: SparkSession, amount: int, per_task: int) -> int | None:
+    """How many partitions keep each task's share of an amount to `per_task`. None if the session's number does."""
+    needed = math.ceil(amount / per_task)
+    return needed if needed > shuffle_width(spark) else None
+
+
+def dealt(rows: DataFrame, on: Sequence[str], partitions: int | None) -> DataFrame:
+    """Rows in so many partitions by key, in place of the shuffle of the next step on that key. None leaves it as is."""
+    return rows.repartition(partitions, *on) if partitions else rows
+
+
 def _slices_of(on: Sequence[str], hot: HotKeys) -> Column:
     """The number of slices for a row's key: 1 unless the key is hot."""
     key_hash = f"xxhash64({', '.join(on)})"
@@ -71,6 +82,7 @@ def salted_join(
     spread_by: Sequence[str],
     how: str = "inner",
     hot: HotKeys | None = None,
+    partitions: int | None = None,
 ) -> DataFrame:
     """An inner, left, semi or anti join in which the rows of a hot key are spread over many tasks by `spread_by`.
 
@@ -78,7 +90,9 @@ def salted_join(
     pass `hot` to spare the pass over `rows` that finds them. Key types must be equal on both sides.
     """
     hot = find_hot_keys(rows, on) if hot is None else hot
-    rows, lookup = _salted(rows, lookup, on, spread_by, hot, "_salt")
+    # Spark drops a constant salt from the join, and would shuffle rows that were dealt by it again.
+    keys = [*on, "_salt"] if hot else on
+    rows, lookup = (dealt(side, keys, partitions) for side in _salted(rows, lookup, on, spread_by, hot, "_salt"))
     return rows.join(lookup, [*on, "_salt"], how).drop("_salt")
 
 
@@ -110,6 +124,7 @@ def with_group_aggregates(
     spread_by: Sequence[str],
     aggregates: Mapping[str, Column],
     hot: HotKeys | None = None,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Add to every row some aggregates over its group. Keys must not be null.
 
@@ -118,9 +133,10 @@ def with_group_aggregates(
     """
     hot = find_hot_keys(rows, on) if hot is None else hot
     if not hot:
-        return rows.withColumns({name: value.over(Window.partitionBy(*on)) for name, value in aggregates.items()})
+        windowed = {name: value.over(Window.partitionBy(*on)) for name, value in aggregates.items()}
+        return dealt(rows, on, partitions).withColumns(windowed)
     groups = rows.groupBy(*on).agg(*(value.alias(name) for name, value in aggregates.items()))
-    return salted_join(rows, groups, on, spread_by, hot=hot)
+    return salted_join(rows, groups, on, spread_by, hot=hot, partitions=partitions)
 
 
 def evened_out(rows: DataFrame) -> DataFrame:

@@ -128,6 +128,25 @@ def test_the_pairs_of_one_central_item_are_verified_in_many_tasks(spark, many_pa
     assert max(Counter(pair.task for pair in found).values()) < 10
 
 
+def test_more_items_are_sorted_in_more_tasks_with_the_same_result(spark, configure, monkeypatch):
+    configure("spark.sql.shuffle.partitions", "1")
+    monkeypatch.setattr(similarity, "WORDS_PER_TASK", 1000, raising=False)
+    monkeypatch.setattr(similarity, "ENTRIES_PER_TASK", 400, raising=False)
+    save, largest_tasks = similarity.checkpointed, []
+
+    def measuring(rows):
+        saved = save(rows)
+        largest_tasks.append(saved.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0])
+        return saved
+
+    monkeypatch.setattr(similarity, "checkpointed", measuring)
+    twins = [(number, 0, 0, [*range(number // 2 * 10, number // 2 * 10 + 10)]) for number in range(800)]
+    pairs = similar_pairs(frame(spark, twins, ITEMS), Similarity(Fraction(7, 10), 0))
+    assert_same_rows(pairs, [(number, number + 1, 0, 1.0) for number in range(0, 800, 2)])
+    assert max(largest_tasks) < 2 * 400
+    assert pairs.rdd.getNumPartitions() == 800 * 10 // 1000
+
+
 def test_a_flood_of_near_copies_is_grouped_without_listing_its_pairs(spark, monkeypatch):
     link_counts = []
 

@@ -64,7 +64,7 @@ def audit_and_publish(
     unchanged in the run's folder, and none of their records is published or displaces another. `delivery_order` is
     computed from the struct `file`, and decides which copy of an event stays.
     """
-    run, csv = store.start(), CsvFiles.at(store.spark, path)
+    run, csv = store.start(), CsvFiles.at(store.spark, path, read_once=True)
     records = csv.records(skip_byte_order_mark=False).withColumn("file", F.struct(*FILE_COLUMNS))
     verdicts = run.stage("verdicts", lambda: _verdicts(csv, records, rules, tolerated_rejects))
     run.stage("quarantine", lambda: _quarantined(run, verdicts))

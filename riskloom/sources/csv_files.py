@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from riskloom.operators.columns import evaluate_once
 from riskloom.operators.validation import REJECTION_REASONS
 from riskloom.schemas import RAW_FIELDS
+from riskloom.session import few_listing_tasks
 from riskloom.sources import pieces
 from riskloom.sources.folders import listed_files, packed
 from riskloom.sources.pieces import BYTE_ORDER_MARK, LARGE_FILE_BYTES, PIECE, FileTexts
@@ -98,10 +99,19 @@ class CsvFiles:
     split: DataFrame
 
     @classmethod
-    def at(cls, spark: SparkSession, path: str, large_bytes: int = LARGE_FILE_BYTES) -> "CsvFiles":
-        """A UTF-8 file, a folder of them, or a glob. `large_bytes` changes how work is shared, never a result."""
-        texts = pieces.read_texts(spark.read, path, LINE_END, large_bytes)
-        return cls.of_texts(texts, listed_files(texts.ordinary))
+    def at(
+        cls, spark: SparkSession, path: str, large_bytes: int = LARGE_FILE_BYTES, read_once: bool = False
+    ) -> "CsvFiles":
+        """A UTF-8 file, a folder of them, or a glob. `large_bytes` changes how work is shared, never a result.
+
+        Opening a small file costs more than parsing it, so for several passes let `read_once` store the texts.
+        """
+        with few_listing_tasks(spark):
+            texts = pieces.read_texts(spark.read, path, LINE_END, large_bytes)
+        listing = listed_files(texts.ordinary)
+        if read_once:
+            texts = FileTexts(stored(packed(texts.ordinary), "file-texts"), texts.fragments)
+        return cls.of_texts(texts, listing)
 
     @classmethod
     def in_archive(cls, archive: DataFrame, large_bytes: int = LARGE_FILE_BYTES) -> "CsvFiles":

@@ -33,7 +33,7 @@ def file_at(path: Column) -> Column:
 
 def listed_files(scan: DataFrame) -> DataFrame:
     """Every `file` that Spark has listed for a scan, also the empty ones, which it never opens."""
-    paths = scan.sparkSession.createDataFrame(pa.table({"path": pa.array(scan.inputFiles(), pa.string())}))
+    paths = scan.sparkSession.createDataFrame(pa.table({"path": pa.array(files.behind(scan), pa.string())}))
     return paths.select(file_at(F.col("path")).alias("file"))
 
 
@@ -88,5 +88,5 @@ def copy_files(copies: DataFrame) -> None:
                 fs.copy_files(origin, target, reader, writer)
             yield batch
 
-    paths = copies.select("origin", "target")
+    paths = copies.select("origin", "target").repartition(shuffle_width(copies.sparkSession))
     paths.mapInArrow(copy, paths.schema).write.format("noop").mode("append").save()

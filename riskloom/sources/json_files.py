@@ -19,6 +19,7 @@ from riskloom.functions.documents import (
 from riskloom.functions.text import non_blank
 from riskloom.operators.columns import evaluate_once
 from riskloom.operators.ranking import running_total
+from riskloom.session import few_listing_tasks
 from riskloom.sources import pieces
 from riskloom.sources.folders import file_at, listed_files, packed
 from riskloom.sources.pieces import LARGE_FILE_BYTES, PIECE
@@ -119,7 +120,8 @@ def read_json_files(
     `not_array` if it begins with anything but a bracket, and otherwise, also if it is empty, `malformed`.
     `large_bytes` changes how work is shared, never a result.
     """
-    texts, text = pieces.read_texts(spark.read, path, _OBJECT_END, large_bytes), F.col("text")
+    with few_listing_tasks(spark):
+        texts, text = pieces.read_texts(spark.read, path, _OBJECT_END, large_bytes), F.col("text")
     with tolerating_repeated_keys(spark):
         parsed = _items(packed(texts.ordinary), text, reading).withColumn("no_array", _is_no_array(text))
         parsed = stored(parsed.select("file", "items", "no_array"), "json-files")

@@ -3,7 +3,7 @@
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -37,6 +37,12 @@ def entries(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(location)]
 
 
+def behind(scan: DataFrame) -> list[str]:
+    """The `inputFiles` of a scan, fetched from the JVM in one call and not one by one. As URIs they hold no space."""
+    string_utils = getattr(scan.sparkSession._jvm, "org.apache.hadoop.util.StringUtils")
+    return string_utils.join(" ", scan._jdf.inputFiles()).split()
+
+
 def numbered_entries(spark: SparkSession, folder: str, prefix: str = "") -> list[int]:
     """The numbers `n`, ascending, for which the folder holds an entry named `<prefix><n>`."""
     numbers = (name.removeprefix(prefix) for name in entries(spark, folder) if name.startswith(prefix))

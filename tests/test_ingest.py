@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from riskloom.jobs import deliveries
 from riskloom.jobs.deliveries import audit_and_publish
 from riskloom.jobs.ingest import IngestResult, Sources, later_arrivals, latest_or_ingest, run_ingest
 from riskloom.jobs.withdrawal import withdraw_source
@@ -15,7 +16,7 @@ from riskloom.rules import today_utc
 from riskloom.schemas import API_ANSWER
 from riskloom.sources.live_api import FeedClient
 from riskloom.storage.runs import RunConflict, RunStore
-from tests.support import AS_OF, GOOD_RECORD, column, frame, physical_plan, raw_events, tuples
+from tests.support import AS_OF, GOOD_RECORD, column, frame, physical_plan, raw_events, tasks_started, tuples
 
 
 @pytest.fixture
@@ -113,6 +114,21 @@ def test_bad_deliveries_are_kept_unchanged_and_displace_nothing(store, tmp_path)
     assert sorted(file.read_text() for file in tmp_path.glob("runs/*/held_back/*/*/events.csv")) == sorted(held_back)
 
 
+def test_many_deliveries_take_no_task_per_file_and_are_published_as_audited(spark, store, tmp_path, monkeypatch):
+    inbox = write_deliveries(tmp_path / "inbox", *(csv_text({"description": f"{number}"}) for number in range(300)))
+
+    def change_files_after_the_audit(_):
+        for file in (tmp_path / "inbox").glob("*/*.csv"):
+            file.write_text(file.read_text().replace(",4,", ",0,"))
+
+    monkeypatch.setattr(deliveries, "copy_files", change_files_after_the_audit)
+    before = tasks_started(spark)
+    ledger = audit_and_publish(store, inbox)
+    assert tasks_started(spark) - before < 300
+    assert tuples(ledger, "verdict", "stored_events") == [("loaded", 1)] * 300
+    assert column(IngestResult(store.latest()).events, "severity") == [4] * 300
+
+
 def test_a_store_without_a_withdrawn_source_equals_a_fresh_run(spark, store, tmp_path):
     gossip = {"source": " Gossip ", "severity": "5"}
     changes = [gossip, gossip, {"severity": "1"}, {}, gossip | {"company_name": "Gone"}, {"company_name": "Calm"}]

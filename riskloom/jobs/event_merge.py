@@ -4,12 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.operators.deduplication import with_event_key
-from riskloom.operators.skew import evened_out
+from riskloom.operators.skew import MAX_BROADCAST_ROWS, evened_out
 from riskloom.operators.validation import check_records, routed_events, routed_rejects, with_route
 from riskloom.rules import DEFAULT_RULES, CleaningRules
 from riskloom.storage.batches import AppendTable, UpsertTable
 from riskloom.storage.workspace import stored
 
+# A delivery is shuffled only if one partition holds more than this many times a core's share of it.
+TOLERATED_IMBALANCE = 2
+
 
 class MergedEvents:
     """Per event: its record with the lowest `arrival_no`, how often it was seen, and its last `arrival_no`.
@@ -30,8 +33,7 @@ class MergedEvents:
         if batch_no:
             # An earlier merge may have stopped between its two writes.
             self._apply(batch_no - 1)
-            delivery = self._unseen(delivery)
-        self.ledger.append(batch_no, with_route(check_records(evened_out(delivery), self.rules)))
+        self.ledger.append(batch_no, with_route(check_records(self._unseen(delivery, batch_no), self.rules)))
         self._apply(batch_no)
 
     def events(self) -> DataFrame:
@@ -42,24 +44,41 @@ class MergedEvents:
         """The rejected records with their `reason`, each once."""
         return routed_rejects(self.ledger.read())
 
-    def _unseen(self, delivery: DataFrame) -> DataFrame:
-        # The range reaches the Parquet statistics, so ledger files of other deliveries are skipped.
-        lowest, highest = delivery.agg(F.min("arrival_no"), F.max("arrival_no")).first()
-        seen = self.ledger.read().where(F.col("arrival_no").between(lowest, highest))
-        return delivery.join(seen.select("arrival_no"), "arrival_no", "left_anti")
+    def _unseen(self, delivery: DataFrame, batch_no: int) -> DataFrame:
+        """The records that the ledger lacks, shared evenly among tasks. Their text is shuffled once at most."""
+        arrivals = delivery.select("arrival_no")
+        parts = arrivals.groupBy(F.spark_partition_id()).agg(
+            F.min("arrival_no").alias("low"), F.max("arrival_no").alias("high"), F.count("*").alias("rows")
+        )
+        lowest, highest, largest, total = parts.agg(F.min("low"), F.max("high"), F.max("rows"), F.sum("rows")).first()
+        if not total:
+            return delivery
+        if batch_no:
+            # The range reaches the Parquet statistics, so ledger files of other deliveries are skipped.
+            seen = self.ledger.read().where(F.col("arrival_no").between(lowest, highest)).select("arrival_no")
+            if not seen.isEmpty():
+                if arrivals.join(seen, "arrival_no", "left_anti").isEmpty():
+                    return delivery.limit(0)
+                return delivery.repartition("arrival_no").join(seen, "arrival_no", "left_anti")
+        is_even = largest * delivery.sparkSession.sparkContext.defaultParallelism <= total * TOLERATED_IMBALANCE
+        return delivery if is_even else evened_out(delivery)
 
     def _apply(self, batch_no: int) -> None:
         """Insert the new events of a ledger batch into the table, and update those already known."""
         if self.table.changes.has(batch_no):
             return
-        seen = with_event_key(routed_events(self.ledger.batch(batch_no))).groupBy("event_key").agg(
+        valid = routed_events(self.ledger.batch(batch_no))
+        seen = with_event_key(valid).groupBy("event_key").agg(
             F.min("arrival_no").alias("arrival_no"),
             F.count("*").alias("times_seen"),
             F.max("arrival_no").alias("last_arrival_no"),
         )
         if batch_no:
-            seen = stored(seen, "seen-events")
-            seen = seen.alias("new").join(self.table.read(matching=seen).alias("known"), "event_key", "left").select(
+            # A large batch touches every bucket and cannot be broadcast, so looking its keys up only adds shuffles.
+            is_small = valid.count() <= MAX_BROADCAST_ROWS
+            seen = stored(seen, "seen-events") if is_small else seen
+            known = self.table.read(matching=F.broadcast(seen) if is_small else None)
+            seen = seen.alias("new").join(known.alias("known"), "event_key", "left").select(
                 "event_key",
                 F.least("new.arrival_no", "known.arrival_no").alias("arrival_no"),
                 (F.col("new.times_seen") + F.zeroifnull("known.times_seen")).alias("times_seen"),

@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from riskloom.jobs import archive, rating_tables
+from riskloom.jobs import archive, event_merge, rating_tables
 from riskloom.jobs.event_merge import MergedEvents
 from riskloom.jobs.quarantine import QuarantinedEvents
 from riskloom.jobs.retirement import WorkingRecords
@@ -17,7 +17,7 @@ from riskloom.rules import DEFAULT_RULES, ISO_DATE
 from riskloom.schemas import TABLES
 from riskloom.storage import files
 from riskloom.storage.partitions import PartitionedTable
-from tests.support import AS_OF, aged, failing, frame, raw_events, tuples, typed_events
+from tests.support import AS_OF, GOOD_RECORD, aged, failing, frame, physical_plan, raw_events, tuples, typed_events
 
 
 def test_deliveries_merge_in_any_order_and_despite_overlaps_and_failures(spark, tmp_path):
@@ -34,6 +34,27 @@ def test_deliveries_merge_in_any_order_and_despite_overlaps_and_failures(spark,
     assert tuples(merged.quarantine(), "arrival_no", "category", "reason") == [(4, "?", "invalid category")]
 
 
+def test_a_large_delivery_is_shuffled_once_at_most(spark, tmp_path, many_partitions, monkeypatch):
+    monkeypatch.setattr(event_merge, "MAX_BROADCAST_ROWS", 0, raising=False)
+    merged, shuffles = MergedEvents(spark, str(tmp_path)), []
+    append = merged.ledger.append
+
+    def counting_shuffles(batch_no, rows):
+        shuffles.append(physical_plan(rows).count("Exchange"))
+        return append(batch_no, rows)
+
+    def delivery(first, end):
+        fields = {name: F.lit(value) for name, value in GOOD_RECORD.items()}
+        return spark.range(first, end).toDF("arrival_no").withColumns(fields | {"description": F.col("arrival_no") % 2})
+
+    monkeypatch.setattr(merged.ledger, "append", counting_shuffles)
+    for first, end in [(0, 500), (500, 1000), (500, 1000), (900, 1400)]:
+        merged.merge(delivery(first, end))
+    # Only the overlapping delivery needs a join, with one shuffle of each side.
+    assert shuffles == [0, 0, 0, 2]
+    assert tuples(merged.events(), "arrival_no", "times_seen", "last_arrival_no") == [(0, 700, 1398), (1, 700, 1399)]
+
+
 def test_a_replay_recovers_each_event_once(spark, tmp_path):
     bare, new = {"published_at": "2026-07-03"}, {"published_at": "2026-07-03", "description": "new"}
     store, wider = QuarantinedEvents(spark, str(tmp_path)), DEFAULT_RULES.also_accepting(ISO_DATE)

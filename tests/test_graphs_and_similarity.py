@@ -9,12 +9,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from riskloom.analytics.near_duplicates import name_clusters
+from riskloom.analytics.near_duplicates import name_clusters, stories
 from riskloom.operators import similarity, skew
 from riskloom.operators.graph import connected_components, page_rank
 from riskloom.operators.similarity import Similarity, similar_pairs, similarity_groups
 from riskloom.plans import audits
-from tests.support import assert_same_rows, frame, groups_of, raw_events, sql_rows
+from tests.support import assert_same_rows, frame, groups_of, raw_events, sql_rows, tuples, typed_events
 
 ITEMS = "id bigint, block int, day int, words array<bigint>"
 
@@ -128,7 +128,9 @@ def test_the_pairs_of_one_central_item_are_verified_in_many_tasks(spark, many_pa
     assert max(Counter(pair.task for pair in found).values()) < 10
 
 
-def test_more_items_are_sorted_in_more_tasks_with_the_same_result(spark, configure, monkeypatch):
+@pytest.fixture
+def largest_tasks(configure, monkeypatch):
+    """The most rows that a task had in each saved step of a similarity join whose tasks should take 400 entries."""
     configure("spark.sql.shuffle.partitions", "1")
     monkeypatch.setattr(similarity, "WORDS_PER_TASK", 1000, raising=False)
     monkeypatch.setattr(similarity, "ENTRIES_PER_TASK", 400, raising=False)
@@ -140,6 +142,10 @@ def test_more_items_are_sorted_in_more_tasks_with_the_same_result(spark, configu
         return saved
 
     monkeypatch.setattr(similarity, "checkpointed", measuring)
+    return largest_tasks
+
+
+def test_more_items_are_sorted_in_more_tasks_with_the_same_result(spark, largest_tasks):
     twins = [(number, 0, 0, [*range(number // 2 * 10, number // 2 * 10 + 10)]) for number in range(800)]
     pairs = similar_pairs(frame(spark, twins, ITEMS), Similarity(Fraction(7, 10), 0))
     assert_same_rows(pairs, [(number, number + 1, 0, 1.0) for number in range(0, 800, 2)])
@@ -147,6 +153,19 @@ def test_more_items_are_sorted_in_more_tasks_with_the_same_result(spark, configu
     assert pairs.rdd.getNumPartitions() == 800 * 10 // 1000
 
 
+def events_told_twice(spark, incidents):
+    """Made-up incidents of one company, each followed by a retelling with one more word."""
+    texts = (" ".join(f"word{incident}x{place}" for place in range(9)) for incident in range(incidents))
+    reports = ({"description": text + ending} for text in texts for ending in ("", " today"))
+    return typed_events(spark, *reports).withColumnRenamed("record_no", "arrival_no")
+
+
+def test_stories_are_found_in_tasks_of_a_fixed_size(spark, largest_tasks):
+    told = tuples(stories(events_told_twice(spark, 400)), "arrival_no", "story_no", "story_size")
+    assert told == [(first + later, first, 2) for first in range(1, 800, 2) for later in (0, 1)]
+    assert max(largest_tasks) < 2 * 400
+
+
 def test_a_flood_of_near_copies_is_grouped_without_listing_its_pairs(spark, monkeypatch):
     link_counts = []
 

@@ -10,11 +10,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskloom.analytics.near_duplicates import name_clusters, stories
+from riskloom.analytics.what_if import scores_by_story
 from riskloom.operators import similarity, skew
 from riskloom.operators.graph import connected_components, page_rank
 from riskloom.operators.similarity import Similarity, similar_pairs, similarity_groups
 from riskloom.plans import audits
-from tests.support import assert_same_rows, frame, groups_of, raw_events, sql_rows, tuples, typed_events
+from tests.support import AS_OF, assert_same_rows, frame, groups_of, raw_events, sql_rows, tuples, typed_events
 
 ITEMS = "id bigint, block int, day int, words array<bigint>"
 
@@ -166,6 +167,11 @@ def test_stories_are_found_in_tasks_of_a_fixed_size(spark, largest_tasks):
     assert max(largest_tasks) < 2 * 400
 
 
+def test_stories_are_scored_in_tasks_of_a_fixed_size(spark, largest_tasks):
+    assert tuples(scores_by_story(events_told_twice(spark, 400), AS_OF), "stories", "retellings") == [(400, 400)]
+    assert max(largest_tasks) < 2 * 400
+
+
 def test_a_flood_of_near_copies_is_grouped_without_listing_its_pairs(spark, monkeypatch):
     link_counts = []
 

@@ -9,12 +9,14 @@ from riskloom.functions.text import clean_company_name, words
 from riskloom.operators.columns import evaluate_once
 from riskloom.operators.graph import connected_components
 from riskloom.operators.similarity import Similarity, similar_pairs, similarity_groups
-from riskloom.operators.skew import with_group_aggregates
+from riskloom.operators.skew import dealt, partitions_for, with_group_aggregates
 from riskloom.storage.workspace import checkpointed
 
 # Shorter names are too often different companies when they differ by one character.
 MIN_LINKED_NAME_LENGTH = 8
 REWORDING = Similarity(threshold=Fraction(7, 10), max_days=3)
+# One task sorts about so many events, without their texts.
+EVENTS_PER_TASK = 500_000
 
 
 def _typo_links(names: DataFrame) -> DataFrame:
@@ -37,8 +39,9 @@ def _typo_links(names: DataFrame) -> DataFrame:
     )
 
 
-def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
+def _with_component(rows: DataFrame, components: DataFrame, partitions: int | None = None) -> DataFrame:
     """Add each row's `component`. A `node` without links is its own."""
+    rows, components = (dealt(side, ["node"], partitions) for side in (rows, components))
     return checkpointed(rows.join(components, "node", "left").withColumn("component", F.coalesce("component", "node")))
 
 
@@ -82,7 +85,8 @@ def stories(events: DataFrame, rewording: Similarity = REWORDING) -> DataFrame:
     """Each deduplicated event with the story that chains of rewordings put it in, numbered by its first arrival."""
     items = _word_sets(events)
     nodes = items.select(F.col("id").alias("node"), "block.company_name")
-    members = _with_component(nodes, similarity_groups(items, rewording))
+    partitions = partitions_for(events.sparkSession, nodes.count(), EVENTS_PER_TASK)
+    members = _with_component(nodes, similarity_groups(items, rewording), partitions)
     per_story = {"story_no": F.min("node"), "story_size": F.count("*")}
-    told = with_group_aggregates(members, ["component"], ["node"], per_story)
+    told = with_group_aggregates(members, ["component"], ["node"], per_story, partitions=partitions)
     return told.select(F.col("node").alias("arrival_no"), "company_name", *per_story)

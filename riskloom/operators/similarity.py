@@ -71,10 +71,13 @@ def _postings(items: DataFrame, similarity: Similarity) -> DataFrame:
     """Each item's summary under each of its rarest words. `indexed` marks those enough for the smaller partner."""
     word, partitions = F.explode("words").alias("word"), _word_partitions(items)
     frequencies = items.select(word).groupBy("word").count().orderBy(F.desc("count"), "word").limit(RANKED_WORDS)
+    solitary = _solitary_ids(items, similarity.max_days, partitions).withColumn("solitary", F.lit(True))
     # Items are shuffled before they are taken apart, so that the window below moves no single words.
+    # An anti join would be moved before that shuffle and replace it by its own, whose partitions may be merged.
     tokens = (
         items.repartition(partitions or shuffle_width(items.sparkSession), "id")
-        .join(_solitary_ids(items, similarity.max_days, partitions), "id", "left_anti")
+        .join(solitary, "id", "left")
+        .where(F.isnull("solitary"))
         .select("id", F.xxhash64("block").alias("block"), "day", word)
     )
     rarest_first = Window.partitionBy("id").orderBy("count", "word")

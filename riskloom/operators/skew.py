@@ -41,9 +41,13 @@ def find_hot_keys(rows: DataFrame, on: Sequence[str]) -> HotKeys:
 
 
 def partitions_for(spark: SparkSession, amount: int, per_task: int) -> int | None:
-    """How many partitions keep each task's share of an amount to `per_task`. None if the session's number does."""
+    """How many partitions keep each task's share of an amount to `per_task`. None if one task may take it all.
+
+    The number is given even where the session has as many. Adaptive execution merges partitions that were not asked
+    for by number, going by their compressed bytes and not by what a task makes of them.
+    """
     needed = math.ceil(amount / per_task)
-    return needed if needed > shuffle_width(spark) else None
+    return max(needed, shuffle_width(spark)) if needed > 1 else None
 
 
 def dealt(rows: DataFrame, on: Sequence[str], partitions: int | None) -> DataFrame:

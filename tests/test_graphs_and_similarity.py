@@ -9,12 +9,14 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from riskloom.analytics import near_duplicates
 from riskloom.analytics.near_duplicates import name_clusters, stories
 from riskloom.analytics.what_if import scores_by_story
 from riskloom.operators import similarity, skew
 from riskloom.operators.graph import connected_components, page_rank
 from riskloom.operators.similarity import Similarity, similar_pairs, similarity_groups
 from riskloom.plans import audits
+from riskloom.session import temporary_defaults
 from tests.support import AS_OF, assert_same_rows, frame, groups_of, raw_events, sql_rows, tuples, typed_events
 
 ITEMS = "id bigint, block int, day int, words array<bigint>"
@@ -172,6 +174,33 @@ def test_stories_are_scored_in_tasks_of_a_fixed_size(spark, largest_tasks):
     assert max(largest_tasks) < 2 * 400
 
 
+def most_rows_in_a_task(rows):
+    return max(rows.rdd.glom().map(len).collect())
+
+
+def test_tasks_are_not_merged_where_the_session_has_partitions_to_spare(spark, configure, largest_tasks):
+    configure("spark.sql.shuffle.partitions", "24")
+    told = tuples(stories(events_told_twice(spark, 400)), "arrival_no", "story_no", "story_size")
+    assert told == [(first + later, first, 2) for first in range(1, 800, 2) for later in (0, 1)]
+    assert max(largest_tasks) < 2 * 400
+
+
+def test_tasks_are_not_merged_where_few_items_turn_out_to_be_solitary(spark, configure, largest_tasks):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    twins = [(number, 0, 0, [*range(number // 2 * 10, number // 2 * 10 + 10)]) for number in range(800)]
+    with temporary_defaults(spark, {"spark.sql.adaptive.autoBroadcastJoinThreshold": "1m"}):
+        pairs = similar_pairs(frame(spark, [*twins, (800, 1, 0, [1])], ITEMS), Similarity(Fraction(7, 10), 0))
+        assert_same_rows(pairs, [(number, number + 1, 0, 1.0) for number in range(0, 800, 2)])
+    assert max(largest_tasks) < 2 * 400
+
+
+def test_stories_are_numbered_in_tasks_of_a_fixed_size(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "EVENTS_PER_TASK", 100, raising=False)
+    told = stories(events_told_twice(spark, 400))
+    assert tuples(told, "story_no", "story_size") == [(first, 2) for first in range(1, 800, 2) for _ in range(2)]
+    assert most_rows_in_a_task(told) < 2 * 100
+
+
 def test_a_flood_of_near_copies_is_grouped_without_listing_its_pairs(spark, monkeypatch):
     link_counts = []
 

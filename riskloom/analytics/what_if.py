@@ -6,14 +6,14 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.analytics.near_duplicates import stories
+from riskloom.analytics.near_duplicates import EVENTS_PER_TASK, stories
 from riskloom.functions.risk import event_cents, level_order, mean_score
 from riskloom.functions.text import without_legal_suffix
 from riskloom.operators.deduplication import first_per_key, with_event_key
 from riskloom.operators.profiles import company_summaries
 from riskloom.operators.ranking import top_per_group
 from riskloom.operators.scoring import named_records, score_events, scores_with_and_without, with_risk_level
-from riskloom.operators.skew import salted_join, with_group_aggregates
+from riskloom.operators.skew import dealt, partitions_for, salted_join, with_group_aggregates
 from riskloom.rules import FRESH_WEIGHT, LOW_CONFIDENCE, RISK_LEVELS, TOP_EVENTS
 from riskloom.storage.workspace import checkpointed, stored
 
@@ -57,9 +57,11 @@ def scores_by_story(events: DataFrame, as_of: date) -> DataFrame:
     """Scores when only the highest-scoring report of each story counts, next to those from all deduplicated events."""
     events = stored(events, "events")
     scored = score_events(events.select("arrival_no", "severity", "confidence", "published_at"), as_of)
-    told = checkpointed(stories(events).join(scored, "arrival_no"))
+    partitions = partitions_for(events.sparkSession, events.count(), EVENTS_PER_TASK)
+    members, scored = (dealt(side, ["arrival_no"], partitions) for side in (stories(events), scored))
+    told = checkpointed(members.join(scored, "arrival_no"))
     best = {"best_report": F.max_by("arrival_no", F.struct("cents", "arrival_no"))}
-    marked = with_group_aggregates(told, ["story_no"], ["arrival_no"], best)
+    marked = with_group_aggregates(told, ["story_no"], ["arrival_no"], best, partitions=partitions)
     scores = _scores_keeping(marked, as_of, F.col("arrival_no") == F.col("best_report"))
     return scores.withColumnsRenamed({"kept_events": "stories", "dropped_events": "retellings"})
 

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from riskloom.analytics import near_duplicates
+from riskloom.analytics import near_duplicates, what_if
 from riskloom.analytics.near_duplicates import name_clusters, stories
 from riskloom.analytics.what_if import scores_by_story
 from riskloom.operators import similarity, skew
@@ -201,6 +201,20 @@ def test_stories_are_numbered_in_tasks_of_a_fixed_size(spark, monkeypatch):
     assert most_rows_in_a_task(told) < 2 * 100
 
 
+def test_the_best_reports_are_chosen_in_tasks_of_a_fixed_size(spark, monkeypatch):
+    monkeypatch.setattr(what_if, "EVENTS_PER_TASK", 100, raising=False)
+    task_sizes = []
+
+    def measuring(rows, *arguments, **options):
+        marked = skew.with_group_aggregates(rows, *arguments, **options)
+        task_sizes.extend(map(most_rows_in_a_task, (rows, marked)))
+        return marked
+
+    monkeypatch.setattr(what_if, "with_group_aggregates", measuring)
+    assert tuples(scores_by_story(events_told_twice(spark, 400), AS_OF), "stories", "retellings") == [(400, 400)]
+    assert max(task_sizes) < 2 * 100
+
+
 def test_a_flood_of_near_copies_is_grouped_without_listing_its_pairs(spark, monkeypatch):
     link_counts = []
 

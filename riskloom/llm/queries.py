@@ -44,13 +44,18 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_string_removal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of every document lies in strings of 400 bytes that occur twice, and a digest of what remains."""
+    """Every document without the strings of 400 bytes that occur twice, and the byte spans where they stood.
+
+    The digest is that of the remaining bytes. In `text`, the rest of a character that was cut apart becomes U+FFFD.
+    """
     return remove_repeated_strings(read_table(spark, data_dir, "documents")).select(
         "doc_id",
         "n_bytes",
         covered(F.col("removed")).alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        _listed(F.col("removed"), "start", "end").alias("removed_spans"),
+        F.make_valid_utf8(F.col("kept").cast("string")).alias("text"),
     )
 
 

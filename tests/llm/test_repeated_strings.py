@@ -94,7 +94,35 @@ def test_no_documents_give_no_rows_and_a_length_of_zero_is_refused(spark):
 
 def test_the_query_agrees_with_brute_force(spark, small_dir):
     expected = [
-        (doc_id, size, size - len(kept), len(spans), sha256(kept).hexdigest())
+        (
+            doc_id,
+            size,
+            size - len(kept),
+            len(spans),
+            sha256(kept).hexdigest(),
+            ",".join(f"{start}:{end}" for start, end in spans),
+            kept.decode(errors="replace"),
+        )
         for doc_id, size, spans, kept in by_brute_force(table_rows(small_dir, "documents", "doc_id", "text"), 400)
     ]
     assert_same_rows(repeated_string_removal(spark, small_dir), expected)
+
+
+def test_the_query_shows_what_is_left_of_each_text_and_where_it_was_cut(spark, tmp_path):
+    passage, shorter = (prose(size, 200, ["oak", "elm", "fir", "ash"])[:size] for size in (400, 399))
+    # "ä" and "ö" begin with the same byte, so the repeat ends inside them.
+    texts = [f"1{passage}2", f"é{passage}ä", f"3{passage}ö", passage, f"4{shorter}5", f"6{shorter}7", "Straße", None]
+    documents(spark, list(enumerate(texts))).write.parquet(f"{tmp_path}/documents.parquet")
+    assert_same_rows(
+        repeated_string_removal(spark, str(tmp_path)).select("doc_id", "n_removed", "removed_spans", "text"),
+        [
+            (0, 400, "1:401", "12"),
+            (1, 401, "2:403", "é\N{REPLACEMENT CHARACTER}"),
+            (2, 401, "1:402", "3\N{REPLACEMENT CHARACTER}"),
+            (3, 400, "0:400", ""),
+            (4, 0, "", texts[4]),
+            (5, 0, "", texts[5]),
+            (6, 0, "", "Straße"),
+            (7, 0, "", ""),
+        ],
+    )

@@ -47,8 +47,9 @@ def repeated_string_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the strings of 400 bytes that occur twice, and the byte spans where they stood.
 
     The digest is that of the remaining bytes. In `text`, the rest of a character that was cut apart becomes U+FFFD.
+    Repeated passages of over 50 words are reported too, as spans of the input, also those that are too short to go.
     """
-    return remove_repeated_strings(read_table(spark, data_dir, "documents")).select(
+    return remove_repeated_strings(read_table(spark, data_dir, "documents"), passage_words=51).select(
         "doc_id",
         "n_bytes",
         covered(F.col("removed")).alias("n_removed"),
@@ -56,6 +57,8 @@ def repeated_string_removal(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2("kept", 256).alias("kept_sha256"),
         _listed(F.col("removed"), "start", "end").alias("removed_spans"),
         F.make_valid_utf8(F.col("kept").cast("string")).alias("text"),
+        covered(F.col("passages")).alias("n_passage_bytes"),
+        _listed(F.col("passages"), "start", "end").alias("passage_spans"),
     )
 
 

@@ -8,11 +8,14 @@ mark a repeat.
 Segments are reduced before they are shuffled: one whose anchor occurs nowhere else holds no repeat, and copies of
 a segment enter their shard once. An anchor with very many segments, as at the edge of a common passage, has them
 cut anew by longer grams, which spreads them over all shards.
+
+Repeated passages are found in the same way, with words as the symbols in place of bytes. Spans are always in bytes.
 """
 
 import math
 from collections.abc import Iterable, Iterator
-from functools import reduce
+from dataclasses import dataclass
+from functools import partial, reduce
 from itertools import islice
 from urllib.parse import urlparse
 
@@ -20,13 +23,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from xxhash import xxh3_128_digest
+from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from riskloom.llm.corpus import DOC_KEY, DOC_KEY_SCHEMA, join_findings, keyed_texts
 from riskloom.llm.expressions import gaps, merged, span
 from riskloom.llm.induced_sorting import sorted_suffixes
 from riskloom.llm.spilling import Scratch, SpillingQueue
-from riskloom.llm.tokens import pieces
+from riskloom.llm.tokens import byte_spans, pieces, tokenize
 from riskloom.operators.skew import find_hot_keys, salted_join
 from riskloom.storage.workspace import shared_folder, stored
 
@@ -39,40 +42,69 @@ _SPAN_SCHEMA = f"{DOC_KEY_SCHEMA}, start int, end int"
 _PART_WINDOWS, _PARTS_AT_ONCE = 1 << 15, 32
 _POSITION_MASK = np.uint64((1 << 22) - 1)
 _MULTIPLIER = 0x9E3779B97F4A7C15
-# At first a window has this many grams for each of its bytes. More would give fewer segments, but more shared anchors.
+# At first a window has this many grams for each symbol. More would give fewer segments, but more shared anchors.
 _FIRST_SPREAD = 0.64
 # An anchor is crowded beyond this share of a shard. Its segments are then cut into ones so many times shorter.
 _CROWDED_SHARE, _REFINEMENT = 1 / 8, 16
 
 
+@dataclass(frozen=True)
+class _Window:
+    """The least that counts as a repeat: `length` symbols, which are bytes or words."""
+
+    length: int
+    in_words: bool = False
+
+    def __post_init__(self) -> None:
+        if not 1 <= self.length <= MAX_LENGTH:
+            raise ValueError(f"length must lie between 1 and {MAX_LENGTH}, not {self.length}")
+
+    def symbols(self, texts: pa.Array) -> Iterable[np.ndarray]:
+        """Each text's bytes, or the hashes of its words."""
+        if not self.in_words:
+            return (np.frombuffer(text.as_py(), np.uint8) for text in texts)
+        tokens = tokenize(texts)
+        hashes = np.fromiter(map(xxh3_64_intdigest, tokens.words.to_numpy(zero_copy_only=False)), np.uint64)
+        return np.split(hashes[tokens.ids], np.cumsum(tokens.per_text)[:-1])
+
+
 class _Segmenter:
-    """Cuts texts into segments. Each window of `length` bytes takes its anchor from `spread` grams."""
+    """Cuts texts into segments. Each window takes its anchor from `spread` grams."""
 
-    def __init__(self, length: int, spread: int) -> None:
-        self.length, self.spread = length, spread
-        most_bytes = _PARTS_AT_ONCE * (_PART_WINDOWS + length)
+    def __init__(self, window: _Window, spread: int) -> None:
+        self.window, self.length, self.spread = window, window.length, spread
+        most_symbols = _PARTS_AT_ONCE * (_PART_WINDOWS + self.length)
         self.powers, self.inverses = (
-            np.full(most_bytes, pow(_MULTIPLIER, sign, 1 << 64), np.uint64).cumprod() for sign in (1, -1)
+            np.full(most_symbols, pow(_MULTIPLIER, sign, 1 << 64), np.uint64).cumprod() for sign in (1, -1)
         )
 
     def segments(self, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         """Each segment's span, the `origin` of its text, its `anchor`, the `uses` of that in it, and its `digest`."""
+        if found := list(self._in_symbols(self.window.symbols(batch["text"]))):
+            *fields, digests = zip(*found)
+            rows, edges, uses, anchors = map(np.hstack, fields)
+            if self.window.in_words:
+                edges = byte_spans(batch["text"], rows, *edges)
+            numbers, checks, origins = (batch[name].to_numpy()[rows] for name in (*DOC_KEY, "origin"))
+            small = np.array([*(edges + origins), origins, uses], np.int32)
+            columns = [numbers, checks, *small, anchors.view(np.int64), pa.concat_arrays(digests)]
+            yield pa.record_batch(columns, [*_SPAN, "origin", "uses", "anchor", "digest"])
+
+    def _in_symbols(self, symbols: Iterable[np.ndarray]) -> Iterator[tuple]:
+        """Batches of segments: the numbers of their texts, their spans there in symbols, uses, anchors and digests."""
         parts = (
             (row, offset, text[offset : offset + _PART_WINDOWS + self.length - 1])
-            for row, text in enumerate(text.as_py() for text in batch["text"])
+            for row, text in enumerate(symbols)
             for offset in range(0, len(text) - self.length + 1, _PART_WINDOWS)
         )
-        numbers, checks, origins = (batch[name].to_numpy() for name in (*DOC_KEY, "origin"))
         while some := list(islice(parts, _PARTS_AT_ONCE)):
             rows, offsets, texts = zip(*some)
-            joined, bounds = b"".join(texts), np.cumsum([0, *map(len, texts)])
-            part, starts, ends, anchors, uses = self._runs(np.frombuffer(joined, np.uint8), bounds)
-            digests = [xxh3_128_digest(joined[start:end]) for start, end in zip(starts.tolist(), ends.tolist())]
-            row = np.array(rows)[part]
-            shift = origins[row] + (offsets - bounds[:-1])[part]
-            small = np.array([starts + shift, ends + shift, origins[row], uses], np.int32)
-            columns = [numbers[row], checks[row], *small, anchors.view(np.int64), pa.array(digests, pa.binary())]
-            yield pa.record_batch(columns, [*_SPAN, "origin", "uses", "anchor", "digest"])
+            joined, bounds = np.concatenate(texts), np.cumsum([0, *map(len, texts)])
+            part, starts, ends, anchors, uses = self._runs(joined, bounds)
+            view = memoryview(joined)
+            digests = [xxh3_128_digest(view[start:end]) for start, end in zip(starts.tolist(), ends.tolist())]
+            edges = np.array([starts, ends]) + (offsets - bounds[:-1])[part]
+            yield np.array(rows)[part], edges, uses, anchors, pa.array(digests, pa.binary())
 
     def _runs(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
         gram, sums = self.length - self.spread + 1, np.zeros(len(data) + 1, np.uint64)
@@ -95,6 +127,20 @@ class _Segmenter:
         return part[firsts], starts[firsts], stops[firsts + uses - 1] + self.length - 1, anchors[firsts], uses
 
 
+def _repeated_windows(text: np.ndarray, is_window: np.ndarray, length: int, scratch: Scratch) -> np.ndarray:
+    """For each symbol of a shard, whether a window starts there that equals another."""
+    is_repeat = scratch.zeros(len(text), bool)
+    # Suffixes that run over the end of their segment may stand between equal windows, so runs are numbered.
+    last_window, run = np.array([[0], [-1]]), 0
+    for positions, shared in sorted_suffixes(text, length, scratch):
+        runs = run + np.cumsum(shared < length)
+        windows = np.hstack([last_window, np.compress(is_window[positions], [positions, runs], axis=1)])
+        equal = np.flatnonzero(np.diff(windows[1]) == 0)
+        is_repeat[windows[0, equal]] = is_repeat[windows[0, equal + 1]] = True
+        last_window, run = windows[:, -1:], runs[-1]
+    return is_repeat
+
+
 def _repeats_in_shard(batches: Iterable[pa.RecordBatch], length: int, scratch: Scratch) -> Iterator[pa.RecordBatch]:
     """The spans of the documents that are covered by windows which occur twice among a shard's segments."""
     with SpillingQueue(scratch) as segments:
@@ -112,19 +158,11 @@ def _repeats_in_shard(batches: Iterable[pa.RecordBatch], length: int, scratch: S
                 yield spans, bounds
 
         text = scratch.concatenated(remembered_texts(), np.uint8)
-        is_window, is_repeat = scratch.zeros(len(text), bool), scratch.zeros(len(text), bool)
+        is_window = scratch.zeros(len(text), bool)
         for _, bounds in placed("mark"):
             for start, end in zip(bounds[:-1], bounds[1:] - length + 1):
                 is_window[start:end] = True
-
-        # Suffixes that run over the end of their segment may stand between equal windows, so runs are numbered.
-        last_window, run = np.array([[0], [-1]]), 0
-        for positions, shared in sorted_suffixes(text, length, scratch):
-            runs = run + np.cumsum(shared < length)
-            windows = np.hstack([last_window, np.compress(is_window[positions], [positions, runs], axis=1)])
-            equal = np.flatnonzero(np.diff(windows[1]) == 0)
-            is_repeat[windows[0, equal]] = is_repeat[windows[0, equal + 1]] = True
-            last_window, run = windows[:, -1:], runs[-1]
+        is_repeat = _repeated_windows(text, is_window, length, scratch)
 
         for (numbers, checks, origins, _), bounds in placed("report"):
             for low in range(bounds[0], bounds[-1], scratch.batch):
@@ -137,12 +175,30 @@ def _repeats_in_shard(batches: Iterable[pa.RecordBatch], length: int, scratch: S
                 yield pa.record_batch([numbers[owner], checks[owner], *edges], _SPAN)
 
 
-def _segments(texts: DataFrame, length: int, spread: int) -> DataFrame:
+def _passages_in_shard(batches: Iterable[pa.RecordBatch], length: int, scratch: Scratch) -> Iterator[pa.RecordBatch]:
+    """Like `_repeats_in_shard`, for windows of words. The shard is held in memory to number its words."""
+    if not (batches := list(batches)):
+        return
+    shard = pa.concat_batches(batches)
+    tokens = tokenize(shard["text"])
+    owners, bounds = tokens.texts, np.append(0, np.cumsum(tokens.per_text))
+    is_window = np.arange(len(owners)) + length <= bounds[owners + 1]
+    found = np.flatnonzero(_repeated_windows(tokens.ids, is_window, length, scratch))
+
+    firsts = np.flatnonzero(np.diff(found + owners[found], prepend=-2) > 1)
+    owner, count = owners[found[firsts]], np.diff(firsts, append=len(found))
+    starts = found[firsts] - bounds[owner]
+    numbers, checks, origins = (shard[name].to_numpy()[owner] for name in (*DOC_KEY, "start"))
+    edges = origins + byte_spans(shard["text"], owner, starts, starts + count + length - 1)
+    yield pa.record_batch([numbers, checks, *edges.astype(np.int32)], _SPAN)
+
+
+def _segments(texts: DataFrame, window: _Window, spread: int) -> DataFrame:
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        segmenter = _Segmenter(length, spread)
-        return (pa.concat_batches(list(segmenter.segments(piece))) for piece in pieces(batches))
+        segmenter = _Segmenter(window, spread)
+        return (segments for piece in pieces(batches) for segments in segmenter.segments(piece))
 
-    long_enough = texts.where(F.length("text") >= length)
+    long_enough = texts.where(F.length("text") >= window.length)
     return long_enough.mapInArrow(cut, f"{_SPAN_SCHEMA}, origin int, uses int, anchor bigint, digest binary")
 
 
@@ -176,14 +232,14 @@ def _with_text(segments: DataFrame, texts: DataFrame) -> DataFrame:
     return met.select(*DOC_KEY, F.inline(F.transform(F.sort_array("wanted"), with_text)))
 
 
-def _cuts(texts: DataFrame, length: int, crowded_bytes: float) -> Iterator[tuple[DataFrame, DataFrame]]:
+def _cuts(texts: DataFrame, window: _Window, crowded_bytes: float) -> Iterator[tuple[DataFrame, DataFrame]]:
     """For ever finer cuts, until no anchor is crowded: the spans of copied segments, and the segments to sort.
 
     With a spread of 1 an anchor is a whole window, so all its segments are copies and none can be crowded.
     """
-    texts, spread = texts.select(*DOC_KEY, F.lit(0).alias("origin"), "text"), math.ceil(length * _FIRST_SPREAD)
+    texts, spread = texts.select(*DOC_KEY, F.lit(0).alias("origin"), "text"), math.ceil(window.length * _FIRST_SPREAD)
     while True:
-        copies, undecided = _reduced(stored(_segments(texts, length, spread), "segments"))
+        copies, undecided = _reduced(stored(_segments(texts, window, spread), "segments"))
         loaded = stored(_with_text(undecided, texts), "segment-texts")
         is_crowded = (F.col("anchor_bytes") > crowded_bytes) & F.lit(spread > 1)
         yield copies, loaded.where(~is_crowded)
@@ -193,15 +249,23 @@ def _cuts(texts: DataFrame, length: int, crowded_bytes: float) -> Iterator[tuple
         spread = math.ceil(spread / _REFINEMENT)
 
 
-def _sorted_repeats(segments: DataFrame, length: int, shard_bytes: int, scratch: Scratch) -> DataFrame:
+def _sorted_repeats(segments: DataFrame, window: _Window, shard_bytes: int, scratch: Scratch) -> DataFrame:
     def search_shard(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _repeats_in_shard(batches, length, scratch)
+        search = _passages_in_shard if window.in_words else _repeats_in_shard
+        return search(batches, window.length, scratch)
 
     (total_bytes,) = segments.agg(F.zeroifnull(F.sum(F.col("end") - F.col("start")))).first()
     shards = max(math.ceil(total_bytes / shard_bytes), segments.sparkSession.sparkContext.defaultParallelism)
     return segments.repartition(shards, "anchor").select(*_SPAN, "text").mapInArrow(search_shard, _SPAN_SCHEMA)
 
 
+def _repeats(texts: DataFrame, window: _Window, shard_bytes: int, scratch: Scratch) -> DataFrame:
+    """Spans, which may overlap, that together cover all windows that occur twice."""
+    cuts = _cuts(texts, window, shard_bytes * _CROWDED_SHARE)
+    copies, undecided = (reduce(DataFrame.union, frames) for frames in zip(*cuts))
+    return copies.union(stored(_sorted_repeats(undecided, window, shard_bytes, scratch), "sorted-repeats"))
+
+
 def spill_folder(spark: SparkSession) -> str:
     """Where tasks map their files: the folder in `SPILL_SETTING`, else the shared one. It must be a mounted path."""
     location = urlparse(spark.conf.get(SPILL_SETTING, None) or shared_folder(spark))
@@ -211,7 +275,11 @@ def spill_folder(spark: SparkSession) -> str:
 
 
 def remove_repeated_strings(
-    docs: DataFrame, length: int = 400, shard_bytes: int = 3 << 20, scratch: Scratch | None = None
+    docs: DataFrame,
+    length: int = 400,
+    shard_bytes: int = 3 << 20,
+    scratch: Scratch | None = None,
+    passage_words: int | None = None,
 ) -> DataFrame:
     """Remove every UTF-8 byte covered by a string of `length` bytes that also starts anywhere else in the corpus.
 
@@ -221,16 +289,24 @@ def remove_repeated_strings(
 
     Shards have about `shard_bytes`, which may exceed a task's memory and never changes the result. Tasks spill to
     `scratch`, by default in the `spill_folder`.
+
+    Many short words may be too few bytes to remove. With `passage_words`, a second search adds `passages`: the maximal
+    byte spans of the input that are covered by so many words in a row which also occur anywhere else, removed or not.
+    Words lie between ASCII white space, and neither that nor the case of A to Z counts. Its shards must fit in memory.
     """
-    if not 1 <= length <= MAX_LENGTH:
-        raise ValueError(f"length must lie between 1 and {MAX_LENGTH}, not {length}")
+    windows = {"removed": _Window(length)}
+    if passage_words is not None:
+        windows["passages"] = _Window(passage_words, in_words=True)
     scratch = scratch or Scratch(spill_folder(docs.sparkSession))
     texts = keyed_texts(docs).withColumn("text", F.col("text").cast("binary"))
-    cuts = _cuts(texts, length, shard_bytes * _CROWDED_SHARE)
-    copies, undecided = (reduce(DataFrame.union, frames) for frames in zip(*cuts))
-    repeats = copies.union(stored(_sorted_repeats(undecided, length, shard_bytes, scratch), "sorted-repeats"))
-    spans = merged(F.collect_set(span(F.col("start"), F.col("end"))))
-    removals = stored(repeats.groupBy(DOC_KEY).agg(spans.alias("removed")), "repeats")
+
+    def spans(name: str) -> DataFrame:
+        found = _repeats(texts, windows[name], shard_bytes, scratch)
+        return found.select(*DOC_KEY, span(F.col("start"), F.col("end")).alias(name))
+
+    repeats = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), map(spans, windows))
+    runs = (merged(F.collect_set(name)).alias(name) for name in windows)
+    findings = stored(repeats.groupBy(DOC_KEY).agg(*runs), "repeats")
 
     # Only strings can be joined, and a cast to or from them leaves the bytes as they are.
     def piece(gap: Column) -> Column:
@@ -238,6 +314,7 @@ def remove_repeated_strings(
 
     removed = F.coalesce("removed", F.array())
     kept = F.array_join(F.transform(gaps(removed, F.length("text")), piece), "").cast("binary")
-    return join_findings(texts, removals).select(
-        "doc_id", F.length("text").cast("long").alias("n_bytes"), removed.alias("removed"), kept.alias("kept")
+    more = (F.coalesce(name, F.array()).alias(name) for name in windows if name != "removed")
+    return join_findings(texts, findings).select(
+        "doc_id", F.length("text").cast("long").alias("n_bytes"), removed.alias("removed"), kept.alias("kept"), *more
     )

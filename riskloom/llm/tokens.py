@@ -47,11 +47,17 @@ def pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch.slice(start, end - start)
 
 
-def tokenize(texts: pa.Array, separators: bytes = WHITE_SPACE) -> Tokens:
-    """The words between ASCII `separators` in texts that are not null, with A to Z in lower case."""
+def _joined_words(texts: pa.Array, separators: bytes) -> tuple[bytes, np.ndarray, np.ndarray]:
+    """All texts between single spaces, and where the words start and end, counted from after the first space."""
     as_spaces = bytes.maketrans(separators, b" " * len(separators)).lower()
     joined = b" ".join([b"", *texts.cast(pa.binary()).to_pylist(), b""]).translate(as_spaces)
     starts, ends = np.flatnonzero(np.diff(np.frombuffer(joined, np.uint8) != ord(" "))).reshape(-1, 2).T
+    return joined, starts, ends
+
+
+def tokenize(texts: pa.Array, separators: bytes = WHITE_SPACE) -> Tokens:
+    """The words between ASCII `separators` in texts that are not null, with A to Z in lower case."""
+    joined, starts, ends = _joined_words(texts, separators)
     offsets = np.append(0, np.cumsum(ends - starts)).astype(np.int32)
     buffers = [None, pa.py_buffer(offsets), pa.py_buffer(joined.translate(None, b" "))]
     encoded = pa.Array.from_buffers(pa.binary(), len(starts), buffers).dictionary_encode()
@@ -63,6 +69,14 @@ def tokenize(texts: pa.Array, separators: bytes = WHITE_SPACE) -> Tokens:
     return Tokens(words, encoded.indices.to_numpy(), np.diff(np.searchsorted(starts, text_ends), prepend=0))
 
 
+def byte_spans(texts: pa.Array, rows: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The starts and ends in bytes of spans that are counted in words. Each lies in the text that `rows` names."""
+    _, word_starts, word_ends = _joined_words(texts, WHITE_SPACE)
+    origins = np.append(0, np.cumsum(pc.binary_length(texts).to_numpy() + 1))
+    firsts = np.searchsorted(word_starts, origins)[rows]
+    return np.array([word_starts[firsts + starts], word_ends[firsts + ends - 1]]) - origins[rows]
+
+
 def places_in(words: pa.Array, vocabulary: pa.Array) -> np.ndarray:
     """Where each word stands in a vocabulary, or -1."""
     return pc.index_in(words, vocabulary).fill_null(-1).to_numpy()

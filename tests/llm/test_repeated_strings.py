@@ -1,3 +1,4 @@
+import re
 import tracemalloc
 from collections import Counter
 from hashlib import sha256
@@ -31,6 +32,19 @@ def by_brute_force(rows, length):
     return results
 
 
+def passages_by_brute_force(rows, length):
+    """Each row's byte spans of repeated passages, by counting every window of words."""
+
+    def windows(text):
+        found = list(re.finditer(rb"\S+", (text or "").encode().lower()))
+        runs = (found[first : first + length] for first in range(len(found) - length + 1))
+        return [(tuple(word[0] for word in run), range(run[0].start(), run[-1].end())) for run in runs]
+
+    per_row = [windows(text) for _, text in rows]
+    counts = Counter(words for row in per_row for words, _ in row)
+    return [runs_of({place for words, places in row if counts[words] > 1 for place in places}) for row in per_row]
+
+
 @settings(max_examples=40)
 @given(
     symbols=st.lists(st.integers(0, 2), max_size=60) | st.lists(st.integers(0, 255), max_size=120),
@@ -93,6 +107,7 @@ def test_no_documents_give_no_rows_and_a_length_of_zero_is_refused(spark):
 
 
 def test_the_query_agrees_with_brute_force(spark, small_dir):
+    rows = table_rows(small_dir, "documents", "doc_id", "text")
     expected = [
         (
             doc_id,
@@ -102,8 +117,10 @@ def test_the_query_agrees_with_brute_force(spark, small_dir):
             sha256(kept).hexdigest(),
             ",".join(f"{start}:{end}" for start, end in spans),
             kept.decode(errors="replace"),
+            sum(end - start for start, end in passages),
+            ",".join(f"{start}:{end}" for start, end in passages),
         )
-        for doc_id, size, spans, kept in by_brute_force(table_rows(small_dir, "documents", "doc_id", "text"), 400)
+        for (doc_id, size, spans, kept), passages in zip(by_brute_force(rows, 400), passages_by_brute_force(rows, 51))
     ]
     assert_same_rows(repeated_string_removal(spark, small_dir), expected)
 
@@ -126,3 +143,43 @@ def test_the_query_shows_what_is_left_of_each_text_and_where_it_was_cut(spark, t
             (7, 0, "", ""),
         ],
     )
+
+
+def test_the_query_reports_passages_of_over_fifty_words_that_are_too_short_to_remove(spark, tmp_path):
+    short, fifty, long = (prose(count, count, ["oak", "elm", "fir", "ash"]) for count in (51, 50, 120))
+    texts = [f"a {short} b", f"é {short}", f"c {fifty} d", f"e {fifty} f", f"g {long}", f"{long} h", None]
+    documents(spark, list(enumerate(texts))).write.parquet(f"{tmp_path}/documents.parquet")
+    assert_same_rows(
+        repeated_string_removal(spark, str(tmp_path)).select("doc_id", "n_removed", "n_passage_bytes", "passage_spans"),
+        [
+            (0, 0, 203, "2:205"),
+            (1, 0, 203, "3:206"),
+            (2, 0, 0, ""),
+            (3, 0, 0, ""),
+            (4, 479, 479, "2:481"),
+            (5, 479, 479, "0:479"),
+            (6, 0, 0, ""),
+        ],
+    )
+
+
+def test_every_passage_is_found_whatever_its_spacing_also_where_anchors_are_crowded(spark, tmp_path):
+    common, exact = prose("common", 40), prose("exact", 12)
+    words = exact.split()
+    rows = [(number, f"{prose(number, 9)} {common} {prose(f'end {number}', 9)}") for number in range(120)]
+    rows += [(200, f"  {exact}\n"), (201, "é " + " \t\n".join(words).replace("a", "A")), (202, f"x{exact}")]
+    rows += [(203, " ".join(words[:6])), (204, " ".join(words[6:])), (205, "z " * 12), (206, "y " * 13)]
+    rows += [(207, "a b " * 20_000), (208, "w" * 500), (209, f"{prose('own', 12)} | {prose('own', 12)}")]
+    rows += odd_rows()
+    scratch = Scratch(str(tmp_path), batch=2048, held=4096)
+    found = remove_repeated_strings(documents(spark, rows), shard_bytes=8000, scratch=scratch, passage_words=12)
+    expected = zip(by_brute_force(rows, 400), passages_by_brute_force(rows, 12))
+    assert_same_rows(found, [(*row, passages) for row, passages in expected])
+
+
+def test_texts_of_too_few_words_hold_no_passage_and_passages_of_no_words_are_refused(spark):
+    docs = documents(spark, [(1, " " * 60), (2, "w" * 60), (3, "w" * 60)])
+    found = remove_repeated_strings(docs, passage_words=51).select("doc_id", "passages")
+    assert_same_rows(found, [(1, []), (2, []), (3, [])])
+    with pytest.raises(ValueError, match="length"):
+        remove_repeated_strings(docs, passage_words=0)
